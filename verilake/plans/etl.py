@@ -126,3 +126,37 @@ def run_rule(spark: SparkSession, rule: BusinessRule, tables: Mapping[str, DataF
 
 def with_run_columns(df: DataFrame, run_id: str) -> DataFrame:
     return df.withColumn("run_id", F.lit(run_id))
+
+
+def append_orders_since(spark: SparkSession, orders: DataFrame, target_path: str, since: datetime,
+                        loaded_at: datetime, load_batch_id: int) -> DataFrame:
+    """Append the orders updated at or after ``since`` to the warehouse copy (created if
+    missing) in its columns, and return the target. Appending never merges or removes."""
+    from verilake.operators.loads import as_loaded_orders
+    new_rows = as_loaded_orders(orders.where(F.col("updated_at") >= F.lit(since)), loaded_at, load_batch_id)
+    files.append_table(new_rows, target_path)
+    return spark.read.parquet(target_path)
+
+
+def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, staging_path: str,
+                     prepare: Callable[[DataFrame], DataFrame], keys: list[str],
+                     tracking_column: str = "updated_at") -> DataFrame:
+    """Bring a keyed target up to date from a source.
+
+    The high-water mark is the target's greatest tracking value (one scalar read back
+    to the driver, so the source filter becomes a literal the parquet scan can use).
+    Source rows strictly above it are prepared into the target's columns and merged by
+    key, the greatest tracking value winning. The merged table is staged and then
+    replaces the target. A rerun with no new source rows leaves the same rows.
+    """
+    from verilake.operators.loads import merge_latest, rows_after
+    if files.table_exists(spark, target_path):
+        target = spark.read.parquet(target_path)
+        mark = target.agg(F.max(tracking_column)).first()[0]
+    else:
+        target, mark = None, None
+    new_rows = prepare(rows_after(source, tracking_column, mark))
+    if target is None:
+        target = spark.createDataFrame([], new_rows.schema)
+    merged = merge_latest(target, new_rows, keys, tracking_column)
+    return files.staged_overwrite(merged, target_path, staging_path)

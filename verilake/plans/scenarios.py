@@ -124,3 +124,33 @@ def validation_summary(results: DataFrame) -> DataFrame:
         F.when(F.col("_overall") == 0, F.col("rule_name")).alias("rule_name"),
         *[F.col(c).cast("bigint") for c in ("total_tests", "passed", "failed", "errors")],
         F.coalesce(percent(F.col("passed"), F.col("total_tests")).cast("double"), F.lit(0.0)).alias("pass_rate"))
+
+
+WORKFLOW_SCHEMA = ("stage string, status string, records_written bigint, tests_total bigint, tests_passed bigint, "
+                   "tests_failed bigint, tests_errors bigint, error_message string")
+
+
+def load_and_validate(spark: SparkSession, load=None, validate=None) -> DataFrame:
+    """Run a load, then a validation, and report both stages.
+
+    ``load`` returns a load outcome (status, rows); ``validate`` returns scenario
+    verdicts. Either may be None, and its stage is SKIPPED. A failed load skips the
+    validation. Failed tests still leave the validation stage COMPLETED: the verdicts
+    say what failed.
+    """
+    stages = []
+    load_ok = True
+    if load is None:
+        stages.append(("LOAD", "SKIPPED", None, None, None, None, None, None))
+    else:
+        outcome = load()
+        load_ok = outcome.status == "SUCCESS"
+        written = outcome.rows.count() if outcome.rows is not None else 0
+        stages.append(("LOAD", "COMPLETED" if load_ok else "FAILED", written, None, None, None, None, outcome.error))
+    if validate is None or not load_ok:
+        stages.append(("VALIDATION", "SKIPPED", None, None, None, None, None, None))
+    else:
+        overall = validation_summary(validate()).where(F.col("rule_name").isNull()).first()
+        stages.append(("VALIDATION", "COMPLETED", None, overall["total_tests"], overall["passed"],
+                       overall["failed"], overall["errors"], None))
+    return spark.createDataFrame(stages, WORKFLOW_SCHEMA)
