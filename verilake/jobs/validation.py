@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verilake.functions.columns import array_of_names
@@ -101,10 +101,10 @@ DIFF_COLUMNS = ("customer_id", "order_date", "order_status", "total_amount", "di
                 "tax_amount", "shipping_cost", "payment_method")
 
 
-def latest_versions(df: DataFrame, key: str, tracking_column: str) -> DataFrame:
-    """One row per key: its version with the greatest tracking value."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(key).orderBy(F.desc(tracking_column))
+def latest_versions(df: DataFrame, key: str, tracking_column: str, tie_breakers: list | None = None) -> DataFrame:
+    """One row per key: its version with the greatest tracking value. Versions that tie
+    are ordered by ``tie_breakers`` so the choice does not depend on row order."""
+    w = Window.partitionBy(key).orderBy(F.col(tracking_column).desc_nulls_last(), *(tie_breakers or []))
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -129,7 +129,9 @@ def keyed_diff(source: DataFrame, target: DataFrame, key: str, columns: tuple[st
 
 def order_load_diff(spark: SparkSession, folder: str) -> DataFrame:
     source, target = _pair(spark, folder)
-    reduced = latest_versions(target.dropDuplicates(), "order_id", "updated_at")
+    ties = [F.col("loaded_at").desc_nulls_last(), F.col("load_batch_id").desc_nulls_last(),
+            *[F.col(c).asc_nulls_first() for c in DIFF_COLUMNS]]
+    reduced = latest_versions(target.dropDuplicates(), "order_id", "updated_at", ties)
     return keyed_diff(source, reduced, "order_id", DIFF_COLUMNS, {"shipping_cost": "decimal(38,18)"})
 
 
@@ -251,7 +253,9 @@ SELECT scenario_id, CAST(position AS INTEGER) AS position, assertion, {_ASSERTIO
 """
 
 ORDER_LOAD_DIFF_SQL = """
-WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS rn
+WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (
+                            PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, loaded_at DESC NULLS LAST,
+                            load_batch_id DESC NULLS LAST, """ + ", ".join(f"{c} ASC NULLS FIRST" for c in DIFF_COLUMNS) + """) AS rn
                           FROM (SELECT DISTINCT * FROM orders_loaded)) WHERE rn = 1),
 j AS (SELECT s.order_id AS sid, t.order_id AS tid, coalesce(s.order_id, t.order_id) AS order_id,
              list_filter([""" + ", ".join(

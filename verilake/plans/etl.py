@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verilake.operators.loads import conform_to_schema, guard_report, split_rejects
+from verilake.session import utc_now
 from verilake.sources import files
 
 AUDIT_SCHEMA = T.StructType([
@@ -58,7 +59,7 @@ def run_etl(spark: SparkSession, source: DataFrame, transform: Callable[[DataFra
     ``fail_after_write`` is a hook that runs after the append, so callers can check
     that a late failure still rolls the target back.
     """
-    started, clock = datetime.utcnow(), time.monotonic()
+    started, clock = utc_now(), time.monotonic()
     existed = files.table_exists(spark, target_path)
     snapshot_path = f"{work_path}/{files.snapshot_name(target_name, started)}"
     staged_path = f"{work_path}/staged"
@@ -89,7 +90,7 @@ def run_etl(spark: SparkSession, source: DataFrame, transform: Callable[[DataFra
         "run_id": run_id, "source_table": source_name, "target_table": target_name, "status": status,
         "records_processed": rows_out if status == "SUCCESS" else 0,
         "duration_seconds": time.monotonic() - clock, "warnings": warnings, "error_message": error,
-        "started_at": started, "finished_at": datetime.utcnow()})
+        "started_at": started, "finished_at": utc_now()})
     return LoadOutcome(status, rows, audit, error, warnings)
 
 

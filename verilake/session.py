@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +54,11 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def utc_now() -> datetime:
+    """The current UTC wall-clock time, without a zone (as timestamp_ntz stores it)."""
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def new_run_id() -> str:
     """A sortable, unique id for one run: its UTC start time plus a random suffix."""
-    return datetime.utcnow().strftime("%Y%m%d_%H%M%S") + "_" + uuid.uuid4().hex[:8]
+    return utc_now().strftime("%Y%m%d_%H%M%S") + "_" + uuid.uuid4().hex[:8]

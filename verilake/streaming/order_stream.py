@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verilake.operators.loads import guard_report
+from verilake.session import utc_now
 
 BATCH_AUDIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("rows_in", T.LongType()),
@@ -45,7 +46,7 @@ def batch_writer(target_path: str, audit_path: str, transform: Callable[[DataFra
         if report["status"] == "ERROR" and not allow_empty and report["rows_in"] > 0:
             raise BatchGuardError(f"batch {batch_id} produced no rows")
         audit = spark.createDataFrame([(batch_id, report["rows_in"], report["rows_out"], report["status"],
-                                        list(report["null_columns"]), datetime.utcnow())], BATCH_AUDIT_SCHEMA)
+                                        list(report["null_columns"]), utc_now())], BATCH_AUDIT_SCHEMA)
         audit.write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
     return write
 
