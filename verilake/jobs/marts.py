@@ -30,16 +30,23 @@ def build_mart(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame,
 
 
 def publish_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Build, check, conform and write one mart; return the written target."""
+    """Build, conform and write one mart, then check what was written; return the target.
+
+    The conformed mart is computed once into a staged copy; accepted and rejected rows
+    are split from that copy, and the check suite runs over the written target, so
+    the suite verifies the stored rows rather than a recomputation.
+    """
     mart, sources = build_mart(spark, folder, name)
     run_id, root = run_folder(spark, f"mart_{name}")
-    report = suites.run_check_suite(name, mart, sources, AS_OF).withColumn("run_id", F.lit(run_id))
-    report.write.parquet(f"{root}/check_report")
-    conformed = conform_to_schema(mart, mart.schema, reason="rejected_columns")
-    accepted, rejected = split_rejects(conformed, "rejected_columns")
+    conform_to_schema(mart, mart.schema, reason="rejected_columns").write.parquet(f"{root}/staged")
+    staged = spark.read.parquet(f"{root}/staged")
+    accepted, rejected = split_rejects(staged, "rejected_columns")
     accepted.write.parquet(f"{root}/{name}")
     rejected.write.parquet(f"{root}/{name}_rejects")
-    return spark.read.parquet(f"{root}/{name}")
+    target = spark.read.parquet(f"{root}/{name}")
+    report = suites.run_check_suite(name, target, sources, AS_OF).withColumn("run_id", F.lit(run_id))
+    report.write.parquet(f"{root}/check_report")
+    return target
 
 
 def customer_summary_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,8 +88,15 @@ def check_category_share_total(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_check_suites(spark: SparkSession, folder: str) -> DataFrame:
-    """All eight marts' suites (52 checks) as one report."""
-    return suites.all_check_suites(load(spark, folder, MART_SOURCES), AS_OF)
+    """All eight marts' suites (52 checks) as one report. Each mart is written once to
+    the run folder first, so the report's many checks read it instead of rebuilding it."""
+    sources = load(spark, folder, MART_SOURCES)
+    _run_id, root = run_folder(spark, "mart_check_suites")
+    written = {}
+    for name, (build, _suite) in suites.MARTS.items():
+        build(sources, AS_OF).write.parquet(f"{root}/{name}")
+        written[name] = spark.read.parquet(f"{root}/{name}")
+    return suites.all_check_suites(sources, AS_OF, written)
 
 
 def _cents(col: str) -> str:

@@ -11,6 +11,7 @@ times whatever its width: measures, outlier counts and the duplicate grouping.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -230,25 +231,53 @@ PROFILE_SCHEMA = ("column_name string, data_type string, row_count bigint, colum
                   "max double, mean double, median double, std double")
 
 
+def long_cells(df: DataFrame) -> DataFrame:
+    """(pos, v): every non-null cell (NaN excluded) as the column's position and its
+    text. A column's text form is one-to-one with its values."""
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pos"), nan_as_null(F.col(f"`{f.name}`"), f.dataType).cast("string").alias("v"))
+        for i, f in enumerate(df.schema.fields)]))
+    return df.select(cells.alias("c")).select("c.pos", "c.v").where(F.col("v").isNotNull())
+
+
+def distinct_counts(df: DataFrame, approximate: bool = False, relative_error: float = 0.01) -> DataFrame:
+    """(pos, distinct) per column: distinct non-null values.
+
+    Both modes work on the long (column, value) form grouped by column, so any number
+    of columns costs one shuffle instead of one Expand branch per column. Exact mode
+    de-duplicates (map-side first, so repeats never cross the network); approximate
+    mode keeps one HyperLogLog sketch per column (a compact binary buffer, merged
+    across partitions), sized so its standard error is ``relative_error``.
+    """
+    if approximate:
+        lg_k = min(21, max(4, math.ceil(math.log2((1.04 / relative_error) ** 2))))
+        sketches = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(
+            nan_as_null(F.col(f"`{f.name}`"), f.dataType).cast("string"), lg_k)).alias(f"_d{i}")
+            for i, f in enumerate(df.schema.fields)])
+        return sketches.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("pos"), F.col(f"_d{i}").alias("distinct"))
+            for i in range(len(df.columns))])).alias("d")).select("d.*")
+    return long_cells(df).distinct().groupBy("pos").agg(F.count(F.lit(1)).alias("distinct"))
+
+
 def profile_table(df: DataFrame, approximate: bool = False, relative_error: float = 0.01) -> DataFrame:
     """One row per column: type, nulls, distinct values and, for numbers, min, max, mean,
     median and sample deviation (0 for one value). An empty table gives one
     EMPTY_DATASET row.
 
     Exact mode counts distinct values and takes the interpolated median exactly; the
-    approximate mode uses HyperLogLog++ and a quantile sketch, so memory stays bounded
-    on very large tables.
+    approximate mode uses HyperLogLog++ (relative error ``relative_error``) and a
+    quantile sketch whose rank error is a tenth of that, so memory stays bounded on
+    very large tables.
     """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
         c = nan_as_null(F.col(f"`{f.name}`"), f.dataType)
         aggs.append(F.count_if(null_or_nan(F.col(f"`{f.name}`"), f.dataType)).alias(f"_null_{i}"))
-        aggs.append((F.approx_count_distinct(c, relative_error) if approximate else F.count_distinct(c))
-                    .alias(f"_dist_{i}"))
         if is_numeric(f.dataType):
             x = c.cast("double")
-            median = (F.percentile_approx(x, 0.5, int(1 / relative_error) * 100) if approximate
+            median = (F.percentile_approx(x, 0.5, int(10 / relative_error)) if approximate
                       else F.median(x))
             aggs += [F.min(x).alias(f"_min_{i}"), F.max(x).alias(f"_max_{i}"), F.avg(x).alias(f"_mean_{i}"),
                      median.alias(f"_med_{i}"),
@@ -260,18 +289,19 @@ def profile_table(df: DataFrame, approximate: bool = False, relative_error: floa
         return F.col(f"_{name}_{i}") if is_numeric(f.dataType) else none
 
     per_column = F.explode(F.array(*[F.struct(
-        F.lit(f.name).alias("column_name"), F.lit(simple_type(f.dataType)).alias("data_type"),
-        F.col(f"_null_{i}").alias("null_count"), F.col(f"_dist_{i}").cast("bigint").alias("distinct_count"),
+        F.lit(i).alias("pos"), F.lit(f.name).alias("column_name"), F.lit(simple_type(f.dataType)).alias("data_type"),
+        F.col(f"_null_{i}").alias("null_count"),
         stat("min", i, f).alias("min"), stat("max", i, f).alias("max"), stat("mean", i, f).alias("mean"),
-        stat("med", i, f).alias("median"), stat("std", i, f).alias("std"),
-        F.lit(i).alias("pos")) for i, f in enumerate(fields)]))
-    rows = agg.select("_rows", per_column.alias("c"))
-    columns = rows.where(F.col("_rows") > 0).orderBy("c.pos").select(
-        F.col("c.column_name"), F.col("c.data_type"), F.col("_rows").cast("bigint").alias("row_count"),
+        stat("med", i, f).alias("median"), stat("std", i, f).alias("std")) for i, f in enumerate(fields)]))
+    rows = agg.select("_rows", per_column.alias("c")).select("_rows", "c.*")
+    rows = (rows.join(F.broadcast(distinct_counts(df, approximate, relative_error)), "pos", "left")
+            .withColumn("distinct_count", F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint")))
+    columns = rows.where(F.col("_rows") > 0).orderBy("pos").select(
+        "column_name", "data_type", F.col("_rows").cast("bigint").alias("row_count"),
         F.lit(len(fields)).cast("int").alias("column_count"),
-        F.col("c.null_count").cast("bigint").alias("null_count"),
-        F.round(F.col("c.null_count").cast("double") / F.col("_rows") * 100, 2).alias("null_percentage"),
-        *[F.col(f"c.{name}").alias(name) for name in ("distinct_count", "min", "max", "mean", "median", "std")])
+        F.col("null_count").cast("bigint").alias("null_count"),
+        F.round(F.col("null_count").cast("double") / F.col("_rows") * 100, 2).alias("null_percentage"),
+        "distinct_count", "min", "max", "mean", "median", "std")
     empty = agg.where(F.col("_rows") == 0).select(
         F.lit("EMPTY_DATASET").alias("column_name"),
         *[F.lit(None).cast(t).alias(n) for n, t in
