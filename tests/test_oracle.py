@@ -46,6 +46,9 @@ CASES = {
     "check_order_day_gaps": (checks.check_order_day_gaps, checks.CHECK_ORDER_DAY_GAPS_SQL),
     "check_stock_ledger": (checks.check_stock_ledger, checks.CHECK_STOCK_LEDGER_SQL),
     "check_one_to_one_load": (checks.check_one_to_one_load, checks.CHECK_ONE_TO_ONE_LOAD_SQL),
+    "order_payment_reconciliation": (checks.order_payment_reconciliation, checks.ORDER_PAYMENT_RECONCILIATION_SQL),
+    "late_recorded_orders": (checks.late_recorded_orders, checks.LATE_RECORDED_ORDERS_SQL),
+    "event_arrival_lag": (history.event_arrival_lag, history.EVENT_ARRIVAL_LAG_SQL),
     "job_runs": (history.job_runs, history.JOB_RUNS_SQL),
     "etl_metrics_summary": (history.etl_metrics_summary, history.ETL_METRICS_SUMMARY_SQL),
     "test_metrics_summary": (history.test_metrics_summary, history.TEST_METRICS_SUMMARY_SQL),

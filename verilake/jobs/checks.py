@@ -169,3 +169,45 @@ SELECT *, (missing = 0 AND multiple = 0 AND extra = 0) AS passed FROM (
          (SELECT count(*) FROM ids JOIN t USING (order_id) WHERE t.n > 1)::BIGINT AS multiple,
          (SELECT count(*) FROM t WHERE order_id NOT IN (SELECT order_id FROM ids))::BIGINT AS extra)
 """
+
+
+def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's collected payments against what it should have collected."""
+    t = load(spark, folder, ["shop_orders", "payment_txns"])
+    return C.payment_reconciliation(t["shop_orders"], t["payment_txns"])
+
+
+def late_recorded_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of order date: orders recorded more than a day after they were placed,
+    the rows a time-based incremental load can miss."""
+    orders = load(spark, folder, ["shop_orders"])["shop_orders"]
+    return C.late_arrivals(orders, "order_date", "created_at", F.date_format("order_date", "yyyy-MM"), "month")
+
+
+ORDER_PAYMENT_RECONCILIATION_SQL = """
+WITH l AS (SELECT order_id, count(*) AS n,
+                  coalesce(sum(amount) FILTER (WHERE status = 'success' AND transaction_type = 'payment'), 0) AS paid,
+                  coalesce(sum(amount) FILTER (WHERE status = 'success' AND transaction_type = 'refund'), 0) AS refunded,
+                  coalesce(sum(amount) FILTER (WHERE status = 'success' AND transaction_type = 'adjustment'), 0) AS adjusted
+           FROM payment_txns WHERE order_id IS NOT NULL GROUP BY order_id),
+j AS (SELECT o.order_id, o.order_status, o.total_amount, coalesce(l.n, 0) AS n, coalesce(l.paid, 0) AS paid,
+             coalesce(l.refunded, 0) AS refunded, coalesce(l.adjusted, 0) AS adjusted,
+             coalesce(l.paid, 0) - coalesce(l.refunded, 0) + coalesce(l.adjusted, 0) AS collected,
+             CASE WHEN o.order_status = 'cancelled' THEN 0 ELSE coalesce(o.total_amount, 0) END AS expected
+      FROM shop_orders o LEFT JOIN l USING (order_id))
+SELECT order_id, order_status, total_amount, n::BIGINT AS ledger_rows, CAST(paid AS DECIMAL(22,2)) AS paid_amount,
+       CAST(refunded AS DECIMAL(22,2)) AS refunded_amount, CAST(adjusted AS DECIMAL(22,2)) AS adjusted_amount,
+       CAST(collected AS DECIMAL(23,2)) AS net_collected, CAST(expected AS DECIMAL(22,2)) AS expected_collection,
+       CAST(collected - expected AS DECIMAL(24,2)) AS difference, collected = expected AS reconciled
+FROM j
+"""
+
+LATE_RECORDED_ORDERS_SQL = """
+WITH d AS (SELECT strftime(order_date, '%Y-%m') AS month,
+                  (epoch_us(created_at) - epoch_us(order_date)) / 3600000000.0 AS h FROM shop_orders)
+SELECT month, count(*)::BIGINT AS rows, count(*) FILTER (WHERE h > 24)::BIGINT AS late_rows,
+       CAST(CAST(((2 * CAST(count(*) FILTER (WHERE h > 24) AS HUGEINT) * 10000 + count(*)) // (2 * count(*)))
+            AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS late_share_percent,
+       round(max(h), 2) AS max_delay_hours
+FROM d GROUP BY month
+"""

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verilake.jobs.common import load
 from verilake.operators import history as H
+from verilake.operators.checks import late_arrivals
 from verilake.sources.tables import read_table
 
 # Report time of the quality-score check.
@@ -124,3 +126,20 @@ SELECT w.job_id AS workflow_id, w.status AS workflow_status, w.etl_job_id, e.sta
 FROM job_log w LEFT JOIN job_log e ON e.job_id = w.etl_job_id LEFT JOIN job_log v ON v.job_id = w.validation_job_id
 WHERE w.job_type = 'workflow'
 """
+
+
+def event_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule: load events received more than a day after they happened, against the
+    three-day lateness the job-run stream accepts."""
+    events = read_table(spark, folder, "etl_job_events")
+    return late_arrivals(events, "event_time", "received_at", F.col("rule_name"), "rule_name")
+
+
+EVENT_ARRIVAL_LAG_SQL = """
+WITH d AS (SELECT rule_name, (epoch_us(received_at) - epoch_us(event_time)) / 3600000000.0 AS h FROM etl_job_events)
+SELECT rule_name, count(*)::BIGINT AS rows, count(*) FILTER (WHERE h > 24)::BIGINT AS late_rows,
+       CAST(CAST(((2 * CAST(count(*) FILTER (WHERE h > 24) AS HUGEINT) * 10000 + count(*)) // (2 * count(*)))
+            AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS late_share_percent,
+       round(max(h), 2) AS max_delay_hours
+FROM d GROUP BY rule_name
+"""

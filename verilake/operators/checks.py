@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verilake.functions.columns import percent
+
 CHECK_COLUMNS = ["check_id", "checked_rows", "violations", "passed"]
 
 
@@ -191,3 +193,51 @@ def check_share_total(df: DataFrame, column: str, check_id: str, total: float =
                       slack_per_row: float = 0.005) -> DataFrame:
     r = share_total(df, column, total, slack_per_row)
     return _result(r, check_id, F.col("categories"), F.when(F.col("passed"), 0).otherwise(1))
+
+
+def payment_reconciliation(orders: DataFrame, txns: DataFrame) -> DataFrame:
+    """Per order: what its successful ledger rows collected against what it should have.
+
+    Collected = successful payments - successful refunds + successful adjustments
+    (refunds are stored positive, adjustments signed). An order is expected to collect
+    its total amount, or nothing once cancelled. The ledger is reduced to order grain
+    (map-side partial sums) before it meets the orders, so an order with many retries
+    costs one row in the join.
+    """
+    ok = F.col("status") == "success"
+    kind = F.col("transaction_type")
+    ledger = txns.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("ledger_rows"),
+        F.coalesce(F.sum(F.when(ok & (kind == "payment"), F.col("amount"))), F.lit(0)).alias("paid"),
+        F.coalesce(F.sum(F.when(ok & (kind == "refund"), F.col("amount"))), F.lit(0)).alias("refunded"),
+        F.coalesce(F.sum(F.when(ok & (kind == "adjustment"), F.col("amount"))), F.lit(0)).alias("adjusted"))
+    zero = F.lit(0).cast("decimal(22,2)")
+    joined = orders.select("order_id", "order_status", "total_amount").join(ledger, "order_id", "left")
+    collected = (F.coalesce("paid", zero) - F.coalesce("refunded", zero) + F.coalesce("adjusted", zero))
+    expected = F.when(F.col("order_status") == "cancelled", zero).otherwise(F.coalesce("total_amount", zero))
+    return joined.select(
+        F.col("order_id").cast("bigint"), "order_status", "total_amount",
+        F.coalesce("ledger_rows", F.lit(0)).cast("bigint").alias("ledger_rows"),
+        F.coalesce("paid", zero).cast("decimal(22,2)").alias("paid_amount"),
+        F.coalesce("refunded", zero).cast("decimal(22,2)").alias("refunded_amount"),
+        F.coalesce("adjusted", zero).cast("decimal(22,2)").alias("adjusted_amount"),
+        collected.cast("decimal(23,2)").alias("net_collected"),
+        expected.cast("decimal(22,2)").alias("expected_collection"),
+        (collected - expected).cast("decimal(24,2)").alias("difference"),
+        (collected == expected).alias("reconciled"))
+
+
+def late_arrivals(df: DataFrame, happened: str, recorded: str, group: Column, group_name: str,
+                  threshold_hours: float = 24) -> DataFrame:
+    """Per group: rows, rows recorded more than ``threshold_hours`` after they happened,
+    their share in percent, and the longest delay in hours. Rows missing either time
+    are counted as rows but never as late."""
+    delay_hours = (F.unix_micros(F.col(recorded).cast("timestamp"))
+                   - F.unix_micros(F.col(happened).cast("timestamp"))) / F.lit(3_600_000_000)
+    late = delay_hours > F.lit(threshold_hours)
+    agg = df.groupBy(group.alias(group_name)).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
+        F.max(delay_hours).alias("max_delay_hours"))
+    return agg.select(group_name, F.col("rows").cast("bigint"), F.col("late_rows").cast("bigint"),
+                      percent(F.col("late_rows"), F.col("rows")).cast("decimal(5,2)").alias("late_share_percent"),
+                      F.round("max_delay_hours", 2).alias("max_delay_hours"))

@@ -18,14 +18,25 @@ from verilake.functions.columns import ratio
 
 def job_runs(events: DataFrame) -> DataFrame:
     """One row per job with a start event: RUNNING until its completion arrives, then
-    SUCCESS or FAILED. Completions without a start are dropped."""
-    distinct = events.dropDuplicates(["event_id"])
-    starts = distinct.where(F.col("event_type") == "start").select(
-        "job_id", "rule_name", "source_table", "target_table", F.col("event_time").alias("start_time"))
-    completions = distinct.where(F.col("event_type") == "complete").select(
-        "job_id", F.col("event_time").alias("end_time"), "records_processed", "duration_seconds",
-        "success", "batch_count")
-    return finish_runs(starts.join(completions, "job_id", "left"))
+    SUCCESS or FAILED. Completions without a start are dropped.
+
+    A job has at most one distinct start and one distinct completion, and repeated
+    events are exact copies, so one grouping by job id with conditional maxima pairs
+    them: no de-duplication pass and no join, and map-side partial aggregation folds
+    the copies before the shuffle.
+    """
+    is_start = F.col("event_type") == "start"
+    is_end = F.col("event_type") == "complete"
+
+    def of(kind: Column, column: str) -> Column:
+        return F.max(F.when(kind, F.col(column))).alias(column)
+    paired = events.groupBy("job_id").agg(
+        F.max(is_start).alias("_started"),
+        *[of(is_start, c) for c in ("rule_name", "source_table", "target_table")],
+        F.max(F.when(is_start, F.col("event_time"))).alias("start_time"),
+        F.max(F.when(is_end, F.col("event_time"))).alias("end_time"),
+        *[of(is_end, c) for c in ("records_processed", "duration_seconds", "success", "batch_count")])
+    return finish_runs(paired.where(F.col("_started")))
 
 
 def finish_runs(paired: DataFrame) -> DataFrame:
