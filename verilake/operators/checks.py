@@ -66,13 +66,17 @@ def check_formula(df: DataFrame, check_id: str, column: str | Column, expected:
 
 def check_foreign_key(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
                       check_id: str) -> DataFrame:
-    """Child rows whose non-null key matches no parent key. The anti join runs on the
-    parent's distinct keys, so it never multiplies child rows."""
+    """Child rows whose non-null key matches no parent key.
+
+    Child keys are first counted per key (map-side partial aggregation), so a key that
+    holds a large share of the child rows reaches the anti join as one row with its
+    count; the parent side is reduced to its distinct keys."""
     parent_keys = parent.select(F.col(parent_key).alias("_k")).distinct()
-    orphans = (child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
-               .join(parent_keys, "_k", "left_anti"))
+    child_keys = (child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
+                  .groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")))
+    orphans = child_keys.join(parent_keys, "_k", "left_anti")
     counts = child.agg(F.count(F.lit(1)).alias("_n")).crossJoin(
-        orphans.agg(F.count(F.lit(1)).alias("_v")))
+        orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_v")))
     return _result(counts, check_id, F.col("_n"), F.col("_v"))
 
 

@@ -99,8 +99,9 @@ def rows_after(source: DataFrame, tracking_column: str, high_water_mark) -> Data
 
 def merge_latest(target: DataFrame, new_rows: DataFrame, keys: Sequence[str], tracking_column: str) -> DataFrame:
     """One row per key: its version with the greatest tracking value; on a tie a new
-    row beats a target row. Exact repeats collapse to one row."""
-    tagged = (target.withColumn("_new", F.lit(0))
+    row beats a target row. Exact repeats collapse to one row first, by a grouping that
+    folds copies map-side, so a key with many copies never reaches the window whole."""
+    tagged = (target.dropDuplicates().withColumn("_new", F.lit(0))
               .unionByName(new_rows.select(*target.columns).withColumn("_new", F.lit(1))))
     w = Window.partitionBy(*keys).orderBy(F.desc(tracking_column), F.desc("_new"))
     return tagged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_new")

@@ -43,14 +43,14 @@ def build_session(master: str | None = None, app_name: str = "verilake",
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for tables that jobs write: ``spark.checkpoint.dir``.
+    """The shared folder for tables that jobs write.
 
-    On a cluster this setting names storage every executor can reach. Without it
-    there is no safe place to write, so the call fails instead of guessing.
+    This is ``spark.checkpoint.dir`` when the session names one (on a cluster, storage
+    every executor can reach); otherwise Spark's own table folder,
+    ``spark.sql.warehouse.dir``, where the session keeps managed tables.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/")
 
 
