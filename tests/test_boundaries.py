@@ -371,3 +371,25 @@ def test_history_retention_keeps_newest(spark):
     assert len(loads) == 100 and min(r.position for r in loads) == 1
     assert {r.record_id for r in loads if r.position == 1} == {"j149"}
     assert [r.record_id for r in out if r.kind == "test"] == ["1"]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_exact_median_matches_brute_force(spark, seed):
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    n = 30_000 + seed
+    values = rng.normal(100, 30, n).round(2)
+    values[: n // 3] = 42.0
+    rng.shuffle(values)
+    ints = rng.integers(-5, 5, n)
+    rows = [(float(v), int(k)) for v, k in zip(values, ints)] + [(float("nan"), None), (None, None)]
+    df = spark.createDataFrame(rows, "x double, k int").repartition(5)
+    got = {r.pos: r.median for r in V.exact_medians(df).collect()}
+    assert got[0] == pytest.approx(float(np.median(values)))
+    assert got[1] == pytest.approx(float(np.median(ints)))
+
+
+def test_exact_median_widens_a_missed_bracket(spark):
+    df = spark.createDataFrame([(float(v),) for v in [5, 1, 9, 3, 7, 7]], "x double")
+    [row] = V.exact_medians(df, accuracy=10_000_000).collect()
+    assert row.median == 6.0

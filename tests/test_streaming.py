@@ -53,6 +53,11 @@ def test_failing_batch_stops_and_keeps_earlier_batches(spark, scratch):
     run = order_stream.micro_batch_load(spark, src, schema, tgt, ckpt, audit, strict)
     assert run["status"] == "FAILED"
     assert [r.order_id for r in order_stream.read_target(spark, tgt).collect()] == [1]
+    # The failed batch died in the middle of its write; a restart replays it once.
+    again = order_stream.micro_batch_load(spark, src, schema, tgt, ckpt, audit, order_stream.with_net_amount)
+    assert again["status"] == "SUCCESS"
+    assert sorted(r.order_id for r in order_stream.read_target(spark, tgt).collect()) == [1, 2]
+    assert order_stream.load_audit(spark, audit).first().batches_written == 2
 
 
 def event(i, job, kind, at, received=None, success=True):

@@ -70,5 +70,15 @@ def with_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
 
 
 def one_row(df: DataFrame) -> DataFrame:
-    """Mark a DataFrame that holds exactly one row (an aggregate) for broadcasting."""
+    """Mark a DataFrame that holds exactly one row (a global aggregate) for broadcasting."""
     return F.broadcast(df)
+
+
+def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    ``scalars`` must be a global aggregate (exactly one row), so this is a per-row
+    lookup of constants, never a pairing of two tables: the single row is broadcast
+    and the output has exactly ``df``'s rows.
+    """
+    return df.crossJoin(F.broadcast(scalars))

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import percent
+from verilake.functions.columns import percent, with_scalars
 
 CHECK_COLUMNS = ["check_id", "checked_rows", "violations", "passed"]
 
@@ -75,16 +75,15 @@ def check_foreign_key(child: DataFrame, child_key: str, parent: DataFrame, paren
     child_keys = (child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
                   .groupBy("_k").agg(F.count(F.lit(1)).alias("_rows")))
     orphans = child_keys.join(parent_keys, "_k", "left_anti")
-    counts = child.agg(F.count(F.lit(1)).alias("_n")).crossJoin(
-        orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_v")))
+    counts = with_scalars(child.agg(F.count(F.lit(1)).alias("_n")),
+                          orphans.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_v")))
     return _result(counts, check_id, F.col("_n"), F.col("_v"))
 
 
 def check_unique_key(df: DataFrame, keys: Sequence[str], check_id: str) -> DataFrame:
     """Distinct key values that occur in more than one row; a null key part is a value."""
     repeated = df.groupBy(*keys).count().where(F.col("count") > 1)
-    counts = df.agg(F.count(F.lit(1)).alias("_n")).crossJoin(
-        repeated.agg(F.count(F.lit(1)).alias("_v")))
+    counts = with_scalars(df.agg(F.count(F.lit(1)).alias("_n")), repeated.agg(F.count(F.lit(1)).alias("_v")))
     return _result(counts, check_id, F.col("_n"), F.col("_v"))
 
 
@@ -124,7 +123,7 @@ def check_total(source: DataFrame, s_col: str, target: DataFrame, t_col: str, ch
     """Overall control total: one violation when the two sums differ by more than the tolerance."""
     s = source.agg(F.coalesce(F.sum(s_col), F.lit(0)).alias("_s"))
     t = target.agg(F.coalesce(F.sum(t_col), F.lit(0)).alias("_t"), F.count(F.lit(1)).alias("_n"))
-    both = s.crossJoin(t)
+    both = with_scalars(s, t)
     bad = F.when(F.abs(F.col("_t") - F.col("_s")) > F.lit(tolerance), 1).otherwise(0)
     return _result(both, check_id, F.col("_n"), bad)
 

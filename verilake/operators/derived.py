@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import one_row
+from verilake.functions.columns import one_row, with_scalars
 
 # The three payment gateways of the derived ledger, by order_id mod 3 (0, 1, 2).
 GATEWAYS = ("PayNimbus", "CardHarbor", "SwiftRemit")
@@ -25,9 +25,8 @@ def expand_order_items(orders: DataFrame, products: DataFrame, lines: int = 3) -
         F.row_number().over(Window.orderBy("product_id")).alias("position"),
         "product_id", "unit_price")
     size = one_row(products.agg(F.count(F.lit(1)).alias("_p")))
-    fanned = (orders.select("order_id")
-              .select("order_id", F.explode(F.sequence(F.lit(1), F.lit(lines))).alias("line_number"))
-              .crossJoin(size)
+    fanned = (with_scalars(orders.select("order_id", F.explode(F.sequence(F.lit(1), F.lit(lines)))
+                                         .alias("line_number")), size)
               .withColumn("position", F.pmod(F.col("order_id") * F.col("line_number"), F.col("_p")) + 1))
     price = F.col("unit_price")
     quantity = (F.col("line_number") % 5 + 1).cast("int")

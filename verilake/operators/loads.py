@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verilake.functions.columns import array_of_names, null_or_nan
+from verilake.functions.columns import array_of_names, null_or_nan, with_scalars
 
 
 def order_rollup(orders: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def guard_report(source: DataFrame, result: DataFrame) -> DataFrame:
     rows_in = source.agg(F.count(F.lit(1)).alias("rows_in"))
     nulls = array_of_names([(f.name, (F.col(f"_v{i}") == 0) & (F.col("rows_out") > 0))
                             for i, f in enumerate(fields)])
-    return rows_in.crossJoin(out).select(
+    return with_scalars(rows_in, out).select(
         F.col("rows_in").cast("bigint"), F.col("rows_out").cast("bigint"), nulls.alias("null_columns"),
         F.when(F.col("rows_out") == 0, "ERROR").when(F.size(nulls) > 0, "WARNING").otherwise("OK").alias("status"))
 

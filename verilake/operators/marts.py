@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import one_row, percent, ratio
+from verilake.functions.columns import one_row, percent, ratio, with_scalars
 
 
 
@@ -124,7 +124,7 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
     def share(part: str, whole: str) -> F.Column:
         return F.try_divide(F.col(part).cast("decimal(24,6)"), F.col(whole).cast("decimal(24,6)"))
     score = F.lit(50) * share("total_revenue", "max_revenue") + F.lit(50) * share("total_units_sold", "max_units")
-    return (rows.crossJoin(maxima)
+    return (with_scalars(rows, maxima)
             .select(
                 F.col("product_id").cast("bigint"), "product_name", "category", "brand",
                 "total_units_sold",
@@ -402,9 +402,8 @@ def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
     names = catalogue.select(F.col("product_id").alias("top_product_id"),
                              F.col("product_name").alias("top_product_name"))
     grand = one_row(sales.agg(F.sum("total_revenue").alias("grand_revenue")))
-    return (sales.join(product_stats, "category").join(top, "category")
-            .join(names, "top_product_id", "left")
-            .crossJoin(grand)
+    joined = sales.join(product_stats, "category").join(top, "category").join(names, "top_product_id", "left")
+    return (with_scalars(joined, grand)
             .select(
                 "category",
                 F.col("total_products").cast("bigint"),

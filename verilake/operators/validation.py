@@ -15,11 +15,11 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verilake.functions.columns import is_numeric, nan_as_null, null_or_nan, simple_type
+from verilake.functions.columns import is_numeric, nan_as_null, null_or_nan, simple_type, with_scalars
 from verilake.functions.digest import checksum_agg
 
 FINDING_COLUMNS = ["type", "severity", "column_name", "expected", "actual", "affected_rows",
@@ -70,7 +70,7 @@ def count_mismatch(source: DataFrame, target: DataFrame, tolerance: float = 0.05
     t = (target_measures if target_measures is not None else table_measures(target)).select(
         F.col("_rows").alias("_t"))
     diff = F.abs(F.col("_s") - F.col("_t"))
-    return (s.crossJoin(t).where(diff > F.lit(tolerance) * F.col("_s"))
+    return (with_scalars(s, t).where(diff > F.lit(tolerance) * F.col("_s"))
             .select(*_finding("COUNT_MISMATCH", "HIGH", expected=F.col("_s"), actual=F.col("_t"),
                               affected=diff,
                               percentage=diff.cast("double") / F.greatest(F.col("_s"), F.lit(1)) * 100)))
@@ -105,9 +105,9 @@ def type_mismatch(source: DataFrame, target: DataFrame) -> DataFrame:
     spark = source.sparkSession
     diffs = spark.createDataFrame(type_differences(source.schema, target.schema),
                                   "column_name string, expected string, actual string")
-    has_rows = (source.limit(1).agg(F.count(F.lit(1)).alias("_s"))
-                .crossJoin(target.limit(1).agg(F.count(F.lit(1)).alias("_t"))))
-    return (diffs.crossJoin(has_rows).where((F.col("_s") > 0) & (F.col("_t") > 0))
+    has_rows = with_scalars(source.limit(1).agg(F.count(F.lit(1)).alias("_s")),
+                            target.limit(1).agg(F.count(F.lit(1)).alias("_t")))
+    return (with_scalars(diffs, has_rows).where((F.col("_s") > 0) & (F.col("_t") > 0))
             .select(*_finding("DATATYPE_MISMATCH", "MEDIUM", column_name=F.col("column_name"),
                               expected=F.col("expected"), actual=F.col("actual"))))
 
@@ -135,11 +135,11 @@ def sigma_outliers(target: DataFrame, k: float = 3, target_measures: DataFrame |
     if not numeric:
         return no_findings(target.sparkSession)
     m = target_measures if target_measures is not None else table_measures(target)
-    stats = F.broadcast(m.select("_rows", *[c for i, _ in numeric for c in (f"_mean_{i}", f"_std_{i}")]))
-    outliers = target.crossJoin(stats).agg(
+    stats = m.select("_rows", *[c for i, _ in numeric for c in (f"_mean_{i}", f"_std_{i}")])
+    outliers = with_scalars(target, stats).agg(
         *[F.count_if(F.abs(nan_as_null(F.col(f"`{f.name}`"), f.dataType).cast("double") - F.col(f"_mean_{i}"))
                      > F.lit(k) * F.col(f"_std_{i}")).alias(f"_out_{i}") for i, f in numeric])
-    counts = outliers.crossJoin(stats)
+    counts = with_scalars(outliers, stats)
     per_column = F.explode(F.array(*[
         F.struct(F.lit(i).alias("pos"), F.lit(f.name).alias("name"), F.col(f"_out_{i}").alias("out"),
                  F.col(f"_mean_{i}").alias("mean"), F.col(f"_std_{i}").alias("std"))
@@ -211,7 +211,7 @@ def pair_facts(source: DataFrame, target: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("all_findings"),
         F.count_if(F.col("type") == "COUNT_MISMATCH").alias("count_findings"),
         F.count_if(F.col("type") == "EMPTY_RESULT").alias("empty_findings"))
-    return (base.crossJoin(dups).crossJoin(types).crossJoin(source_rows).crossJoin(findings)
+    return (reduce(with_scalars, [dups, types, source_rows, findings], base)
             .withColumn("always", F.lit(True)))
 
 
@@ -260,6 +260,55 @@ def distinct_counts(df: DataFrame, approximate: bool = False, relative_error: fl
     return long_cells(df).distinct().groupBy("pos").agg(F.count(F.lit(1)).alias("distinct"))
 
 
+def exact_medians(df: DataFrame, accuracy: int = 10_000, max_widenings: int = 4) -> DataFrame:
+    """(pos, median) for every numeric column: the exact median (midpoint of the two
+    middle values for an even count) of its non-null values, NaN excluded.
+
+    Selection, not a global sort: a quantile sketch (rank error n / accuracy) brackets
+    the middle ranks in a value window; values below the window are counted, and only
+    the distinct values inside it are ranked, with their counts, so ties on one value
+    cost one row. Per-task memory is bounded by the window, not by the column. The
+    bracket is checked with per-column counts and widened if it ever misses.
+    """
+    numeric = [(i, f) for i, f in enumerate(df.schema.fields) if is_numeric(f.dataType)]
+    if not numeric:
+        return df.sparkSession.createDataFrame([], "pos int, median double")
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("pos"),
+                                         nan_as_null(F.col(f"`{f.name}`"), f.dataType).cast("double").alias("x"))
+                                for i, f in numeric]))
+    values = df.select(cells.alias("c")).select("c.pos", "c.x").where(F.col("x").isNotNull())
+    counts = values.groupBy("pos", "x").agg(F.count(F.lit(1)).alias("k"))
+    spread = 2.0 / accuracy
+    for _ in range(max_widenings + 1):
+        lo_p, hi_p = max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)
+        bounds = values.groupBy("pos").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx("x", [lo_p, hi_p], accuracy).alias("b"))
+        bounds = bounds.select("pos", "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
+        if lo_p == 0.0:
+            bounds = bounds.withColumn("lo", F.lit(float("-inf")))
+        if hi_p == 1.0:
+            bounds = bounds.withColumn("hi", F.lit(float("inf")))
+        placed = counts.join(F.broadcast(bounds), "pos").groupBy("pos", "n", "lo", "hi").agg(
+            F.coalesce(F.sum(F.when(F.col("x") < F.col("lo"), F.col("k"))), F.lit(0)).alias("below"),
+            F.coalesce(F.sum(F.when(F.col("x").between(F.col("lo"), F.col("hi")), F.col("k"))), F.lit(0))
+            .alias("inside"))
+        first, second = F.floor((F.col("n") - 1) / 2), F.ceil((F.col("n") - 1) / 2)
+        placed = placed.withColumn("r1", first - F.col("below")).withColumn("r2", second - F.col("below"))
+        misses = placed.where((F.col("r1") < 0) | (F.col("r2") >= F.col("inside"))).count()
+        if misses == 0:
+            break
+        spread *= 8
+    window = (counts.join(F.broadcast(placed.select("pos", "lo", "hi", "r1", "r2")), "pos")
+              .where(F.col("x").between(F.col("lo"), F.col("hi"))))
+    ranked = window.withColumn(
+        "end", F.sum("k").over(Window.partitionBy("pos").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = ranked.withColumn("start", F.col("end") - F.col("k"))
+    hit1 = F.when((F.col("r1") >= F.col("start")) & (F.col("r1") < F.col("end")), F.col("x"))
+    hit2 = F.when((F.col("r2") >= F.col("start")) & (F.col("r2") < F.col("end")), F.col("x"))
+    return ranked.groupBy("pos").agg(((F.max(hit1) + F.max(hit2)) / 2).alias("median"))
+
+
 def profile_table(df: DataFrame, approximate: bool = False, relative_error: float = 0.01) -> DataFrame:
     """One row per column: type, nulls, distinct values and, for numbers, min, max, mean,
     median and sample deviation (0 for one value). An empty table gives one
@@ -278,7 +327,7 @@ def profile_table(df: DataFrame, approximate: bool = False, relative_error: floa
         if is_numeric(f.dataType):
             x = c.cast("double")
             median = (F.percentile_approx(x, 0.5, int(10 / relative_error)) if approximate
-                      else F.median(x))
+                      else F.lit(None).cast("double"))
             aggs += [F.min(x).alias(f"_min_{i}"), F.max(x).alias(f"_max_{i}"), F.avg(x).alias(f"_mean_{i}"),
                      median.alias(f"_med_{i}"),
                      F.when(F.count(x) == 1, F.lit(0.0)).otherwise(F.stddev_samp(x)).alias(f"_std_{i}")]
@@ -296,6 +345,9 @@ def profile_table(df: DataFrame, approximate: bool = False, relative_error: floa
     rows = agg.select("_rows", per_column.alias("c")).select("_rows", "c.*")
     rows = (rows.join(F.broadcast(distinct_counts(df, approximate, relative_error)), "pos", "left")
             .withColumn("distinct_count", F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint")))
+    if not approximate:
+        rows = (rows.drop("median").join(F.broadcast(exact_medians(df)), "pos", "left")
+                .withColumn("median", F.col("median").cast("double")))
     columns = rows.where(F.col("_rows") > 0).orderBy("pos").select(
         "column_name", "data_type", F.col("_rows").cast("bigint").alias("row_count"),
         F.lit(len(fields)).cast("int").alias("column_count"),
@@ -320,7 +372,7 @@ def execution_evidence(sides: Mapping[str, tuple[str, DataFrame]], order_key: st
                   .agg(F.array_sort(F.collect_list(F.struct("_k", "_j"))).alias("_s"))
                   .select(F.transform("_s", lambda x: x["_j"]).alias("sample_rows")))
         summary = checksum_agg(df)
-        parts.append(summary.crossJoin(sample).select(
+        parts.append(with_scalars(summary, sample).select(
             F.lit(side).alias("side"), F.lit(table_name).alias("table_name"),
             F.col("row_count").cast("bigint"),
             F.when(F.col("row_count") == 0, F.lit("N/A")).otherwise(F.col("checksum")).alias("checksum"),

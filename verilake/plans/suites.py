@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import percent, ratio
+from verilake.functions.columns import percent, ratio, with_scalars
 from verilake.operators import checks as C
 from verilake.operators import marts as M
 
@@ -91,7 +91,7 @@ def daily_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_
                          .agg(F.count_distinct("customer_id").alias("total_customers")))
     expected = (mart.select("sales_date").join(customers_per_day, "sales_date", "left")
                 .select("sales_date", F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers")))
-    in_range = mart.crossJoin(F.broadcast(first_day))
+    in_range = with_scalars(mart, first_day)
     return _label("daily_sales_summary", [
         ("total_revenue matches the order amounts up to the report date",
          C.check_total(orders, "total_amount", mart, "total_revenue", "R3.1")),
