@@ -125,3 +125,32 @@ def test_snapshot_never_overwrites(spark, scratch):
     files.snapshot_table(spark, target, f"{scratch}/snap")
     with pytest.raises(Exception):
         files.snapshot_table(spark, target, f"{scratch}/snap")
+
+
+def test_bucketed_incremental_rewrites_only_touched_buckets(spark, scratch):
+    import glob
+    import os
+    target = f"{scratch}/t"
+    old = as_loaded_orders(orders(spark, [order(i) for i in range(1, 41)] + [order(1)]), T0, 1)
+    old.write.parquet(target)
+
+    def prepare(batch):
+        return lambda rows: as_loaded_orders(rows, T0, batch)
+    later = T0 + dt.timedelta(days=1)
+    first = etl.incremental_load(spark, orders(spark, [order(41, updated=later)]), target, f"{scratch}/s1",
+                                 prepare(2), ["order_id"], buckets=8)
+    assert first.count() == 41 and sorted(r.order_id for r in first.collect()) == list(range(1, 42))
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{target}/_bucket=*/*.parquet")}
+    newest = T0 + dt.timedelta(days=2)
+    source = orders(spark, [order(5, updated=newest, amount="99.00"), order(42, updated=newest)])
+    second = etl.incremental_load(spark, source, target, f"{scratch}/s2", prepare(3), ["order_id"], buckets=8)
+    rows = {r.order_id: r for r in second.collect()}
+    assert len(rows) == 42 == second.count() and rows[5].total_amount == Decimal("99.00")
+    touched = {r[0] for r in spark.createDataFrame([(5,), (42,)], "order_id bigint")
+               .select(etl.key_bucket(["order_id"], 8)).collect()}
+    after = {f: os.path.getmtime(f) for f in glob.glob(f"{target}/_bucket=*/*.parquet")}
+    kept = {f for f in before if int(f.split("_bucket=")[1].split("/")[0]) not in touched}
+    assert kept and all(after.get(f) == before[f] for f in kept)
+    third = etl.incremental_load(spark, source, target, f"{scratch}/s3", prepare(4), ["order_id"], buckets=8)
+    assert multiset(third) == multiset(second)
+    assert not os.path.exists(f"{scratch}/s3")

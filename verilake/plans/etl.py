@@ -139,25 +139,58 @@ def append_orders_since(spark: SparkSession, orders: DataFrame, target_path: str
     return spark.read.parquet(target_path)
 
 
+BUCKET_COLUMN = "_bucket"
+
+
+def key_bucket(keys: list[str], buckets: int) -> "F.Column":
+    """The storage bucket of a key: a 64-bit hash of the key columns modulo ``buckets``."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
 def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, staging_path: str,
                      prepare: Callable[[DataFrame], DataFrame], keys: list[str],
-                     tracking_column: str = "updated_at") -> DataFrame:
-    """Bring a keyed target up to date from a source.
+                     tracking_column: str = "updated_at", buckets: int | None = None) -> DataFrame:
+    """Bring a keyed target up to date from a source; return the target's rows.
 
     The high-water mark is the target's greatest tracking value (one scalar read back
     to the driver, so the source filter becomes a literal the parquet scan can use).
     Source rows strictly above it are prepared into the target's columns and merged by
-    key, the greatest tracking value winning. The merged table is staged and then
-    replaces the target. A rerun with no new source rows leaves the same rows.
+    key, the greatest tracking value winning, and exact repeats collapse.
+
+    Without ``buckets`` the whole merged table is staged and then replaces the target.
+    With ``buckets`` the target is stored partitioned by ``key_bucket``: a load reads
+    only the buckets its new rows fall in (partition pruning), stages their merge, and
+    replaces just those partitions (dynamic partition overwrite), so its cost follows
+    the new rows, not the table. An unbucketed target is converted on its first
+    bucketed load. A rerun with no new source rows writes nothing.
     """
     from verilake.operators.loads import merge_latest, rows_after
-    if files.table_exists(spark, target_path):
-        target = spark.read.parquet(target_path)
-        mark = target.agg(F.max(tracking_column)).first()[0]
-    else:
-        target, mark = None, None
+    exists = files.table_exists(spark, target_path)
+    target = spark.read.parquet(target_path) if exists else None
+    mark = target.agg(F.max(tracking_column)).first()[0] if exists else None
     new_rows = prepare(rows_after(source, tracking_column, mark))
+    if buckets is None:
+        if target is None:
+            target = spark.createDataFrame([], new_rows.schema)
+        merged = merge_latest(target, new_rows, keys, tracking_column)
+        return files.staged_overwrite(merged, target_path, staging_path)
+    new_rows = new_rows.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    bucketed = target is not None and BUCKET_COLUMN in target.columns
     if target is None:
         target = spark.createDataFrame([], new_rows.schema)
+    elif not bucketed:
+        target = target.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    if bucketed:
+        touched = [r[0] for r in new_rows.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
+            return spark.read.parquet(target_path).drop(BUCKET_COLUMN)
+        target = target.where(F.col(BUCKET_COLUMN).isin(touched))
     merged = merge_latest(target, new_rows, keys, tracking_column)
-    return files.staged_overwrite(merged, target_path, staging_path)
+    merged.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    writer = staged.write.partitionBy(BUCKET_COLUMN)
+    if bucketed:
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target_path)
+    else:
+        writer.mode("overwrite").parquet(target_path)
+    return spark.read.parquet(target_path).drop(BUCKET_COLUMN)
