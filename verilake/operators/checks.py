@@ -55,13 +55,17 @@ def check_formula(df: DataFrame, check_id: str, column: str | Column, expected:
                   tolerance: float = 0) -> DataFrame:
     """A stored value equals its formula. With tolerance 0 the comparison is null-safe:
     a null on one side only is a violation, nulls on both sides agree."""
+    return row_checks(df, {check_id: formula_holds(column, expected, tolerance)})
+
+
+def formula_holds(column: str | Column, expected: Column, tolerance: float = 0) -> Column:
+    """Row predicate: the stored value equals its formula (null-safe; within the
+    tolerance when one is given, and then a null on one side only fails)."""
     actual = F.col(column) if isinstance(column, str) else column
     if tolerance:
         ok = (F.abs(actual - expected) <= F.lit(tolerance)) | (actual.isNull() & expected.isNull())
-        ok = F.coalesce(ok, F.lit(False))
-    else:
-        ok = actual.eqNullSafe(expected)
-    return row_checks(df, {check_id: ok})
+        return F.coalesce(ok, F.lit(False))
+    return actual.eqNullSafe(expected)
 
 
 def check_foreign_key(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,

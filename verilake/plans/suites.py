@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verilake.functions.columns import percent, ratio, with_scalars
@@ -31,9 +32,35 @@ def check_consecutive(df: DataFrame, column: str, check_id: str) -> DataFrame:
     return C._result(agg, check_id, F.col("_n"), missing)
 
 
-def _label(suite: str, described: list[tuple[str, DataFrame]]) -> DataFrame:
+@dataclass(frozen=True)
+class RowCheck:
+    """A predicate every row of the mart must satisfy (null passes)."""
+    check_id: str
+    predicate: Column
+
+
+def _row(check_id: str, predicate: Column) -> RowCheck:
+    return RowCheck(check_id, predicate)
+
+
+def _formula(check_id: str, column: str, expected: Column, tolerance: float = 0) -> RowCheck:
+    return RowCheck(check_id, C.formula_holds(column, expected, tolerance))
+
+
+def _label(suite: str, mart: DataFrame, described: list[tuple[str, DataFrame | RowCheck]]) -> DataFrame:
+    """One report for a suite. All row predicates on the mart are evaluated in a single
+    aggregate over it; the other checks (totals, keys, recomputations) keep their own
+    plans."""
+    rows = [(text, item) for text, item in described if isinstance(item, RowCheck)]
     parts = [df.select(F.lit(suite).alias("suite"), "check_id", F.lit(text).alias("description"),
-                       "checked_rows", "violations", "passed") for text, df in described]
+                       "checked_rows", "violations", "passed")
+             for text, df in described if not isinstance(df, RowCheck)]
+    if rows:
+        fused = C.row_checks(mart, {item.check_id: item.predicate for _, item in rows})
+        text = reduce(lambda acc, r: acc.when(F.col("check_id") == r[1].check_id, r[0]),
+                      rows[1:], F.when(F.col("check_id") == rows[0][1].check_id, rows[0][0]))
+        parts.append(fused.select(F.lit(suite).alias("suite"), "check_id", text.alias("description"),
+                                  "checked_rows", "violations", "passed"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -46,17 +73,17 @@ def customer_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of:
     in_scope = src["shop_orders"].join(eligible, "customer_id", "left_semi")
     seg = (F.when(F.col("total_amount") > 5000, "VIP")
            .when(F.col("total_amount") >= 1000, "Regular").otherwise("New"))
-    return _label("customer_summary", [
+    return _label("customer_summary", mart, [
         ("total_amount matches the source orders of included customers",
          C.check_total(in_scope, "total_amount", mart, "total_amount", "R1.1")),
         ("no nulls in total_orders or total_amount",
-         C.row_checks(mart, {"R1.2": F.col("total_orders").isNotNull() & F.col("total_amount").isNotNull()})),
+         _row("R1.2", F.col("total_orders").isNotNull() & F.col("total_amount").isNotNull())),
         ("average_order_value = total_amount / total_orders",
-         C.check_formula(mart, "R1.3", "average_order_value", ratio(F.col("total_amount"), F.col("total_orders")))),
+         _formula("R1.3", "average_order_value", ratio(F.col("total_amount"), F.col("total_orders")))),
         ("customer ids exist in customers",
          C.check_foreign_key(mart, "customer_id", src["customers"], "customer_id", "R1.4")),
         ("no duplicate customer ids", C.check_unique_key(mart, ["customer_id"], "R1.5")),
-        ("segments follow total_amount", C.check_formula(mart, "R1.6", "customer_segment", seg)),
+        ("segments follow total_amount", _formula("R1.6", "customer_segment", seg)),
         ("only active, undeleted customers",
          C.check_foreign_key(mart, "customer_id", eligible, "customer_id", "R1.7")),
     ])
@@ -66,20 +93,20 @@ def product_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_
     products = src["products"]
     active_lines = src["order_items"].join(
         products.where(F.col("is_active") == F.lit(True)).select("product_id"), "product_id", "left_semi")
-    return _label("product_performance", [
+    return _label("product_performance", mart, [
         ("total_revenue matches the line totals of included products",
          C.check_total(active_lines, "line_total", mart, "total_revenue", "R2.1")),
-        ("no product with zero units sold", C.check_domain(mart, {"R2.2": F.col("total_units_sold") != 0})),
+        ("no product with zero units sold", _row("R2.2", F.col("total_units_sold") != 0)),
         ("average_sale_price = total_revenue / total_units_sold",
-         C.check_formula(mart, "R2.3", "average_sale_price",
+         _formula("R2.3", "average_sale_price",
                          F.when(F.col("total_units_sold") != 0,
                                 ratio(F.col("total_revenue"), F.col("total_units_sold"))))),
         ("revenue ranks have no gaps", check_consecutive(mart, "revenue_rank", "R2.4")),
         ("product ids exist in products", C.check_foreign_key(mart, "product_id", products, "product_id", "R2.5")),
         ("no duplicate product ids", C.check_unique_key(mart, ["product_id"], "R2.6")),
         ("performance scores lie in 0..100",
-         C.check_domain(mart, {"R2.7": F.col("performance_score").between(0, 100)})),
-        ("stock turnover rates are positive", C.check_domain(mart, {"R2.8": F.col("stock_turnover_rate") > 0})),
+         _row("R2.7", F.col("performance_score").between(0, 100))),
+        ("stock turnover rates are positive", _row("R2.8", F.col("stock_turnover_rate") > 0)),
     ])
 
 
@@ -92,17 +119,17 @@ def daily_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_
     expected = (mart.select("sales_date").join(customers_per_day, "sales_date", "left")
                 .select("sales_date", F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers")))
     in_range = with_scalars(mart, first_day)
-    return _label("daily_sales_summary", [
+    return _label("daily_sales_summary", mart, [
         ("total_revenue matches the order amounts up to the report date",
          C.check_total(orders, "total_amount", mart, "total_revenue", "R3.1")),
         ("each date appears once", C.check_unique_key(mart, ["sales_date"], "R3.2")),
         ("total_orders = successful_orders + cancelled_orders",
-         C.check_formula(mart, "R3.3", "total_orders", F.col("successful_orders") + F.col("cancelled_orders"))),
+         _formula("R3.3", "total_orders", F.col("successful_orders") + F.col("cancelled_orders"))),
         ("average_order_value = total_revenue / total_orders",
-         C.check_formula(mart, "R3.4", "average_order_value",
+         _formula("R3.4", "average_order_value",
                          F.coalesce(ratio(F.col("total_revenue"), F.col("total_orders")), F.lit(0)))),
         ("no nulls in total_orders or total_revenue",
-         C.row_checks(mart, {"R3.5": F.col("total_orders").isNotNull() & F.col("total_revenue").isNotNull()})),
+         _row("R3.5", F.col("total_orders").isNotNull() & F.col("total_revenue").isNotNull())),
         ("dates lie between the first order and the report date",
          C.check_domain(in_range, {"R3.6": F.col("sales_date").between(F.col("_first"), F.lit(as_of))})),
         ("total_customers matches the distinct customers of the day",
@@ -118,7 +145,7 @@ def monthly_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], a
     with_prev = mart.join(previous, "year_month", "left")
     growth = F.coalesce(F.when(F.col("_prev") != 0,
                                ratio((F.col("total_revenue") - F.col("_prev")) * 100, F.col("_prev"))), F.lit(0))
-    return _label("monthly_sales_summary", [
+    return _label("monthly_sales_summary", mart, [
         ("monthly revenues add up to the dated order amounts",
          C.check_total(dated, "total_amount", mart, "total_revenue", "R4.1")),
         ("each year-month appears once", C.check_unique_key(mart, ["year_month"], "R4.2")),
@@ -126,10 +153,10 @@ def monthly_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], a
          C.check_formula(with_prev, "R4.3", "growth_rate", growth)),
         ("top products exist in products",
          C.check_foreign_key(mart, "top_product_id", src["products"], "product_id", "R4.4")),
-        ("every month has an order", C.check_domain(mart, {"R4.5": F.col("total_orders") >= 1})),
+        ("every month has an order", _row("R4.5", F.col("total_orders") >= 1)),
         ("no nulls in key metrics",
-         C.row_checks(mart, {"R4.6": F.col("total_orders").isNotNull() & F.col("total_revenue").isNotNull()
-                             & F.col("total_customers").isNotNull()})),
+         _row("R4.6", F.col("total_orders").isNotNull() & F.col("total_revenue").isNotNull()
+              & F.col("total_customers").isNotNull())),
     ])
 
 
@@ -137,20 +164,20 @@ def financial_reconciliation_suite(mart: DataFrame, src: Mapping[str, DataFrame]
     day = F.to_date("transaction_date")
     in_scope = src["payment_txns"].where((day > F.add_months(F.lit(as_of), -12)) & (day <= F.lit(as_of))
                                          & F.col("payment_gateway").isNotNull())
-    return _label("financial_reconciliation", [
+    return _label("financial_reconciliation", mart, [
         ("total_amount matches the transactions of the window",
          C.check_total(in_scope, "amount", mart, "total_amount", "R5.1")),
         ("net_amount = total_amount - total_refunds",
-         C.check_formula(mart, "R5.2", "net_amount", F.col("total_amount") - F.col("total_refunds"))),
+         _formula("R5.2", "net_amount", F.col("total_amount") - F.col("total_refunds"))),
         ("gateway_success_rate = successful / total * 100",
-         C.check_formula(mart, "R5.3", "gateway_success_rate",
+         _formula("R5.3", "gateway_success_rate",
                          percent(F.col("successful_transactions"), F.col("total_transactions")))),
         ("amounts are zero or positive",
-         C.check_domain(mart, {"R5.4": (F.col("total_amount") >= 0) & (F.col("total_refunds") >= 0)
-                               & (F.col("net_amount") >= 0)})),
+         _row("R5.4", (F.col("total_amount") >= 0) & (F.col("total_refunds") >= 0)
+                               & (F.col("net_amount") >= 0))),
         ("transaction_fees = 2.5% of net_amount",
-         C.check_formula(mart, "R5.5", "transaction_fees", F.round(F.col("net_amount") * F.lit(0.025), 2),
-                         tolerance=0.005)),
+         _formula("R5.5", "transaction_fees", F.round(F.col("net_amount") * F.lit(0.025), 2),
+                  tolerance=0.005)),
         ("no duplicate date-gateway pairs",
          C.check_unique_key(mart, ["reconciliation_date", "payment_gateway"], "R5.6")),
     ])
@@ -159,16 +186,17 @@ def financial_reconciliation_suite(mart: DataFrame, src: Mapping[str, DataFrame]
 def inventory_status_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
     products = src["products"]
     stock, level = F.col("current_stock"), F.col("reorder_level")
-    status = (F.when(stock <= 0, "Out of Stock").when(stock <= level, "Low Stock")
-              .when(stock < level * 3, "Adequate").otherwise("Overstock"))
+    unknown = F.lit(None).cast("string")
+    status = (F.when(stock.isNull(), unknown).when(stock <= 0, "Out of Stock").when(level.isNull(), unknown)
+              .when(stock <= level, "Low Stock").when(stock < level * 3, "Adequate").otherwise("Overstock"))
     priced = mart.join(products.select("product_id", "unit_price"), "product_id", "left")
-    return _label("inventory_status", [
+    return _label("inventory_status", mart, [
         ("movements balance recorded stock", C.check_ledger_balance(products, src["inventory_movements"], "R6.1")),
-        ("stock status follows the thresholds", C.check_formula(mart, "R6.2", "stock_status", status)),
+        ("stock status follows the thresholds", _formula("R6.2", "stock_status", status)),
         ("product ids exist in products", C.check_foreign_key(mart, "product_id", products, "product_id", "R6.3")),
-        ("no negative stock", C.check_domain(mart, {"R6.4": stock >= 0})),
+        ("no negative stock", _row("R6.4", stock >= 0)),
         ("needs_reorder = current_stock <= reorder_level",
-         C.check_formula(mart, "R6.5", "needs_reorder", stock <= level)),
+         _formula("R6.5", "needs_reorder", stock <= level)),
         ("total_value = current_stock * unit_price",
          C.check_formula(priced, "R6.6", "total_value", (stock * F.col("unit_price")).cast("decimal(15,2)"))),
     ])
@@ -181,25 +209,25 @@ def customer_orders_fact_suite(mart: DataFrame, src: Mapping[str, DataFrame], as
     parts_ok = ((F.col("order_year").eqNullSafe(F.year("order_date")))
                 & (F.col("order_month").eqNullSafe(F.month("order_date")))
                 & (F.col("order_quarter").eqNullSafe(F.quarter("order_date"))))
-    return _label("customer_orders_fact", [
+    return _label("customer_orders_fact", mart, [
         ("each in-scope order line gives exactly one fact row",
          C.check_one_to_one(in_scope, mart, "fact_id", "R7.1")),
-        ("year, month and quarter come from order_date", C.row_checks(mart, {"R7.2": parts_ok})),
+        ("year, month and quarter come from order_date", _row("R7.2", parts_ok)),
         ("net_amount = line_total - discount_amount",
-         C.check_formula(mart, "R7.3", "net_amount", F.col("line_total") - F.col("discount_amount"))),
+         _formula("R7.3", "net_amount", F.col("line_total") - F.col("discount_amount"))),
         ("customer ids exist in customers",
          C.check_foreign_key(mart, "customer_id", src["customers"], "customer_id", "R7.4")),
         ("product ids exist in products",
          C.check_foreign_key(mart, "product_id", src["products"], "product_id", "R7.5")),
         ("only delivered or shipped orders",
-         C.check_domain(mart, {"R7.6": F.col("order_status").isin("delivered", "shipped")})),
+         _row("R7.6", F.col("order_status").isin("delivered", "shipped"))),
     ])
 
 
 def category_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
     categorised = src["products"].where(F.col("category").isNotNull()).select("product_id")
     lines = src["order_items"].join(categorised, "product_id", "left_semi")
-    return _label("category_performance", [
+    return _label("category_performance", mart, [
         ("category revenues add up to the sales of categorised products",
          C.check_total(lines, "line_total", mart, "total_revenue", "R8.1")),
         ("market shares add up to 100", C.check_share_total(mart, "market_share_percent", "R8.2")),
@@ -207,10 +235,10 @@ def category_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as
         ("top products exist in products",
          C.check_foreign_key(mart, "top_product_id", src["products"], "product_id", "R8.4")),
         ("active_products <= total_products",
-         C.check_domain(mart, {"R8.5": F.col("active_products") <= F.col("total_products")})),
+         _row("R8.5", F.col("active_products") <= F.col("total_products"))),
         ("no nulls in key metrics",
-         C.row_checks(mart, {"R8.6": F.col("total_revenue").isNotNull() & F.col("total_products").isNotNull()
-                             & F.col("total_units_sold").isNotNull()})),
+         _row("R8.6", F.col("total_revenue").isNotNull() & F.col("total_products").isNotNull()
+              & F.col("total_units_sold").isNotNull())),
     ])
 
 
