@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import array_of_names
 from verilake.jobs.common import load
+from verilake.operators import checks as C
 from verilake.operators import loads, validation as V
 from verilake.plans import scenarios as S
 from verilake.sources.tables import read_table
@@ -101,38 +101,12 @@ DIFF_COLUMNS = ("customer_id", "order_date", "order_status", "total_amount", "di
                 "tax_amount", "shipping_cost", "payment_method")
 
 
-def latest_versions(df: DataFrame, key: str, tracking_column: str, tie_breakers: list | None = None) -> DataFrame:
-    """One row per key: its version with the greatest tracking value. Versions that tie
-    are ordered by ``tie_breakers`` so the choice does not depend on row order."""
-    w = Window.partitionBy(key).orderBy(F.col(tracking_column).desc_nulls_last(), *(tie_breakers or []))
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
-def keyed_diff(source: DataFrame, target: DataFrame, key: str, columns: tuple[str, ...],
-               target_casts: dict[str, str] | None = None) -> DataFrame:
-    """(key, diff_type, changed_columns): orders only in the source ('missing'), only in
-    the target ('extra'), or in both with differing columns ('changed'). Values compare
-    exactly and null-safely; ``target_casts`` reads target text as numbers first."""
-    casts = target_casts or {}
-    s = source.select(F.col(key).alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in columns], F.lit(True).alias("_in_s"))
-    t = target.select(F.col(key).alias("_k"),
-                      *[(F.col(c).try_cast(casts[c]) if c in casts else F.col(c)).alias(f"_t_{c}") for c in columns],
-                      F.lit(True).alias("_in_t"))
-    joined = s.join(t, "_k", "full_outer")
-    changed = array_of_names([(c, ~F.col(f"_s_{c}").eqNullSafe(F.col(f"_t_{c}"))) for c in columns])
-    kind = (F.when(F.col("_in_t").isNull(), "missing").when(F.col("_in_s").isNull(), "extra").otherwise("changed"))
-    both = F.col("_in_s").isNotNull() & F.col("_in_t").isNotNull()
-    out = joined.select(F.col("_k").alias(key), kind.alias("diff_type"),
-                        F.when(both, changed).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
-    return out.where((F.col("diff_type") != "changed") | (F.size("changed_columns") > 0))
-
-
 def order_load_diff(spark: SparkSession, folder: str) -> DataFrame:
     source, target = _pair(spark, folder)
     ties = [F.col("loaded_at").desc_nulls_last(), F.col("load_batch_id").desc_nulls_last(),
             *[F.col(c).asc_nulls_first() for c in DIFF_COLUMNS]]
-    reduced = latest_versions(target.dropDuplicates(), "order_id", "updated_at", ties)
-    return keyed_diff(source, reduced, "order_id", DIFF_COLUMNS, {"shipping_cost": "decimal(38,18)"})
+    reduced = C.latest_versions(target.dropDuplicates(), "order_id", "updated_at", ties)
+    return C.keyed_diff(source, reduced, "order_id", DIFF_COLUMNS, {"shipping_cost": "decimal(38,18)"})
 
 
 # shop_orders' columns and their Spark types, in schema order.

@@ -196,9 +196,11 @@ def assertion_verdict(assertion: Column, facts: Mapping[str, Column]) -> Column:
     return verdict.otherwise("UNCHECKED")
 
 
-def pair_facts(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One row of booleans the assertions are judged on, plus the finding counts a
-    scenario needs: all findings, count mismatches and empty results."""
+def pair_facts(source: DataFrame, target: DataFrame, with_findings: bool = True) -> DataFrame:
+    """One row of booleans the assertions are judged on (no null cell in the target, the
+    target has rows, declared types match, no whole-row copies) and the row counts.
+    With ``with_findings`` it also carries the finding counts a scenario needs: all
+    findings, count mismatches and empty results."""
     measures = table_measures(target)
     null_cells = reduce(lambda a, b: a + b, [F.col(f"_null_{i}") for i in range(len(target.columns))],
                         F.lit(0))
@@ -207,12 +209,13 @@ def pair_facts(source: DataFrame, target: DataFrame) -> DataFrame:
     dups = duplicate_counts(target).select((F.col("_dups") == 0).alias("no_duplicates"))
     types = type_mismatch(source, target).agg((F.count(F.lit(1)) == 0).alias("types_match"))
     source_rows = source.agg(F.count(F.lit(1)).alias("source_rows"))
-    findings = compare_tables(source, target).agg(
-        F.count(F.lit(1)).alias("all_findings"),
-        F.count_if(F.col("type") == "COUNT_MISMATCH").alias("count_findings"),
-        F.count_if(F.col("type") == "EMPTY_RESULT").alias("empty_findings"))
-    return (reduce(with_scalars, [dups, types, source_rows, findings], base)
-            .withColumn("always", F.lit(True)))
+    parts = [dups, types, source_rows]
+    if with_findings:
+        parts.append(compare_tables(source, target).agg(
+            F.count(F.lit(1)).alias("all_findings"),
+            F.count_if(F.col("type") == "COUNT_MISMATCH").alias("count_findings"),
+            F.count_if(F.col("type") == "EMPTY_RESULT").alias("empty_findings")))
+    return reduce(with_scalars, parts, base).withColumn("always", F.lit(True))
 
 
 def check_assertions(assertions: DataFrame, facts: DataFrame, pair_keys: Sequence[str]) -> DataFrame:

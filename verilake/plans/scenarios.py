@@ -24,10 +24,11 @@ def _pairs(scenarios: DataFrame) -> list[tuple[str, str]]:
     return [(r.source_table, r.target_table) for r in scenarios.select(*PAIR).distinct().collect()]
 
 
-def facts_for_pairs(spark: SparkSession, scenarios: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def facts_for_pairs(spark: SparkSession, scenarios: DataFrame, tables: Mapping[str, DataFrame],
+                    with_findings: bool = True) -> DataFrame:
     """Facts per pair whose tables both exist; missing pairs get no row."""
-    parts = [pair_facts(tables[s], tables[t]).select(F.lit(s).alias("source_table"),
-                                                      F.lit(t).alias("target_table"), "*")
+    parts = [pair_facts(tables[s], tables[t], with_findings).select(F.lit(s).alias("source_table"),
+                                                                     F.lit(t).alias("target_table"), "*")
              for s, t in _pairs(scenarios) if s in tables and t in tables]
     if not parts:
         return spark.createDataFrame([], "source_table string, target_table string")
@@ -68,7 +69,7 @@ def validation_query(spark: SparkSession, scenarios: DataFrame, tables: Mapping[
 def assertion_verdicts(spark: SparkSession, scenarios: DataFrame, tables: Mapping[str, DataFrame],
                        facts: DataFrame | None = None) -> DataFrame:
     """(scenario_id, position, assertion, verdict) for every assertion."""
-    facts = facts if facts is not None else facts_for_pairs(spark, scenarios, tables)
+    facts = facts if facts is not None else facts_for_pairs(spark, scenarios, tables, with_findings=False)
     return check_assertions(scenarios.select("scenario_id", *PAIR, "assertions"), facts, PAIR)
 
 
