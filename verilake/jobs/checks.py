@@ -19,21 +19,25 @@ TXN_STATUSES = ("success", "failed", "pending", "reversed")
 
 
 def in_load_scope(orders: DataFrame) -> DataFrame:
+    """Orders the warehouse copy is meant to hold: last updated before the load's cut-off."""
     return orders.where(F.col("updated_at") < F.lit(LOAD_SCOPE_END))
 
 
 def check_sum_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals per order month: in-scope shop_orders amounts against orders_loaded, repeats included."""
     t = load(spark, folder, ["shop_orders", "orders_loaded"])
     month = F.date_format("order_date", "yyyy-MM")
     return C.check_sum_by(in_load_scope(t["shop_orders"]), t["orders_loaded"], month, "total_amount", "month")
 
 
 def check_required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Required shop_orders columns (customer, date, amount, status) are filled."""
     orders = load(spark, folder, ["shop_orders"])["shop_orders"]
     return C.check_not_null(orders, ["customer_id", "order_date", "total_amount", "order_status"])
 
 
 def check_line_total_formula(spark: SparkSession, folder: str) -> DataFrame:
+    """order_items.line_total equals unit_price * quantity, null-safely, with no tolerance."""
     items = load(spark, folder, ["order_items"])["order_items"]
     return C.check_formula(items, "line_total_formula", "line_total", F.col("unit_price") * F.col("quantity"))
 
@@ -49,6 +53,7 @@ FOREIGN_KEYS = {
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, lines, payments and stock movements point at existing parents; null keys pass."""
     t = load(spark, folder, ["shop_orders", "customers", "order_items", "products", "payment_txns",
                              "inventory_movements"])
     return C.union_checks([C.check_foreign_key(t[child], ck, t[parent], pk, check_id)
@@ -63,12 +68,14 @@ UNIQUE_KEYS = {
 
 
 def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Simple and composite keys of the order tables are unique (null key parts count as values)."""
     t = load(spark, folder, ["orders_loaded", "shop_orders"])
     return C.union_checks([C.check_unique_key(t[table], keys, check_id)
                            for check_id, (table, keys) in UNIQUE_KEYS.items()])
 
 
 def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Statuses, payment methods and transaction statuses lie in their exact sets; amounts and quantities in range."""
     t = load(spark, folder, ["shop_orders", "order_items", "payment_txns"])
     return C.union_checks([
         C.check_domain(t["shop_orders"], {
@@ -81,15 +88,18 @@ def check_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_order_day_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Order dates form an unbroken run of calendar days."""
     return C.check_no_gaps(load(spark, folder, ["shop_orders"])["shop_orders"], "order_date", "order_day_gaps")
 
 
 def check_stock_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: the signed sum of all stock movements against the recorded stock."""
     t = load(spark, folder, ["products", "inventory_movements"])
     return C.stock_ledger(t["products"], t["inventory_movements"])
 
 
 def check_one_to_one_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Each in-scope order has exactly one row in the warehouse copy, and nothing else was added."""
     t = load(spark, folder, ["shop_orders", "orders_loaded"])
     return C.one_to_one(in_load_scope(t["shop_orders"]), t["orders_loaded"], "order_id")
 

@@ -14,15 +14,18 @@ MOVEMENTS_AS_OF = dt.datetime(2024, 12, 31)
 
 
 def expand_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Three stand-in lines per order, each pricing the product at a computed catalogue position."""
     t = load(spark, folder, ["shop_orders", "products"])
     return D.expand_order_items(t["shop_orders"], t["products"], lines=3)
 
 
 def derive_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """A stand-in payment ledger: one transaction per order, an hour after it."""
     return D.derive_transactions(load(spark, folder, ["shop_orders"])["shop_orders"])
 
 
 def derive_inventory_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in stock movements: outbound per shipped or delivered line, three receipts per product."""
     t = load(spark, folder, ["shop_orders", "order_items", "products"])
     return D.derive_inventory_movements(t["shop_orders"], t["order_items"], t["products"], MOVEMENTS_AS_OF)
 

@@ -17,36 +17,44 @@ SCORE_AS_OF = dt.datetime(2025, 1, 1)
 
 
 def job_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Load runs paired from their start and completion events, with status and throughput."""
     return H.job_runs(read_table(spark, folder, "etl_job_events"))
 
 
 def etl_metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished loads summarised per rule and overall, with pooled throughput."""
     return H.etl_metrics_summary(job_runs(spark, folder))
 
 
 def test_metrics_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation test runs summarised per rule and overall, with the pooled pass rate."""
     return H.test_metrics_summary(read_table(spark, folder, "test_runs"))
 
 
 def throughput_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Load runs below 1,000 rows per second; runs still going pass."""
     return H.throughput_check(job_runs(spark, folder), threshold_rps=1000)
 
 
 def history_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 newest finished loads and the 50 newest test runs of every rule."""
     return H.history_retention(job_runs(spark, folder), read_table(spark, folder, "test_runs"),
                                keep_loads=100, keep_tests=50)
 
 
 def latest_quality_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest quality score per table and whether it is less than a day old."""
     return H.latest_quality_score(read_table(spark, folder, "quality_scores"), SCORE_AS_OF)
 
 
 def search_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed load jobs of one user, newest first."""
     return H.search_jobs(read_table(spark, folder, "job_log"), job_type="etl", status="COMPLETED",
                          user_id="user-0000")
 
 
 def workflow_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each workflow with the status of its load job and its validation job."""
     return H.workflow_status(read_table(spark, folder, "job_log"))
 
 

@@ -35,6 +35,7 @@ CUSTOMER_ROLLUP_RULE = BusinessRule(
 
 
 def run_rule_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the customer-totals rule's SQL over shop_orders, conform it to the target schema and write it."""
     run_id, root = run_folder(spark, "run_rule_sql")
     tables = load(spark, folder, CUSTOMER_ROLLUP_RULE.source_tables)
     target, _rejects = run_rule(spark, CUSTOMER_ROLLUP_RULE, tables, f"{root}/{CUSTOMER_ROLLUP_RULE.target_table}",

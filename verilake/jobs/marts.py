@@ -25,6 +25,7 @@ MART_SOURCES = ("customers", "products", "shop_orders", "order_items", "payment_
 
 
 def build_mart(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The named mart over the shop tables in ``folder``, with the sources it was built from."""
     sources = load(spark, folder, MART_SOURCES)
     return suites.MARTS[name][0](sources, AS_OF), sources
 
@@ -50,34 +51,42 @@ def publish_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def customer_summary_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Per active, undeleted customer with orders: totals, dates, items, payment habit and segment."""
     return publish_mart(spark, folder, "customer_summary")
 
 
 def product_performance_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Per active product with sales: units, revenue, orders, turnover, ranks, best month and score."""
     return publish_mart(spark, folder, "product_performance")
 
 
 def daily_sales_summary_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per calendar day up to the report date, with the day's order figures."""
     return publish_mart(spark, folder, "daily_sales_summary")
 
 
 def monthly_sales_summary_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month with orders: figures, top product and category, and growth over the previous month."""
     return publish_mart(spark, folder, "monthly_sales_summary")
 
 
 def financial_reconciliation_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and payment gateway over the last twelve months: counts, amounts, refunds, fees, success rate."""
     return publish_mart(spark, folder, "financial_reconciliation")
 
 
 def inventory_status_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: stock, movement totals and dates, days of stock, value, reorder flag and status."""
     return publish_mart(spark, folder, "inventory_status")
 
 
 def customer_orders_fact_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """One fact row per line of a shipped or delivered order of a known customer."""
     return publish_mart(spark, folder, "customer_orders_fact")
 
 
 def category_performance_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category with sales: product counts, sales, rank, market share and top product."""
     return publish_mart(spark, folder, "category_performance")
 
 

@@ -83,6 +83,7 @@ def order_table_checksum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count and revenue per calendar month, newest first."""
     return derived.sales_by_month(T.read_table(spark, folder, "shop_orders"))
 
 
@@ -94,6 +95,7 @@ FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1 DESC
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten active, undeleted customers who spent the most."""
     t = load(spark, folder, ["customers", "shop_orders"])
     return derived.top_customers(t["customers"], t["shop_orders"], k=10)
 
@@ -114,6 +116,7 @@ FROM ranked WHERE rank <= 10
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest revenue from delivered orders."""
     t = load(spark, folder, ["products", "order_items", "shop_orders"])
     return derived.top_products(t["products"], t["order_items"], t["shop_orders"], k=10)
 

@@ -23,24 +23,29 @@ def _pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of shop_orders and orders_loaded differ by more than 5%."""
     source, target = _pair(spark, folder)
     return V.count_mismatch(source, target, tolerance=0.05)
 
 
 def high_null_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """shop_orders columns more than half null."""
     return V.high_null_columns(read_table(spark, folder, "shop_orders"), threshold=50)
 
 
 def type_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of both order tables whose declared types differ."""
     source, target = _pair(spark, folder)
     return V.type_mismatch(source, target)
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole-row copies in orders_loaded beyond the first."""
     return V.duplicate_rows(read_table(spark, folder, "orders_loaded"))
 
 
 def sigma_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric orders_loaded columns with values beyond three standard deviations."""
     return V.sigma_outliers(read_table(spark, folder, "orders_loaded"), k=3)
 
 
@@ -49,49 +54,59 @@ EMPTY_CHECK_AFTER = dt.datetime(2025, 1, 1)
 
 
 def empty_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Flags the (empty) set of warehouse rows loaded after the check time."""
     loaded = read_table(spark, folder, "orders_loaded")
     return V.empty_result(loaded.where(F.col("loaded_at") > F.lit(EMPTY_CHECK_AFTER)))
 
 
 def compare_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """All findings for shop_orders against orders_loaded in one report."""
     source, target = _pair(spark, folder)
     return V.compare_tables(source, target)
 
 
 def check_assertions(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict for every free-text assertion of every stored scenario."""
     t = load(spark, folder, SCENARIO_TABLES)
     return S.assertion_verdicts(spark, t["test_scenarios"], t)
 
 
 def validate_loaded_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict per stored scenario over shop_orders and its warehouse copy."""
     t = load(spark, folder, SCENARIO_TABLES)
     return S.run_scenarios(spark, t["test_scenarios"], t)
 
 
 def validation_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scenario's own SQL, with the rows it returns counted as violations."""
     t = load(spark, folder, SCENARIO_TABLES)
     return S.validation_query(spark, t["test_scenarios"], t)
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenario verdicts summarised per rule and overall."""
     return S.validation_summary(validate_loaded_orders(spark, folder))
 
 
 def profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """An exact profile of every shop_orders column."""
     return V.profile_table(read_table(spark, folder, "shop_orders"))
 
 
 def approx_profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """A bounded-memory profile of every order_items column (sketched distinct counts and medians)."""
     return V.profile_table(read_table(spark, folder, "order_items"), approximate=True)
 
 
 def execution_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, checksum and an ordered sample of each side of the order comparison."""
     source, target = _pair(spark, folder)
     return V.execution_evidence({"source": ("shop_orders", source), "target": ("orders_loaded", target)},
                                 order_key="order_id", n=10)
 
 
 def transform_guard_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The guard's verdict on orders_loaded as the result of loading shop_orders."""
     source, target = _pair(spark, folder)
     return loads.guard_report(source, target)
 
@@ -102,6 +117,7 @@ DIFF_COLUMNS = ("customer_id", "order_date", "order_status", "total_amount", "di
 
 
 def order_load_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders missing from, extra in, or changed in the warehouse copy, with the changed columns."""
     source, target = _pair(spark, folder)
     ties = [F.col("loaded_at").desc_nulls_last(), F.col("load_batch_id").desc_nulls_last(),
             *[F.col(c).asc_nulls_first() for c in DIFF_COLUMNS]]
