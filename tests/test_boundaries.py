@@ -393,3 +393,15 @@ def test_exact_median_widens_a_missed_bracket(spark):
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 9, 3, 7, 7]], "x double")
     [row] = V.exact_medians(df, accuracy=10_000_000).collect()
     assert row.median == 6.0
+
+
+def test_values_too_wide_for_the_target_are_rejected_not_fatal(spark):
+    orders = _orders(spark, [(1, 1, dt.datetime(2024, 1, 5), "delivered", D("0.01")),
+                             (2, 1, dt.datetime(2024, 2, 5), "delivered", D("100000.00"))])
+    products = spark.createDataFrame([], "product_id bigint, product_name string, category string")
+    mart = M.monthly_sales_summary(orders, _items(spark, []), products)
+    schema = spark.createDataFrame([], M.TARGET_SCHEMAS["monthly_sales_summary"]).schema
+    accepted, rejected = L.split_rejects(L.conform_to_schema(mart, schema), "rejected_columns")
+    assert [r.year_month for r in accepted.collect()] == ["2024-01"]
+    assert [(r.year_month, r.rejected_columns) for r in rejected.collect()] == [("2024-02", ["growth_rate"])]
+    assert accepted.schema == schema

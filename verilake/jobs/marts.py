@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from verilake.jobs.common import cents_sql, load, run_folder
 from verilake.operators import checks
+from verilake.operators import marts as M
 from verilake.operators.loads import conform_to_schema, split_rejects
 from verilake.plans import suites
 
@@ -39,7 +40,8 @@ def publish_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """
     mart, sources = build_mart(spark, folder, name)
     run_id, root = run_folder(spark, f"mart_{name}")
-    conform_to_schema(mart, mart.schema, reason="rejected_columns").write.parquet(f"{root}/staged")
+    target_schema = spark.createDataFrame([], M.TARGET_SCHEMAS[name]).schema
+    conform_to_schema(mart, target_schema, reason="rejected_columns").write.parquet(f"{root}/staged")
     staged = spark.read.parquet(f"{root}/staged")
     accepted, rejected = split_rejects(staged, "rejected_columns")
     accepted.write.parquet(f"{root}/{name}")

@@ -22,9 +22,57 @@ from verilake.functions.columns import one_row, percent, ratio, with_scalars
 
 
 
+# Money and ratio columns stay this wide inside the marts; narrowing to a target's
+# declared types is the job of ``conform_to_schema``, which rejects values that do not
+# fit instead of failing the whole job.
+WIDE = "decimal(38,2)"
+
+# Each mart's target schema (its table definition), in column order.
+TARGET_SCHEMAS = {
+    "customer_summary": (
+        "customer_id bigint, full_name string, email string, total_orders bigint, total_amount decimal(15,2), "
+        "average_order_value decimal(12,2), first_order_date timestamp_ntz, last_order_date timestamp_ntz, "
+        "total_items_purchased bigint, customer_lifetime_value decimal(15,2), preferred_payment_method string, "
+        "total_cancelled_orders bigint, status string, customer_segment string"),
+    "product_performance": (
+        "product_id bigint, product_name string, category string, brand string, total_units_sold bigint, "
+        "total_revenue decimal(15,2), average_sale_price decimal(10,2), total_orders bigint, current_stock int, "
+        "stock_turnover_rate decimal(8,2), revenue_rank int, category_rank int, last_sale_date timestamp_ntz, "
+        "best_selling_month string, performance_score decimal(5,2), is_active boolean"),
+    "daily_sales_summary": (
+        "sales_date date, total_orders bigint, total_revenue decimal(15,2), total_items_sold bigint, "
+        "total_customers bigint, new_customers bigint, cancelled_orders bigint, successful_orders bigint, "
+        "average_order_value decimal(12,2), total_discount_given decimal(12,2), total_tax_collected decimal(12,2), "
+        "total_shipping_cost decimal(10,2)"),
+    "monthly_sales_summary": (
+        "year_month string, year int, month int, total_orders bigint, total_revenue decimal(15,2), "
+        "total_customers bigint, new_customers bigint, average_order_value decimal(12,2), total_items_sold bigint, "
+        "top_product_id bigint, top_product_name string, top_category string, growth_rate decimal(8,2)"),
+    "financial_reconciliation": (
+        "reconciliation_date date, payment_gateway string, total_transactions bigint, "
+        "successful_transactions bigint, failed_transactions bigint, total_amount decimal(15,2), "
+        "total_refunds decimal(15,2), net_amount decimal(15,2), transaction_fees decimal(12,2), "
+        "gateway_success_rate decimal(5,2)"),
+    "inventory_status": (
+        "product_id bigint, product_name string, category string, current_stock int, total_inbound bigint, "
+        "total_outbound bigint, reorder_level int, days_of_stock decimal(12,2), total_value decimal(15,2), "
+        "last_inbound_date timestamp_ntz, last_outbound_date timestamp_ntz, needs_reorder boolean, "
+        "stock_status string"),
+    "customer_orders_fact": (
+        "fact_id bigint, order_id bigint, customer_id bigint, product_id bigint, order_date date, order_year int, "
+        "order_month int, order_quarter int, quantity int, unit_price decimal(10,2), discount_amount decimal(10,2), "
+        "tax_amount decimal(10,2), line_total decimal(12,2), net_amount decimal(13,2), order_status string, "
+        "payment_method string"),
+    "category_performance": (
+        "category string, total_products bigint, active_products bigint, total_units_sold bigint, "
+        "total_revenue decimal(15,2), average_product_price decimal(10,2), total_orders bigint, revenue_rank int, "
+        "market_share_percent decimal(5,2), top_product_id bigint, top_product_name string"),
+}
+
+
 def _zero() -> F.Column:
     """0.00 as a wide decimal."""
-    return F.lit(0).cast("decimal(38,2)")
+    return F.lit(0).cast(WIDE)
 
 
 def _sum0(col) -> F.Column:
@@ -77,11 +125,11 @@ def customer_summary(customers: DataFrame, orders: DataFrame, items: DataFrame,
                 F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
                 "email",
                 F.col("total_orders").cast("bigint"),
-                total.cast("decimal(15,2)").alias("total_amount"),
-                ratio(total, F.col("total_orders")).cast("decimal(12,2)").alias("average_order_value"),
+                total.cast(WIDE).alias("total_amount"),
+                ratio(total, F.col("total_orders")).cast(WIDE).alias("average_order_value"),
                 "first_order_date", "last_order_date",
                 F.col("total_items_purchased").cast("bigint"),
-                total.cast("decimal(15,2)").alias("customer_lifetime_value"),
+                total.cast(WIDE).alias("customer_lifetime_value"),
                 "preferred_payment_method",
                 F.col("total_cancelled_orders").cast("bigint"),
                 "status",
@@ -128,18 +176,18 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
             .select(
                 F.col("product_id").cast("bigint"), "product_name", "category", "brand",
                 "total_units_sold",
-                F.col("total_revenue").cast("decimal(15,2)"),
+                F.col("total_revenue").cast(WIDE),
                 F.when(F.col("total_units_sold") != 0,
                        ratio(F.col("total_revenue"), F.col("total_units_sold")))
-                .cast("decimal(10,2)").alias("average_sale_price"),
+                .cast(WIDE).alias("average_sale_price"),
                 F.col("total_orders").cast("bigint"),
                 stock.alias("current_stock"),
                 F.when(stock > 0, ratio(F.col("total_units_sold").cast("decimal(20,0)"), stock))
-                .cast("decimal(8,2)").alias("stock_turnover_rate"),
+                .cast(WIDE).alias("stock_turnover_rate"),
                 F.dense_rank().over(overall).cast("int").alias("revenue_rank"),
                 F.dense_rank().over(in_category).cast("int").alias("category_rank"),
                 "last_sale_date", "best_selling_month",
-                F.round(score, 2).cast("decimal(5,2)").alias("performance_score"),
+                F.round(score, 2).cast(WIDE).alias("performance_score"),
                 "is_active",
             ))
 
@@ -178,17 +226,17 @@ def daily_sales_summary(orders: DataFrame, items: DataFrame, as_of: dt.date) ->
             .select(
                 "sales_date",
                 F.coalesce("total_orders", zero).cast("bigint").alias("total_orders"),
-                F.coalesce("total_revenue", _zero()).cast("decimal(15,2)").alias("total_revenue"),
+                F.coalesce("total_revenue", _zero()).cast(WIDE).alias("total_revenue"),
                 F.coalesce("total_items_sold", zero).cast("bigint").alias("total_items_sold"),
                 F.coalesce("total_customers", zero).cast("bigint").alias("total_customers"),
                 F.coalesce("new_customers", zero).cast("bigint").alias("new_customers"),
                 F.coalesce("cancelled_orders", zero).cast("bigint").alias("cancelled_orders"),
                 F.coalesce("successful_orders", zero).cast("bigint").alias("successful_orders"),
                 F.coalesce(ratio(F.col("total_revenue"), F.col("total_orders")), _zero())
-                .cast("decimal(12,2)").alias("average_order_value"),
-                F.coalesce("total_discount_given", _zero()).cast("decimal(12,2)").alias("total_discount_given"),
-                F.coalesce("total_tax_collected", _zero()).cast("decimal(12,2)").alias("total_tax_collected"),
-                F.coalesce("total_shipping_cost", _zero()).cast("decimal(10,2)").alias("total_shipping_cost"),
+                .cast(WIDE).alias("average_order_value"),
+                F.coalesce("total_discount_given", _zero()).cast(WIDE).alias("total_discount_given"),
+                F.coalesce("total_tax_collected", _zero()).cast(WIDE).alias("total_tax_collected"),
+                F.coalesce("total_shipping_cost", _zero()).cast(WIDE).alias("total_shipping_cost"),
             ))
 
 
@@ -242,14 +290,14 @@ def monthly_sales_summary(orders: DataFrame, items: DataFrame, products: DataFra
                 F.year("month_start").alias("year"),
                 F.month("month_start").alias("month"),
                 F.col("total_orders").cast("bigint"),
-                revenue.cast("decimal(15,2)").alias("total_revenue"),
+                revenue.cast(WIDE).alias("total_revenue"),
                 F.col("total_customers").cast("bigint"),
                 F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"),
-                ratio(revenue, F.col("total_orders")).cast("decimal(12,2)").alias("average_order_value"),
+                ratio(revenue, F.col("total_orders")).cast(WIDE).alias("average_order_value"),
                 F.col("total_items_sold").cast("bigint"),
                 F.col("top_product_id").cast("bigint"),
                 "top_product_name", "top_category",
-                F.coalesce(growth, F.lit(0)).cast("decimal(8,2)").alias("growth_rate"),
+                F.coalesce(growth, F.lit(0)).cast(WIDE).alias("growth_rate"),
             ))
 
 
@@ -282,12 +330,12 @@ def financial_reconciliation(txns: DataFrame, as_of: dt.date, fee_rate: float =
         F.col("total_transactions").cast("bigint"),
         F.col("successful_transactions").cast("bigint"),
         F.col("failed_transactions").cast("bigint"),
-        F.col("total_amount").cast("decimal(15,2)"),
-        F.col("total_refunds").cast("decimal(15,2)"),
-        net.cast("decimal(15,2)").alias("net_amount"),
-        F.round(net.cast("decimal(20,2)") * F.lit(Decimal(str(fee_rate))), 2).cast("decimal(12,2)").alias("transaction_fees"),
+        F.col("total_amount").cast(WIDE),
+        F.col("total_refunds").cast(WIDE),
+        net.cast(WIDE).alias("net_amount"),
+        F.round(net.cast(WIDE) * F.lit(Decimal(str(fee_rate))), 2).cast(WIDE).alias("transaction_fees"),
         percent(F.col("successful_transactions"), F.col("total_transactions"))
-        .cast("decimal(5,2)").alias("gateway_success_rate"),
+        .cast(WIDE).alias("gateway_success_rate"),
     )
 
 
@@ -328,8 +376,8 @@ def inventory_status(products: DataFrame, movements: DataFrame, as_of: dt.date)
                 F.coalesce(F.col("inbound"), F.lit(0)).cast("bigint").alias("total_inbound"),
                 F.coalesce(total_out, F.lit(0)).cast("bigint").alias("total_outbound"),
                 level.cast("int").alias("reorder_level"),
-                days_of_stock.cast("decimal(12,2)").alias("days_of_stock"),
-                (stock * F.col("unit_price")).cast("decimal(15,2)").alias("total_value"),
+                days_of_stock.cast(WIDE).alias("days_of_stock"),
+                (stock * F.col("unit_price")).cast(WIDE).alias("total_value"),
                 "last_inbound_date", "last_outbound_date",
                 (stock <= level).alias("needs_reorder"),
                 status.alias("stock_status"),
@@ -364,11 +412,11 @@ def customer_orders_fact(orders: DataFrame, items: DataFrame, customers: DataFra
                 F.year(day).alias("order_year"), F.month(day).alias("order_month"),
                 F.quarter(day).alias("order_quarter"),
                 F.col("quantity").cast("int"),
-                F.col("unit_price").cast("decimal(10,2)"),
-                F.col("discount_amount").cast("decimal(10,2)"),
-                tax_share.cast("decimal(10,2)").alias("tax_amount"),
-                F.col("line_total").cast("decimal(12,2)"),
-                (F.col("line_total") - F.col("discount_amount")).cast("decimal(13,2)").alias("net_amount"),
+                F.col("unit_price").cast(WIDE),
+                F.col("discount_amount").cast(WIDE),
+                tax_share.cast(WIDE).alias("tax_amount"),
+                F.col("line_total").cast(WIDE),
+                (F.col("line_total") - F.col("discount_amount")).cast(WIDE).alias("net_amount"),
                 "order_status", "payment_method",
             ))
 
@@ -409,13 +457,13 @@ def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
                 F.col("total_products").cast("bigint"),
                 F.col("active_products").cast("bigint"),
                 F.col("total_units_sold").cast("bigint"),
-                F.col("total_revenue").cast("decimal(15,2)"),
-                ratio(F.col("_price_sum"), F.col("_price_count")).cast("decimal(10,2)").alias("average_product_price"),
+                F.col("total_revenue").cast(WIDE),
+                ratio(F.col("_price_sum"), F.col("_price_count")).cast(WIDE).alias("average_product_price"),
                 F.col("total_orders").cast("bigint"),
                 F.dense_rank().over(Window.orderBy(F.desc("total_revenue"))).cast("int").alias("revenue_rank"),
                 F.when(F.col("grand_revenue") != 0,
                        ratio(F.col("total_revenue") * F.lit(100), F.col("grand_revenue")))
-                .cast("decimal(5,2)").alias("market_share_percent"),
+                .cast(WIDE).alias("market_share_percent"),
                 F.col("top_product_id").cast("bigint"),
                 "top_product_name",
             ))
