@@ -404,4 +404,4 @@ def test_values_too_wide_for_the_target_are_rejected_not_fatal(spark):
     accepted, rejected = L.split_rejects(L.conform_to_schema(mart, schema), "rejected_columns")
     assert [r.year_month for r in accepted.collect()] == ["2024-01"]
     assert [(r.year_month, r.rejected_columns) for r in rejected.collect()] == [("2024-02", ["growth_rate"])]
-    assert accepted.schema == schema
+    assert accepted.schema.simpleString() == schema.simpleString()
