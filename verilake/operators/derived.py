@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verilake.functions.columns import one_row, with_scalars
+from verilake.functions.ranking import with_positions
 
 # The three payment gateways of the derived ledger, by order_id mod 3 (0, 1, 2).
 GATEWAYS = ("PayNimbus", "CardHarbor", "SwiftRemit")
@@ -21,9 +22,7 @@ def expand_order_items(orders: DataFrame, products: DataFrame, lines: int = 3) -
     catalogue sorted by product_id, where P is the catalogue size; quantity is
     ``i mod 5 + 1``; line 1 of every tenth order gets a discount of 10% of one unit.
     """
-    positioned = products.select(
-        F.row_number().over(Window.orderBy("product_id")).alias("position"),
-        "product_id", "unit_price")
+    positioned = with_positions(products.select("product_id", "unit_price"), [F.col("product_id").asc()])
     size = one_row(products.agg(F.count(F.lit(1)).alias("_p")))
     fanned = (with_scalars(orders.select("order_id", F.explode(F.sequence(F.lit(1), F.lit(lines)))
                                          .alias("line_number")), size)

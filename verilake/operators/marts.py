@@ -8,6 +8,8 @@ Shared rules:
   multiplies order amounts.
 * Ratios are computed in decimal and rounded half-up to two places.
 * Ties for "top" or "best" go to the smallest key.
+* Ranks over a whole table are computed by range partitioning, never by a window
+  without a partition key, so no task ranks the whole catalogue.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verilake.functions.columns import one_row, percent, ratio, with_scalars
+from verilake.functions.ranking import with_dense_rank
 
 
 
@@ -166,13 +169,13 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
             .join(best_month, "product_id", "left"))
     maxima = one_row(per_product.join(active.select("product_id"), "product_id").agg(
         F.max("total_revenue").alias("max_revenue"), F.max("total_units_sold").alias("max_units")))
-    overall = Window.orderBy(F.desc("total_revenue"))
-    in_category = Window.partitionBy("category").orderBy(F.desc("total_revenue"))
     stock = F.col("stock_quantity")
     def share(part: str, whole: str) -> F.Column:
         return F.try_divide(F.col(part).cast("decimal(24,6)"), F.col(whole).cast("decimal(24,6)"))
     score = F.lit(50) * share("total_revenue", "max_revenue") + F.lit(50) * share("total_units_sold", "max_units")
-    return (with_scalars(rows, maxima)
+    ranked = with_dense_rank(with_dense_rank(with_scalars(rows, maxima), "total_revenue", "revenue_rank"),
+                             "total_revenue", "category_rank", group="category")
+    return (ranked
             .select(
                 F.col("product_id").cast("bigint"), "product_name", "category", "brand",
                 "total_units_sold",
@@ -184,8 +187,7 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
                 stock.alias("current_stock"),
                 F.when(stock > 0, ratio(F.col("total_units_sold").cast("decimal(20,0)"), stock))
                 .cast(WIDE).alias("stock_turnover_rate"),
-                F.dense_rank().over(overall).cast("int").alias("revenue_rank"),
-                F.dense_rank().over(in_category).cast("int").alias("category_rank"),
+                "revenue_rank", "category_rank",
                 "last_sale_date", "best_selling_month",
                 F.round(score, 2).cast(WIDE).alias("performance_score"),
                 "is_active",
@@ -451,7 +453,7 @@ def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
                              F.col("product_name").alias("top_product_name"))
     grand = one_row(sales.agg(F.sum("total_revenue").alias("grand_revenue")))
     joined = sales.join(product_stats, "category").join(top, "category").join(names, "top_product_id", "left")
-    return (with_scalars(joined, grand)
+    return (with_dense_rank(with_scalars(joined, grand), "total_revenue", "revenue_rank")
             .select(
                 "category",
                 F.col("total_products").cast("bigint"),
@@ -460,7 +462,7 @@ def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
                 F.col("total_revenue").cast(WIDE),
                 ratio(F.col("_price_sum"), F.col("_price_count")).cast(WIDE).alias("average_product_price"),
                 F.col("total_orders").cast("bigint"),
-                F.dense_rank().over(Window.orderBy(F.desc("total_revenue"))).cast("int").alias("revenue_rank"),
+                "revenue_rank",
                 F.when(F.col("grand_revenue") != 0,
                        ratio(F.col("total_revenue") * F.lit(100), F.col("grand_revenue")))
                 .cast(WIDE).alias("market_share_percent"),
