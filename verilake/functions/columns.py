@@ -35,6 +35,13 @@ def nan_as_null(col: Column, data_type: T.DataType) -> Column:
     return col
 
 
+def ntz(value) -> Column:
+    """A timestamp_ntz literal for a naive datetime (or date), built from its text so
+    that neither Python's local zone nor the session zone can shift it."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def money(col: Column, precision: int = 38) -> Column:
     """Cast to a two-place decimal of the given precision."""
     return col.cast(T.DecimalType(precision, 2))

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verilake.functions.columns import ntz
+
 from verilake.jobs.common import load
 from verilake.operators import checks as C
 
@@ -20,7 +22,7 @@ TXN_STATUSES = ("success", "failed", "pending", "reversed")
 
 def in_load_scope(orders: DataFrame) -> DataFrame:
     """Orders the warehouse copy is meant to hold: last updated before the load's cut-off."""
-    return orders.where(F.col("updated_at") < F.lit(LOAD_SCOPE_END))
+    return orders.where(F.col("updated_at") < ntz(LOAD_SCOPE_END))
 
 
 def check_sum_by_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verilake.functions.columns import ntz
+
 from verilake.jobs.common import load
 from verilake.operators import checks as C
 from verilake.operators import loads, validation as V
@@ -56,7 +58,7 @@ EMPTY_CHECK_AFTER = dt.datetime(2025, 1, 1)
 def empty_result(spark: SparkSession, folder: str) -> DataFrame:
     """Flags the (empty) set of warehouse rows loaded after the check time."""
     loaded = read_table(spark, folder, "orders_loaded")
-    return V.empty_result(loaded.where(F.col("loaded_at") > F.lit(EMPTY_CHECK_AFTER)))
+    return V.empty_result(loaded.where(F.col("loaded_at") > ntz(EMPTY_CHECK_AFTER)))
 
 
 def compare_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import one_row, with_scalars
+from verilake.functions.columns import ntz, one_row, with_scalars
 from verilake.functions.ranking import with_positions
 
 # The three payment gateways of the derived ledger, by order_id mod 3 (0, 1, 2).
@@ -79,7 +79,7 @@ def derive_inventory_movements(orders: DataFrame, items: DataFrame, products: Da
         F.col("product_id").cast("bigint"), F.lit("inbound").alias("movement_type"),
         (F.lit(50) + F.col("i")).cast("int").alias("quantity"),
         F.col("i").cast("bigint").alias("reference_id"),
-        (F.lit(as_of).cast("timestamp_ntz") - F.make_dt_interval(F.col("i"))).cast("timestamp_ntz")
+        (ntz(as_of) - F.make_dt_interval(F.col("i"))).cast("timestamp_ntz")
         .alias("movement_date"))
     return outbound.unionByName(inbound)
 

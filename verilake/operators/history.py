@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import ratio
+from verilake.functions.columns import ntz, ratio
 
 
 def job_runs(events: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def history_retention(runs: DataFrame, test_runs: DataFrame, keep_loads: int = 1
 
 def expire_records(log: DataFrame, time_column: str, max_age: dt.timedelta, as_of: dt.datetime) -> DataFrame:
     """Records still inside their time to live at ``as_of``."""
-    return log.where(F.col(time_column) > F.lit(as_of - max_age).cast("timestamp_ntz"))
+    return log.where(F.col(time_column) > ntz(as_of - max_age))
 
 
 def latest_quality_score(scores: DataFrame, as_of: dt.datetime, valid_for: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
@@ -148,7 +148,7 @@ def latest_quality_score(scores: DataFrame, as_of: dt.datetime, valid_for: dt.ti
     latest = scores.groupBy("table_name").agg(F.max_by(
         F.struct("score_id", "quality_score", "scored_at"),
         F.struct("scored_at", "score_id")).alias("s"))
-    cutoff = F.lit(as_of - valid_for).cast("timestamp_ntz")
+    cutoff = ntz(as_of - valid_for)
     return latest.select("table_name", F.col("s.score_id").cast("bigint").alias("score_id"),
                          F.col("s.quality_score").alias("quality_score"), F.col("s.scored_at").alias("scored_at"),
                          (F.col("s.scored_at") > cutoff).alias("is_current"))

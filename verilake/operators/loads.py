@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from verilake.functions.columns import array_of_names, null_or_nan, with_scalars
+from verilake.functions.columns import array_of_names, ntz, null_or_nan, with_scalars
 
 
 def order_rollup(orders: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def as_loaded_orders(orders: DataFrame, loaded_at, load_batch_id: int) -> DataFr
         F.col("discount_amount").cast("decimal(10,2)"), F.col("tax_amount").cast("decimal(10,2)"),
         F.col("shipping_cost").cast("decimal(38,2)").cast("string").alias("shipping_cost"),
         "payment_method", "updated_at",
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        ntz(loaded_at).alias("loaded_at"),
         F.lit(load_batch_id).cast("bigint").alias("load_batch_id"))
 
 
@@ -94,7 +94,7 @@ def rows_after(source: DataFrame, tracking_column: str, high_water_mark) -> Data
     The mark is a literal, so the filter reaches the parquet scan."""
     if high_water_mark is None:
         return source
-    return source.where(F.col(tracking_column) > F.lit(high_water_mark))
+    return source.where(F.col(tracking_column) > ntz(high_water_mark))
 
 
 def merge_latest(target: DataFrame, new_rows: DataFrame, keys: Sequence[str], tracking_column: str) -> DataFrame:

@@ -15,6 +15,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from verilake.functions.columns import ntz
 from pyspark.sql import types as T
 
 from verilake.operators.loads import conform_to_schema, guard_report, split_rejects
@@ -134,7 +136,7 @@ def append_orders_since(spark: SparkSession, orders: DataFrame, target_path: str
     """Append the orders updated at or after ``since`` to the warehouse copy (created if
     missing) in its columns, and return the target. Appending never merges or removes."""
     from verilake.operators.loads import as_loaded_orders
-    new_rows = as_loaded_orders(orders.where(F.col("updated_at") >= F.lit(since)), loaded_at, load_batch_id)
+    new_rows = as_loaded_orders(orders.where(F.col("updated_at") >= ntz(since)), loaded_at, load_batch_id)
     files.append_table(new_rows, target_path)
     return spark.read.parquet(target_path)
 
