@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verilake.jobs.common import load
 from verilake.operators import history as H
 from verilake.operators.checks import late_arrivals
 from verilake.sources.tables import read_table
