@@ -12,6 +12,7 @@ CASES = {
     "scan_orders_filtered": (tables.scan_orders_filtered, tables.SCAN_ORDERS_FILTERED_SQL),
     "count_orders": (tables.count_orders, tables.COUNT_ORDERS_SQL),
     "preview_orders": (tables.preview_orders, tables.PREVIEW_ORDERS_SQL),
+    "table_census": (tables.table_census, tables.TABLE_CENSUS_SQL),
     "parameterised_order_query": (tables.parameterised_order_query, tables.PARAMETERISED_ORDER_QUERY_SQL),
     "sales_by_month": (tables.sales_by_month, tables.SALES_BY_MONTH_SQL),
     "top_customers": (tables.top_customers, tables.TOP_CUSTOMERS_SQL),
@@ -31,6 +32,10 @@ CASES = {
     "count_mismatch": (validation.count_mismatch, validation.COUNT_MISMATCH_SQL),
     "high_null_columns": (validation.high_null_columns, validation.HIGH_NULL_COLUMNS_SQL),
     "duplicate_rows": (validation.duplicate_rows, validation.DUPLICATE_ROWS_SQL),
+    "type_mismatch": (validation.type_mismatch, validation.TYPE_MISMATCH_SQL),
+    "compare_tables": (validation.compare_tables, validation.COMPARE_TABLES_SQL),
+    "validate_loaded_orders": (validation.validate_loaded_orders, validation.VALIDATE_LOADED_ORDERS_SQL),
+    "validation_summary": (validation.validation_summary, validation.VALIDATION_SUMMARY_SQL),
     "sigma_outliers": (validation.sigma_outliers, validation.SIGMA_OUTLIERS_SQL),
     "empty_result": (validation.empty_result, validation.EMPTY_RESULT_SQL),
     "check_assertions": (validation.check_assertions, validation.CHECK_ASSERTIONS_SQL),

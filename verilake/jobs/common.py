@@ -37,3 +37,11 @@ def cents_sql(numerator: str, denominator: str) -> str:
     """DuckDB SQL for ``numerator / denominator`` rounded half-up to two places, where
     ``numerator`` is already scaled to cents (an exact integer)."""
     return f"(CAST({half_up_sql(numerator, denominator)} AS DECIMAL(38,0)) * 0.01)"
+
+
+def spark_type_sql(column: str) -> str:
+    """DuckDB SQL mapping a DuckDB type name to Spark's simple form (for reference SQL)."""
+    return (f"CASE {column} WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' "
+            f"WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date' "
+            f"WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'VARCHAR[]' THEN 'array<string>' "
+            f"ELSE lower(replace({column}, ' ', '')) END")

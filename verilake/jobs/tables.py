@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verilake.operators import derived
 from verilake.sources import tables as T
-from verilake.jobs.common import load
+from verilake.jobs.common import load, spark_type_sql
 
 
 def scan_orders_filtered(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +132,19 @@ ranked AS (SELECT row_number() OVER (ORDER BY revenue DESC, product_id) AS rank,
 SELECT CAST(r.rank AS INTEGER) AS rank, r.product_id, p.product_name, r.units_sold, r.revenue
 FROM ranked r LEFT JOIN products p USING (product_id) WHERE r.rank <= 10
 """
+
+
+def _census_sql() -> str:
+    counts = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*)::BIGINT AS row_count FROM {t}" for t in T.SHOP_TABLES)
+    names = ", ".join(f"'{t}'" for t in T.SHOP_TABLES)
+    return f"""
+WITH c AS (SELECT table_name, column_name, ordinal_position, data_type FROM information_schema.columns
+           WHERE table_name IN ({names})),
+n AS ({counts})
+SELECT c.table_name, n.row_count, c.column_name, CAST(c.ordinal_position AS INTEGER) AS position,
+       {spark_type_sql('c.data_type')} AS data_type
+FROM c JOIN n USING (table_name)
+"""
+
+
+TABLE_CENSUS_SQL = _census_sql()

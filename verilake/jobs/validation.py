@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from verilake.functions.columns import ntz
 
-from verilake.jobs.common import load
+from verilake.jobs.common import load, spark_type_sql
 from verilake.operators import checks as C
 from verilake.operators import loads, validation as V
 from verilake.plans import scenarios as S
@@ -269,3 +269,61 @@ SELECT rows_in::BIGINT AS rows_in, rows_out::BIGINT AS rows_out, null_columns,
        CASE WHEN rows_out = 0 THEN 'ERROR' WHEN len(null_columns) > 0 THEN 'WARNING' ELSE 'OK' END AS status
 FROM l
 """
+
+
+TYPE_MISMATCH_SQL = f"""
+WITH s AS (SELECT column_name, ordinal_position, data_type FROM information_schema.columns WHERE table_name = 'shop_orders'),
+t AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'orders_loaded'),
+n AS (SELECT (SELECT count(*) FROM shop_orders) AS sn, (SELECT count(*) FROM orders_loaded) AS tn)
+SELECT {FINDING_SELECT} FROM (
+  SELECT 'DATATYPE_MISMATCH' AS type, 'MEDIUM' AS severity, s.column_name, {spark_type_sql('s.data_type')} AS expected,
+         {spark_type_sql('t.data_type')} AS actual, NULL AS affected_rows, NULL AS percentage, NULL AS mean, NULL AS std
+  FROM s JOIN t USING (column_name), n WHERE s.data_type <> t.data_type AND sn > 0 AND tn > 0)
+"""
+
+
+def _high_null_sql(table: str, columns: tuple[str, ...]) -> str:
+    return f"SELECT {FINDING_SELECT} FROM (\n" + "\nUNION ALL\n".join(
+        f"  SELECT {i} AS pos, 'HIGH_NULL_PERCENTAGE' AS type, 'MEDIUM' AS severity, '{c}' AS column_name, "
+        f"NULL::VARCHAR AS expected, NULL::VARCHAR AS actual, count(*) FILTER (WHERE \"{c}\" IS NULL) AS affected_rows, "
+        f"round(count(*) FILTER (WHERE \"{c}\" IS NULL) * 100.0 / count(*), 2) AS percentage, NULL AS mean, "
+        f"NULL AS std, count(*) AS n FROM {table}"
+        for i, c in enumerate(columns)) + "\n) WHERE n > 0 AND affected_rows * 100.0 / n > 50"
+
+
+COMPARE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})" for q in (
+        COUNT_MISMATCH_SQL, _high_null_sql("orders_loaded", LOADED_ORDER_COLUMNS), TYPE_MISMATCH_SQL,
+        DUPLICATE_ROWS_SQL, SIGMA_OUTLIERS_SQL,
+        EMPTY_RESULT_SQL.replace("WHERE loaded_at > TIMESTAMP '2025-01-01 00:00:00'", "")))
+
+VALIDATE_LOADED_ORDERS_SQL = f"""
+WITH f AS (SELECT count(*) AS all_f, count(*) FILTER (WHERE type = 'COUNT_MISMATCH') AS cm,
+                  count(*) FILTER (WHERE type = 'EMPTY_RESULT') AS em FROM ({COMPARE_TABLES_SQL})),
+v AS ({CHECK_ASSERTIONS_SQL}),
+tally AS (SELECT scenario_id, count(*) FILTER (WHERE verdict = 'PASSED') AS p, count(*) FILTER (WHERE verdict = 'FAILED') AS x,
+                 count(*) FILTER (WHERE verdict = 'UNCHECKED') AS u FROM v GROUP BY scenario_id),
+n AS (SELECT (SELECT count(*) FROM shop_orders) AS sn, (SELECT count(*) FROM orders_loaded) AS tn),
+s AS (SELECT sc.*, sc.source_table NOT IN ('shop_orders', 'orders_loaded', 'customers')
+                   OR sc.target_table NOT IN ('shop_orders', 'orders_loaded', 'customers') AS broken,
+             f.all_f - CASE WHEN lower(sc.expected_output) LIKE '%empty%' THEN f.cm ELSE 0 END
+                     - CASE WHEN lower(sc.scenario_name) LIKE '%empty%' THEN f.em ELSE 0 END AS findings
+      FROM test_scenarios sc, f)
+SELECT s.scenario_id, s.rule_name,
+       CASE WHEN broken THEN 'ERROR' WHEN findings > 0 OR coalesce(t.x, 0) > 0 THEN 'FAIL' ELSE 'PASS' END AS status,
+       CASE WHEN broken THEN 0 ELSE findings END::BIGINT AS findings,
+       CASE WHEN broken THEN 0 ELSE coalesce(t.p, 0) END::INTEGER AS assertions_passed,
+       CASE WHEN broken THEN len(s.assertions) ELSE coalesce(t.x, 0) END::INTEGER AS assertions_failed,
+       CASE WHEN broken THEN 0 ELSE coalesce(t.u, 0) END::INTEGER AS assertions_unchecked,
+       CASE WHEN broken THEN 0 ELSE n.sn END::BIGINT AS source_rows, CASE WHEN broken THEN 0 ELSE n.tn END::BIGINT AS target_rows,
+       coalesce(s.expected_count, CASE WHEN broken THEN 0 ELSE n.sn END)::BIGINT AS expected_count
+FROM s LEFT JOIN tally t USING (scenario_id), n
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT rule_name, count(*)::BIGINT AS total_tests, count(*) FILTER (WHERE status = 'PASS')::BIGINT AS passed,
+       count(*) FILTER (WHERE status = 'FAIL')::BIGINT AS failed, count(*) FILTER (WHERE status = 'ERROR')::BIGINT AS errors,
+       CAST(CAST((2 * CAST(count(*) FILTER (WHERE status = 'PASS') AS HUGEINT) * 10000 + count(*)) // (2 * count(*))
+            AS DECIMAL(38,0)) * 0.01 AS DOUBLE) AS pass_rate
+FROM ({VALIDATE_LOADED_ORDERS_SQL}) GROUP BY ROLLUP (rule_name)
+"""
