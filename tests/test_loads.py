@@ -154,3 +154,14 @@ def test_bucketed_incremental_rewrites_only_touched_buckets(spark, scratch):
     third = etl.incremental_load(spark, source, target, f"{scratch}/s3", prepare(4), ["order_id"], buckets=8)
     assert multiset(third) == multiset(second)
     assert not os.path.exists(f"{scratch}/s3")
+
+
+def test_incremental_without_keys_appends_only_new_rows(spark, scratch):
+    target = f"{scratch}/t"
+    as_loaded_orders(orders(spark, [order(1), order(2)]), T0, 1).write.parquet(target)
+    later = T0 + dt.timedelta(days=1)
+    source = orders(spark, [order(1), order(2, updated=later), order(3, updated=later)])
+    out = etl.incremental_load(spark, source, target, f"{scratch}/s", lambda r: as_loaded_orders(r, later, 2), None)
+    assert sorted(r.order_id for r in out.collect()) == [1, 2, 2, 3]
+    again = etl.incremental_load(spark, source, target, f"{scratch}/s2", lambda r: as_loaded_orders(r, later, 3), None)
+    assert again.count() == 4

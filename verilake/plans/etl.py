@@ -150,7 +150,7 @@ def key_bucket(keys: list[str], buckets: int) -> "F.Column":
 
 
 def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, staging_path: str,
-                     prepare: Callable[[DataFrame], DataFrame], keys: list[str],
+                     prepare: Callable[[DataFrame], DataFrame], keys: list[str] | None,
                      tracking_column: str = "updated_at", buckets: int | None = None) -> DataFrame:
     """Bring a keyed target up to date from a source; return the target's rows.
 
@@ -165,12 +165,17 @@ def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, s
     replaces just those partitions (dynamic partition overwrite), so its cost follows
     the new rows, not the table. An unbucketed target is converted on its first
     bucketed load. A rerun with no new source rows writes nothing.
+
+    Without ``keys`` there is nothing to merge on: the new rows are appended.
     """
     from verilake.operators.loads import merge_latest, rows_after
     exists = files.table_exists(spark, target_path)
     target = spark.read.parquet(target_path) if exists else None
     mark = target.agg(F.max(tracking_column)).first()[0] if exists else None
     new_rows = prepare(rows_after(source, tracking_column, mark))
+    if not keys:
+        files.append_table(new_rows, target_path)
+        return spark.read.parquet(target_path)
     if buckets is None:
         if target is None:
             target = spark.createDataFrame([], new_rows.schema)
