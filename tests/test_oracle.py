@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, duck_views
+from frame_compare import assert_same, duck_views
 from verilake.jobs import checks, derived, history, loads, marts, tables, validation
 
 # (job, reference SQL) pairs: the job's result must equal the SQL's, as a multiset.
