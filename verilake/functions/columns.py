@@ -42,6 +42,15 @@ def ntz(value) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (timestamp_ntz), by interval arithmetic, so
+    no time zone takes part (zone-aware differences shift across daylight-saving gaps)."""
+    span = end - start
+    seconds = (((F.extract(F.lit("DAY"), span) * 24 + F.extract(F.lit("HOUR"), span)) * 60
+                + F.extract(F.lit("MINUTE"), span)) * 60).cast("decimal(20,0)") + F.extract(F.lit("SECOND"), span)
+    return (seconds * F.lit(1_000_000)).cast("long")
+
+
 def money(col: Column, precision: int = 38) -> Column:
     """Cast to a two-place decimal of the given precision."""
     return col.cast(T.DecimalType(precision, 2))

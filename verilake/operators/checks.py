@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import array_of_names, percent, with_scalars
+from verilake.functions.columns import array_of_names, micros_between, percent, with_scalars
 
 CHECK_COLUMNS = ["check_id", "checked_rows", "violations", "passed"]
 
@@ -239,7 +239,7 @@ def late_arrivals(df: DataFrame, happened: str, recorded: str, group: Column, gr
     """Per group: rows, rows recorded more than ``threshold_hours`` after they happened,
     their share in percent, and the longest delay in hours. Rows missing either time
     are counted as rows but never as late."""
-    delay_hours = F.timestamp_diff("MICROSECOND", F.col(happened), F.col(recorded)) / F.lit(3_600_000_000)
+    delay_hours = micros_between(F.col(happened), F.col(recorded)) / F.lit(3_600_000_000)
     late = delay_hours > F.lit(threshold_hours)
     agg = df.groupBy(group.alias(group_name)).agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),

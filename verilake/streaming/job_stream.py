@@ -21,11 +21,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from verilake.functions.columns import micros_between
 from verilake.operators.history import finish_runs
 
 UPDATE_SCHEMA = T.StructType([
@@ -94,9 +95,24 @@ def _pair_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         state.setTimeoutTimestamp(int(end.value // 1_000_000))
 
 
+EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_to_instant(col: Column) -> Column:
+    """A timestamp_ntz as the instant with the same wall clock in UTC, whatever the
+    session's zone (watermarks need zoned timestamps)."""
+    return F.timestamp_micros(micros_between(F.lit(EPOCH).cast("timestamp_ntz"), col))
+
+
+def instant_to_ntz(col: Column) -> Column:
+    """The inverse of ``ntz_to_instant``: the instant's UTC wall clock as timestamp_ntz."""
+    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
+        secs=(F.unix_micros(col) / F.lit(1_000_000)).cast("decimal(18,6)"))
+
+
 def job_run_updates(events: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Versioned job-run rows from a (streaming or batch) DataFrame of load events."""
-    timed = (events.withColumn("event_ts", F.col("event_time").cast("timestamp"))
+    timed = (events.withColumn("event_ts", ntz_to_instant(F.col("event_time")))
              .withWatermark("event_ts", lateness)
              .dropDuplicatesWithinWatermark(["event_id"]))
     shaped = timed.select("job_id", "event_type", "rule_name", "source_table", "target_table",
@@ -126,6 +142,6 @@ def current_runs(updates: DataFrame) -> DataFrame:
     """The latest version of each job, in the shape of ``job_runs``."""
     w = Window.partitionBy("job_id").orderBy(F.desc("version"))
     latest = updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    ntz = {c: F.col(c).cast("timestamp_ntz") for c in ("start_time", "end_time")}
+    ntz = {c: instant_to_ntz(F.col(c)) for c in ("start_time", "end_time")}
     return finish_runs(latest.withColumns(ntz).withColumn(
         "end_time", F.when(F.col("version") == 2, F.col("end_time"))))
