@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from verilake.functions.columns import ntz
 from pyspark.sql import types as T
 
-from verilake.operators.loads import conform_to_schema, guard_report, split_rejects
+from verilake.operators.loads import (as_loaded_orders, conform_to_schema, guard_report, merge_latest,
+                                      rows_after, split_rejects)
 from verilake.session import utc_now
 from verilake.sources import files
 
@@ -135,7 +136,6 @@ def append_orders_since(spark: SparkSession, orders: DataFrame, target_path: str
                         loaded_at: datetime, load_batch_id: int) -> DataFrame:
     """Append the orders updated at or after ``since`` to the warehouse copy (created if
     missing) in its columns, and return the target. Appending never merges or removes."""
-    from verilake.operators.loads import as_loaded_orders
     new_rows = as_loaded_orders(orders.where(F.col("updated_at") >= ntz(since)), loaded_at, load_batch_id)
     files.append_table(new_rows, target_path)
     return spark.read.parquet(target_path)
@@ -168,7 +168,6 @@ def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, s
 
     Without ``keys`` there is nothing to merge on: the new rows are appended.
     """
-    from verilake.operators.loads import merge_latest, rows_after
     exists = files.table_exists(spark, target_path)
     target = spark.read.parquet(target_path) if exists else None
     mark = target.agg(F.max(tracking_column)).first()[0] if exists else None
