@@ -405,3 +405,14 @@ def test_values_too_wide_for_the_target_are_rejected_not_fatal(spark):
     assert [r.year_month for r in accepted.collect()] == ["2024-01"]
     assert [(r.year_month, r.rejected_columns) for r in rejected.collect()] == [("2024-02", ["growth_rate"])]
     assert accepted.schema.simpleString() == schema.simpleString()
+
+
+def test_scenario_queries_count_rows_and_isolate_run_time_failures(spark):
+    source = spark.createDataFrame([(i, "a") for i in range(5)], "k int, v string")
+    scen = _scenarios(spark, [
+        ("ok", "r", "x", "rows", None, "SELECT * FROM src WHERE k > 2", ["No errors"], "src", "src"),
+        ("none", "r", "x", "rows", None, "SELECT * FROM src WHERE k > 99", ["No errors"], "src", "src"),
+        ("boom", "r", "x", "rows", None, "SELECT raise_error('made up failure') FROM src", ["No errors"], "src", "src"),
+        ("bad", "r", "x", "rows", None, "SELECT nope FROM src", ["No errors"], "src", "src")])
+    out = {r.scenario_id: (r.violation_count, r.status) for r in S.validation_query(spark, scen, {"src": source}).collect()}
+    assert out == {"ok": (2, "FAIL"), "none": (0, "PASS"), "boom": (None, "ERROR"), "bad": (None, "ERROR")}

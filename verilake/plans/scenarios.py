@@ -35,23 +35,48 @@ def facts_for_pairs(spark: SparkSession, scenarios: DataFrame, tables: Mapping[s
     return reduce(DataFrame.unionByName, parts)
 
 
+def _error_text(exc: Exception) -> str:
+    return f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"
+
+
+def _row_count(df: DataFrame) -> DataFrame:
+    """One row: the query's rows (``n``) and a hash over all its output (``h``). The hash
+    is kept in the result so every output column is really computed, and a query that
+    fails while producing its columns fails here too (a bare count would prune them)."""
+    cells = [F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))] if df.columns else [F.lit(0)]
+    return df.agg(F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*cells)).alias("h"))
+
+
 def query_outcomes(spark: SparkSession, scenarios: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """(test_query, violation_count, query_error) for each distinct non-null scenario query.
 
-    The tables are exposed to the SQL under their own names. Each query is one Spark
-    job that counts its rows; a query that fails to parse, resolve or run gets a null
-    count and the error text.
+    The tables are exposed to the SQL under their own names. Queries that fail to parse
+    or resolve are caught while planning; the rest are counted together in one job
+    (one count row per query comes back). Only if that job fails at run time are the
+    queries counted one by one, to tell which of them failed.
     """
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     texts = [r.test_query for r in scenarios.where(F.col("test_query").isNotNull())
              .select("test_query").distinct().collect()]
-    rows = []
+    rows, planned = [], []
     for text in texts:
         try:
-            rows.append((text, int(spark.sql(text).count()), None))
+            planned.append((text, spark.sql(text)))
         except Exception as exc:
-            rows.append((text, None, f"{type(exc).__name__}: {str(exc).splitlines()[0][:500]}"))
+            rows.append((text, None, _error_text(exc)))
+    if planned:
+        counts = reduce(DataFrame.unionByName, [
+            _row_count(df).select(F.lit(i).alias("i"), "n", "h") for i, (_, df) in enumerate(planned)])
+        try:
+            got = {r.i: r.n for r in counts.collect()}
+            rows += [(text, int(got[i]), None) for i, (text, _) in enumerate(planned)]
+        except Exception:
+            for text, df in planned:
+                try:
+                    rows.append((text, int(_row_count(df).first()["n"]), None))
+                except Exception as exc:
+                    rows.append((text, None, _error_text(exc)))
     return spark.createDataFrame(rows, "test_query string, violation_count bigint, query_error string")
 
 
