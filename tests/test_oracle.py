@@ -40,6 +40,7 @@ CASES = {
     "empty_result": (validation.empty_result, validation.EMPTY_RESULT_SQL),
     "check_assertions": (validation.check_assertions, validation.CHECK_ASSERTIONS_SQL),
     "profile_table": (validation.profile_table, validation.PROFILE_TABLE_SQL),
+    "profile_drift": (validation.profile_drift, validation.PROFILE_DRIFT_SQL),
     "transform_guard_report": (validation.transform_guard_report, validation.TRANSFORM_GUARD_REPORT_SQL),
     "order_load_diff": (validation.order_load_diff, validation.ORDER_LOAD_DIFF_SQL),
     "check_sum_by_month": (checks.check_sum_by_month, checks.CHECK_SUM_BY_MONTH_SQL),

@@ -95,6 +95,12 @@ def profile_table(spark: SparkSession, folder: str) -> DataFrame:
     return V.profile_table(read_table(spark, folder, "shop_orders"))
 
 
+def profile_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact profiles of shop_orders and its warehouse copy, side by side per shared column."""
+    source, target = _pair(spark, folder)
+    return V.profile_drift(source, target)
+
+
 def approx_profile_table(spark: SparkSession, folder: str) -> DataFrame:
     """A bounded-memory profile of every order_items column (sketched distinct counts and medians)."""
     return V.profile_table(read_table(spark, folder, "order_items"), approximate=True)
@@ -197,24 +203,54 @@ SELECT {FINDING_SELECT} FROM (
   WHERE NOT EXISTS (SELECT 1 FROM orders_loaded WHERE loaded_at > TIMESTAMP '2025-01-01 00:00:00'))
 """
 
-PROFILE_TABLE_SQL = """
-WITH n AS (SELECT count(*) AS rows FROM shop_orders)
-SELECT column_name, data_type, rows AS row_count, 14 AS column_count, null_count,
+# orders_loaded's columns and their Spark types, in schema order.
+LOADED_ORDER_TYPES = (
+    ("order_id", "bigint"), ("customer_id", "bigint"), ("order_date", "timestamp_ntz"), ("order_status", "string"),
+    ("total_amount", "decimal(12,2)"), ("discount_amount", "decimal(10,2)"), ("tax_amount", "decimal(10,2)"),
+    ("shipping_cost", "string"), ("payment_method", "string"), ("updated_at", "timestamp_ntz"),
+    ("loaded_at", "timestamp_ntz"), ("load_batch_id", "bigint"))
+
+
+def profile_sql(table: str, columns: tuple[tuple[str, str], ...]) -> str:
+    """DuckDB reference SQL for the exact profile of ``table`` with the given columns."""
+    def numeric(t: str) -> bool:
+        return t in ("bigint", "int", "double") or t.startswith("decimal")
+    parts = "\nUNION ALL\n".join(
+        f"  SELECT {i} AS pos, '{c}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+        f"count(DISTINCT \"{c}\") AS distinct_count, "
+        + (f"min(CAST(\"{c}\" AS DOUBLE)) AS \"min\", max(CAST(\"{c}\" AS DOUBLE)) AS \"max\", "
+           f"avg(CAST(\"{c}\" AS DOUBLE)) AS mean, quantile_cont(CAST(\"{c}\" AS DOUBLE), 0.5) AS median, "
+           f"CASE WHEN count(\"{c}\") = 1 THEN 0.0 ELSE stddev_samp(CAST(\"{c}\" AS DOUBLE)) END AS std"
+           if numeric(t) else
+           "NULL::DOUBLE AS \"min\", NULL::DOUBLE AS \"max\", NULL::DOUBLE AS mean, NULL::DOUBLE AS median, "
+           "NULL::DOUBLE AS std")
+        + f" FROM {table}" for i, (c, t) in enumerate(columns))
+    return f"""
+WITH n AS (SELECT count(*) AS rows FROM {table})
+SELECT column_name, data_type, rows AS row_count, {len(columns)} AS column_count, null_count,
        round(null_count * 100.0 / rows, 2) AS null_percentage, distinct_count, "min", "max", mean, median, std
 FROM n, (
-""" + "\nUNION ALL\n".join(
-    f"  SELECT {i} AS pos, '{c}' AS column_name, '{t}' AS data_type, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
-    f"count(DISTINCT \"{c}\") AS distinct_count, "
-    + (f"min(CAST(\"{c}\" AS DOUBLE)) AS \"min\", max(CAST(\"{c}\" AS DOUBLE)) AS \"max\", avg(CAST(\"{c}\" AS DOUBLE)) AS mean, "
-       f"quantile_cont(CAST(\"{c}\" AS DOUBLE), 0.5) AS median, "
-       f"CASE WHEN count(\"{c}\") = 1 THEN 0.0 ELSE stddev_samp(CAST(\"{c}\" AS DOUBLE)) END AS std"
-       if t in ("bigint",) or t.startswith("decimal") else
-       "NULL::DOUBLE AS \"min\", NULL::DOUBLE AS \"max\", NULL::DOUBLE AS mean, NULL::DOUBLE AS median, NULL::DOUBLE AS std")
-    + " FROM shop_orders"
-    for i, (c, t) in enumerate(SHOP_ORDER_COLUMNS)) + """
+{parts}
 ) p WHERE rows > 0 ORDER BY pos
 """
 
+
+PROFILE_TABLE_SQL = profile_sql("shop_orders", SHOP_ORDER_COLUMNS)
+
+PROFILE_DRIFT_SQL = f"""
+WITH s AS ({profile_sql("shop_orders", SHOP_ORDER_COLUMNS)}),
+t AS ({profile_sql("orders_loaded", LOADED_ORDER_TYPES)})
+SELECT s.column_name, s.data_type AS source_data_type, t.data_type AS target_data_type,
+       s.null_percentage AS source_null_percentage, t.null_percentage AS target_null_percentage,
+       round(t.null_percentage - s.null_percentage, 2) AS null_percentage_change,
+       s.distinct_count AS source_distinct_count, t.distinct_count AS target_distinct_count,
+       t.distinct_count - s.distinct_count AS distinct_count_change,
+       s.mean AS source_mean, t.mean AS target_mean,
+       round(CASE WHEN s.mean <> 0 THEN (t.mean - s.mean) / abs(s.mean) * 100 END, 2) AS mean_change_percent,
+       s.median AS source_median, t.median AS target_median
+FROM s JOIN t USING (column_name)
+"""
+
 _ASSERTION_CASE = """
 CASE WHEN lower(assertion) LIKE '%no null%' OR lower(assertion) LIKE '%not null%'
           THEN CASE WHEN f.no_nulls THEN 'PASSED' ELSE 'FAILED' END

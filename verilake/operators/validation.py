@@ -364,6 +364,32 @@ def profile_table(df: DataFrame, approximate: bool = False, relative_error: floa
     return columns.unionByName(empty)
 
 
+def profile_drift(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Per column present in both tables (source order): the two exact profiles side by
+    side, with the change in null share (percentage points), in distinct values, and
+    in mean (percent of the source mean; null when that mean is 0 or missing)."""
+    s, t = profile_table(source), profile_table(target)
+    shared = [f.name for f in source.schema.fields if f.name in set(target.columns)]
+    order = {name: i for i, name in enumerate(shared)}
+    pos = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
+    pick = ["column_name", "data_type", "null_percentage", "distinct_count", "mean", "median"]
+    left = s.where(F.col("column_name").isin(shared)).select(
+        *[F.col(c).alias(c if c == "column_name" else f"source_{c}") for c in pick])
+    right = t.where(F.col("column_name").isin(shared)).select(
+        *[F.col(c).alias(c if c == "column_name" else f"target_{c}") for c in pick])
+    joined = left.join(right, "column_name")
+    return joined.orderBy(pos[F.col("column_name")]).select(
+        "column_name", "source_data_type", "target_data_type",
+        "source_null_percentage", "target_null_percentage",
+        F.round(F.col("target_null_percentage") - F.col("source_null_percentage"), 2).alias("null_percentage_change"),
+        "source_distinct_count", "target_distinct_count",
+        (F.col("target_distinct_count") - F.col("source_distinct_count")).alias("distinct_count_change"),
+        "source_mean", "target_mean",
+        F.round(F.when(F.col("source_mean") != 0, (F.col("target_mean") - F.col("source_mean"))
+                       / F.abs(F.col("source_mean")) * 100), 2).alias("mean_change_percent"),
+        "source_median", "target_median")
+
+
 def execution_evidence(sides: Mapping[str, tuple[str, DataFrame]], order_key: str, n: int = 10) -> DataFrame:
     """Per side: table name, row count, checksum ('N/A' when empty) and the first ``n``
     rows by ``order_key`` (ties by the row's JSON text), each as a JSON object with nulls."""
