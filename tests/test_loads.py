@@ -165,3 +165,15 @@ def test_incremental_without_keys_appends_only_new_rows(spark, scratch):
     assert sorted(r.order_id for r in out.collect()) == [1, 2, 2, 3]
     again = etl.incremental_load(spark, source, target, f"{scratch}/s2", lambda r: as_loaded_orders(r, later, 3), None)
     assert again.count() == 4
+
+
+def test_failed_snapshot_still_audits_and_keeps_target(spark, scratch):
+    target, audit = f"{scratch}/t", f"{scratch}/a"
+    source = orders(spark, [order(1)])
+    etl.run_etl(spark, source, order_rollup, target, f"{scratch}/w", "r1", audit)
+    before = multiset(spark.read.parquet(target))
+    # The same work folder again: its staged copy already exists, so the load fails before writing.
+    outcome = etl.run_etl(spark, source, order_rollup, target, f"{scratch}/w", "r2", audit)
+    assert outcome.status == "FAILED" and "restore failed" not in outcome.error
+    assert multiset(spark.read.parquet(target)) == before
+    assert {r.run_id: r.status for r in spark.read.parquet(audit).collect()} == {"r1": "SUCCESS", "r2": "FAILED"}

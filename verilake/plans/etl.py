@@ -68,9 +68,11 @@ def run_etl(spark: SparkSession, source: DataFrame, transform: Callable[[DataFra
     staged_path = f"{work_path}/staged"
     warnings: list[str] = []
     rows_out = 0
+    snapshot_taken = False
     try:
         if existed:
             files.snapshot_table(spark, target_path, snapshot_path)
+            snapshot_taken = True
         result = source.transform(transform)
         result.write.mode("errorifexists").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
@@ -85,10 +87,13 @@ def run_etl(spark: SparkSession, source: DataFrame, transform: Callable[[DataFra
         status, error, rows = "SUCCESS", None, staged
     except Exception as exc:
         status, error, rows = "FAILED", f"{type(exc).__name__}: {exc}", None
-        if existed:
-            files.restore_snapshot(spark, target_path, snapshot_path)
-        elif files.table_exists(spark, target_path):
-            files.empty_table(spark, target_path, spark.read.parquet(target_path).schema)
+        try:
+            if snapshot_taken:
+                files.restore_snapshot(spark, target_path, snapshot_path)
+            elif not existed and files.table_exists(spark, target_path):
+                files.empty_table(spark, target_path, spark.read.parquet(target_path).schema)
+        except Exception as restore_exc:
+            error += f"; restore failed: {type(restore_exc).__name__}: {restore_exc}"
     audit = write_audit(spark, audit_path, {
         "run_id": run_id, "source_table": source_name, "target_table": target_name, "status": status,
         "records_processed": rows_out if status == "SUCCESS" else 0,

@@ -34,19 +34,25 @@ class BatchGuardError(RuntimeError):
 
 def batch_writer(target_path: str, audit_path: str, transform: Callable[[DataFrame], DataFrame],
                  allow_empty: bool = True) -> Callable[[DataFrame, int], None]:
-    """The foreachBatch function: transform, guard, write the batch folder, then its audit row."""
+    """The foreachBatch function: transform, guard, write the batch folder, then its audit row.
+    The batch (at most ``maxFilesPerTrigger`` files) is kept in memory while it is
+    written and counted, so its files are read once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        result = batch.transform(transform)
-        folder = f"{target_path}/batch_id={batch_id}"
-        result.write.mode("overwrite").parquet(folder)
-        written = spark.read.parquet(folder)
-        report = guard_report(batch, written).first()
-        if report["status"] == "ERROR" and not allow_empty and report["rows_in"] > 0:
-            raise BatchGuardError(f"batch {batch_id} produced no rows")
-        audit = spark.createDataFrame([(batch_id, report["rows_in"], report["rows_out"], report["status"],
-                                        list(report["null_columns"]), utc_now())], BATCH_AUDIT_SCHEMA)
-        audit.write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
+        batch.persist()
+        try:
+            result = batch.transform(transform)
+            folder = f"{target_path}/batch_id={batch_id}"
+            result.write.mode("overwrite").parquet(folder)
+            written = spark.read.parquet(folder)
+            report = guard_report(batch, written).first()
+            if report["status"] == "ERROR" and not allow_empty and report["rows_in"] > 0:
+                raise BatchGuardError(f"batch {batch_id} produced no rows")
+            audit = spark.createDataFrame([(batch_id, report["rows_in"], report["rows_out"], report["status"],
+                                            list(report["null_columns"]), utc_now())], BATCH_AUDIT_SCHEMA)
+            audit.write.mode("overwrite").parquet(f"{audit_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
