@@ -39,6 +39,9 @@ def test_micro_batch_load_resumes_without_repeats(spark, scratch):
     assert out[1].net_amount == Decimal("9.00") and out[2].net_amount is None
     summary = order_stream.load_audit(spark, audit).first()
     assert summary.batches_written == 3 and summary.rows_appended == 3
+    runs = spark.read.parquet(f"{audit}_runs").orderBy("finished_at").collect()
+    assert [(r.status, r.batches_written, r.rows_appended) for r in runs] == [
+        ("SUCCESS", 2, 2), ("SUCCESS", 2, 2), ("SUCCESS", 3, 3)]
 
 
 def test_failing_batch_stops_and_keeps_earlier_batches(spark, scratch):

@@ -28,6 +28,14 @@ BATCH_AUDIT_SCHEMA = T.StructType([
 ])
 
 
+# One row per run of the stream: totals over all batches written so far.
+RUN_AUDIT_SCHEMA = T.StructType([
+    T.StructField("finished_at", T.TimestampNTZType()), T.StructField("status", T.StringType()),
+    T.StructField("batches_written", T.LongType()), T.StructField("rows_appended", T.LongType()),
+    T.StructField("duration_seconds", T.DoubleType()), T.StructField("error_message", T.StringType()),
+])
+
+
 class BatchGuardError(RuntimeError):
     """A micro-batch failed its guard; the stream stops before writing it."""
 
@@ -61,8 +69,9 @@ def micro_batch_load(spark: SparkSession, source_path: str, schema: T.StructType
                      max_files_per_trigger: int = 1, allow_empty: bool = True,
                      timeout_seconds: float | None = None) -> dict:
     """Consume every file now present under ``source_path`` (trigger ``availableNow``),
-    then stop. Returns a run summary: batches and rows written over the target's life,
-    and this run's status. A failing batch stops the stream; earlier batches stay."""
+    then stop. A failing batch stops the stream; earlier batches stay. Each run appends
+    an audit row to ``{audit_path}_runs`` with its status and the batches and rows
+    written so far, and returns its status, error and duration."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_path))
     query = (stream.writeStream.foreachBatch(batch_writer(target_path, audit_path, transform, allow_empty))
@@ -78,8 +87,22 @@ def micro_batch_load(spark: SparkSession, source_path: str, schema: T.StructType
             error = str(failure).splitlines()[0]
     except Exception as exc:
         error = f"{type(exc).__name__}: {str(exc).splitlines()[0]}"
-    return {"status": "FAILED" if error else "SUCCESS", "error": error,
-            "duration_seconds": time.monotonic() - started}
+    outcome = {"status": "FAILED" if error else "SUCCESS", "error": error,
+               "duration_seconds": time.monotonic() - started}
+    totals = load_audit(spark, audit_path).first() if _has_rows(spark, audit_path) else None
+    run = spark.createDataFrame([(utc_now(), outcome["status"], totals["batches_written"] if totals else 0,
+                                  totals["rows_appended"] if totals else 0, outcome["duration_seconds"], error)],
+                                RUN_AUDIT_SCHEMA)
+    run.write.mode("append").parquet(f"{audit_path}_runs")
+    return outcome
+
+
+def _has_rows(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema(BATCH_AUDIT_SCHEMA).parquet(path).limit(1).count()
+        return True
+    except Exception:
+        return False
 
 
 def load_audit(spark: SparkSession, audit_path: str) -> DataFrame:
