@@ -416,3 +416,13 @@ def test_scenario_queries_count_rows_and_isolate_run_time_failures(spark):
         ("bad", "r", "x", "rows", None, "SELECT nope FROM src", ["No errors"], "src", "src")])
     out = {r.scenario_id: (r.violation_count, r.status) for r in S.validation_query(spark, scen, {"src": source}).collect()}
     assert out == {"ok": (2, "FAIL"), "none": (0, "PASS"), "boom": (None, "ERROR"), "bad": (None, "ERROR")}
+
+
+def test_bound_parameters_cannot_change_the_query(spark):
+    from verilake.sources.tables import sql_query
+    df = spark.createDataFrame([(1, "cancelled"), (2, "x' OR '1'='1")], "id int, status string")
+    sql = "SELECT id FROM params_demo WHERE status = :status"
+    # Made-up injection text for the test: it must match only the row holding exactly that text.
+    hit = sql_query(spark, sql, {"status": "x' OR '1'='1"}, views={"params_demo": df}).collect()
+    assert [r.id for r in hit] == [2]
+    assert sql_query(spark, sql, {"status": "nothing"}, views={"params_demo": df}).count() == 0
