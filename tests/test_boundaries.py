@@ -426,3 +426,19 @@ def test_bound_parameters_cannot_change_the_query(spark):
     hit = sql_query(spark, sql, {"status": "x' OR '1'='1"}, views={"params_demo": df}).collect()
     assert [r.id for r in hit] == [2]
     assert sql_query(spark, sql, {"status": "nothing"}, views={"params_demo": df}).count() == 0
+
+
+def test_execution_evidence_samples_in_order_with_nulls(spark):
+    import json
+    source = spark.createDataFrame([(3, "c"), (1, None), (2, "b"), (2, "a")], "order_id int, v string")
+    empty = spark.createDataFrame([], "order_id int, v string")
+    rows = {r.side: r for r in V.execution_evidence({"source": ("s", source), "target": ("t", empty)},
+                                                    order_key="order_id", n=3).collect()}
+    src = rows["source"]
+    assert src.row_count == 4 and src.checksum != "N/A"
+    assert [json.loads(x) for x in src.sample_rows] == [{"order_id": 1, "v": None}, {"order_id": 2, "v": "a"},
+                                                       {"order_id": 2, "v": "b"}]
+    assert rows["target"].row_count == 0 and rows["target"].checksum == "N/A" and rows["target"].sample_rows == []
+    shuffled = spark.createDataFrame(list(reversed(source.collect())), source.schema).repartition(3)
+    again = V.execution_evidence({"source": ("s", shuffled)}, order_key="order_id", n=3).first()
+    assert again.checksum == src.checksum and again.sample_rows == src.sample_rows
