@@ -84,3 +84,12 @@ def duck(folder):
 def test_job_matches_reference_sql(spark, folder, duck, name):
     job, sql = CASES[name]
     assert_same(job(spark, folder), duck.sql(sql).to_arrow_table())
+
+
+def test_scenario_queries_count_what_duckdb_returns(spark, folder, duck):
+    got = {r.scenario_id: (r.violation_count, r.status) for r in validation.validation_query(spark, folder).collect()}
+    scenarios = duck.sql("SELECT scenario_id, test_query FROM test_scenarios WHERE test_query IS NOT NULL").fetchall()
+    assert len(got) == len(scenarios)
+    for scenario_id, query in scenarios:
+        n = duck.sql(f"SELECT count(*) FROM ({query})").fetchall()[0][0]
+        assert got[scenario_id] == (n, "PASS" if n == 0 else "FAIL")
