@@ -6,6 +6,7 @@ import pytest
 
 from frame_compare import assert_same, duck_views
 from verilake.jobs import checks, derived, history, loads, marts, tables, validation
+from verilake.operators.validation import profile_table as profile_operator
 
 # (job, reference SQL) pairs: the job's result must equal the SQL's, as a multiset.
 CASES = {
@@ -93,3 +94,20 @@ def test_scenario_queries_count_what_duckdb_returns(spark, folder, duck):
     for scenario_id, query in scenarios:
         n = duck.sql(f"SELECT count(*) FROM ({query})").fetchall()[0][0]
         assert got[scenario_id] == (n, "PASS" if n == 0 else "FAIL")
+
+
+def test_approximate_profile_stays_within_its_bounds(spark, data_root):
+    from pyspark.sql import functions as F
+    items = spark.read.parquet(f"{data_root}/sf0.01/order_items.parquet")
+    exact = {r.column_name: r for r in profile_operator(items).collect()}
+    approx = {r.column_name: r for r in validation.approx_profile_table(spark, f"{data_root}/sf0.01").collect()}
+    assert set(approx) == set(exact)
+    for name, row in approx.items():
+        assert abs(row.distinct_count - exact[name].distinct_count) <= 0.05 * exact[name].distinct_count
+        if row.median is not None:
+            values = items.where(F.col(name).isNotNull()).select(F.col(name).cast("double").alias("x"))
+            n = values.count()
+            below = values.where(F.col("x") < row.median).count()
+            at_most = values.where(F.col("x") <= row.median).count()
+            middle = (n - 1) / 2
+            assert below - 0.01 * n <= middle <= at_most + 0.01 * n
