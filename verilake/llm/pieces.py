@@ -36,7 +36,7 @@ def _classes() -> np.ndarray:
     return table
 
 
-def _code_points(text: Text) -> tuple[np.ndarray, np.ndarray]:
+def code_points(text: Text) -> tuple[np.ndarray, np.ndarray]:
     """Each character's code point and first byte."""
     data = text.data
     first = np.flatnonzero((data[:text.bounds[-1]] & 0xC0) != 0x80)
@@ -55,7 +55,7 @@ def _code_points(text: Text) -> tuple[np.ndarray, np.ndarray]:
 
 def split(text: Text) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions where the pieces of all rows begin (then the end), and the first piece of each row (then the end)."""
-    code, first = _code_points(text)
+    code, first = code_points(text)
     n = len(code)
     if not n:
         return np.zeros(1, dtype=np.int64), np.zeros(len(text.bounds), dtype=np.int64)
