@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verilake.llm.components import connected_components
-from verilake.llm.staging import run_folder, written
+from verilake.llm.staging import broadcast_if_small, run_folder, written
 from verilake.llm.words import RangeHashes, Text, hashes, lowered, mix, signed, slices, text_of, words_of
 
 BUCKET_BITS = 20
@@ -208,3 +208,13 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     return (named.join(least, "component", "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
                     .alias("component_id")))
+
+
+def one_of_each_group(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``documents`` without near-duplicates: of each group the least doc_id stays, all columns unchanged.
+
+    Rows without an id stay, and so do rows that repeat an id that stays.
+    """
+    gone = near_duplicates(documents, width, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    gone = written(gone, run_folder(documents.sparkSession, "near_duplicates"))
+    return documents.join(broadcast_if_small(gone), "doc_id", "left_anti").select(documents.columns)

@@ -15,11 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from verilake.llm.pieces import code_points
-from verilake.llm.staging import run_folder, written
+from verilake.llm.staging import broadcast_if_small, run_folder, written
 from verilake.llm.words import Text, mix, slices, text_of
 
 ORDER = 4
@@ -152,48 +154,67 @@ def perplexities(text: Text, tables: list[Table]) -> np.ndarray:
         return np.where(sizes > 0, np.exp(-(total[bounds[1:]] - total[bounds[:-1]]) / sizes), np.nan)
 
 
-def train_model(documents: DataFrame, labels: DataFrame) -> list[Table]:
-    """The model of all documents labelled good and not toxic."""
-    return scoring_tables(kneser_ney(gram_counts(trusted(documents, labels).select("text"))))
-
-
 def trusted(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that some label calls good and none calls bad or toxic."""
     good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
             .where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id"))
-    return documents.select("doc_id", F.col("text").cast("string"), "lang").join(good, "doc_id", "left_semi")
+    return (documents.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
+            .join(broadcast_if_small(good), "doc_id", "left_semi"))
 
 
-def _with_perplexity(documents: DataFrame, tables: list[Table]) -> DataFrame:
-    """doc_id, lang and perplexity of every document."""
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
-
+def _scored(documents: DataFrame, tables: Broadcast[list[Table]], name: str) -> DataFrame:
+    """``documents`` with the perplexity of ``text`` as a further column."""
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang": batch["lang"],
-                                   "perplexity": perplexities(text_of(batch["text"]), shared.value)})
+            found = pa.array(perplexities(text_of(batch["text"]), tables.value), from_pandas=True)
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, name])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, lang string, perplexity double")
+    return documents.mapInArrow(score, StructType([*documents.schema, StructField(name, DoubleType())]))
 
 
-def classify_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
-    """Per document: lang, perplexity, its language's limit, and ``kept``.
+def with_limits(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN,
+                perplexity: str = "perplexity", limit: str = "limit") -> DataFrame:
+    """``documents`` with two more columns: each text's perplexity and the limit of its language.
 
     The limit is the ``quantile`` of the trusted documents' perplexities in the language, times
     ``margin``; languages without trusted documents, and null, take that of all trusted ones.
-    ``documents`` needs doc_id, text and lang; ``labels`` needs doc_id, quality and toxic. Null, empty
-    and very short texts can't be scored and are kept with a null perplexity, and without trusted
-    text everything is kept. Repeated rows give repeated results; a null doc_id stays null.
     """
-    tables = train_model(documents, labels)
-    scored = written(_with_perplexity(documents, tables), run_folder(documents.sparkSession, "perplexity"))
-    scored = scored.withColumn("perplexity", F.nanvl("perplexity", F.lit(None)))
-    good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-            .where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id"))
-    known = scored.join(good, "doc_id", "left_semi")
-    limit = F.percentile_approx("perplexity", quantile, 10_000) * margin
-    by_language = known.groupBy("lang").agg(limit.alias("own"))
-    return (scored.join(by_language, "lang", "left").crossJoin(F.broadcast(known.agg(limit.alias("every"))))
-            .select("doc_id", "lang", "perplexity", F.coalesce("own", "every").alias("limit"))
+    spark = documents.sparkSession
+    good = trusted(documents, labels)
+    tables = spark.sparkContext.broadcast(scoring_tables(kneser_ney(gram_counts(good.select("text")))))
+    highest = F.percentile_approx("perplexity", quantile, 10_000) * margin
+    known = _scored(good.select("lang", "text"), tables, "perplexity").select("lang", "perplexity")
+    # A row for each language, and one with no language for all together.
+    limits = written(known.rollup("lang").agg(highest.alias(limit), F.grouping("lang").alias("every")),
+                     run_folder(spark, "perplexity"))
+    own = limits.where("every = 0 and lang is not null").select(F.col("lang").alias(f"{limit}_lang"), F.col(limit).alias(f"{limit}_own"))
+    every = limits.where("every = 1").agg(F.max(limit)).first()[0]
+    scored = _scored(documents.withColumn("text", F.col("text").cast("string")), tables, perplexity)
+    return (scored.join(own, F.col("lang").cast("string") == F.col(f"{limit}_lang"), "left")
+            .select(*[F.col(column) for column in scored.columns], F.coalesce(f"{limit}_own", F.lit(every).cast("double")).alias(limit)))
+
+
+def classify_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
+    """Per document: doc_id, lang, perplexity, its language's limit, and ``kept``.
+
+    ``documents`` needs doc_id, text and lang, ``labels`` doc_id, quality and toxic; other columns are
+    ignored. Null, empty and very short texts can't be scored and are kept with a null perplexity, and
+    without trusted text everything is kept. Repeated rows give repeated results; a null doc_id stays null.
+    """
+    narrow = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
+    return (with_limits(narrow, labels, quantile, margin).drop("text")
             .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))))
+
+
+def keep_likely(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
+    """The rows of ``documents`` that ``classify_quality`` keeps, all columns unchanged."""
+    perplexity, limit = _free_name("perplexity", documents), _free_name("limit", documents)
+    scored = with_limits(documents, labels, quantile, margin, perplexity, limit)
+    return scored.where(F.coalesce(F.col(perplexity) <= F.col(limit), F.lit(True))).select(documents.columns)
+
+
+def _free_name(name: str, documents: DataFrame) -> str:
+    """``name`` with as many underscores as set it apart from the columns."""
+    while any(column.lower().startswith(name) for column in documents.columns):
+        name = f"_{name}"
+    return name

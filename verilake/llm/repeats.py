@@ -58,10 +58,11 @@ def group_windows(anchor_at: np.ndarray, row: np.ndarray, valid: np.ndarray) ->
 
 
 def _identified(documents: DataFrame) -> DataFrame:
-    """doc_id, tag and text; a null id sorts last, a null text is empty."""
+    """doc_id, tag, text and all columns but the text as ``row``; a null id sorts last, a null text is empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    others = [column for column in documents.columns if column != "text"]
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("doc_id"),
-                            F.hash(text).alias("tag"), text.alias("text"), F.col("doc_id").isNull().alias("unnamed"))
+                            F.hash(text).alias("tag"), text.alias("text"), F.struct(*others).alias("row"))
 
 
 def _rows(spans: Spans, doc_id: np.ndarray, tag: np.ndarray, later_only: bool) -> pa.RecordBatch:
@@ -111,7 +112,7 @@ def span_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def repeated_windows(documents: DataFrame, find_spans: Callable[[Text], Spans],
                      window_hashes: Callable[[Text], tuple[np.ndarray, np.ndarray, np.ndarray]],
                      later_only: bool, job: str) -> DataFrame:
-    """The documents (doc_id, text) with the ``spans`` of their repeated windows, as lists of (place, size).
+    """The documents' text, their other columns as ``row``, and the ``spans`` of their repeated windows, as lists of (place, size).
 
     A window is repeated if an equal one starts in a document with a smaller id
     (``later_only``), or starts anywhere else. ``window_hashes`` gives two hashes of the window
@@ -137,5 +138,4 @@ def repeated_windows(documents: DataFrame, find_spans: Callable[[Text], Spans],
     partial = texts.join(_by_document(spans.where("partial")), ["doc_id", "tag"])
     single = _settle(partial.select("doc_id", "tag", "text", "spans").mapInArrow(windows_of, SPAN_SCHEMA), later_only)
     found = _by_document(spans.union(single).where("repeated"))
-    return (texts.join(found, ["doc_id", "tag"], "left")
-            .select(F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "text", "spans"))
+    return texts.join(found, ["doc_id", "tag"], "left").select("row", "text", "spans")

@@ -16,6 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from verilake.llm.repeats import Spans, group_windows, repeated_windows, span_arrays
 from verilake.llm.words import RangeHashes, Text, covered, gathered, hashes, mix, slices, text_of, words_of
@@ -134,4 +135,4 @@ def remove_repeated_words(documents: DataFrame, window: int = 13) -> DataFrame:
 
     found = repeated_windows(documents, partial(find_spans, window=window), partial(window_hashes, window=window),
                              later_only=True, job="substring_dedup")
-    return found.mapInArrow(results, SCHEMA + ", kept_text string")
+    return found.select(F.col("row.doc_id").cast("long").alias("doc_id"), "text", "spans").mapInArrow(results, SCHEMA + ", kept_text string")

@@ -18,6 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from verilake.llm.repeats import Spans, group_windows, repeated_windows, span_arrays
 from verilake.llm.words import RangeHashes, Text, covered, mix, segment_sums, slices, text_of
@@ -67,7 +68,7 @@ def window_hashes(text: Text, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
-    """The documents (doc_id, text) with the ``spans`` of places where a repeated string of ``window`` bytes starts."""
+    """The texts, other columns as ``row``, and the ``spans`` of places where a repeated string of ``window`` bytes starts."""
     return repeated_windows(documents, partial(find_spans, window=window), partial(window_hashes, window=window),
                             later_only=False, job="suffix_dedup")
 
@@ -104,4 +105,24 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
                                    "kept_sha256": [hashlib.sha256(kept_text).hexdigest() for kept_text in texts],
                                    "kept": pa.array(texts, pa.binary())})
 
-    return repeated_bytes(documents, window).mapInArrow(results, SCHEMA + ", kept binary")
+    return repeated_bytes(documents, window).select(F.col("row.doc_id").cast("long").alias("doc_id"), "text", "spans").mapInArrow(results, SCHEMA + ", kept binary")
+
+
+def cut_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
+    """``documents`` with repeated strings taken out of ``text`` and n_chars, if there, set to its new length.
+
+    Works as ``remove_repeated_bytes``. A character that a cut splits goes whole. All other columns stay as they are.
+    """
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            text = text_of(batch["text"])
+            kept = ~removal_mask(text, batch["spans"], window)
+            texts = [text.data[a:b][kept[a:b]].tobytes().decode(errors="ignore") for a, b in zip(text.bounds, text.bounds[1:])]
+            yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})
+
+    found = repeated_bytes(documents, window)
+    row = found.schema["row"].dataType.simpleString()
+    shorter = found.mapInArrow(cut, f"row {row}, text string").select("row.*", "text")
+    if "n_chars" in documents.columns:
+        shorter = shorter.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return shorter.select(documents.columns)
