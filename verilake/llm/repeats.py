@@ -29,11 +29,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verilake.llm.staging import run_folder, written
+from verilake.llm.staging import broadcast_if_small, run_folder, written
 from verilake.llm.words import Text, mix, signed, slices, text_of, within
 
 OPEN, REPEATED, SETTLED = 0, 1, 2
-SPAN_SCHEMA = "key long, content long, rank long, doc_id long, tag int, place int, size int, state byte"
+SPAN_SCHEMA = "key long, content long, doc_id long, tag int, extent long"
+# A row's first window, number of windows and state share one number.
+_SIZE_BITS, _STATE_BITS = 24, 2
 
 
 class Spans(NamedTuple):
@@ -82,13 +84,17 @@ def _rows(spans: Spans, doc_id: np.ndarray, tag: np.ndarray, later_only: bool) -
     else:
         state[order] = np.where(fresh, np.repeat(np.where(counts > 1, REPEATED, OPEN), counts), SETTLED)
     key = np.where(state == SETTLED, unique, spans.anchor.view(np.int64))
-    return pa.record_batch({"key": key, "content": signed(spans.content), "rank": rank, "doc_id": doc, "tag": marks,
-                            "place": spans.place.astype(np.int32), "size": spans.size.astype(np.int32), "state": state})
+    extent = (((spans.place.astype(np.int64) << _SIZE_BITS) + spans.size) << _STATE_BITS) + state
+    return pa.record_batch({"key": key, "content": signed(spans.content), "doc_id": doc, "tag": marks, "extent": extent})
 
 
 def _settle(spans: DataFrame, later_only: bool) -> DataFrame:
     """Adds ``repeated`` (all windows of the span are) and ``partial`` (some may be, and it must be looked at closer)."""
-    dealt = spans.repartition(F.col("key"))
+    extent = F.shiftright("extent", _STATE_BITS)
+    dealt = (spans.repartition(F.col("key")).withColumn("state", F.col("extent").bitwiseAND((1 << _STATE_BITS) - 1))
+             .withColumn("place", F.shiftright(extent, _SIZE_BITS).cast("int"))
+             .withColumn("size", extent.bitwiseAND((1 << _SIZE_BITS) - 1).cast("int"))
+             .withColumn("rank", F.col("doc_id") if later_only else F.xxhash64("doc_id", "tag", "place")))
     same, near = Window.partitionBy("key", "content"), Window.partitionBy("key")
     first = F.col("rank") == F.min("rank").over(same)
     repeated = ~first if later_only else (F.count("*").over(same) > 1) | (F.max("state").over(same) > OPEN)
@@ -102,6 +108,11 @@ def _by_document(spans: DataFrame) -> DataFrame:
     return spans.groupBy("doc_id", "tag").agg(F.collect_list(F.struct("place", "size")).alias("spans"))
 
 
+def _touched(texts: DataFrame, spans: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The documents that have spans, or that have none, so that no other text is shuffled while their list is small."""
+    return texts.join(broadcast_if_small(spans.select("doc_id", "tag").distinct()), ["doc_id", "tag"], how)
+
+
 def span_arrays(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row number, first window and number of windows of every span in a column of lists; null is an empty list."""
     sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
@@ -135,7 +146,10 @@ def repeated_windows(documents: DataFrame, find_spans: Callable[[Text], Spans],
 
     spans = written(_settle(texts.select("doc_id", "tag", "text").mapInArrow(spans_of, SPAN_SCHEMA), later_only),
                     run_folder(documents.sparkSession, job))
-    partial = texts.join(_by_document(spans.where("partial")), ["doc_id", "tag"])
+    partial = _touched(texts, spans.where("partial")).join(_by_document(spans.where("partial")), ["doc_id", "tag"])
     single = _settle(partial.select("doc_id", "tag", "text", "spans").mapInArrow(windows_of, SPAN_SCHEMA), later_only)
-    found = _by_document(spans.union(single).where("repeated"))
-    return texts.join(found, ["doc_id", "tag"], "left").select("row", "text", "spans")
+    found = written(spans.union(single).where("repeated").select("doc_id", "tag", "place", "size"),
+                    run_folder(documents.sparkSession, job))
+    touched = _touched(texts, found).join(_by_document(found), ["doc_id", "tag"]).select("row", "text", "spans")
+    untouched = _touched(texts, found, "left_anti").withColumn("spans", F.lit(None).cast(touched.schema["spans"].dataType))
+    return touched.union(untouched.select("row", "text", "spans"))

@@ -3,8 +3,8 @@
 Recompression rewrites a word sequence in rounds. Each round first names runs of one symbol,
 then pairs of neighbours, chosen by the symbols alone; names are hashes of what they stand for,
 so they agree across all tasks. Equal passages are thereby rewritten alike but for a symbol or
-two at either end, and every window of words holds a symbol that all its copies share. Spark
-rounds over these symbols reveal the repeats and verify them (see ``repeats``).
+two at either end. A last naming joins every three neighbours, and each window of words holds
+such a name that all its copies share. Spark rounds over these names reveal the repeats and verify them (see ``repeats``).
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from verilake.llm.repeats import Spans, group_windows, repeated_windows, span_ar
 from verilake.llm.words import RangeHashes, Text, covered, gathered, hashes, mix, slices, text_of, words_of
 
 SCHEMA = "doc_id long, n_words long, n_removed long, kept_sha256 string"
-ROUNDS = 2
+ROUNDS, NEIGHBOURS = 1, 3
 _TOP = np.uint64(0xFFFFFFFF00000000)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 _RUN, _PAIR = np.uint64(0xA24BAED4963EE407), np.uint64(0x9FB21C651E98DF25)
@@ -41,7 +41,7 @@ def _round(symbols: np.ndarray, fresh: np.ndarray, left: np.ndarray, right: np.n
         run, at = np.cumsum(head) - 1, np.flatnonzero(head)
         length = np.diff(np.append(at, len(symbols))).astype(np.uint64)
         symbols, fresh = np.where(length > 1, mix(symbols[at], length * _RUN), symbols[at]), fresh[at]
-        left, right = run[np.minimum(left, len(run) - 1)] + 1, run[right - 1]
+        left, right = run[np.minimum(left, len(run) - 1)] + 1, np.where(right > 0, run[right - 1], 0)
 
         opens = np.append((mix(symbols, _PAIR + np.uint64(number)) & np.uint64(1)).astype(bool), False)
         joined = np.zeros(len(symbols) + 1, dtype=bool)
@@ -57,8 +57,18 @@ def _round(symbols: np.ndarray, fresh: np.ndarray, left: np.ndarray, right: np.n
         return symbols, fresh[at], left, right
 
 
+def _names(symbols: np.ndarray) -> np.ndarray:
+    """A name for each symbol together with the next two."""
+    padded = np.append(symbols, np.zeros(NEIGHBOURS - 1, dtype=np.uint64))
+    name = padded[:len(symbols)]
+    for k in range(1, NEIGHBOURS):
+        name = mix(name, padded[k:k + len(symbols)])
+    return name
+
+
 def _least(symbols: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The first place of the symbol with the least hash between the bounds, or -1 where they hold none."""
+    """The first place of the least name between the bounds, or -1 where they hold none."""
+    right = right - NEIGHBOURS + 1
     keys = (mix(symbols, _RUN) & _TOP) | np.arange(len(symbols), dtype=np.uint64)
     best = np.full(len(left), _NONE)
     for k in range(int((right - left).max(initial=0))):
@@ -68,7 +78,7 @@ def _least(symbols: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarr
 
 
 def find_spans(text: Text, window: int) -> Spans:
-    """Windows grouped by the symbol that each shares with all its copies, from the last round that leaves it one."""
+    """Windows grouped by the name that each shares with all its copies, from the last round that leaves it one."""
     words = words_of(text)
     values = hashes(text.data, words.starts, words.ends)
     counts = np.diff(words.rows)
@@ -81,13 +91,15 @@ def find_spans(text: Text, window: int) -> Spans:
     symbols, fresh = values, np.zeros(n, dtype=bool)
     fresh[words.rows[:-1][counts > 0]] = True
     left, right = start, start + window
-    anchor_at, anchor = _least(symbols, left, right), np.zeros(n, dtype=np.uint64)
-    name = symbols[anchor_at]
+    names = _names(symbols)
+    anchor_at, anchor = _least(names, left, right), np.zeros(n, dtype=np.uint64)
+    name = names[anchor_at]
     for number in range(1, ROUNDS + 1):
         symbols, fresh, left, right = _round(symbols, fresh, left, right, number)
-        at = _least(symbols, left, right)
+        names = _names(symbols)
+        at = _least(names, left, right)
         found = at >= 0
-        name = np.where(found, symbols[at], name)
+        name = np.where(found, names[at], name)
         anchor_at = np.where(found, at + number * n, anchor_at)
     anchor[start] = name
     spread = np.full(n, -1, dtype=np.int64)
