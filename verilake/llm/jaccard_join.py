@@ -3,8 +3,8 @@
 The Jaccard distance is a metric, so documents close to each other lie about as far from any
 third. Two sets that are similar enough must share one of their rarest n-grams, counted in a
 fixed number of buckets over the whole corpus. All sets that share such an n-gram form a
-region around one of them, the pivot; a set with rare n-grams in several regions is replicated
-to each. A region too large for a task is split into blocks, and every two blocks meet.
+region around one of them, the pivot, and regions that share a set become one. A region too
+large for a task is split into blocks, which are replicated so that every two blocks meet.
 
 Within a region, sets are ordered by their distance to the first pivot. Further pivots are
 compared only with the sets whose distance lies in the window that the triangle inequality
@@ -163,6 +163,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
                .withColumn("last", F.max("set_id").over(Window.partitionBy("key"))).where("pivot <> last")
                .select("pivot", "set_id", "n_shingles").distinct())
     regions = written(regions, f"{folder}/regions")
+    # Regions that share a set become one, so each set is sent to one region only.
+    merged = connected_components(regions.select(F.col("pivot").alias("a"), F.col("set_id").alias("b")))
+    regions = (regions.select("set_id", "n_shingles").distinct()
+               .join(merged.select(F.col("node").alias("set_id"), F.col("component").alias("pivot")), "set_id"))
 
     blocks = regions.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")
