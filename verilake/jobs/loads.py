@@ -9,17 +9,17 @@ from verilake.jobs.common import load, run_folder
 from verilake.operators import loads as L
 from verilake.plans.etl import BusinessRule, run_etl, run_rule
 
-ORDER_ROLLUP_SCHEMA = "customer_id bigint, order_count bigint, total_spent decimal(22,2), last_order_date timestamp_ntz"
-
 
 def order_rollup_load(spark: SparkSession, folder: str) -> DataFrame:
     """Roll shop orders up per customer into a new target, guarded and audited; returns
-    the rows this run appended (none when the run failed and was rolled back)."""
+    the rows this run appended. A run that failed and was rolled back raises."""
     run_id, root = run_folder(spark, "order_rollup_load")
     orders = load(spark, folder, ["shop_orders"])["shop_orders"]
     outcome = run_etl(spark, orders, L.order_rollup, f"{root}/customer_order_rollup", f"{root}/work",
                       run_id, f"{root}/audit", source_name="shop_orders", target_name="customer_order_rollup")
-    return outcome.rows if outcome.rows is not None else spark.createDataFrame([], ORDER_ROLLUP_SCHEMA)
+    if outcome.status != "SUCCESS":
+        raise RuntimeError(f"the roll-up load failed and was rolled back: {outcome.error}")
+    return outcome.rows
 
 
 # The customer roll-up as a business rule: SQL over shop_orders into a typed target.

@@ -31,9 +31,12 @@ def build_mart(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame,
     return suites.MARTS[name][0](sources, AS_OF), sources
 
 
-def publish_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def publish_mart(spark: SparkSession, folder: str, name: str, accept_rejects: bool = False) -> DataFrame:
     """Build, conform and write one mart, then check what was written; return the target.
 
+    Rows with a value that doesn't fit its column are written apart, with the columns' names.
+    They fail the job, as the mart would lack them, unless ``accept_rejects`` is set.
+
     The conformed mart is computed once into a staged copy; accepted and rejected rows
     are split from that copy, and the check suite runs over the written target, so
     the suite verifies the stored rows rather than a recomputation.
@@ -46,6 +49,9 @@ def publish_mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
     accepted, rejected = split_rejects(staged, "rejected_columns")
     accepted.write.parquet(f"{root}/{name}")
     rejected.write.parquet(f"{root}/{name}_rejects")
+    missing = spark.read.parquet(f"{root}/{name}_rejects").count()
+    if missing and not accept_rejects:
+        raise ValueError(f"{missing} rows of {name} don't fit its columns; see {root}/{name}_rejects")
     target = spark.read.parquet(f"{root}/{name}")
     report = suites.run_check_suite(name, target, sources, AS_OF).withColumn("run_id", F.lit(run_id))
     report.write.parquet(f"{root}/check_report")

@@ -22,7 +22,7 @@ def expand_order_items(orders: DataFrame, products: DataFrame, lines: int = 3) -
     catalogue sorted by product_id, where P is the catalogue size; quantity is
     ``i mod 5 + 1``; line 1 of every tenth order gets a discount of 10% of one unit.
     """
-    positioned = with_positions(products.select("product_id", "unit_price"), [F.col("product_id").asc()])
+    positioned = with_positions(products.select("product_id", "unit_price"), ["product_id"])
     size = one_row(products.agg(F.count(F.lit(1)).alias("_p")))
     fanned = (with_scalars(orders.select("order_id", F.explode(F.sequence(F.lit(1), F.lit(lines)))
                                          .alias("line_number")), size)

@@ -133,10 +133,6 @@ def run_rule(spark: SparkSession, rule: BusinessRule, tables: Mapping[str, DataF
     return spark.read.parquet(target_path), spark.read.parquet(rejects_path)
 
 
-def with_run_columns(df: DataFrame, run_id: str) -> DataFrame:
-    return df.withColumn("run_id", F.lit(run_id))
-
-
 def append_orders_since(spark: SparkSession, orders: DataFrame, target_path: str, since: datetime,
                         loaded_at: datetime, load_batch_id: int) -> DataFrame:
     """Append the orders updated at or after ``since`` to the warehouse copy (created if
@@ -208,33 +204,28 @@ def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, s
 
 
 def rule_transform(spark: SparkSession, rule: BusinessRule, tables: Mapping[str, DataFrame],
-                   reason: str = "rejected_columns") -> Callable[[DataFrame], DataFrame]:
+                   work_path: str) -> Callable[[DataFrame], DataFrame]:
     """The rule as a load transform: its SQL over the source tables (exposed under their
-    names), conformed to the target schema. Rows with values that do not fit are
-    dropped from the load; ``rule_rejects`` returns them with their reasons."""
+    names), conformed to the target schema. The result is computed once, into
+    ``{work_path}/conformed``; rows with values that don't fit go to ``{work_path}/rejects``
+    with their reasons, and the others are the transform's result."""
     def transform(_source: DataFrame) -> DataFrame:
-        return split_rejects(_conformed_rule(spark, rule, tables, reason), reason)[0]
+        for name in rule.source_tables:
+            tables[name].createOrReplaceTempView(name)
+        schema = spark.createDataFrame([], rule.target_schema).schema
+        conformed = conform_to_schema(spark.sql(rule.transformation_sql), schema, reason="rejected_columns")
+        conformed.write.mode("errorifexists").parquet(f"{work_path}/conformed")
+        accepted, rejected = split_rejects(spark.read.parquet(f"{work_path}/conformed"), "rejected_columns")
+        rejected.write.mode("errorifexists").parquet(f"{work_path}/rejects")
+        return accepted
     return transform
 
 
-def rule_rejects(spark: SparkSession, rule: BusinessRule, tables: Mapping[str, DataFrame],
-                 reason: str = "rejected_columns") -> DataFrame:
-    return split_rejects(_conformed_rule(spark, rule, tables, reason), reason)[1]
-
-
-def _conformed_rule(spark: SparkSession, rule: BusinessRule, tables: Mapping[str, DataFrame],
-                    reason: str) -> DataFrame:
-    for name in rule.source_tables:
-        tables[name].createOrReplaceTempView(name)
-    schema = spark.createDataFrame([], rule.target_schema).schema
-    return conform_to_schema(spark.sql(rule.transformation_sql), schema, reason=reason)
-
-
 def run_rule_guarded(spark: SparkSession, rule: BusinessRule, tables: Mapping[str, DataFrame], target_path: str,
                      work_path: str, run_id: str, audit_path: str) -> LoadOutcome:
     """Run a rule as a guarded load: snapshot, rule SQL, conform, guard, append, audit,
-    and restore on failure. Rejected rows are written to ``{work_path}/rejects``."""
-    rule_rejects(spark, rule, tables).write.mode("errorifexists").parquet(f"{work_path}/rejects")
-    return run_etl(spark, tables[rule.source_tables[0]], rule_transform(spark, rule, tables), target_path,
+    and restore on failure, which includes SQL that doesn't run. Rejected rows are
+    written to ``{work_path}/rejects``."""
+    return run_etl(spark, tables[rule.source_tables[0]], rule_transform(spark, rule, tables, work_path), target_path,
                    work_path, run_id, audit_path, source_name=",".join(rule.source_tables),
                    target_name=rule.target_table)

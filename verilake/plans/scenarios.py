@@ -43,7 +43,8 @@ def _row_count(df: DataFrame) -> DataFrame:
     """One row: the query's rows (``n``) and a hash over all its output (``h``). The hash
     is kept in the result so every output column is really computed, and a query that
     fails while producing its columns fails here too (a bare count would prune them)."""
-    cells = [F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]))] if df.columns else [F.lit(0)]
+    df = df.toDF(*[f"c{i}" for i, _ in enumerate(df.columns)])  # names can repeat
+    cells = [F.to_json(F.struct(*df.columns))] if df.columns else [F.lit(0)]
     return df.agg(F.count(F.lit(1)).alias("n"), F.max(F.xxhash64(*cells)).alias("h"))
 
 
@@ -62,19 +63,19 @@ def query_outcomes(spark: SparkSession, scenarios: DataFrame, tables: Mapping[st
     rows, planned = [], []
     for text in texts:
         try:
-            planned.append((text, spark.sql(text)))
+            planned.append((text, _row_count(spark.sql(text))))
         except Exception as exc:
             rows.append((text, None, _error_text(exc)))
     if planned:
         counts = reduce(DataFrame.unionByName, [
-            _row_count(df).select(F.lit(i).alias("i"), "n", "h") for i, (_, df) in enumerate(planned)])
+            counted.select(F.lit(i).alias("i"), "n", "h") for i, (_, counted) in enumerate(planned)])
         try:
             got = {r.i: r.n for r in counts.collect()}
             rows += [(text, int(got[i]), None) for i, (text, _) in enumerate(planned)]
         except Exception:
-            for text, df in planned:
+            for text, counted in planned:
                 try:
-                    rows.append((text, int(_row_count(df).first()["n"]), None))
+                    rows.append((text, int(counted.first()["n"]), None))
                 except Exception as exc:
                     rows.append((text, None, _error_text(exc)))
     return spark.createDataFrame(rows, "test_query string, violation_count bigint, query_error string")

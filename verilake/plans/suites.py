@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from decimal import Decimal
 from dataclasses import dataclass
 from functools import reduce
 
@@ -176,8 +177,8 @@ def financial_reconciliation_suite(mart: DataFrame, src: Mapping[str, DataFrame]
          _row("R5.4", (F.col("total_amount") >= 0) & (F.col("total_refunds") >= 0)
                                & (F.col("net_amount") >= 0))),
         ("transaction_fees = 2.5% of net_amount",
-         _formula("R5.5", "transaction_fees", F.round(F.col("net_amount") * F.lit(0.025), 2),
-                  tolerance=0.005)),
+         _formula("R5.5", "transaction_fees", F.round(F.col("net_amount") * F.lit(Decimal("0.025")), 2),
+                  tolerance=0)),
         ("no duplicate date-gateway pairs",
          C.check_unique_key(mart, ["reconciliation_date", "payment_gateway"], "R5.6")),
     ])

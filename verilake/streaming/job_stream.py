@@ -87,12 +87,24 @@ def _pair_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         if has_end:
             state.remove()
         else:
-            state.update(tuple(current[n] for n in names))
+            _keep_until(state, current, names, current["start_time"], LONGEST_RUN)
         yield pd.DataFrame(out)
-    else:
+    elif has_end:
+        _keep_until(state, current, names, current["end_time"], pd.Timedelta(0))
+
+
+# A start waits this long for its completion.
+LONGEST_RUN = pd.Timedelta(days=30)
+
+
+def _keep_until(state: GroupState, current: dict, names: list[str], event_time, wait: pd.Timedelta) -> None:
+    """Keep a job's events until the watermark is ``wait`` past them; events already past it are dropped."""
+    limit = int((pd.Timestamp(event_time) + wait).value // 1_000_000)
+    if limit > state.getCurrentWatermarkMs():
         state.update(tuple(current[n] for n in names))
-        end = pd.Timestamp(current["end_time"])
-        state.setTimeoutTimestamp(int(end.value // 1_000_000))
+        state.setTimeoutTimestamp(limit)
+    elif state.exists:
+        state.remove()
 
 
 EPOCH = "1970-01-01 00:00:00"
@@ -133,6 +145,7 @@ def maintain_job_runs(spark: SparkSession, events_path: str, schema: T.StructTyp
     query.awaitTermination(timeout_seconds)
     if query.isActive:
         query.stop()
+        raise TimeoutError(f"job-run stream stopped after {timeout_seconds} seconds with input left")
     failure = query.exception()
     if failure is not None:
         raise RuntimeError(f"job-run stream failed: {failure}")

@@ -69,7 +69,8 @@ def micro_batch_load(spark: SparkSession, source_path: str, schema: T.StructType
                      max_files_per_trigger: int = 1, allow_empty: bool = True,
                      timeout_seconds: float | None = None) -> dict:
     """Consume every file now present under ``source_path`` (trigger ``availableNow``),
-    then stop. A failing batch stops the stream; earlier batches stay. Each run appends
+    then stop. A failing batch stops the stream; earlier batches stay. A run that
+    ``timeout_seconds`` cuts short is a failed one; the next run goes on from there. Each run appends
     an audit row to ``{audit_path}_runs`` with its status and the batches and rows
     written so far, and returns its status, error and duration."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -82,6 +83,7 @@ def micro_batch_load(spark: SparkSession, source_path: str, schema: T.StructType
         query.awaitTermination(timeout_seconds)
         if query.isActive:
             query.stop()
+            error = f"stopped after {timeout_seconds} seconds with input left"
         failure = query.exception()
         if failure is not None:
             error = str(failure).splitlines()[0]
