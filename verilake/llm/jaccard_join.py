@@ -3,8 +3,9 @@
 The Jaccard distance is a metric, so documents close to each other lie about as far from any
 third. Two sets that are similar enough must share one of their rarest n-grams, counted in a
 fixed number of buckets over the whole corpus. All sets that share such an n-gram form a
-region around one of them, the pivot, and regions that share a set become one. A region too
-large for a task is split into blocks, which are replicated so that every two blocks meet.
+region around one of them, the pivot; a set at the border of several regions is replicated to
+each that may hold a partner it meets nowhere else. A region too large for a task is split into
+blocks, which are replicated so that every two blocks meet.
 
 Within a region, sets are ordered by their distance to the first pivot. Further pivots are
 compared only with the sets whose distance lies in the window that the triangle inequality
@@ -26,7 +27,7 @@ from verilake.llm.components import connected_components
 from verilake.llm.staging import broadcast_if_small, run_folder, written
 from verilake.llm.words import RangeHashes, Text, hashes, lowered, mix, signed, slices, text_of, words_of
 
-BUCKET_BITS = 20
+BUCKET_BITS = 22
 BLOCK_SHINGLES = 2_000_000
 _SALT = np.uint64(0xA24BAED4963EE407)
 
@@ -61,7 +62,10 @@ def _set_ids(found: np.ndarray, row: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 
 def _bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How many documents hold an n-gram of each hash bucket: 2^20 numbers, whatever the corpus."""
+    """How many documents hold an n-gram of each hash bucket: 2^22 numbers, whatever the corpus.
+
+    A task counts up to 255 for a bucket, which is enough to tell rare from common.
+    """
     parts = 64
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,16 +74,16 @@ def _bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
             found, _, _ = shingle_sets(text_of(batch["text"]), width)
             total += np.bincount((found >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), minlength=len(total))
         yield pa.record_batch({"part": pa.array(range(parts), pa.int32()),
-                               "counts": [part.tobytes() for part in total.reshape(parts, -1)]})
+                               "counts": [part.tobytes() for part in np.minimum(total, 255).astype(np.uint8).reshape(parts, -1)]})
 
     def add(rows: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(counts.as_py(), dtype=np.int64) for counts in rows["counts"])
+        total = sum(np.frombuffer(counts.as_py(), dtype=np.uint8).astype(np.int32) for counts in rows["counts"])
         return pa.table({"part": rows["part"][:1], "counts": [total.tobytes()]})
 
     schema = "part int, counts binary"
     rows = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    return (np.concatenate([np.frombuffer(row.counts, dtype=np.int64) for row in sorted(rows, key=lambda row: row.part)])
-            if rows else np.zeros(1 << BUCKET_BITS, dtype=np.int64))
+    return (np.concatenate([np.frombuffer(row.counts, dtype=np.int32) for row in sorted(rows, key=lambda row: row.part)])
+            if rows else np.zeros(1 << BUCKET_BITS, dtype=np.int32))
 
 
 def region_links(found: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -162,11 +166,19 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     regions = (sets.select("set_id", "n_shingles", F.explode("rare").alias("key")).withColumn("pivot", pivot)
                .withColumn("last", F.max("set_id").over(Window.partitionBy("key"))).where("pivot <> last")
                .select("pivot", "set_id", "n_shingles").distinct())
+    # Sets whose sizes differ too much can't link: in the order of sizes, one of the two neighbours must be near enough.
+    by_size = Window.partitionBy("pivot").orderBy("n_shingles", "set_id")
+    smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
+    regions = (regions.withColumn("near", F.coalesce(100 * smaller >= percent * F.col("n_shingles"), F.lit(False))
+                                  | F.coalesce(100 * F.col("n_shingles") >= percent * larger, F.lit(False)))
+               .where("near").drop("near"))
     regions = written(regions, f"{folder}/regions")
-    # Regions that share a set become one, so each set is sent to one region only.
-    merged = connected_components(regions.select(F.col("pivot").alias("a"), F.col("set_id").alias("b")))
-    regions = (regions.select("set_id", "n_shingles").distinct()
-               .join(merged.select(F.col("node").alias("set_id"), F.col("component").alias("pivot")), "set_id"))
+    # A set's home is the first of its regions. Sets with one home meet there, so another region that holds only
+    # sets with one home is of no use.
+    home = regions.groupBy("set_id").agg(F.min("pivot").alias("home"))
+    useful = (regions.join(home, "set_id").groupBy("pivot").agg(F.min("home").alias("first"), F.max("home").alias("last"))
+              .where("first <> last or first = pivot").select("pivot"))
+    regions = written(regions.join(useful, "pivot"), f"{folder}/useful")
 
     blocks = regions.groupBy("pivot").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("n_blocks")).cast("int")
