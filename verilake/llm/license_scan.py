@@ -95,18 +95,26 @@ class Template:
         long = [word for word, plain in zip(self.words, notice.split()) if len(plain.strip(".,;:\"()")) >= 4]
         self.signal = np.array(sorted(set(long)), dtype=np.uint64)
 
-    def places(self, values: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(row, first word, end) of the stretches that hold enough of the notice's long words, densest first, apart from each other."""
+    def matches(self, values: np.ndarray, rows: np.ndarray, least: float) -> Iterator[tuple[int, int, int, int]]:
+        """(row, first word, last word, matched words) of the notices found, which don't overlap.
+
+        Stretches that hold enough of the notice's long words are aligned, the densest first.
+        """
         hits = np.flatnonzero(self.signal[np.minimum(np.searchsorted(self.signal, values), len(self.signal) - 1)] == values)
         width = len(self.words) + len(self.words) // 4 + 1
         count = np.searchsorted(hits, hits + width) - np.arange(len(hits))
-        enough = np.flatnonzero(count >= max(1, int(LEAST_COVERAGE * len(self.signal))))
-        taken = np.zeros(len(hits) + 1, dtype=bool)
+        enough = np.flatnonzero(count >= max(1, int(least * len(self.signal))))
+        taken = np.zeros(len(hits), dtype=bool)
         for k in enough[np.argsort(-count[enough], kind="stable")]:
-            if not taken[k:k + count[k]].any():
-                taken[k:k + count[k]] = True
-                row = int(np.searchsorted(rows, hits[k], side="right")) - 1
-                yield row, max(int(rows[row]), int(hits[k]) - width // 2), min(int(rows[row + 1]), int(hits[k]) + width)
+            if taken[k:k + count[k]].any():
+                continue
+            row = int(np.searchsorted(rows, hits[k], side="right")) - 1
+            a, b = max(int(rows[row]), int(hits[k]) - width // 2), min(int(rows[row + 1]), int(hits[k]) + width)
+            pairs = patience(values[a:b].tolist(), self.words)
+            if len(pairs) >= least * len(self.words):
+                first, last = a + pairs[0][0], a + pairs[-1][0]
+                taken |= (hits >= first) & (hits <= last)
+                yield row, first, last, len(pairs)
 
 
 def scan_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
@@ -125,11 +133,8 @@ def scan_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES, least
             values, rows = plain_words(text_of(batch["text"]))
             found = []
             for template in templates:
-                for row, a, b in template.places(values, rows):
-                    pairs = patience(values[a:b].tolist(), template.words)
-                    if len(pairs) >= least * len(template.words):
-                        first, last = a + pairs[0][0], a + pairs[-1][0]
-                        found.append((-len(pairs), first, last, row, template.name, len(pairs) / len(template.words)))
+                for row, first, last, matched in template.matches(values, rows, least):
+                    found.append((-matched, first, last, row, template.name, matched / len(template.words)))
             kept = []
             for one in sorted(found):
                 if not any(one[1] <= other[2] and other[1] <= one[2] for other in kept):

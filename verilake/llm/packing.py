@@ -124,8 +124,9 @@ def best_fit_packing(documents: DataFrame, ranks_path: str, capacity: int = 2048
     groups = -(-pieces.count() // group_pieces)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if table.num_rows:
+        held = [batch for batch in batches if batch.num_rows]
+        if held:
+            table = pa.Table.from_batches(held)
             bins, offsets = pack(table["length"].to_numpy(), capacity)
             bins += TaskContext.get().partitionId() << 32
             yield from table.append_column("sequence_id", pa.array(bins)).append_column("offset", pa.array(offsets)).to_batches()
