@@ -26,7 +26,8 @@ from verilake.llm.words import Text, mix, slices, text_of
 
 ORDER = 4
 SLOT_BITS = 20
-QUANTILE, MARGIN = 0.99, 2.0
+QUANTILE, MARGIN = 0.99, 1.25
+PRIOR_CHARACTERS = 100
 _SEED = np.uint64(0x9FB21C651E98DF25)
 # The probability of a character that trusted text never shows.
 _UNSEEN = 1e-6
@@ -172,26 +173,44 @@ def _scored(documents: DataFrame, tables: Broadcast[list[Table]], name: str) ->
     return documents.mapInArrow(score, StructType([*documents.schema, StructField(name, DoubleType())]))
 
 
+def _by_language(known: DataFrame, value: Column, folder: str) -> tuple[DataFrame, float | None]:
+    """``value`` aggregated over the rows of each language, as (language, own), and over all rows together."""
+    groups = written(known.rollup("lang").agg(value.alias("own"), F.grouping("lang").alias("every")), folder)
+    return (groups.where("every = 0 and lang is not null").select(F.col("lang").alias("language"), "own"),
+            groups.where("every = 1").agg(F.max("own")).first()[0])
+
+
+def _with_language_value(frame: DataFrame, values: tuple[DataFrame, float | None], name: str) -> DataFrame:
+    """``frame`` with the value of its row's language as ``name``; other languages, and null, take that of all together."""
+    own = values[0].select(F.col("language").alias(f"{name}_language"), F.col("own").alias(f"{name}_own"))
+    return (frame.join(own, F.col("lang").cast("string") == F.col(f"{name}_language"), "left")
+            .withColumn(name, F.coalesce(f"{name}_own", F.lit(values[1]).cast("double"))).drop(f"{name}_language", f"{name}_own"))
+
+
+def _steadied(perplexity: str, typical: str) -> Column:
+    """The perplexity of the text with ``PRIOR_CHARACTERS`` typical ones added, so that a few odd letters don't condemn a short text."""
+    size = F.length("text")
+    return F.exp((size * F.ln(perplexity) + PRIOR_CHARACTERS * F.ln(typical)) / (size + PRIOR_CHARACTERS))
+
+
 def with_limits(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN,
                 perplexity: str = "perplexity", limit: str = "limit") -> DataFrame:
     """``documents`` with two more columns: each text's perplexity and the limit of its language.
 
+    Short texts' perplexities are drawn towards the median of trusted documents in their language.
     The limit is the ``quantile`` of the trusted documents' perplexities in the language, times
     ``margin``; languages without trusted documents, and null, take that of all trusted ones.
     """
     spark = documents.sparkSession
+    folder, typical = run_folder(spark, "perplexity"), f"{limit}_typical"
     good = trusted(documents, labels)
     tables = spark.sparkContext.broadcast(scoring_tables(kneser_ney(gram_counts(good.select("text")))))
-    highest = F.percentile_approx("perplexity", quantile, 10_000) * margin
-    known = _scored(good.select("lang", "text"), tables, "perplexity").select("lang", "perplexity")
-    # A row for each language, and one with no language for all together.
-    limits = written(known.rollup("lang").agg(highest.alias(limit), F.grouping("lang").alias("every")),
-                     run_folder(spark, "perplexity"))
-    own = limits.where("every = 0 and lang is not null").select(F.col("lang").alias(f"{limit}_lang"), F.col(limit).alias(f"{limit}_own"))
-    every = limits.where("every = 1").agg(F.max(limit)).first()[0]
-    scored = _scored(documents.withColumn("text", F.col("text").cast("string")), tables, perplexity)
-    return (scored.join(own, F.col("lang").cast("string") == F.col(f"{limit}_lang"), "left")
-            .select(*[F.col(column) for column in scored.columns], F.coalesce(f"{limit}_own", F.lit(every).cast("double")).alias(limit)))
+    known = written(_scored(good.select("lang", "text"), tables, "perplexity"), f"{folder}/trusted")
+    medians = _by_language(known, F.percentile_approx("perplexity", 0.5, 10_000), f"{folder}/medians")
+    known = _with_language_value(known, medians, "typical").withColumn("perplexity", _steadied("perplexity", "typical"))
+    limits = _by_language(known, F.percentile_approx("perplexity", quantile, 10_000) * margin, f"{folder}/limits")
+    scored = _with_language_value(_scored(documents.withColumn("text", F.col("text").cast("string")), tables, perplexity), medians, typical)
+    return _with_language_value(scored.withColumn(perplexity, _steadied(perplexity, typical)).drop(typical), limits, limit)
 
 
 def classify_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
