@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from verilake.operators import history as H
 from verilake.operators.checks import late_arrivals
+from verilake.jobs.common import run_folder
+from verilake.sources.files import staged_overwrite
 from verilake.sources.tables import read_table
 
 # Report time of the quality-score check.
 SCORE_AS_OF = dt.datetime(2025, 1, 1)
+# Time of the records' expiry.
+EXPIRY_AS_OF = dt.datetime(2024, 12, 27)
 
 
 def job_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +50,16 @@ def latest_quality_score(spark: SparkSession, folder: str) -> DataFrame:
     return H.latest_quality_score(read_table(spark, folder, "quality_scores"), SCORE_AS_OF)
 
 
+def expire_run_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one record per load, test run and quality score, and remove those that have outlived
+    their time: loads and scores after a day, test runs after seven. Returns what is left."""
+    _run_id, root = run_folder(spark, "expire_run_records")
+    store = f"{root}/records"
+    H.run_records(job_runs(spark, folder), read_table(spark, folder, "test_runs"),
+                  read_table(spark, folder, "quality_scores")).write.parquet(store)
+    return staged_overwrite(H.expire_records(spark.read.parquet(store), EXPIRY_AS_OF), store, f"{root}/live")
+
+
 def search_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Completed load jobs of one user, newest first."""
     return H.search_jobs(read_table(spark, folder, "job_log"), job_type="etl", status="COMPLETED",
@@ -100,6 +114,15 @@ SELECT rule_name, runs::BIGINT AS total_runs, tests::BIGINT AS total_tests, p::B
 FROM g
 """
 
+EXPIRE_RUN_RECORDS_SQL = f"""
+WITH r AS (SELECT 'load' AS kind, job_id AS record_id, rule_name AS name, coalesce(end_time, start_time) AS recorded_at, 1 AS days
+           FROM ({JOB_RUNS_SQL})
+           UNION ALL SELECT DISTINCT 'test', CAST(run_id AS VARCHAR), rule_name, run_time, 7 FROM test_runs
+           UNION ALL SELECT DISTINCT 'score', CAST(score_id AS VARCHAR), table_name, scored_at, 1 FROM quality_scores)
+SELECT kind, record_id, name, recorded_at, recorded_at + to_days(CAST(days AS INTEGER)) AS expires_at
+FROM r WHERE recorded_at + to_days(CAST(days AS INTEGER)) > TIMESTAMP '2024-12-27 00:00:00'
+"""
+
 THROUGHPUT_CHECK_SQL = f"""
 SELECT job_id, records_per_second, coalesce(records_per_second >= 1000, true) AS passed FROM ({JOB_RUNS_SQL})
 """

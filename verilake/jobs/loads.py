@@ -66,6 +66,36 @@ def conform_customers_to_target(spark: SparkSession, folder: str) -> DataFrame:
     return accepted.unionByName(spark.read.parquet(f"{root}/customers_rejected"))
 
 
+ORDER_STATUSES = ("pending", "processing", "shipped", "delivered", "cancelled")
+PAYMENT_METHODS = ("credit_card", "debit_card", "paypal", "bank_transfer", "gift_card")
+
+
+def quarantine_order_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load orders with row-level checks: good rows go to the target, the others to a quarantine
+    table with the rules they break. Returns every order with its standardised texts and broken rules."""
+    _run_id, root = run_folder(spark, "quarantine_order_load")
+    tables = load(spark, folder, ["shop_orders", "customers"])
+    known = tables["customers"].select(F.col("customer_id").alias("_known")).distinct()
+    orders = (tables["shop_orders"].withColumn("order_status", L.standard_code("order_status"))
+              .withColumn("payment_method", L.standard_code("payment_method"))
+              .join(known, F.col("customer_id") == F.col("_known"), "left"))
+    judged = orders.withColumn("broken_rules", L.broken_rules({
+        **{f"not_null:{column}": F.col(column).isNotNull()
+           for column in ("customer_id", "order_date", "total_amount", "order_status")},
+        "orders.customer": F.col("customer_id").isNull() | F.col("_known").isNotNull(),
+        "order_status_set": F.col("order_status").isin(*ORDER_STATUSES),
+        "payment_method_set": F.col("payment_method").isin(*PAYMENT_METHODS),
+        "total_amount_nonnegative": F.col("total_amount") >= 0,
+    })).drop("_known")
+    judged.write.parquet(f"{root}/judged")
+    accepted, rejected = L.split_rejects(spark.read.parquet(f"{root}/judged"), "broken_rules")
+    accepted.write.parquet(f"{root}/orders")
+    rejected.write.parquet(f"{root}/orders_quarantine")
+    columns = ["order_id", "order_status", "payment_method", "broken_rules"]
+    good = spark.read.parquet(f"{root}/orders").withColumn("broken_rules", F.array().cast("array<string>"))
+    return good.select(*columns).union(spark.read.parquet(f"{root}/orders_quarantine").select(*columns))
+
+
 def map_order_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The row-local net amount and payment key, applied batch by batch with mapInPandas."""
     orders = load(spark, folder, ["shop_orders"])["shop_orders"].select(
@@ -73,6 +103,19 @@ def map_order_batches(spark: SparkSession, folder: str) -> DataFrame:
     return L.map_batches(orders, L.order_net_and_payment_key, L.ORDER_NET_SCHEMA)
 
 
+QUARANTINE_ORDER_LOAD_SQL = f"""
+WITH o AS (SELECT order_id, customer_id, order_date, total_amount, replace(lower(trim(order_status, ' ')), ' ', '_') AS order_status,
+                  replace(lower(trim(payment_method, ' ')), ' ', '_') AS payment_method FROM shop_orders)
+SELECT order_id, order_status, payment_method, list_filter([
+         CASE WHEN customer_id IS NULL THEN 'not_null:customer_id' END, CASE WHEN order_date IS NULL THEN 'not_null:order_date' END,
+         CASE WHEN total_amount IS NULL THEN 'not_null:total_amount' END, CASE WHEN order_status IS NULL THEN 'not_null:order_status' END,
+         CASE WHEN customer_id IS NOT NULL AND NOT EXISTS (FROM customers c WHERE c.customer_id = o.customer_id) THEN 'orders.customer' END,
+         CASE WHEN order_status NOT IN {ORDER_STATUSES} THEN 'order_status_set' END,
+         CASE WHEN payment_method NOT IN {PAYMENT_METHODS} THEN 'payment_method_set' END,
+         CASE WHEN total_amount < 0 THEN 'total_amount_nonnegative' END], lambda x: x IS NOT NULL) AS broken_rules
+FROM o
+"""
+
 MAP_ORDER_BATCHES_SQL = """
 SELECT order_id, CAST(total_amount - discount_amount AS DECIMAL(13,2)) AS net_amount,
        replace(lower(trim(payment_method)), ' ', '_') AS payment_key FROM shop_orders

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from verilake.functions.columns import ntz
 
 from verilake.jobs.common import load, spark_type_sql
+from verilake.jobs.loads import order_rollup_load
 from verilake.operators import checks as C
 from verilake.operators import loads, validation as V
 from verilake.plans import scenarios as S
@@ -67,6 +68,12 @@ def compare_tables(spark: SparkSession, folder: str) -> DataFrame:
     return V.compare_tables(source, target)
 
 
+def validate_order_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer roll-up against its orders: counted by customer, so fewer rows than orders are no finding."""
+    orders = read_table(spark, folder, "shop_orders")
+    return V.compare_tables(orders, order_rollup_load(spark, folder), grain=["customer_id"])
+
+
 def check_assertions(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict for every free-text assertion of every stored scenario."""
     t = load(spark, folder, SCENARIO_TABLES)
@@ -127,9 +134,7 @@ DIFF_COLUMNS = ("customer_id", "order_date", "order_status", "total_amount", "di
 def order_load_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Orders missing from, extra in, or changed in the warehouse copy, with the changed columns."""
     source, target = _pair(spark, folder)
-    ties = [F.col("loaded_at").desc_nulls_last(), F.col("load_batch_id").desc_nulls_last(),
-            *[F.col(c).asc_nulls_first() for c in DIFF_COLUMNS]]
-    reduced = C.latest_versions(target.dropDuplicates(), "order_id", "updated_at", ties)
+    reduced = C.latest_versions(target.dropDuplicates(), "order_id", "updated_at", loads.greatest_first(loads.LOADED_ORDER_TIES))
     return C.keyed_diff(source, reduced, "order_id", DIFF_COLUMNS, {"shipping_cost": "decimal(38,18)"})
 
 
@@ -283,7 +288,7 @@ SELECT scenario_id, CAST(position AS INTEGER) AS position, assertion, {_ASSERTIO
 ORDER_LOAD_DIFF_SQL = """
 WITH t AS (SELECT * FROM (SELECT *, row_number() OVER (
                             PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, loaded_at DESC NULLS LAST,
-                            load_batch_id DESC NULLS LAST, """ + ", ".join(f"{c} ASC NULLS FIRST" for c in DIFF_COLUMNS) + """) AS rn
+                            load_batch_id DESC NULLS LAST, """ + ", ".join(f"{c} DESC NULLS LAST" for c in DIFF_COLUMNS) + """) AS rn
                           FROM (SELECT DISTINCT * FROM orders_loaded)) WHERE rn = 1),
 j AS (SELECT s.order_id AS sid, t.order_id AS tid, coalesce(s.order_id, t.order_id) AS order_id,
              list_filter([""" + ", ".join(

@@ -9,6 +9,7 @@ seconds), never a mean of per-run rates.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,9 +139,37 @@ def history_retention(runs: DataFrame, test_runs: DataFrame, keep_loads: int = 1
     return loads.unionByName(tests)
 
 
-def expire_records(log: DataFrame, time_column: str, max_age: dt.timedelta, as_of: dt.datetime) -> DataFrame:
-    """Records still inside their time to live at ``as_of``."""
-    return log.where(F.col(time_column) > ntz(as_of - max_age))
+def expire_records(records: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The records that have not expired at ``as_of``."""
+    return records.where(F.col("expires_at") > ntz(as_of))
+
+
+def run_records(runs: DataFrame, test_runs: DataFrame, scores: DataFrame, load_life: dt.timedelta = dt.timedelta(days=1),
+                test_life: dt.timedelta = dt.timedelta(days=7), score_life: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """One record per load, test run and quality score: kind, record_id, name, when it was recorded and when it expires."""
+    def records(df: DataFrame, kind: str, key: str, name: str, at: Column, life: dt.timedelta) -> DataFrame:
+        return df.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("record_id"), F.col(name).alias("name"),
+                         at.alias("recorded_at"), (at + F.lit(life)).alias("expires_at"))
+    return (records(runs, "load", "job_id", "rule_name", F.coalesce("end_time", "start_time"), load_life)
+            .union(records(distinct_test_runs(test_runs), "test", "run_id", "rule_name", F.col("run_time"), test_life))
+            .union(records(scores.dropDuplicates(["score_id"]), "score", "score_id", "table_name", F.col("scored_at"), score_life)))
+
+
+def quality_measures(name: str, df: DataFrame) -> DataFrame:
+    """One row for a table: its rows, null cells, whole-row copies beyond the first, and a score from 0 to 100.
+
+    The score is 100 times the share of filled cells times the share of distinct rows, and null without rows.
+    Copies are counted once per group, and their nulls by the group's size, so the table is read and grouped once."""
+    nulls = reduce(lambda a, b: a + b, [F.col(f"`{column}`").isNull().cast("long") for column in df.columns])
+    groups = df.groupBy(*[F.col(f"`{column}`") for column in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    zero = F.lit(0).cast("bigint")
+    found = groups.agg(F.coalesce(F.sum("_copies"), zero).alias("row_count"),
+                       F.coalesce(F.sum(nulls * F.col("_copies")), zero).alias("null_cells"),
+                       F.coalesce(F.sum(F.col("_copies") - 1), zero).alias("duplicates"))
+    rows = F.col("row_count").cast("double")
+    score = 100 * (1 - F.col("null_cells") / (rows * len(df.columns))) * (1 - F.col("duplicates") / rows)
+    return found.select(F.lit(name).alias("table_name"), "row_count", "null_cells", "duplicates",
+                        F.when(F.col("row_count") > 0, score).alias("quality_score"))
 
 
 def latest_quality_score(scores: DataFrame, as_of: dt.datetime, valid_for: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:

@@ -70,6 +70,16 @@ def conform_to_schema(df: DataFrame, schema: T.StructType, defaults: Mapping[str
     return df.select(*casts, array_of_names(flags).alias(reason))
 
 
+def standard_code(column: str) -> Column:
+    """A code as the warehouse spells it: no outer spaces, lower case, underscores for inner spaces."""
+    return F.replace(F.lower(F.trim(column)), F.lit(" "), F.lit("_"))
+
+
+def broken_rules(rules: Mapping[str, Column]) -> Column:
+    """Names of the rules that a row breaks, in their order. A rule that null leaves undecided isn't broken."""
+    return array_of_names([(name, F.coalesce(~holds, F.lit(False))) for name, holds in rules.items()])
+
+
 def split_rejects(conformed: DataFrame, reason: str) -> tuple[DataFrame, DataFrame]:
     """(accepted rows without the reason column, rejected rows with it)."""
     ok = F.size(F.col(reason)) == 0
@@ -97,13 +107,32 @@ def rows_after(source: DataFrame, tracking_column: str, high_water_mark) -> Data
     return source.where(F.col(tracking_column) > ntz(high_water_mark))
 
 
-def merge_latest(target: DataFrame, new_rows: DataFrame, keys: Sequence[str], tracking_column: str) -> DataFrame:
+def rows_missed(source: DataFrame, target: DataFrame, keys: Sequence[str], tracking_column: str, since=None) -> DataFrame:
+    """Source rows after ``since`` (all rows when there is none) that ``target`` doesn't hold
+    in this or a later version. Only the target's rows after ``since`` matter for that."""
+    held = rows_after(target, tracking_column, since).groupBy(*keys).agg(F.max(tracking_column).alias("_held"))
+    return (rows_after(source, tracking_column, since).join(held, list(keys), "left")
+            .where(F.col("_held").isNull() | (F.col("_held") < F.col(tracking_column))).select(*source.columns))
+
+
+# What decides which of two versions of a loaded order with one updated_at is the later, in turn.
+LOADED_ORDER_TIES = ("loaded_at", "load_batch_id", "customer_id", "order_date", "order_status", "total_amount",
+                     "discount_amount", "tax_amount", "shipping_cost", "payment_method")
+
+
+def greatest_first(columns: Sequence[str]) -> list[Column]:
+    """A sort order by the columns in turn, greatest value first and null last."""
+    return [F.col(column).desc_nulls_last() for column in columns]
+
+
+def merge_latest(target: DataFrame, new_rows: DataFrame, keys: Sequence[str], tracking_column: str,
+                 ties: Sequence[str] = ()) -> DataFrame:
     """One row per key: its version with the greatest tracking value; on a tie a new
-    row beats a target row. Exact repeats collapse to one row first, by a grouping that
+    row beats a target row, then the greater values in ``ties`` win. Exact repeats collapse to one row first, by a grouping that
     folds copies map-side, so a key with many copies never reaches the window whole."""
     tagged = (target.dropDuplicates().withColumn("_new", F.lit(0))
               .unionByName(new_rows.select(*target.columns).withColumn("_new", F.lit(1))))
-    w = Window.partitionBy(*keys).orderBy(F.desc(tracking_column), F.desc("_new"))
+    w = Window.partitionBy(*keys).orderBy(F.desc(tracking_column), F.desc("_new"), *greatest_first(ties))
     return tagged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_new")
 
 

@@ -64,8 +64,13 @@ def table_measures(df: DataFrame) -> DataFrame:
 
 
 def count_mismatch(source: DataFrame, target: DataFrame, tolerance: float = 0.05,
-                   target_measures: DataFrame | None = None) -> DataFrame:
-    """COUNT_MISMATCH, HIGH, when ``|s - t| > tolerance * s``; percentage over max(s, 1), unrounded."""
+                   target_measures: DataFrame | None = None, grain: Sequence[str] | None = None) -> DataFrame:
+    """COUNT_MISMATCH, HIGH, when ``|s - t| > tolerance * s``; percentage over max(s, 1), unrounded.
+
+    For a target that aggregates the source, ``grain`` names the columns it groups by; the source then
+    counts its distinct combinations of them without nulls."""
+    if grain:
+        source = source.select(*grain).dropna().distinct()
     s = source.agg(F.count(F.lit(1)).alias("_s"))
     t = (target_measures if target_measures is not None else table_measures(target)).select(
         F.col("_rows").alias("_t"))
@@ -161,12 +166,12 @@ def empty_result(target: DataFrame) -> DataFrame:
 
 def compare_tables(source: DataFrame, target: DataFrame, tolerance: float = 0.05,
                    null_threshold: float = 50, k: float = 3, check_count: bool = True,
-                   check_empty: bool = True) -> DataFrame:
-    """All findings for a source and target pair as one report."""
+                   check_empty: bool = True, grain: Sequence[str] | None = None) -> DataFrame:
+    """All findings for a source and target pair as one report; ``grain`` as in ``count_mismatch``."""
     measures = table_measures(target)
     parts = []
     if check_count:
-        parts.append(count_mismatch(source, target, tolerance, measures))
+        parts.append(count_mismatch(source, target, tolerance, measures, grain))
     parts += [high_null_columns(target, null_threshold, measures), type_mismatch(source, target),
               duplicate_rows(target), sigma_outliers(target, k, measures)]
     if check_empty:

@@ -9,9 +9,9 @@ row records the error. The staged result is the exact set of rows the run append
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from verilake.functions.columns import ntz
 from pyspark.sql import types as T
 
 from verilake.operators.loads import (as_loaded_orders, conform_to_schema, guard_report, merge_latest,
-                                      rows_after, split_rejects)
+                                      rows_after, rows_missed, split_rejects)
 from verilake.session import utc_now
 from verilake.sources import files
 
@@ -143,6 +143,8 @@ def append_orders_since(spark: SparkSession, orders: DataFrame, target_path: str
 
 
 BUCKET_COLUMN = "_bucket"
+# A look-back without a limit.
+WHOLE_HISTORY = timedelta.max
 
 
 def key_bucket(keys: list[str], buckets: int) -> "F.Column":
@@ -152,7 +154,8 @@ def key_bucket(keys: list[str], buckets: int) -> "F.Column":
 
 def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, staging_path: str,
                      prepare: Callable[[DataFrame], DataFrame], keys: list[str] | None,
-                     tracking_column: str = "updated_at", buckets: int | None = None) -> DataFrame:
+                     tracking_column: str = "updated_at", buckets: int | None = None, ties: Sequence[str] = (),
+                     look_back: timedelta | None = None) -> DataFrame:
     """Bring a keyed target up to date from a source; return the target's rows.
 
     The high-water mark is the target's greatest tracking value (one scalar read back
@@ -167,19 +170,31 @@ def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, s
     the new rows, not the table. An unbucketed target is converted on its first
     bucketed load. A rerun with no new source rows writes nothing.
 
+    ``ties`` order the target's versions of a key that share a tracking value.
+
+    With ``look_back`` rows that reached the source late are found too: those up to that long
+    before the mark (``WHOLE_HISTORY``: at any time) that the target lacks or holds in an
+    earlier version.
+
     Without ``keys`` there is nothing to merge on: the new rows are appended.
     """
     exists = files.table_exists(spark, target_path)
     target = spark.read.parquet(target_path) if exists else None
     mark = target.agg(F.max(tracking_column)).first()[0] if exists else None
-    new_rows = prepare(rows_after(source, tracking_column, mark))
+    if look_back is None or mark is None:
+        new_rows = rows_after(source, tracking_column, mark)
+    elif not keys:
+        raise ValueError("a look-back needs keys to tell which rows the target has")
+    else:
+        new_rows = rows_missed(source, target, keys, tracking_column, None if look_back == WHOLE_HISTORY else mark - look_back)
+    new_rows = prepare(new_rows)
     if not keys:
         files.append_table(new_rows, target_path)
         return spark.read.parquet(target_path)
     if buckets is None:
         if target is None:
             target = spark.createDataFrame([], new_rows.schema)
-        merged = merge_latest(target, new_rows, keys, tracking_column)
+        merged = merge_latest(target, new_rows, keys, tracking_column, ties)
         return files.staged_overwrite(merged, target_path, staging_path)
     new_rows = new_rows.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
     bucketed = target is not None and BUCKET_COLUMN in target.columns
@@ -192,7 +207,7 @@ def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, s
         if not touched:
             return spark.read.parquet(target_path).drop(BUCKET_COLUMN)
         target = target.where(F.col(BUCKET_COLUMN).isin(touched))
-    merged = merge_latest(target, new_rows, keys, tracking_column)
+    merged = merge_latest(target, new_rows, keys, tracking_column, ties)
     merged.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     writer = staged.write.partitionBy(BUCKET_COLUMN)
