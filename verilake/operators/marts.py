@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from verilake.functions.columns import one_row, percent, ratio, with_scalars
 from verilake.functions.ranking import with_dense_rank
+from verilake.sources.files import staged
 
 
 
@@ -145,7 +146,8 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
 
     Lines of orders that do not exist still count towards units, revenue and orders;
     dates come from the orders that exist. Ranks are dense, by revenue descending,
-    overall and within the exact category text. The score is
+    overall and within the exact category text; the products' figures are stored before
+    they are ranked, so the lines are read and summed once. The score is
     ``50 * revenue / max revenue + 50 * units / max units`` over the output rows.
     """
     lines = (items.select("product_id", "order_id", "quantity", "line_total")
@@ -167,8 +169,8 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
         "product_id", "product_name", "category", "brand", "stock_quantity", "is_active")
     rows = (active.join(per_product, "product_id")
             .join(best_month, "product_id", "left"))
-    maxima = one_row(per_product.join(active.select("product_id"), "product_id").agg(
-        F.max("total_revenue").alias("max_revenue"), F.max("total_units_sold").alias("max_units")))
+    rows = staged(rows, "product_performance")
+    maxima = one_row(rows.agg(F.max("total_revenue").alias("max_revenue"), F.max("total_units_sold").alias("max_units")))
     stock = F.col("stock_quantity")
     def share(part: str, whole: str) -> F.Column:
         return F.try_divide(F.col(part).cast("decimal(24,6)"), F.col(whole).cast("decimal(24,6)"))
@@ -428,7 +430,8 @@ def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
 
     Product counts and the average list price come from the products table; sales
     from the lines of the category's products. Market share is the category's share of
-    revenue over all output rows.
+    revenue over all output rows. Lines are summed per product before they meet the
+    catalogue, so a product with many lines costs one row there.
     """
     catalogue = products.where(F.col("category").isNotNull()).select(
         "product_id", "category", "product_name", "is_active", "unit_price")
@@ -438,21 +441,20 @@ def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
         F.sum("unit_price").alias("_price_sum"),
         F.count("unit_price").alias("_price_count"),
     )
-    lines = (items.select("product_id", "order_id", "quantity", "line_total")
-             .join(catalogue.select("product_id", "category"), "product_id"))
-    sales = lines.groupBy("category").agg(
-        _sum0("quantity").alias("total_units_sold"),
-        F.coalesce(F.sum("line_total"), _zero()).alias("total_revenue"),
-        F.count_distinct("order_id").alias("total_orders"),
-    )
-    product_revenue = (lines.groupBy("category", "product_id")
-                       .agg(F.coalesce(F.sum("line_total"), _zero()).alias("revenue")))
+    categories = catalogue.select("product_id", "category")
+    product_revenue = items.groupBy("product_id").agg(
+        _sum0("quantity").alias("units"), F.coalesce(F.sum("line_total"), _zero()).alias("revenue")).join(categories, "product_id")
+    orders = (items.select("product_id", "order_id").join(categories, "product_id")
+              .groupBy("category").agg(F.count_distinct("order_id").alias("total_orders")))
+    sales = product_revenue.groupBy("category").agg(
+        F.sum("units").alias("total_units_sold"), F.sum("revenue").alias("total_revenue")).join(orders, "category")
     top = (_top_by_revenue(product_revenue, ["category"], "product_id", "revenue")
            .withColumnRenamed("product_id", "top_product_id"))
     names = catalogue.select(F.col("product_id").alias("top_product_id"),
                              F.col("product_name").alias("top_product_name"))
-    grand = one_row(sales.agg(F.sum("total_revenue").alias("grand_revenue")))
-    joined = sales.join(product_stats, "category").join(top, "category").join(names, "top_product_id", "left")
+    joined = staged(sales.join(product_stats, "category").join(top, "category").join(names, "top_product_id", "left"),
+                    "category_performance")
+    grand = one_row(joined.agg(F.sum("total_revenue").alias("grand_revenue")))
     return (with_dense_rank(with_scalars(joined, grand), "total_revenue", "revenue_rank")
             .select(
                 "category",

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from verilake.session import new_run_id, work_root
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a parquet table can be read at ``path``."""
@@ -68,6 +70,13 @@ def empty_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` computed once, into a new folder of ``job`` under the shared work folder, and read from there."""
+    path = f"{work_root(df.sparkSession)}/verilake/staged/{job}/{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def staged_overwrite(df: DataFrame, path: str, staging_path: str) -> DataFrame:
     """Write ``df`` (which may read ``path``) to ``staging_path``, then overwrite ``path``
     from the staged copy. The staged copy also cuts the lineage back to the old table."""
