@@ -56,6 +56,8 @@ CASES = {
     "order_payment_reconciliation": (checks.order_payment_reconciliation, checks.ORDER_PAYMENT_RECONCILIATION_SQL),
     "late_recorded_orders": (checks.late_recorded_orders, checks.LATE_RECORDED_ORDERS_SQL),
     "event_arrival_lag": (history.event_arrival_lag, history.EVENT_ARRIVAL_LAG_SQL),
+    "quarantine_order_load": (loads.quarantine_order_load, loads.QUARANTINE_ORDER_LOAD_SQL),
+    "expire_run_records": (history.expire_run_records, history.EXPIRE_RUN_RECORDS_SQL),
     "job_runs": (history.job_runs, history.JOB_RUNS_SQL),
     "etl_metrics_summary": (history.etl_metrics_summary, history.ETL_METRICS_SUMMARY_SQL),
     "test_metrics_summary": (history.test_metrics_summary, history.TEST_METRICS_SUMMARY_SQL),

@@ -18,6 +18,7 @@ from verilake.operators import checks
 from verilake.operators import marts as M
 from verilake.operators.loads import conform_to_schema, split_rejects
 from verilake.plans import suites
+from verilake.plans.records import RunHistory
 
 # The report date of the date-bound marts.
 AS_OF = dt.date(2024, 12, 31)
@@ -31,18 +32,17 @@ def build_mart(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame,
     return suites.MARTS[name][0](sources, AS_OF), sources
 
 
-def publish_mart(spark: SparkSession, folder: str, name: str, accept_rejects: bool = False) -> DataFrame:
-    """Build, conform and write one mart, then check what was written; return the target.
+def store_mart(spark: SparkSession, folder: str, name: str, accept_rejects: bool = False) -> tuple[DataFrame, str]:
+    """Build, conform and write one mart; return the target and this run's folder.
 
     Rows with a value that doesn't fit its column are written apart, with the columns' names.
     They fail the job, as the mart would lack them, unless ``accept_rejects`` is set.
 
     The conformed mart is computed once into a staged copy; accepted and rejected rows
-    are split from that copy, and the check suite runs over the written target, so
-    the suite verifies the stored rows rather than a recomputation.
+    are split from that copy.
     """
-    mart, sources = build_mart(spark, folder, name)
-    run_id, root = run_folder(spark, f"mart_{name}")
+    mart, _sources = build_mart(spark, folder, name)
+    _run_id, root = run_folder(spark, f"mart_{name}")
     target_schema = spark.createDataFrame([], M.TARGET_SCHEMAS[name]).schema
     conform_to_schema(mart, target_schema, reason="rejected_columns").write.parquet(f"{root}/staged")
     staged = spark.read.parquet(f"{root}/staged")
@@ -52,12 +52,42 @@ def publish_mart(spark: SparkSession, folder: str, name: str, accept_rejects: bo
     missing = spark.read.parquet(f"{root}/{name}_rejects").count()
     if missing and not accept_rejects:
         raise ValueError(f"{missing} rows of {name} don't fit its columns; see {root}/{name}_rejects")
-    target = spark.read.parquet(f"{root}/{name}")
-    report = suites.run_check_suite(name, target, sources, AS_OF).withColumn("run_id", F.lit(run_id))
-    report.write.parquet(f"{root}/check_report")
+    return spark.read.parquet(f"{root}/{name}"), root
+
+
+def check_mart(spark: SparkSession, folder: str, name: str, target: DataFrame, root: str) -> DataFrame:
+    """Run the mart's suite over its written rows and write the report into the run's folder; return the report."""
+    report = suites.run_check_suite(name, target, load(spark, folder, MART_SOURCES), AS_OF)
+    report.withColumn("run_id", F.lit(root.rsplit("/", 1)[-1])).write.parquet(f"{root}/check_report")
+    return spark.read.parquet(f"{root}/check_report")
+
+
+def publish_mart(spark: SparkSession, folder: str, name: str, accept_rejects: bool = False) -> DataFrame:
+    """Build, conform and write one mart, then check what was written; return the target."""
+    target, root = store_mart(spark, folder, name, accept_rejects)
+    check_mart(spark, folder, name, target, root)
     return target
 
 
+def refresh_marts(spark: SparkSession, folder: str, events_path: str, tests_path: str) -> DataFrame:
+    """Rebuild and check every mart, and record each load and each suite run in the run history.
+
+    ``events_path`` and ``tests_path`` are the load events and the test runs, which this appends to.
+    A load or suite that fails is recorded as failed, and the others go on. Returns one row per
+    mart, read back from the histories: the load's status and rows, the suite's counts, and how
+    many finished loads and test runs the histories hold for it.
+    """
+    history = RunHistory(spark, events_path, tests_path)
+    for name in suites.MARTS:
+        def rebuild() -> tuple[int, tuple[DataFrame, str]]:
+            stored = store_mart(spark, folder, name)
+            return stored[0].count(), stored
+        stored = history.record_load(name, ",".join(MART_SOURCES), name, rebuild)
+        if stored is not None:
+            history.record_suite(name, lambda: check_mart(spark, folder, name, *stored))
+    return history.report()
+
+
 def customer_summary_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Per active, undeleted customer with orders: totals, dates, items, payment habit and segment."""
     return publish_mart(spark, folder, "customer_summary")

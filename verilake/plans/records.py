@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+import time
+from collections.abc import Callable, Mapping
 from functools import reduce
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verilake.functions.columns import ntz
-from verilake.operators.history import quality_measures
+from verilake.operators import history as H
+from verilake.session import new_run_id, utc_now
 from verilake.sources import files
 
+Result = TypeVar("Result")
+
 
 def record_quality_scores(spark: SparkSession, tables: Mapping[str, DataFrame], scores_path: str, work_path: str,
                           scored_at: dt.datetime) -> DataFrame:
@@ -21,7 +26,7 @@ def record_quality_scores(spark: SparkSession, tables: Mapping[str, DataFrame],
     New scores get the ids after the history's greatest. ``work_path`` is a new folder for the measures,
     which are computed once.
     """
-    reduce(DataFrame.union, [quality_measures(name, df) for name, df in tables.items()]).write.parquet(work_path)
+    reduce(DataFrame.union, [H.quality_measures(name, df) for name, df in tables.items()]).write.parquet(work_path)
     measures = spark.read.parquet(work_path)
     last = spark.read.parquet(scores_path).agg(F.coalesce(F.max("score_id"), F.lit(0))).first()[0]
     metrics = F.to_json(F.struct("null_cells", "duplicates", F.col("row_count").alias("rows")))
@@ -29,3 +34,68 @@ def record_quality_scores(spark: SparkSession, tables: Mapping[str, DataFrame],
         (F.row_number().over(Window.orderBy("table_name")) + F.lit(last)).alias("score_id"), "table_name",
         ntz(scored_at).alias("scored_at"), "quality_score", metrics.alias("metrics")), scores_path)
     return measures
+
+
+class RunHistory:
+    """Records the loads and check suites of one run in the tables of load events and test runs.
+
+    New rows get the ids after each table's greatest; older rows stay.
+    """
+
+    def __init__(self, spark: SparkSession, events_path: str, tests_path: str):
+        self._spark, self._events, self._tests = spark, events_path, tests_path
+        self._run = new_run_id()
+        self._last_event = self._greatest(events_path, "event_id")
+        self._last_test = self._first_test = self._greatest(tests_path, "run_id")
+
+    def _greatest(self, path: str, column: str) -> int:
+        return self._spark.read.parquet(path).agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
+
+    def _append(self, path: str, row: dict) -> None:
+        files.append_table(self._spark.createDataFrame([row], self._spark.read.parquet(path).schema), path)
+
+    def _event(self, kind: str, rule: str, source: str, target: str, **values) -> None:
+        now = utc_now()
+        self._last_event += 1
+        self._append(self._events, {"event_id": self._last_event, "job_id": f"{self._run}-{rule}", "event_type": kind,
+                                    "rule_name": rule, "source_table": source, "target_table": target,
+                                    "event_time": now, "received_at": now, **values})
+
+    def record_load(self, rule: str, source: str, target: str, load: Callable[[], tuple[int, Result]]) -> Result | None:
+        """Run ``load``, which returns its number of rows and a result, between a start and a
+        completion event. A failure is recorded with its error, and gives None."""
+        self._event("start", rule, source, target)
+        clock, rows, result, error = time.monotonic(), 0, None, None
+        try:
+            rows, result = load()
+        except Exception as exc:
+            error = f"{type(exc).__name__}: {exc}"
+        self._event("complete", rule, source, target, records_processed=rows, duration_seconds=time.monotonic() - clock,
+                    success=error is None, batch_count=1, error_message=error)
+        return result
+
+    def record_suite(self, rule: str, check: Callable[[], DataFrame]) -> None:
+        """Run ``check``, whose rows tell in ``passed`` how each check went. A suite that can't run counts as one error."""
+        clock = time.monotonic()
+        try:
+            total, passed = check().agg(F.count(F.lit(1)), F.count_if("passed")).first()
+            errors = 0
+        except Exception:
+            total, passed, errors = 1, 0, 1
+        self._last_test += 1
+        self._append(self._tests, {"run_id": self._last_test, "rule_name": rule, "run_time": utc_now(), "total_tests": total,
+                                   "passed": passed, "failed": total - passed - errors, "errors": errors,
+                                   "duration_seconds": time.monotonic() - clock})
+
+    def report(self) -> DataFrame:
+        """One row per rule of this run, read back from the tables."""
+        runs = H.job_runs(self._spark.read.parquet(self._events))
+        tests = H.distinct_test_runs(self._spark.read.parquet(self._tests))
+        counts = ["total_tests", "passed", "failed", "errors"]
+        own = tests.where(F.col("run_id") > self._first_test).select("rule_name", *[F.col(c).cast("long") for c in counts])
+        finished = H.finished(runs).groupBy("rule_name").agg(F.count(F.lit(1)).alias("finished_loads"))
+        tested = tests.groupBy("rule_name").agg(F.count(F.lit(1)).alias("test_run_count"))
+        return (runs.where(F.col("job_id").startswith(f"{self._run}-")).select("rule_name", "status", "records_processed")
+                .join(own, "rule_name", "left").join(finished, "rule_name").join(tested, "rule_name", "left")
+                .select("rule_name", "status", "records_processed", *counts, "finished_loads",
+                        F.coalesce("test_run_count", F.lit(0)).cast("long").alias("test_run_count")))
