@@ -29,6 +29,7 @@ from verilake.llm.words import RangeHashes, Text, hashes, lowered, mix, signed,
 
 BUCKET_BITS = 22
 BLOCK_SHINGLES = 2_000_000
+COMPONENT_PARTS = 64
 _SALT = np.uint64(0xA24BAED4963EE407)
 
 
@@ -220,8 +221,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
     groups = connected_components(links)
     named = sets.select("doc_id", "n_shingles", "set_id").join(
         groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    least = named.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
-    return (named.join(least, "component", "left")
+    # A component can hold a large share of all documents, so its documents are dealt into parts that each learn the least id.
+    named = named.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(COMPONENT_PARTS)))
+    least = (named.where("n_shingles > 0").groupBy("component", "part").agg(F.min("doc_id").alias("least"))
+             .withColumn("least", F.min("least").over(Window.partitionBy("component"))))
+    return (named.join(least, ["component", "part"], "left")
             .select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id"))
                     .alias("component_id")))
 
