@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from verilake.llm.html_text import extract_text, train_extractor
-from verilake.llm.language_model import classify_quality, keep_likely
+from verilake.llm.language_model import classify_quality, gram_counts, keep_likely, kneser_ney
 from verilake.llm.license_scan import NOTICES, scan_licenses
 from verilake.llm.line_quality import keep_good, line_quality, train_field
 from verilake.llm.topk_search import exact_top_k
@@ -49,6 +49,16 @@ def test_classifiers_hold_on_labels_they_did_not_see(spark, data_root):
         assert share[1] >= 0.97 and share[0] <= 0.35
 
 
+def test_perplexity_uses_every_ngram_of_the_model(spark):
+    # Made-up text in a large alphabet: nearly every run of four characters is a different one.
+    text = "".join(map(chr, np.random.default_rng(5).integers(0x4E00, 0x5E00, 60_000)))
+    frame = spark.createDataFrame([(1, text, "zh")], "doc_id long, text string, lang string")
+    model = {r.gram: r for r in kneser_ney(gram_counts(frame.select("text"))).collect()}
+    want = math.exp(-sum(math.log(model[text[i:i + 4]].chance) for i in range(len(text) - 3)) / (len(text) - 3))
+    got = classify_quality(frame, spark.createDataFrame([(1, 1, 0)], LABELS)).first().perplexity
+    assert math.isclose(got, want, rel_tol=1e-6)
+
+
 def test_texts_without_labels_or_words_are_kept(spark, documents, nothing, texts):
     assert keep_likely(documents, spark.createDataFrame([], LABELS)).count() == len(texts)
     labels = spark.createDataFrame([(1, 1, 0), (4, 1, None), (7, 1, 1), (None, 1, 0)], LABELS)

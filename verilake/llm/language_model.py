@@ -1,10 +1,10 @@
 """Quality classifier: the perplexity of texts under an n-gram model of trusted text.
 
 The model is an interpolated, modified Kneser-Ney model of characters. Its counts cover every
-trusted text and are made and joined by Spark, dealt by n-gram. What tasks score with is a
-table of fixed size: an n-gram has a slot, and of several in one slot the most frequent stays;
-the others are scored by their shorter forms, as unseen n-grams are. A document is rejected
-if its perplexity lies beyond what trusted documents of its language show.
+trusted text and are made and joined by Spark, dealt by n-gram. Documents are scored in groups of
+a few megabytes: a group's distinct n-grams are joined with the whole model, and what is found goes
+to the task that scores the group. So no task or driver holds the model, and no n-gram is left out.
+A document is rejected if its perplexity lies beyond what trusted documents of its language show.
 """
 
 from __future__ import annotations
@@ -15,17 +15,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from verilake.llm.pieces import code_points
 from verilake.llm.staging import broadcast_if_small, run_folder, written
-from verilake.llm.words import Text, mix, slices, text_of
+from verilake.llm.words import Text, mix, signed, slices, text_of
 
 ORDER = 4
-SLOT_BITS = 20
+GROUP_BYTES = 16 << 20
 QUANTILE, MARGIN = 0.99, 1.25
 PRIOR_CHARACTERS = 100
 _SEED = np.uint64(0x9FB21C651E98DF25)
@@ -34,11 +33,37 @@ _UNSEEN = 1e-6
 
 
 class Table(NamedTuple):
-    """For each slot: the n-gram's mark, its probability, and the weight that it gives, as a context, to shorter forms."""
+    """N-grams by rising key, with their chances (0: none) and their weights as contexts; ``first`` has
+    the place where the keys that begin with the same ``bits`` bits begin."""
 
-    marks: np.ndarray
+    keys: np.ndarray
     chances: np.ndarray
     weights: np.ndarray
+    first: np.ndarray
+    bits: int
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's place; for keys that aren't there, that of the last row, which has no chance and weight 1."""
+        part = (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+        at, end = self.first[part], self.first[part + 1]
+        found = np.full(len(keys), len(self.keys) - 1)
+        todo = np.flatnonzero(at < end)
+        while len(todo):
+            same = self.keys[at[todo]] == keys[todo]
+            found[todo[same]] = at[todo[same]]
+            todo = todo[~same]
+            at[todo] += 1
+            todo = todo[at[todo] < end[todo]]
+        return found
+
+
+def table_of(keys: np.ndarray, chances: np.ndarray, weights: np.ndarray) -> Table:
+    """The table of n-grams with these keys, chances and weights; NaN where there is none."""
+    order = np.argsort(keys)
+    keys, bits = keys[order], max(8, len(keys).bit_length() + 1)
+    first = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    return Table(np.append(keys, np.uint64(0)), np.append(np.nan_to_num(chances[order], nan=0), 0),
+                 np.append(np.nan_to_num(weights[order], nan=1), 1), first, bits)
 
 
 def gram_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
@@ -106,50 +131,61 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
     return reduce(DataFrame.union, tables)
 
 
-def scoring_tables(model: DataFrame, order: int = ORDER) -> list[Table]:
-    """The model in ``order`` tables of 2^20 slots; at most one row for each slot comes to the driver."""
-    size = F.length("gram")
-    best = (model.groupBy(size.alias("size"), F.pmod(F.xxhash64("gram"), F.lit(1 << SLOT_BITS)).alias("slot"))
-            .agg(F.max_by(F.struct("gram", "chance", "weight"), F.struct("n", "gram")).alias("best")).select("size", "best.*"))
-    rows = best.toArrow()
-    sizes, grams = rows["size"].to_numpy(), np.array(rows["gram"].to_pylist(), dtype=object)
-    chances, weights = rows["chance"].to_numpy(), rows["weight"].to_numpy()
-    tables = []
-    for length in range(1, order + 1):
-        own = sizes == length
-        code = np.frombuffer("".join(grams[own]).encode("utf-32-le"), dtype=np.uint32).reshape(-1, length)
-        key = np.full(len(code), _SEED)
-        for k in range(length):
-            key = mix(key, code[:, k].astype(np.uint64))
-        slot = (key & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-        table = Table(np.zeros(1 << SLOT_BITS, dtype=np.uint32), np.zeros(1 << SLOT_BITS, dtype=np.float32),
-                      np.ones(1 << SLOT_BITS, dtype=np.float32))
-        table.marks[slot] = (key >> np.uint64(32)).astype(np.uint32)
-        table.chances[slot] = np.nan_to_num(chances[own], nan=0)
-        table.weights[slot] = np.nan_to_num(weights[own], nan=1)
-        tables.append(table)
-    return tables
-
-
-def perplexities(text: Text, tables: list[Table]) -> np.ndarray:
+def _keys(code: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """One 64-bit key for each run of ``size`` characters, by the places of their last ones."""
+    key = np.full(len(ends), _SEED + np.uint64(size))
+    for k in range(size):
+        key = mix(key, code[ends - k].astype(np.uint64))
+    return key
+
+
+def keyed(model: DataFrame) -> DataFrame:
+    """(key, chance, weight) for the n-grams of a model."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            code, bounds = _characters(text_of(batch["gram"]))
+            sizes, keys = np.diff(bounds), np.zeros(batch.num_rows, dtype=np.uint64)
+            for size in np.unique(sizes):
+                keys[sizes == size] = _keys(code, bounds[1:][sizes == size] - 1, int(size))
+            yield pa.record_batch({"key": signed(keys), "chance": batch["chance"], "weight": batch["weight"]})
+
+    return model.where("gram <> ''").select("gram", "chance", "weight").mapInArrow(run, "key long, chance double, weight double")
+
+
+def _one_of_each(keys: np.ndarray) -> np.ndarray:
+    """The place of one of each distinct key."""
+    slots, todo, found = np.zeros(1 << 18, dtype=np.int64), np.arange(len(keys)), []
+    while len(todo):
+        slot = (keys[todo] & np.uint64(len(slots) - 1)).astype(np.int64)
+        slots[slot] = todo
+        winner = slots[slot]
+        found.append(todo[winner == todo])
+        todo = todo[keys[winner] != keys[todo]]
+    return np.concatenate([todo, *found])
+
+
+def wanted_keys(text: Text, order: int = ORDER) -> np.ndarray:
+    """The distinct keys of all n-grams that ``perplexities`` may ask for."""
+    code, bounds = _characters(text)
+    ends = np.flatnonzero(_position(bounds) >= order - 1)
+    ends = ends[_one_of_each(_keys(code, ends, order))]
+    return np.unique(np.concatenate([_keys(code, ends - back, size) for size in range(1, order + 1)
+                                     for back in (0, 1) if size + back <= order]))
+
+
+def perplexities(text: Text, table: Table, order: int = ORDER) -> np.ndarray:
     """Each row's perplexity a character, over all its characters but the first few; NaN for rows shorter than that."""
     code, bounds = _characters(text)
-    order = len(tables)
-    letters = code.astype(np.uint64)
-    chance = np.full(len(code), _UNSEEN, dtype=np.float32)
-    weight = np.ones(len(code), dtype=np.float32)
-    key = np.full(len(code), _SEED)
-    for table in tables:
-        # ``key`` stands for the characters before each place, ``weight`` for their say as a context.
-        key = mix(key, letters)
-        slot = (key & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
-        known = table.marks[slot] == (key >> np.uint64(32)).astype(np.uint32)
-        own = table.chances[slot]
-        chance = np.where(known & (own > 0), own, weight * chance)
-        weight = np.append(np.float32(1), np.where(known, table.weights[slot], 1)[:-1])
-        key = np.append(_SEED, key[:-1])
-    scored = _position(bounds) >= order - 1
-    total = np.append(0, np.cumsum(np.where(scored, np.log(np.maximum(chance, 1e-30), dtype=np.float64), 0)))
+    todo = np.flatnonzero(_position(bounds) >= order - 1)
+    chance = np.ones(len(code))
+    for size in range(order, 0, -1):
+        own = table.chances[table.find(_keys(code, todo, size))]
+        known = own > 0
+        chance[todo[known]] *= own[known]
+        # What the longer forms don't show is left to the shorter one, as far as the context allows.
+        todo = todo[~known]
+        chance[todo] *= table.weights[table.find(_keys(code, todo - 1, size - 1))] if size > 1 else _UNSEEN
+    total = np.append(0, np.cumsum(np.log(np.maximum(chance, 1e-30))))
     sizes = np.diff(bounds) - order + 1
     with np.errstate(invalid="ignore", divide="ignore"):
         return np.where(sizes > 0, np.exp(-(total[bounds[1:]] - total[bounds[:-1]]) / sizes), np.nan)
@@ -163,14 +199,26 @@ def trusted(documents: DataFrame, labels: DataFrame) -> DataFrame:
             .join(broadcast_if_small(good), "doc_id", "left_semi"))
 
 
-def _scored(documents: DataFrame, tables: Broadcast[list[Table]], name: str) -> DataFrame:
-    """``documents`` with the perplexity of ``text`` as a further column."""
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            found = pa.array(perplexities(text_of(batch["text"]), tables.value), from_pandas=True)
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, name])
+def _scored(documents: DataFrame, model: DataFrame, name: str) -> DataFrame:
+    """``documents`` with the perplexity of ``text`` under a keyed model as a further column."""
+    group = _free_name("group", documents)
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = documents.withColumn(group, F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // GROUP_BYTES + 1)))
+
+    def ask(rows: pa.Table) -> pa.Table:
+        parts = [wanted_keys(text_of(batch["text"])) for batch in slices(rows.to_batches())]
+        keys = np.unique(np.concatenate(parts))
+        return pa.table({"asking": pa.repeat(rows[group][0], len(keys)), "key": signed(keys)})
+
+    def score(found: pa.Table, rows: pa.Table) -> pa.Table:
+        columns = [found[column].to_numpy() if found.num_rows else np.zeros(0) for column in ("key", "chance", "weight")]
+        table = table_of(columns[0].astype(np.int64).view(np.uint64), *columns[1:])
+        parts = [perplexities(text_of(batch["text"]), table) for batch in slices(rows.to_batches())]
+        return rows.drop_columns([group]).append_column(name, pa.array(np.concatenate(parts), from_pandas=True))
 
-    return documents.mapInArrow(score, StructType([*documents.schema, StructField(name, DoubleType())]))
+    asked = dealt.groupBy(group).applyInArrow(ask, "asking long, key long")
+    return (asked.join(model, "key").groupBy("asking").cogroup(dealt.groupBy(group))
+            .applyInArrow(score, StructType([*documents.schema, StructField(name, DoubleType())])))
 
 
 def _by_language(known: DataFrame, value: Column, folder: str) -> tuple[DataFrame, float | None]:
@@ -187,9 +235,8 @@ def _with_language_value(frame: DataFrame, values: tuple[DataFrame, float | None
             .withColumn(name, F.coalesce(f"{name}_own", F.lit(values[1]).cast("double"))).drop(f"{name}_language", f"{name}_own"))
 
 
-def _steadied(perplexity: str, typical: str) -> Column:
+def _steadied(perplexity: str, typical: str, size: Column) -> Column:
     """The perplexity of the text with ``PRIOR_CHARACTERS`` typical ones added, so that a few odd letters don't condemn a short text."""
-    size = F.length("text")
     return F.exp((size * F.ln(perplexity) + PRIOR_CHARACTERS * F.ln(typical)) / (size + PRIOR_CHARACTERS))
 
 
@@ -204,13 +251,13 @@ def with_limits(documents: DataFrame, labels: DataFrame, quantile: float = QUANT
     spark = documents.sparkSession
     folder, typical = run_folder(spark, "perplexity"), f"{limit}_typical"
     good = trusted(documents, labels)
-    tables = spark.sparkContext.broadcast(scoring_tables(kneser_ney(gram_counts(good.select("text")))))
-    known = written(_scored(good.select("lang", "text"), tables, "perplexity"), f"{folder}/trusted")
+    model = written(keyed(kneser_ney(gram_counts(good.select("text")))), f"{folder}/model")
+    known = written(_scored(good, model, "perplexity").select("lang", F.length("text").alias("size"), "perplexity"), f"{folder}/trusted")
     medians = _by_language(known, F.percentile_approx("perplexity", 0.5, 10_000), f"{folder}/medians")
-    known = _with_language_value(known, medians, "typical").withColumn("perplexity", _steadied("perplexity", "typical"))
+    known = _with_language_value(known, medians, "typical").withColumn("perplexity", _steadied("perplexity", "typical", F.col("size")))
     limits = _by_language(known, F.percentile_approx("perplexity", quantile, 10_000) * margin, f"{folder}/limits")
-    scored = _with_language_value(_scored(documents.withColumn("text", F.col("text").cast("string")), tables, perplexity), medians, typical)
-    return _with_language_value(scored.withColumn(perplexity, _steadied(perplexity, typical)).drop(typical), limits, limit)
+    scored = _with_language_value(_scored(documents.withColumn("text", F.col("text").cast("string")), model, perplexity), medians, typical)
+    return _with_language_value(scored.withColumn(perplexity, _steadied(perplexity, typical, F.length("text"))).drop(typical), limits, limit)
 
 
 def classify_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
