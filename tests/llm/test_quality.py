@@ -43,12 +43,22 @@ def test_classifiers_hold_on_labels_they_did_not_see(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
     known, held = labels.where("doc_id % 3 <> 0"), labels.where("doc_id % 3 = 0")
-    for verdicts in (line_quality(documents, train_field(documents, known)).where("not base_failed"), classify_quality(documents, known)):
-        rows = verdicts.join(held, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
+    # Toxic documents of good quality are to be rejected by the classifier, so they have a test of their own.
+    for verdicts, judged in ((line_quality(documents, train_field(documents, known)).where("not base_failed"), held),
+                             (classify_quality(documents, known), held.where("quality = 0 or toxic = 0"))):
+        rows = verdicts.join(judged, "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
         share = {r.quality: r.kept for r in rows}
         assert share[1] >= 0.97 and share[0] <= 0.35
 
 
+def test_toxic_words_in_normal_prose_are_rejected(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
+    verdicts = classify_quality(documents, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1 and quality = 1"), "doc_id")
+    share = {r.toxic: r.kept for r in verdicts.groupBy("toxic").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert share[0] >= 0.98 and share[1] <= 0.25
+
+
 def test_perplexity_uses_every_ngram_of_the_model(spark):
     # Made-up text in a large alphabet: nearly every run of four characters is a different one.
     text = "".join(map(chr, np.random.default_rng(5).integers(0x4E00, 0x5E00, 60_000)))

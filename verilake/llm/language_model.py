@@ -5,6 +5,9 @@ trusted text and are made and joined by Spark, dealt by n-gram. Documents are sc
 a few megabytes: a group's distinct n-grams are joined with the whole model, and what is found goes
 to the task that scores the group. So no task or driver holds the model, and no n-gram is left out.
 A document is rejected if its perplexity lies beyond what trusted documents of its language show.
+
+A few insults in normal prose don't move the perplexity. So words and word pairs are also counted in
+toxic and in trusted documents, and a document with one that clearly speaks for toxic text is rejected.
 """
 
 from __future__ import annotations
@@ -15,18 +18,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
+from verilake.llm.license_scan import plain_words
 from verilake.llm.pieces import code_points
 from verilake.llm.staging import broadcast_if_small, run_folder, written
-from verilake.llm.words import Text, mix, signed, slices, text_of
+from verilake.llm.words import Text, mix, segment_sums, signed, slices, text_of
 
 ORDER = 4
 GROUP_BYTES = 16 << 20
 QUANTILE, MARGIN = 0.99, 1.25
 PRIOR_CHARACTERS = 100
+# How far a word must raise the log odds of toxic text, with so many documents of the usual mixture added to its own.
+TOXIC_ODDS, PRIOR_DOCUMENTS = 2.5, 5
 _SEED = np.uint64(0x9FB21C651E98DF25)
 # The probability of a character that trusted text never shows.
 _UNSEEN = 1e-6
@@ -199,8 +206,59 @@ def trusted(documents: DataFrame, labels: DataFrame) -> DataFrame:
             .join(broadcast_if_small(good), "doc_id", "left_semi"))
 
 
-def _scored(documents: DataFrame, model: DataFrame, name: str) -> DataFrame:
-    """``documents`` with the perplexity of ``text`` under a keyed model as a further column."""
+def _phrases(text: Text) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of every word and of every word with the one before it, in text order, and each row's first (then the end)."""
+    words, rows = plain_words(text)
+    before = np.append(_SEED, words[:-1])[:len(words)]
+    before[rows[:-1][rows[:-1] < len(words)]] = _SEED
+    return np.column_stack([words, mix(before, words)]).ravel(), 2 * rows
+
+
+def _document_counts(documents: DataFrame, only: np.ndarray | None = None) -> DataFrame:
+    """(key, n): in how many documents each word and word pair occurs, or each of ``only``."""
+    table = None if only is None else _members(only)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            keys, rows = _phrases(text_of(batch["text"]))
+            row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+            if table:
+                known = table.chances[table.find(keys)] > 0
+                keys, row = keys[known], row[known]
+            order = np.lexsort((row, keys))
+            keys, row = keys[order], row[order]
+            fresh = np.ones(len(keys), dtype=bool)
+            fresh[1:] = (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])
+            found, counts = np.unique(keys[fresh], return_counts=True)
+            yield pa.record_batch({"key": signed(found), "n": counts})
+
+    return documents.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _members(keys: np.ndarray) -> Table:
+    return table_of(keys, np.ones(len(keys)), np.ones(len(keys)))
+
+
+def toxic_phrases(documents: DataFrame, good: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Keys of the words and word pairs that speak for toxic text, by the documents labelled toxic and the ``good`` ones."""
+    bad = (documents.select("doc_id", F.col("text").cast("string"))
+           .join(broadcast_if_small(labels.where("toxic = 1").select("doc_id").distinct()), "doc_id", "left_semi"))
+    n_bad, n_good = bad.count(), good.count()
+    if not n_bad or not n_good:
+        return np.zeros(0, dtype=np.uint64)
+    odds, prior = n_bad / n_good, PRIOR_DOCUMENTS / (n_bad + n_good)
+    needed = odds * np.exp(TOXIC_ODDS)
+    # What is too rare in toxic text, even if good text never shows it, needn't be counted there.
+    often = _document_counts(bad).where(F.col("n") + prior * n_bad > needed * prior * n_good).toArrow()
+    keys, counts = (often[name].to_numpy() for name in ("key", "n"))
+    keys = keys.view(np.uint64)
+    there = _document_counts(good, keys).toArrow()
+    table = table_of(there["key"].to_numpy().view(np.uint64), there["n"].to_numpy().astype(float), np.ones(there.num_rows))
+    return keys[counts + prior * n_bad > needed * (table.chances[table.find(keys)] + prior * n_good)]
+
+
+def _scored(documents: DataFrame, model: DataFrame, name: str, phrases: Broadcast[np.ndarray]) -> DataFrame:
+    """``documents`` with two more columns: the perplexity of ``text`` under a keyed model, and whether it holds any of ``phrases``."""
     group = _free_name("group", documents)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = documents.withColumn(group, F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // GROUP_BYTES + 1)))
@@ -213,12 +271,18 @@ def _scored(documents: DataFrame, model: DataFrame, name: str) -> DataFrame:
     def score(found: pa.Table, rows: pa.Table) -> pa.Table:
         columns = [found[column].to_numpy() if found.num_rows else np.zeros(0) for column in ("key", "chance", "weight")]
         table = table_of(columns[0].astype(np.int64).view(np.uint64), *columns[1:])
-        parts = [perplexities(text_of(batch["text"]), table) for batch in slices(rows.to_batches())]
-        return rows.drop_columns([group]).append_column(name, pa.array(np.concatenate(parts), from_pandas=True))
+        members, values, toxic = _members(phrases.value), [], []
+        for batch in slices(rows.to_batches()):
+            text = text_of(batch["text"])
+            values.append(perplexities(text, table))
+            keys, bounds = _phrases(text) if len(phrases.value) else (np.zeros(0, dtype=np.uint64), np.zeros(len(text.bounds), dtype=np.int64))
+            toxic.append(segment_sums(members.chances[members.find(keys)] > 0, bounds) > 0)
+        return (rows.drop_columns([group]).append_column(name, pa.array(np.concatenate(values), from_pandas=True))
+                .append_column(f"{name}_toxic", pa.array(np.concatenate(toxic))))
 
     asked = dealt.groupBy(group).applyInArrow(ask, "asking long, key long")
     return (asked.join(model, "key").groupBy("asking").cogroup(dealt.groupBy(group))
-            .applyInArrow(score, StructType([*documents.schema, StructField(name, DoubleType())])))
+            .applyInArrow(score, StructType([*documents.schema, StructField(name, DoubleType()), StructField(f"{name}_toxic", BooleanType())])))
 
 
 def _by_language(known: DataFrame, value: Column, folder: str) -> tuple[DataFrame, float | None]:
@@ -242,7 +306,8 @@ def _steadied(perplexity: str, typical: str, size: Column) -> Column:
 
 def with_limits(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN,
                 perplexity: str = "perplexity", limit: str = "limit") -> DataFrame:
-    """``documents`` with two more columns: each text's perplexity and the limit of its language.
+    """``documents`` with three more columns: each text's perplexity, whether its words are toxic (``{perplexity}_toxic``),
+    and the limit of its language.
 
     Short texts' perplexities are drawn towards the median of trusted documents in their language.
     The limit is the ``quantile`` of the trusted documents' perplexities in the language, times
@@ -252,11 +317,12 @@ def with_limits(documents: DataFrame, labels: DataFrame, quantile: float = QUANT
     folder, typical = run_folder(spark, "perplexity"), f"{limit}_typical"
     good = trusted(documents, labels)
     model = written(keyed(kneser_ney(gram_counts(good.select("text")))), f"{folder}/model")
-    known = written(_scored(good, model, "perplexity").select("lang", F.length("text").alias("size"), "perplexity"), f"{folder}/trusted")
+    none, phrases = (spark.sparkContext.broadcast(keys) for keys in (np.zeros(0, dtype=np.uint64), toxic_phrases(documents, good, labels)))
+    known = written(_scored(good, model, "perplexity", none).select("lang", F.length("text").alias("size"), "perplexity"), f"{folder}/trusted")
     medians = _by_language(known, F.percentile_approx("perplexity", 0.5, 10_000), f"{folder}/medians")
     known = _with_language_value(known, medians, "typical").withColumn("perplexity", _steadied("perplexity", "typical", F.col("size")))
     limits = _by_language(known, F.percentile_approx("perplexity", quantile, 10_000) * margin, f"{folder}/limits")
-    scored = _with_language_value(_scored(documents.withColumn("text", F.col("text").cast("string")), model, perplexity), medians, typical)
+    scored = _with_language_value(_scored(documents.withColumn("text", F.col("text").cast("string")), model, perplexity, phrases), medians, typical)
     return _with_language_value(scored.withColumn(perplexity, _steadied(perplexity, typical, F.length("text"))).drop(typical), limits, limit)
 
 
@@ -264,19 +330,24 @@ def classify_quality(documents: DataFrame, labels: DataFrame, quantile: float =
     """Per document: doc_id, lang, perplexity, its language's limit, and ``kept``.
 
     ``documents`` needs doc_id, text and lang, ``labels`` doc_id, quality and toxic; other columns are
-    ignored. Null, empty and very short texts can't be scored and are kept with a null perplexity, and
+    ignored. A text is kept if its perplexity is within the limit and no word or word pair in it speaks for
+    toxic text. Null, empty and very short texts have a null perplexity, which doesn't reject them, and
     without trusted text everything is kept. Repeated rows give repeated results; a null doc_id stays null.
     """
     narrow = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
     return (with_limits(narrow, labels, quantile, margin).drop("text")
-            .withColumn("kept", F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True))))
+            .withColumn("kept", _likely("perplexity", "limit")).drop("perplexity_toxic"))
 
 
 def keep_likely(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
     """The rows of ``documents`` that ``classify_quality`` keeps, all columns unchanged."""
     perplexity, limit = _free_name("perplexity", documents), _free_name("limit", documents)
     scored = with_limits(documents, labels, quantile, margin, perplexity, limit)
-    return scored.where(F.coalesce(F.col(perplexity) <= F.col(limit), F.lit(True))).select(documents.columns)
+    return scored.where(_likely(perplexity, limit)).select(documents.columns)
+
+
+def _likely(perplexity: str, limit: str) -> Column:
+    return F.coalesce(F.col(perplexity) <= F.col(limit), F.lit(True)) & ~F.col(f"{perplexity}_toxic")
 
 
 def _free_name(name: str, documents: DataFrame) -> str:
