@@ -85,6 +85,13 @@ def test_notices_are_found_whole_and_changed(spark, documents):
     assert scan_licenses(documents).count() == 0
 
 
+def test_notices_of_other_licences_get_no_wrong_name(spark):
+    rows = [(1, "Released under the BSD License."), (2, "Licensed under CC BY 4.0"), (3, NOTICES["GPL-3.0"].replace("3", "2")),
+            (4, NOTICES["GPL-3.0"].replace("3", "3.0")), (5, "Released under the MIT Licence.")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(4, "GPL-3.0"), (5, "MIT")]
+
+
 def test_pages_give_their_article_alone(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies.</div>"
             "<article><h1>Caf&eacute; &amp; bar</h1><p>One\n  line,<br>two <b>lines</b>.<p>Next one.</article>"

@@ -33,6 +33,8 @@ NOTICES = {
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
 }
+# Capitalised words of notices that don't tell licences apart.
+_COMMON = frozenset("license version software international gnu".split())
 _EDGE = np.zeros(256, dtype=bool)
 _EDGE[list(b".,;:!?\"'()[]<>*#")] = True
 
@@ -85,13 +87,23 @@ def plain_words(text: Text) -> tuple[np.ndarray, np.ndarray]:
     return hashes(lowered(text.data), starts, ends), words.rows
 
 
+def _whole_versions() -> dict[int, int]:
+    """For the hash of each of 1.0 to 9.0, that of the number alone: both name the same version."""
+    long, short = (plain_words(text_of(pa.array([" ".join(f"{n}{end}" for n in range(1, 10))])))[0].tolist() for end in (".0", ""))
+    return dict(zip(long, short))
+
+
 class Template:
-    """A notice's words, and those of four letters or more, which tell where to align."""
+    """A notice's words; those of four letters or more, which tell where to align; and the names and
+    versions, which tell licences apart: words after the first with a capital or digit in front."""
 
     def __init__(self, name: str, notice: str):
         text = text_of(pa.array([notice]))
         self.name = name
-        self.words = plain_words(text)[0].tolist()
+        self.versions = _whole_versions()
+        self.words = [self.versions.get(word, word) for word in plain_words(text)[0].tolist()]
+        plain = [word.strip(".,;:\"()") for word in notice.split()]
+        self.telling = {at for at, word in enumerate(plain) if at and (word[:1].isupper() or word[:1].isdigit()) and word.lower() not in _COMMON}
         long = [word for word, plain in zip(self.words, notice.split()) if len(plain.strip(".,;:\"()")) >= 4]
         self.signal = np.array(sorted(set(long)), dtype=np.uint64)
 
@@ -110,8 +122,8 @@ class Template:
                 continue
             row = int(np.searchsorted(rows, hits[k], side="right")) - 1
             a, b = max(int(rows[row]), int(hits[k]) - width // 2), min(int(rows[row + 1]), int(hits[k]) + width)
-            pairs = patience(values[a:b].tolist(), self.words)
-            if len(pairs) >= least * len(self.words):
+            pairs = patience([self.versions.get(word, word) for word in values[a:b].tolist()], self.words)
+            if len(pairs) >= least * len(self.words) and self.telling <= {at for _, at in pairs}:
                 first, last = a + pairs[0][0], a + pairs[-1][0]
                 taken |= (hits >= first) & (hits <= last)
                 yield row, first, last, len(pairs)
@@ -120,8 +132,8 @@ class Template:
 def scan_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
     """One row for each licence notice found: doc_id, license, its first word's place, its length in words, its coverage.
 
-    A notice counts if at least ``least`` of its template's words are found in order; case and
-    punctuation don't matter. Whole texts are read, and a text can hold several notices. Where notices
+    A notice counts if at least ``least`` of its template's words are found in order, among them the
+    licence's name and version; case and punctuation don't matter. Whole texts are read, and a text can hold several notices. Where notices
     of several licences cover the same words, the one with the most matched words is given.
     ``documents`` needs doc_id and text; other columns are ignored. Null and empty texts give no rows,
     repeated rows repeat theirs, and a null doc_id stays null.
