@@ -92,6 +92,16 @@ def test_notices_of_other_licences_get_no_wrong_name(spark):
     assert sorted((r.doc_id, r.license) for r in got) == [(4, "GPL-3.0"), (5, "MIT")]
 
 
+def test_close_and_changed_notices_are_all_found(spark):
+    changed = NOTICES["BSD"]
+    for word in ("Redistribution", "source", "binary", "modification"):
+        changed = changed.replace(word, "other", 1)
+    rows = [(1, f"{NOTICES['MIT']} x {NOTICES['MIT']} {NOTICES['MIT']}"), (2, changed)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted((r.doc_id, r.license, r.first_word) for r in got if r.doc_id == 1) == [(1, "MIT", 0), (1, "MIT", 6), (1, "MIT", 11)]
+    assert [r.license for r in got if r.doc_id == 2] == ["BSD"]
+
+
 def test_pages_give_their_article_alone(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies.</div>"
             "<article><h1>Caf&eacute; &amp; bar</h1><p>One\n  line,<br>two <b>lines</b>.<p>Next one.</article>"

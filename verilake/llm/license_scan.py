@@ -7,9 +7,10 @@ The share of the template's words that found a partner is the notice's coverage.
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -114,18 +115,24 @@ class Template:
         """
         hits = np.flatnonzero(self.signal[np.minimum(np.searchsorted(self.signal, values), len(self.signal) - 1)] == values)
         width = len(self.words) + len(self.words) // 4 + 1
-        count = np.searchsorted(hits, hits + width) - np.arange(len(hits))
-        enough = np.flatnonzero(count >= max(1, int(least * len(self.signal))))
-        taken = np.zeros(len(hits), dtype=bool)
+        owner = np.searchsorted(rows, hits, side="right") - 1
+        count = np.searchsorted(hits, np.minimum(hits + width, rows[owner + 1])) - np.arange(len(hits))
+        missing = len(self.words) - ceil(least * len(self.words))
+        enough = np.flatnonzero(count >= max(1, len(self.signal) - missing))
+        starts, ends = [], []
         for k in enough[np.argsort(-count[enough], kind="stable")]:
-            if taken[k:k + count[k]].any():
+            hit, row, after = int(hits[k]), int(owner[k]), bisect_right(starts, hits[k])
+            # Only words that no notice found so far has taken are aligned.
+            free, stop = ends[after - 1] + 1 if after else 0, starts[after] if after < len(starts) else len(values)
+            if hit < free:
                 continue
-            row = int(np.searchsorted(rows, hits[k], side="right")) - 1
-            a, b = max(int(rows[row]), int(hits[k]) - width // 2), min(int(rows[row + 1]), int(hits[k]) + width)
+            a, b = max(int(rows[row]), hit - width // 2, free), min(int(rows[row + 1]), hit + width, stop)
             pairs = patience([self.versions.get(word, word) for word in values[a:b].tolist()], self.words)
             if len(pairs) >= least * len(self.words) and self.telling <= {at for _, at in pairs}:
                 first, last = a + pairs[0][0], a + pairs[-1][0]
-                taken |= (hits >= first) & (hits <= last)
+                at = bisect_right(starts, first)
+                starts.insert(at, first)
+                ends.insert(at, last)
                 yield row, first, last, len(pairs)
 
 
