@@ -7,12 +7,14 @@ returns a DataFrame. Tokenizer files are read from the folder that TOKENIZER_DIR
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verilake.llm.bpe import encode_and_decode
 from verilake.llm.html_text import extract_text, train_extractor
 from verilake.llm.jaccard_join import near_duplicates
 from verilake.llm.language_model import classify_quality
 from verilake.llm.license_scan import scan_licenses
+from verilake.llm.line_dedup import drop_common_lines
 from verilake.llm.line_quality import line_quality, train_field
 from verilake.llm.packing import best_fit_packing
 from verilake.llm.pieces import vocabulary_path
@@ -77,3 +79,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity under a model of trusted text, and whether its language allows it."""
     return classify_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the lines that ten or more of them share: counts and a digest of what is kept."""
+    kept = drop_common_lines(_table(spark, folder, "documents"), least_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

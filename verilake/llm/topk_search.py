@@ -8,21 +8,22 @@ at the first bound below its k-th best score.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLOCK_ROWS = 256
 GROUP_VECTORS, GROUP_QUERIES = 8192, 4096
 _PLACE_BITS = 20
 
 
-def scaled(vectors: DataFrame, scale: int = 64) -> DataFrame:
-    """vec_id and ``code``: each component times ``scale``, rounded down. Rows with nulls or non-finite values are left out."""
+def scaled(vectors: DataFrame, scale: int = 64, others: Sequence[str] = ()) -> DataFrame:
+    """vec_id, ``others`` and ``code``: each component times ``scale``, rounded down. Rows with nulls or non-finite values are left out."""
     def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch["vector"]
@@ -34,14 +35,15 @@ def scaled(vectors: DataFrame, scale: int = 64) -> DataFrame:
             whole = (ends[bounds[1:]] - ends[bounds[:-1]] == sizes) & (sizes > 0)
             with np.errstate(invalid="ignore"):
                 coded = np.floor(values * scale).astype(np.float64)
-            yield pa.record_batch({"vec_id": batch["vec_id"].filter(pa.array(whole)),
-                                   "code": [coded[a:b].tobytes() for a, b, w in zip(bounds, bounds[1:], whole) if w]})
+            yield pa.record_batch({name: batch[name].filter(pa.array(whole)) for name in ("vec_id", *others)}
+                                  | {"code": [coded[a:b].tobytes() for a, b, w in zip(bounds, bounds[1:], whole) if w]})
 
-    return (vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-            .where("vec_id is not null and vector is not null").mapInArrow(code, "vec_id long, code binary"))
+    kept = vectors.select(F.col("vec_id").cast("long"), *others, F.col("embedding").cast("array<double>").alias("vector"))
+    schema = T.StructType([*kept.drop("vector").schema, T.StructField("code", T.BinaryType())])
+    return kept.where("vec_id is not null and vector is not null").mapInArrow(code, schema)
 
 
-def _matrix(codes: pa.ChunkedArray, width: int) -> np.ndarray:
+def matrix(codes: pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors as rows; shorter ones are filled up with zeros."""
     rows = [np.frombuffer(code, dtype=np.float64) for code in codes.to_pylist()]
     out = np.zeros((len(rows), width))
@@ -113,7 +115,7 @@ def exact_top_k(vectors: DataFrame, every: int = 20, k: int = 20, scale: int = 6
         at = np.searchsorted(ids, query_ids)
         own = np.where(ids[np.minimum(at, len(ids) - 1)] == query_ids, at, -1)
         copies = int(np.unique(ids, return_counts=True)[1].max()) - 1
-        query, vector, score = search_blocks(_matrix(asked["code"], width), own, _matrix(rows["code"], width), k + copies)
+        query, vector, score = search_blocks(matrix(asked["code"], width), own, matrix(rows["code"], width), k + copies)
         other = query_ids[query] != ids[vector]
         return pa.table({"query_id": query_ids[query][other], "vec_id": ids[vector][other], "score": score[other]})
 
