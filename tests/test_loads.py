@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 from decimal import Decimal
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from verilake.operators.loads import as_loaded_orders, order_rollup
 from verilake.plans import etl
 from verilake.sources import files
+from verilake.sources.layers import LayeredTable
 
 T0 = dt.datetime(2024, 12, 1)
 ORDERS = ("order_id bigint, customer_id bigint, order_date timestamp_ntz, order_status string, "
@@ -127,33 +130,24 @@ def test_snapshot_never_overwrites(spark, scratch):
         files.snapshot_table(spark, target, f"{scratch}/snap")
 
 
-def test_bucketed_incremental_rewrites_only_touched_buckets(spark, scratch):
-    import glob
-    import os
-    target = f"{scratch}/t"
-    old = as_loaded_orders(orders(spark, [order(i) for i in range(1, 41)] + [order(1)]), T0, 1)
-    old.write.parquet(target)
-
-    def prepare(batch):
-        return lambda rows: as_loaded_orders(rows, T0, batch)
-    later = T0 + dt.timedelta(days=1)
-    first = etl.incremental_load(spark, orders(spark, [order(41, updated=later)]), target, f"{scratch}/s1",
-                                 prepare(2), ["order_id"], buckets=8)
-    assert first.count() == 41 and sorted(r.order_id for r in first.collect()) == list(range(1, 42))
-    before = {f: os.path.getmtime(f) for f in glob.glob(f"{target}/_bucket=*/*.parquet")}
-    newest = T0 + dt.timedelta(days=2)
-    source = orders(spark, [order(5, updated=newest, amount="99.00"), order(42, updated=newest)])
-    second = etl.incremental_load(spark, source, target, f"{scratch}/s2", prepare(3), ["order_id"], buckets=8)
-    rows = {r.order_id: r for r in second.collect()}
-    assert len(rows) == 42 == second.count() and rows[5].total_amount == Decimal("99.00")
-    touched = {r[0] for r in spark.createDataFrame([(5,), (42,)], "order_id bigint")
-               .select(etl.key_bucket(["order_id"], 8)).collect()}
-    after = {f: os.path.getmtime(f) for f in glob.glob(f"{target}/_bucket=*/*.parquet")}
-    kept = {f for f in before if int(f.split("_bucket=")[1].split("/")[0]) not in touched}
-    assert kept and all(after.get(f) == before[f] for f in kept)
-    third = etl.incremental_load(spark, source, target, f"{scratch}/s3", prepare(4), ["order_id"], buckets=8)
-    assert multiset(third) == multiset(second)
-    assert not os.path.exists(f"{scratch}/s3")
+def test_layered_load_rewrites_no_stored_file(spark, scratch):
+    table = LayeredTable(spark, f"{scratch}/t", ["order_id"])
+
+    def load(source, batch, **options):
+        return etl.layered_load(source, table, lambda rows: as_loaded_orders(rows, T0, batch), **options)
+    assert load(orders(spark, [order(i) for i in range(1, 41)]), 1) == 40
+    later, newest = T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    before = {file: os.path.getmtime(file) for file in glob.glob(f"{scratch}/t/rows/*/*.parquet")}
+    source = orders(spark, [order(1), order(5, updated=newest, amount="99.00"), order(5, updated=later), order(42, updated=newest)])
+    assert load(source, 2) == 2
+    rows = {r.order_id: r for r in table.read().collect()}
+    assert sorted(rows) == [*range(1, 41), 42] and table.read().count() == 41
+    assert rows[5].total_amount == Decimal("99.00") and rows[1].load_batch_id == 1
+    assert {file: os.path.getmtime(file) for file in before} == before
+    # A rerun finds nothing new; an order that arrived late is found by looking back.
+    assert load(source, 3) == 0 and len(table.commits()) == 2
+    assert load(orders(spark, [order(5, updated=later), order(50, updated=later)]), 4, look_back=dt.timedelta(days=2)) == 1
+    assert {r.order_id: r.load_batch_id for r in table.read().collect()}[50] == 4
 
 
 def test_incremental_without_keys_appends_only_new_rows(spark, scratch):

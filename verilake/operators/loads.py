@@ -136,6 +136,11 @@ def merge_latest(target: DataFrame, new_rows: DataFrame, keys: Sequence[str], tr
     return tagged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "_new")
 
 
+def latest_versions(rows: DataFrame, keys: Sequence[str], tracking_column: str, ties: Sequence[str] = ()) -> DataFrame:
+    """One row per key: its version with the greatest tracking value, then with the greater values in ``ties``."""
+    return merge_latest(rows, rows.limit(0), keys, tracking_column, ties)
+
+
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str) -> DataFrame:
     """Apply a row-local pandas function to every Arrow batch of every partition."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

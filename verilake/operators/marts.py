@@ -144,11 +144,16 @@ def customer_summary(customers: DataFrame, orders: DataFrame, items: DataFrame,
 def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
     """Per active product with at least one order line.
 
+    The products' figures are stored before they are ranked, so the lines are read and summed once.
+    """
+    return ranked_products(staged(product_figures(products, items, orders), "product_performance"))
+
+
+def product_figures(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """What the product mart needs of each product's lines, before products are compared.
+
     Lines of orders that do not exist still count towards units, revenue and orders;
-    dates come from the orders that exist. Ranks are dense, by revenue descending,
-    overall and within the exact category text; the products' figures are stored before
-    they are ranked, so the lines are read and summed once. The score is
-    ``50 * revenue / max revenue + 50 * units / max units`` over the output rows.
+    dates come from the orders that exist.
     """
     lines = (items.select("product_id", "order_id", "quantity", "line_total")
              .where(F.col("product_id").isNotNull())
@@ -166,12 +171,19 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
         F.min_by("month", F.struct((-F.col("revenue")).alias("r"), F.col("month").alias("m")))
         .alias("best_selling_month"))
     active = products.where(F.col("is_active") == F.lit(True)).select(
-        "product_id", "product_name", "category", "brand", "stock_quantity", "is_active")
-    rows = (active.join(per_product, "product_id")
-            .join(best_month, "product_id", "left"))
-    rows = staged(rows, "product_performance")
+        "product_id", "product_name", "category", "brand", F.col("stock_quantity").alias("current_stock"), "is_active")
+    return active.join(per_product, "product_id").join(best_month, "product_id", "left")
+
+
+def ranked_products(rows: DataFrame) -> DataFrame:
+    """The product mart from the products' figures, which are read several times.
+
+    Ranks are dense, by revenue descending, overall and within the exact category text. The score is
+    ``50 * revenue / max revenue + 50 * units / max units`` over all rows.
+    """
     maxima = one_row(rows.agg(F.max("total_revenue").alias("max_revenue"), F.max("total_units_sold").alias("max_units")))
-    stock = F.col("stock_quantity")
+    stock = F.col("current_stock")
+
     def share(part: str, whole: str) -> F.Column:
         return F.try_divide(F.col(part).cast("decimal(24,6)"), F.col(whole).cast("decimal(24,6)"))
     score = F.lit(50) * share("total_revenue", "max_revenue") + F.lit(50) * share("total_units_sold", "max_units")
@@ -186,7 +198,7 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
                        ratio(F.col("total_revenue"), F.col("total_units_sold")))
                 .cast(WIDE).alias("average_sale_price"),
                 F.col("total_orders").cast("bigint"),
-                stock.alias("current_stock"),
+                "current_stock",
                 F.when(stock > 0, ratio(F.col("total_units_sold").cast("decimal(20,0)"), stock))
                 .cast(WIDE).alias("stock_turnover_rate"),
                 "revenue_rank", "category_rank",
@@ -196,8 +208,8 @@ def product_performance(products: DataFrame, items: DataFrame, orders: DataFrame
             ))
 
 
-def daily_sales_summary(orders: DataFrame, items: DataFrame, as_of: dt.date) -> DataFrame:
-    """One row per calendar day from the first order to ``as_of``; empty days are zeros.
+def daily_sales_summary(orders: DataFrame, items: DataFrame, as_of: dt.date, days: DataFrame | None = None) -> DataFrame:
+    """One row per calendar day from the first order to ``as_of``, or for each of ``days`` (sales_date); empty days are zeros.
 
     Orders without a date or after ``as_of`` are left out. New customers are those
     whose earliest dated order falls on the day.
@@ -222,7 +234,7 @@ def daily_sales_summary(orders: DataFrame, items: DataFrame, as_of: dt.date) ->
     first_days = (dated.where(F.col("customer_id").isNotNull())
                   .groupBy("customer_id").agg(F.min("sales_date").alias("sales_date"))
                   .groupBy("sales_date").agg(F.count(F.lit(1)).alias("new_customers")))
-    calendar = (in_range.agg(F.min("sales_date").alias("start"))
+    calendar = days if days is not None else (in_range.agg(F.min("sales_date").alias("start"))
                 .where(F.col("start").isNotNull())
                 .select(F.explode(F.sequence(F.col("start"), as_of_lit)).alias("sales_date")))
     zero = F.lit(0).cast("bigint")
@@ -428,9 +440,16 @@ def customer_orders_fact(orders: DataFrame, items: DataFrame, customers: DataFra
 def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
     """Per category (exact text) with at least one order line of its products.
 
+    The categories' figures are stored before they are compared.
+    """
+    return ranked_categories(staged(category_figures(products, items), "category_performance"))
+
+
+def category_figures(products: DataFrame, items: DataFrame) -> DataFrame:
+    """What the category mart needs of each category, before categories are compared.
+
     Product counts and the average list price come from the products table; sales
-    from the lines of the category's products. Market share is the category's share of
-    revenue over all output rows. Lines are summed per product before they meet the
+    from the lines of the category's products. Lines are summed per product before they meet the
     catalogue, so a product with many lines costs one row there.
     """
     catalogue = products.where(F.col("category").isNotNull()).select(
@@ -452,17 +471,21 @@ def category_performance(products: DataFrame, items: DataFrame) -> DataFrame:
            .withColumnRenamed("product_id", "top_product_id"))
     names = catalogue.select(F.col("product_id").alias("top_product_id"),
                              F.col("product_name").alias("top_product_name"))
-    joined = staged(sales.join(product_stats, "category").join(top, "category").join(names, "top_product_id", "left"),
-                    "category_performance")
-    grand = one_row(joined.agg(F.sum("total_revenue").alias("grand_revenue")))
-    return (with_dense_rank(with_scalars(joined, grand), "total_revenue", "revenue_rank")
+    return (sales.join(product_stats, "category").join(top, "category").join(names, "top_product_id", "left")
+            .withColumn("average_product_price", ratio(F.col("_price_sum"), F.col("_price_count"))).drop("_price_sum", "_price_count"))
+
+
+def ranked_categories(rows: DataFrame) -> DataFrame:
+    """The category mart from the categories' figures: dense ranks by revenue, and each one's share of all revenue."""
+    grand = one_row(rows.agg(F.sum("total_revenue").alias("grand_revenue")))
+    return (with_dense_rank(with_scalars(rows, grand), "total_revenue", "revenue_rank")
             .select(
                 "category",
                 F.col("total_products").cast("bigint"),
                 F.col("active_products").cast("bigint"),
                 F.col("total_units_sold").cast("bigint"),
                 F.col("total_revenue").cast(WIDE),
-                ratio(F.col("_price_sum"), F.col("_price_count")).cast(WIDE).alias("average_product_price"),
+                F.col("average_product_price").cast(WIDE),
                 F.col("total_orders").cast("bigint"),
                 "revenue_rank",
                 F.when(F.col("grand_revenue") != 0,

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from verilake.functions.columns import ntz
 from pyspark.sql import types as T
 
-from verilake.operators.loads import (as_loaded_orders, conform_to_schema, guard_report, merge_latest,
+from verilake.operators.loads import (as_loaded_orders, conform_to_schema, guard_report, latest_versions, merge_latest,
                                       rows_after, rows_missed, split_rejects)
 from verilake.session import utc_now
 from verilake.sources import files
+from verilake.sources.layers import LayeredTable
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("source_table", T.StringType()),
@@ -142,33 +143,31 @@ def append_orders_since(spark: SparkSession, orders: DataFrame, target_path: str
     return spark.read.parquet(target_path)
 
 
-BUCKET_COLUMN = "_bucket"
 # A look-back without a limit.
 WHOLE_HISTORY = timedelta.max
 
 
-def key_bucket(keys: list[str], buckets: int) -> "F.Column":
-    """The storage bucket of a key: a 64-bit hash of the key columns modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _unloaded_rows(source: DataFrame, target: DataFrame | None, mark: datetime | None, keys: Sequence[str] | None,
+                   tracking_column: str, look_back: timedelta | None) -> DataFrame:
+    """Source rows after the target's high-water mark, and with ``look_back`` those before it that the target missed."""
+    if look_back is None or mark is None:
+        return rows_after(source, tracking_column, mark)
+    if not keys:
+        raise ValueError("a look-back needs keys to tell which rows the target has")
+    return rows_missed(source, target, keys, tracking_column, None if look_back == WHOLE_HISTORY else mark - look_back)
 
 
 def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, staging_path: str,
                      prepare: Callable[[DataFrame], DataFrame], keys: list[str] | None,
-                     tracking_column: str = "updated_at", buckets: int | None = None, ties: Sequence[str] = (),
+                     tracking_column: str = "updated_at", ties: Sequence[str] = (),
                      look_back: timedelta | None = None) -> DataFrame:
     """Bring a keyed target up to date from a source; return the target's rows.
 
     The high-water mark is the target's greatest tracking value (one scalar read back
     to the driver, so the source filter becomes a literal the parquet scan can use).
     Source rows strictly above it are prepared into the target's columns and merged by
-    key, the greatest tracking value winning, and exact repeats collapse.
-
-    Without ``buckets`` the whole merged table is staged and then replaces the target.
-    With ``buckets`` the target is stored partitioned by ``key_bucket``: a load reads
-    only the buckets its new rows fall in (partition pruning), stages their merge, and
-    replaces just those partitions (dynamic partition overwrite), so its cost follows
-    the new rows, not the table. An unbucketed target is converted on its first
-    bucketed load. A rerun with no new source rows writes nothing.
+    key, the greatest tracking value winning, and exact repeats collapse. The whole merged
+    table is staged and then replaces the target; for large targets see ``layered_load``.
 
     ``ties`` order the target's versions of a key that share a tracking value.
 
@@ -181,41 +180,28 @@ def incremental_load(spark: SparkSession, source: DataFrame, target_path: str, s
     exists = files.table_exists(spark, target_path)
     target = spark.read.parquet(target_path) if exists else None
     mark = target.agg(F.max(tracking_column)).first()[0] if exists else None
-    if look_back is None or mark is None:
-        new_rows = rows_after(source, tracking_column, mark)
-    elif not keys:
-        raise ValueError("a look-back needs keys to tell which rows the target has")
-    else:
-        new_rows = rows_missed(source, target, keys, tracking_column, None if look_back == WHOLE_HISTORY else mark - look_back)
-    new_rows = prepare(new_rows)
+    new_rows = prepare(_unloaded_rows(source, target, mark, keys, tracking_column, look_back))
     if not keys:
         files.append_table(new_rows, target_path)
         return spark.read.parquet(target_path)
-    if buckets is None:
-        if target is None:
-            target = spark.createDataFrame([], new_rows.schema)
-        merged = merge_latest(target, new_rows, keys, tracking_column, ties)
-        return files.staged_overwrite(merged, target_path, staging_path)
-    new_rows = new_rows.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-    bucketed = target is not None and BUCKET_COLUMN in target.columns
     if target is None:
         target = spark.createDataFrame([], new_rows.schema)
-    elif not bucketed:
-        target = target.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-    if bucketed:
-        touched = [r[0] for r in new_rows.select(BUCKET_COLUMN).distinct().collect()]
-        if not touched:
-            return spark.read.parquet(target_path).drop(BUCKET_COLUMN)
-        target = target.where(F.col(BUCKET_COLUMN).isin(touched))
-    merged = merge_latest(target, new_rows, keys, tracking_column, ties)
-    merged.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    writer = staged.write.partitionBy(BUCKET_COLUMN)
-    if bucketed:
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target_path)
-    else:
-        writer.mode("overwrite").parquet(target_path)
-    return spark.read.parquet(target_path).drop(BUCKET_COLUMN)
+    return files.staged_overwrite(merge_latest(target, new_rows, keys, tracking_column, ties), target_path, staging_path)
+
+
+def layered_load(source: DataFrame, table: LayeredTable, prepare: Callable[[DataFrame], DataFrame],
+                 tracking_column: str = "updated_at", ties: Sequence[str] = (), look_back: timedelta | None = None) -> int:
+    """``incremental_load`` into a layered table; returns the number of rows it added or replaced.
+
+    The load writes only those rows, whatever the table's size, and a rerun without new source rows writes
+    nothing. Layers that have grown to a good part of the table are folded into it afterwards.
+    """
+    mark = table.greatest(tracking_column)
+    target = table.read() if look_back is not None and mark is not None else None
+    new_rows = prepare(_unloaded_rows(source, target, mark, table.keys, tracking_column, look_back))
+    loaded = table.add(latest_versions(new_rows, table.keys, tracking_column, ties))
+    table.compact()
+    return loaded
 
 
 def rule_transform(spark: SparkSession, rule: BusinessRule, tables: Mapping[str, DataFrame],

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -26,18 +27,24 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def read_path(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)
+def in_stored_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """``df`` in the columns and types of a stored table, matched by name. A value that doesn't fit its type fails the job."""
+    def stored(field: T.StructField) -> Column:
+        column = F.col(f"`{field.name}`")
+        if df.schema[field.name].dataType == field.dataType:
+            return column
+        cast = column.try_cast(field.dataType)
+        misfit = F.raise_error(F.concat(F.lit(f"{field.name} can't hold "), column.cast("string"))).cast(field.dataType)
+        return F.when(column.isNull() | cast.isNotNull(), cast).otherwise(misfit).alias(field.name)
+    return df.select(*[stored(field) for field in schema])
 
 
 def append_table(df: DataFrame, path: str) -> None:
-    """Append rows, creating the table when it does not exist. Columns are matched by
-    name against an existing table, whose column order is kept."""
+    """Append rows, creating the table when it does not exist. Columns are matched by name
+    against an existing table, whose column order and types are kept."""
     spark = df.sparkSession
     if table_exists(spark, path):
-        columns = spark.read.parquet(path).columns
-        df = df.select(*columns)
+        df = in_stored_types(df, spark.read.parquet(path).schema)
     df.write.mode("append").parquet(path)
 
 
