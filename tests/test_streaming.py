@@ -8,7 +8,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from verilake.operators.history import job_runs
-from verilake.streaming import job_stream, order_stream
+from verilake.operators.loads import merge_rollups, order_rollup
+from verilake.sources.layers import LayeredTable
+from verilake.streaming import job_stream, order_stream, totals_stream
 
 T0 = dt.datetime(2024, 3, 1)
 ORDERS = "order_id bigint, total_amount decimal(12,2), discount_amount decimal(10,2), note string"
@@ -70,21 +72,41 @@ def event(i, job, kind, at, received=None, success=True):
 
 
 def test_job_runs_stream_handles_late_repeated_and_restart(spark, scratch):
-    ev, sink, ckpt = f"{scratch}/events", f"{scratch}/runs", f"{scratch}/ckpt"
+    """Events out of order, repeated, without a partner, and a completion 40 days after its start."""
+    ev, facts, ckpt = f"{scratch}/events", f"{scratch}/facts", f"{scratch}/ckpt"
     batches = [
         [event(1, "a", "start", T0), event(2, "b", "complete", T0 + dt.timedelta(hours=1))],
         [event(1, "a", "start", T0), event(3, "b", "start", T0, received=T0 + dt.timedelta(days=2, hours=23))],
-        [event(4, "a", "complete", T0 + dt.timedelta(days=3), success=False), event(5, "c", "start", T0 + dt.timedelta(days=3))],
+        [event(5, "c", "start", T0 + dt.timedelta(days=3))],
         [event(6, "d", "complete", T0 + dt.timedelta(days=4))],
-        [event(7, "e", "start", T0 + dt.timedelta(days=9))],
+        [event(7, "e", "start", T0 + dt.timedelta(days=39)), event(4, "a", "complete", T0 + dt.timedelta(days=40), success=False)],
     ]
     schema = spark.createDataFrame([], EVENTS).schema
     for i, rows in enumerate(batches):
         write_file(spark, rows, EVENTS, ev)
         if i in (1, 4):
-            job_stream.maintain_job_runs(spark, ev, schema, sink, ckpt)
-    streamed = job_stream.current_runs(spark.read.parquet(sink))
+            job_stream.maintain_job_runs(spark, ev, schema, facts, ckpt)
+    streamed = job_stream.current_runs(spark, facts)
     batch = job_runs(spark.createDataFrame([r for b in batches for r in b], EVENTS))
     assert sorted(tuple(r) for r in streamed.collect()) == sorted(tuple(r) for r in batch.collect())
     status = {r.job_id: r.status for r in streamed.collect()}
     assert status == {"a": "FAILED", "b": "SUCCESS", "c": "RUNNING", "e": "RUNNING"}
+
+
+def test_rollup_stream_keeps_one_row_per_customer(spark, scratch):
+    schema = "order_id bigint, customer_id bigint, total_amount decimal(12,2), order_date timestamp_ntz"
+    batches = [[(1, 7, Decimal("10.00"), T0), (2, None, Decimal("1.00"), T0)], [(3, None, None, None)],
+               [(4, 7, None, T0 - dt.timedelta(days=1)), (5, 8, None, None)],
+               [(6, 7, Decimal("2.50"), T0 + dt.timedelta(days=1)), (7, 8, None, T0)]]
+    struct = spark.createDataFrame([], schema).schema
+    paths = [f"{scratch}/{name}" for name in ("rollup", "checkpoint")]
+    for i, rows in enumerate(batches):
+        write_file(spark, rows, schema, f"{scratch}/source")
+        if i != 1:
+            found = totals_stream.maintain_order_rollup(spark, f"{scratch}/source", struct, *paths)
+            want = order_rollup(spark.createDataFrame([row for batch in batches[:i + 1] for row in batch], schema))
+            assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect()))
+    # A run that stopped between writing a batch and noting it in the checkpoint gives the batch again.
+    repeat = totals_stream.totals_writer(paths[0], ["customer_id"], order_rollup, merge_rollups, paths[1])
+    repeat(spark.createDataFrame(batches[3], schema), 3)
+    assert sorted(map(tuple, LayeredTable(spark, paths[0], ["customer_id"]).read().collect())) == sorted(map(tuple, want.collect()))

@@ -26,18 +26,32 @@ def job_runs(events: DataFrame) -> DataFrame:
     them: no de-duplication pass and no join, and map-side partial aggregation folds
     the copies before the shuffle.
     """
+    return paired_runs(job_facts(events))
+
+
+def job_facts(events: DataFrame) -> DataFrame:
+    """What some of the events tell of each job: its start's and its completion's columns, null while unknown."""
     is_start = F.col("event_type") == "start"
     is_end = F.col("event_type") == "complete"
 
     def of(kind: Column, column: str) -> Column:
         return F.max(F.when(kind, F.col(column))).alias(column)
-    paired = events.groupBy("job_id").agg(
-        F.max(is_start).alias("_started"),
+    return events.groupBy("job_id").agg(
+        F.max(is_start).alias("started"),
         *[of(is_start, c) for c in ("rule_name", "source_table", "target_table")],
         F.max(F.when(is_start, F.col("event_time"))).alias("start_time"),
         F.max(F.when(is_end, F.col("event_time"))).alias("end_time"),
         *[of(is_end, c) for c in ("records_processed", "duration_seconds", "success", "batch_count")])
-    return finish_runs(paired.where(F.col("_started")))
+
+
+def merge_facts(facts: DataFrame) -> DataFrame:
+    """Facts from several sets of events as one row per job."""
+    return facts.groupBy("job_id").agg(*[F.max(c).alias(c) for c in facts.columns if c != "job_id"])
+
+
+def paired_runs(facts: DataFrame) -> DataFrame:
+    """The runs of all jobs whose start is known."""
+    return finish_runs(facts.where("started"))
 
 
 def finish_runs(paired: DataFrame) -> DataFrame:

@@ -25,6 +25,13 @@ def order_rollup(orders: DataFrame) -> DataFrame:
             .select(F.col("customer_id").cast("bigint"), "order_count", "total_spent", "last_order_date"))
 
 
+def merge_rollups(rollups: DataFrame) -> DataFrame:
+    """Roll-ups of different orders, several rows for a customer, as one roll-up of all."""
+    return rollups.groupBy("customer_id").agg(
+        F.sum("order_count").alias("order_count"), F.sum("total_spent").cast("decimal(22,2)").alias("total_spent"),
+        F.max("last_order_date").alias("last_order_date"))
+
+
 def guard_report(source: DataFrame, result: DataFrame) -> DataFrame:
     """One row: rows_in, rows_out, null_columns (result columns null in every row, NaN as
     null, in schema order) and status ERROR (no rows), WARNING (null columns) or OK."""

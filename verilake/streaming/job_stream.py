@@ -1,160 +1,29 @@
-"""Job runs maintained continuously from the stream of load events.
+"""Job runs kept up to date from the stream of load events.
 
-Events arrive in order of receipt, up to ``lateness`` after they happened, and some
-arrive twice. The stream:
-
-1. sets an event-time watermark ``lateness`` behind the newest event seen, and drops
-   repeated events (same event id) while they can still arrive;
-2. pairs each job's start and completion in per-job state
-   (``applyInPandasWithState``): a start alone emits a RUNNING row and waits; a
-   completion finishes the row (version 2) and clears the state; a completion whose
-   start has not arrived waits until the watermark proves the start can no longer
-   come, then is dropped;
-3. appends every emitted row to a parquet file sink, which Spark commits exactly once
-   per micro-batch, so a restart from the checkpoint neither loses nor repeats rows.
-
-The current runs are the highest version of each job in the sink.
+Each micro-batch is reduced to what its events tell of each job, and these facts are stored in a folder of
+the batch. Readers merge a job's facts and pair its start with its completion. Merging takes the
+greatest value of each column, so neither the order of events, nor how late one comes, nor a repeated
+event or batch changes the result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from verilake.functions.columns import micros_between
-from verilake.operators.history import finish_runs
-
-UPDATE_SCHEMA = T.StructType([
-    T.StructField("job_id", T.StringType()), T.StructField("version", T.IntegerType()),
-    T.StructField("rule_name", T.StringType()), T.StructField("source_table", T.StringType()),
-    T.StructField("target_table", T.StringType()), T.StructField("start_time", T.TimestampType()),
-    T.StructField("end_time", T.TimestampType()), T.StructField("records_processed", T.LongType()),
-    T.StructField("duration_seconds", T.DoubleType()), T.StructField("success", T.BooleanType()),
-    T.StructField("batch_count", T.IntegerType()),
-])
-STATE_SCHEMA = T.StructType([f for f in UPDATE_SCHEMA.fields if f.name not in ("job_id", "version")]
-                            + [T.StructField("has_start", T.BooleanType()),
-                               T.StructField("has_end", T.BooleanType())])
-START_FIELDS = ("rule_name", "source_table", "target_table", "start_time")
-END_FIELDS = ("end_time", "records_processed", "duration_seconds", "success", "batch_count")
-TYPES = {f.name: f.dataType for f in UPDATE_SCHEMA.fields}
-
-
-def _plain(value, data_type: T.DataType):
-    """A pandas cell as a plain Python value for the state store (None for NaN/NaT)."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if isinstance(data_type, (T.LongType, T.IntegerType)):
-        return int(value)
-    if isinstance(data_type, T.DoubleType):
-        return float(value)
-    if isinstance(data_type, T.BooleanType):
-        return bool(value)
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    return value
-
-
-def _pair_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    names = [f.name for f in STATE_SCHEMA.fields]
-    current = dict(zip(names, state.get)) if state.exists else {n: None for n in names}
-    for batch in batches:
-        starts = batch[batch["event_type"] == "start"]
-        ends = batch[batch["event_type"] == "complete"]
-        if len(starts):
-            row = starts.iloc[0]
-            current.update({f: _plain(row[f], TYPES[f]) for f in START_FIELDS[:-1]}, has_start=True,
-                           start_time=_plain(row["event_ts"], TYPES["start_time"]))
-        if len(ends):
-            row = ends.iloc[0]
-            current.update({f: _plain(row[f], TYPES[f]) for f in END_FIELDS[1:]}, has_end=True,
-                           end_time=_plain(row["event_ts"], TYPES["end_time"]))
-    has_start, has_end = bool(current["has_start"]), bool(current["has_end"])
-    if has_start:
-        version = 2 if has_end else 1
-        out = {"job_id": [key[0]], "version": [version]}
-        for f in UPDATE_SCHEMA.fields[2:]:
-            keep = f.name in START_FIELDS or has_end
-            out[f.name] = [current[f.name] if keep else None]
-        if has_end:
-            state.remove()
-        else:
-            _keep_until(state, current, names, current["start_time"], LONGEST_RUN)
-        yield pd.DataFrame(out)
-    elif has_end:
-        _keep_until(state, current, names, current["end_time"], pd.Timedelta(0))
-
-
-# A start waits this long for its completion.
-LONGEST_RUN = pd.Timedelta(days=30)
-
-
-def _keep_until(state: GroupState, current: dict, names: list[str], event_time, wait: pd.Timedelta) -> None:
-    """Keep a job's events until the watermark is ``wait`` past them; events already past it are dropped."""
-    limit = int((pd.Timestamp(event_time) + wait).value // 1_000_000)
-    if limit > state.getCurrentWatermarkMs():
-        state.update(tuple(current[n] for n in names))
-        state.setTimeoutTimestamp(limit)
-    elif state.exists:
-        state.remove()
-
-
-EPOCH = "1970-01-01 00:00:00"
-
-
-def ntz_to_instant(col: Column) -> Column:
-    """A timestamp_ntz as the instant with the same wall clock in UTC, whatever the
-    session's zone (watermarks need zoned timestamps)."""
-    return F.timestamp_micros(micros_between(F.lit(EPOCH).cast("timestamp_ntz"), col))
-
-
-def instant_to_ntz(col: Column) -> Column:
-    """The inverse of ``ntz_to_instant``: the instant's UTC wall clock as timestamp_ntz."""
-    return F.lit(EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
-        secs=(F.unix_micros(col) / F.lit(1_000_000)).cast("decimal(18,6)"))
 
+from verilake.operators.history import job_facts, merge_facts, paired_runs
+from verilake.streaming.file_stream import consume_files
 
-def job_run_updates(events: DataFrame, lateness: str = "3 days") -> DataFrame:
-    """Versioned job-run rows from a (streaming or batch) DataFrame of load events."""
-    timed = (events.withColumn("event_ts", ntz_to_instant(F.col("event_time")))
-             .withWatermark("event_ts", lateness)
-             .dropDuplicatesWithinWatermark(["event_id"]))
-    shaped = timed.select("job_id", "event_type", "rule_name", "source_table", "target_table",
-                          "records_processed", "duration_seconds", "success", "batch_count", "event_ts")
-    return shaped.groupBy("job_id").applyInPandasWithState(
-        _pair_events, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
+def maintain_job_runs(spark: SparkSession, events_path: str, schema: T.StructType, facts_path: str, checkpoint_path: str,
+                      max_files_per_trigger: int = 1, timeout_seconds: float | None = None) -> None:
+    """Store the facts of every event file now present. A batch that a restart repeats replaces its own folder."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        job_facts(batch).write.mode("overwrite").parquet(f"{facts_path}/batch_id={batch_id}")
 
-def maintain_job_runs(spark: SparkSession, events_path: str, schema: T.StructType, sink_path: str,
-                      checkpoint_path: str, lateness: str = "3 days", max_files_per_trigger: int = 1,
-                      timeout_seconds: float | None = None) -> None:
-    """Consume every event file now present (trigger ``availableNow``) into the sink."""
-    events = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(events_path))
-    query = (job_run_updates(events, lateness).writeStream.format("parquet")
-             .option("path", sink_path).option("checkpointLocation", checkpoint_path)
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"job-run stream stopped after {timeout_seconds} seconds with input left")
-    failure = query.exception()
-    if failure is not None:
-        raise RuntimeError(f"job-run stream failed: {failure}")
+    consume_files(spark, events_path, schema, write, checkpoint_path, max_files_per_trigger, timeout_seconds)
 
 
-def current_runs(updates: DataFrame) -> DataFrame:
-    """The latest version of each job, in the shape of ``job_runs``."""
-    w = Window.partitionBy("job_id").orderBy(F.desc("version"))
-    latest = updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-    ntz = {c: instant_to_ntz(F.col(c)) for c in ("start_time", "end_time")}
-    return finish_runs(latest.withColumns(ntz).withColumn(
-        "end_time", F.when(F.col("version") == 2, F.col("end_time"))))
+def current_runs(spark: SparkSession, facts_path: str) -> DataFrame:
+    """All job runs by the events read so far, in the shape of ``job_runs``."""
+    return paired_runs(merge_facts(spark.read.parquet(facts_path).drop("batch_id")))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from verilake.operators.loads import guard_report
 from verilake.session import utc_now
+from verilake.streaming.file_stream import StreamError, consume_files
 
 BATCH_AUDIT_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()), T.StructField("rows_in", T.LongType()),
@@ -73,22 +74,13 @@ def micro_batch_load(spark: SparkSession, source_path: str, schema: T.StructType
     ``timeout_seconds`` cuts short is a failed one; the next run goes on from there. Each run appends
     an audit row to ``{audit_path}_runs`` with its status and the batches and rows
     written so far, and returns its status, error and duration."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(source_path))
-    query = (stream.writeStream.foreachBatch(batch_writer(target_path, audit_path, transform, allow_empty))
-             .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
     started = time.monotonic()
     error = None
     try:
-        query.awaitTermination(timeout_seconds)
-        if query.isActive:
-            query.stop()
-            error = f"stopped after {timeout_seconds} seconds with input left"
-        failure = query.exception()
-        if failure is not None:
-            error = str(failure).splitlines()[0]
-    except Exception as exc:
-        error = f"{type(exc).__name__}: {str(exc).splitlines()[0]}"
+        consume_files(spark, source_path, schema, batch_writer(target_path, audit_path, transform, allow_empty), checkpoint_path,
+                      max_files_per_trigger, timeout_seconds)
+    except StreamError as exc:
+        error = str(exc)
     outcome = {"status": "FAILED" if error else "SUCCESS", "error": error,
                "duration_seconds": time.monotonic() - started}
     totals = load_audit(spark, audit_path).first() if _has_rows(spark, audit_path) else None
