@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from verilake.operators.history import latest_quality_score
 from verilake.operators.loads import order_rollup
 from verilake.operators.validation import count_mismatch
 from verilake.plans import etl
 from verilake.plans.records import RunHistory, record_quality_scores
+from verilake.plans.scenarios import load_and_validate
 
 DAY = dt.datetime(2025, 1, 1)
 EVENTS = ("event_id long, job_id string, event_type string, rule_name string, source_table string, target_table string, "
@@ -35,6 +38,40 @@ def test_history_keeps_good_and_failed_runs(spark, scratch):
         ("unchecked", "SUCCESS", 1, 1, 0, 0, 1, 1, 1)]
 
 
+def test_only_checks_that_cannot_run_count_as_errors(spark, scratch):
+    spark.createDataFrame([], EVENTS).write.parquet(f"{scratch}/events")
+    spark.createDataFrame([], TESTS).write.parquet(f"{scratch}/tests")
+    history = RunHistory(spark, f"{scratch}/events", f"{scratch}/tests")
+    good, bad, broken = (spark.range(1).select(F.expr(text).alias("passed")) for text in ("id = 0", "id = 1", "1 / id = 1"))
+    history.record_suite("suite", lambda: good.union(bad).union(broken), lambda: [good, bad, broken])
+    verdicts = spark.createDataFrame([("PASS",), ("FAIL",), ("FAIL",), ("ERROR",)], "status string")
+    assert history.record_scenarios("scenarios", lambda: verdicts).count() == 4
+    assert history.record_scenarios("unable", lambda: verdicts.select("missing")) is None
+    assert sorted(map(tuple, history.jobs().collect())) == [
+        ("scenarios", "test", None, None, 4, 1, 2, 1), ("suite", "test", None, None, 3, 1, 1, 1), ("unable", "test", None, None, 1, 0, 0, 1)]
+
+
+def test_loads_and_validations_record_themselves(spark, scratch):
+    spark.createDataFrame([], EVENTS).write.parquet(f"{scratch}/events")
+    spark.createDataFrame([], TESTS).write.parquet(f"{scratch}/tests")
+    history = RunHistory(spark, f"{scratch}/events", f"{scratch}/tests")
+    source = spark.createDataFrame([(1, 7, None, None)], "order_id long, customer_id long, total_amount int, order_date timestamp_ntz")
+    verdicts = spark.createDataFrame([("r", "PASS")], "rule_name string, status string")
+
+    def run(name, rows, validate):
+        return [tuple(row) for row in load_and_validate(
+            spark, lambda: etl.run_etl(spark, rows, order_rollup, f"{scratch}/{name}", f"{scratch}/{name}_work", name, f"{scratch}/audit",
+                                       history=history, rule_name=name), validate, history, f"{name} checked").select("status", "error_message").collect()]
+    assert run("good", source, lambda: verdicts) == [("COMPLETED", None)] * 2
+    assert [status for status, _ in run("empty", source.limit(0), lambda: verdicts)] == ["FAILED", "SKIPPED"]
+    stages = run("unchecked", source, lambda: verdicts.select("missing"))
+    assert [status for status, _ in stages] == ["COMPLETED", "FAILED"] and "missing" in stages[1][1]
+    assert sorted(map(tuple, history.jobs().collect()), key=str) == [
+        ("empty", "load", "FAILED", 0, None, None, None, None), ("good checked", "test", None, None, 1, 1, 0, 0),
+        ("good", "load", "SUCCESS", 1, None, None, None, None), ("unchecked checked", "test", None, None, 1, 0, 0, 1),
+        ("unchecked", "load", "SUCCESS", 1, None, None, None, None)]
+
+
 def test_scores_join_the_history(spark, scratch):
     scores = "score_id long, table_name string, scored_at timestamp_ntz, quality_score double, metrics string"
     spark.createDataFrame([(9, "full", DAY, 1.0, None)], scores).write.parquet(f"{scratch}/scores")

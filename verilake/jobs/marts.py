@@ -84,7 +84,8 @@ def refresh_marts(spark: SparkSession, folder: str, events_path: str, tests_path
             return stored[0].count(), stored
         stored = history.record_load(name, ",".join(MART_SOURCES), name, rebuild)
         if stored is not None:
-            history.record_suite(name, lambda: check_mart(spark, folder, name, *stored))
+            history.record_suite(name, lambda: check_mart(spark, folder, name, *stored), lambda: suites.checks_apart(
+                name, stored[0], load(spark, folder, MART_SOURCES), AS_OF))
     return history.report()
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from verilake.operators.loads import (as_loaded_orders, conform_to_schema, guard_report, latest_versions, merge_latest,
                                       rows_after, rows_missed, split_rejects)
+from verilake.plans.records import RunHistory
 from verilake.session import utc_now
 from verilake.sources import files
 from verilake.sources.layers import LayeredTable
@@ -56,14 +57,18 @@ def write_audit(spark: SparkSession, audit_path: str, row: dict) -> DataFrame:
 def run_etl(spark: SparkSession, source: DataFrame, transform: Callable[[DataFrame], DataFrame],
             target_path: str, work_path: str, run_id: str, audit_path: str,
             source_name: str = "source", target_name: str = "target",
-            allow_empty: bool = False, fail_after_write: Callable[[], None] | None = None) -> LoadOutcome:
+            allow_empty: bool = False, fail_after_write: Callable[[], None] | None = None,
+            history: RunHistory | None = None, rule_name: str | None = None) -> LoadOutcome:
     """Snapshot, transform, stage, guard, append and audit one load.
 
+    With a ``history`` the load is also recorded there under ``rule_name``, failed or not.
+
     ``work_path`` is a shared folder for this run's snapshot and staged result.
     ``fail_after_write`` is a hook that runs after the append, so callers can check
     that a late failure still rolls the target back.
     """
     started, clock = utc_now(), time.monotonic()
+    complete = history.start_load(rule_name or target_name, source_name, target_name) if history else None
     existed = files.table_exists(spark, target_path)
     snapshot_path = f"{work_path}/{files.snapshot_name(target_name, started)}"
     staged_path = f"{work_path}/staged"
@@ -100,6 +105,8 @@ def run_etl(spark: SparkSession, source: DataFrame, transform: Callable[[DataFra
         "records_processed": rows_out if status == "SUCCESS" else 0,
         "duration_seconds": time.monotonic() - clock, "warnings": warnings, "error_message": error,
         "started_at": started, "finished_at": utc_now()})
+    if complete:
+        complete(rows_out, error)
     return LoadOutcome(status, rows, audit, error, warnings)
 
 
@@ -223,10 +230,10 @@ def rule_transform(spark: SparkSession, rule: BusinessRule, tables: Mapping[str,
 
 
 def run_rule_guarded(spark: SparkSession, rule: BusinessRule, tables: Mapping[str, DataFrame], target_path: str,
-                     work_path: str, run_id: str, audit_path: str) -> LoadOutcome:
+                     work_path: str, run_id: str, audit_path: str, history: RunHistory | None = None) -> LoadOutcome:
     """Run a rule as a guarded load: snapshot, rule SQL, conform, guard, append, audit,
     and restore on failure, which includes SQL that doesn't run. Rejected rows are
     written to ``{work_path}/rejects``."""
     return run_etl(spark, tables[rule.source_tables[0]], rule_transform(spark, rule, tables, work_path), target_path,
                    work_path, run_id, audit_path, source_name=",".join(rule.source_tables),
-                   target_name=rule.target_table)
+                   target_name=rule.target_table, history=history, rule_name=rule.rule_name)

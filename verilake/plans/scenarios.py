@@ -7,7 +7,7 @@ and each distinct scenario query runs once, however many scenarios share it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from verilake.functions.columns import percent
 from verilake.operators.validation import check_assertions, pair_facts
+from verilake.plans.etl import LoadOutcome
+from verilake.plans.records import RunHistory
+from verilake.sources.files import staged
 
 PAIR = ["source_table", "target_table"]
 
@@ -157,13 +160,16 @@ WORKFLOW_SCHEMA = ("stage string, status string, records_written bigint, tests_t
                    "tests_failed bigint, tests_errors bigint, error_message string")
 
 
-def load_and_validate(spark: SparkSession, load=None, validate=None) -> DataFrame:
+def load_and_validate(spark: SparkSession, load: Callable[[], LoadOutcome] | None = None,
+                      validate: Callable[[], DataFrame] | None = None, history: RunHistory | None = None,
+                      rule_name: str = "validation") -> DataFrame:
     """Run a load, then a validation, and report both stages.
 
     ``load`` returns a load outcome (status, rows); ``validate`` returns scenario
     verdicts. Either may be None, and its stage is SKIPPED. A failed load skips the
     validation. Failed tests still leave the validation stage COMPLETED: the verdicts
-    say what failed.
+    say what failed. A validation that can't run is FAILED. With a ``history`` the verdicts are recorded there
+    under ``rule_name``; loads record themselves (see ``run_etl``).
     """
     stages = []
     load_ok = True
@@ -177,7 +183,23 @@ def load_and_validate(spark: SparkSession, load=None, validate=None) -> DataFram
     if validate is None or not load_ok:
         stages.append(("VALIDATION", "SKIPPED", None, None, None, None, None, None))
     else:
-        overall = validation_summary(validate()).where(F.col("rule_name").isNull()).first()
-        stages.append(("VALIDATION", "COMPLETED", None, overall["total_tests"], overall["passed"],
-                       overall["failed"], overall["errors"], None))
+        error = None
+
+        def judged() -> DataFrame:
+            nonlocal error
+            try:
+                return staged(validate(), "verdicts")
+            except Exception as exc:
+                error = _error_text(exc)
+                raise
+        try:
+            verdicts = history.record_scenarios(rule_name, judged) if history else judged()
+        except Exception:
+            verdicts = None
+        if verdicts is None:
+            stages.append(("VALIDATION", "FAILED", None, None, None, None, None, error))
+        else:
+            overall = validation_summary(verdicts).where(F.col("rule_name").isNull()).first()
+            stages.append(("VALIDATION", "COMPLETED", None, overall["total_tests"], overall["passed"],
+                           overall["failed"], overall["errors"], None))
     return spark.createDataFrame(stages, WORKFLOW_SCHEMA)

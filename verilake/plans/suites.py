@@ -48,7 +48,11 @@ def _formula(check_id: str, column: str, expected: Column, tolerance: float = 0)
     return RowCheck(check_id, C.formula_holds(column, expected, tolerance))
 
 
-def _label(suite: str, mart: DataFrame, described: list[tuple[str, DataFrame | RowCheck]]) -> DataFrame:
+# A suite: what each check is about, and the check.
+Checks = list[tuple[str, DataFrame | RowCheck]]
+
+
+def _label(suite: str, mart: DataFrame, described: Checks) -> DataFrame:
     """One report for a suite. All row predicates on the mart are evaluated in a single
     aggregate over it; the other checks (totals, keys, recomputations) keep their own
     plans."""
@@ -69,12 +73,12 @@ def _active_customers(customers: DataFrame) -> DataFrame:
     return customers.where((F.col("status") == "active") & (F.col("is_deleted") == F.lit(False)))
 
 
-def customer_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def customer_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
     eligible = _active_customers(src["customers"]).select("customer_id")
     in_scope = src["shop_orders"].join(eligible, "customer_id", "left_semi")
     seg = (F.when(F.col("total_amount") > 5000, "VIP")
            .when(F.col("total_amount") >= 1000, "Regular").otherwise("New"))
-    return _label("customer_summary", mart, [
+    return [
         ("total_amount matches the source orders of included customers",
          C.check_total(in_scope, "total_amount", mart, "total_amount", "R1.1")),
         ("no nulls in total_orders or total_amount",
@@ -87,14 +91,14 @@ def customer_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of:
         ("segments follow total_amount", _formula("R1.6", "customer_segment", seg)),
         ("only active, undeleted customers",
          C.check_foreign_key(mart, "customer_id", eligible, "customer_id", "R1.7")),
-    ])
+    ]
 
 
-def product_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def product_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
     products = src["products"]
     active_lines = src["order_items"].join(
         products.where(F.col("is_active") == F.lit(True)).select("product_id"), "product_id", "left_semi")
-    return _label("product_performance", mart, [
+    return [
         ("total_revenue matches the line totals of included products",
          C.check_total(active_lines, "line_total", mart, "total_revenue", "R2.1")),
         ("no product with zero units sold", _row("R2.2", F.col("total_units_sold") != 0)),
@@ -108,10 +112,10 @@ def product_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_
         ("performance scores lie in 0..100",
          _row("R2.7", F.col("performance_score").between(0, 100))),
         ("stock turnover rates are positive", _row("R2.8", F.col("stock_turnover_rate") > 0)),
-    ])
+    ]
 
 
-def daily_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def daily_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
     orders = src["shop_orders"].where(F.col("order_date").isNotNull()
                                       & (F.to_date("order_date") <= F.lit(as_of)))
     first_day = orders.agg(F.min(F.to_date("order_date")).alias("_first"))
@@ -120,7 +124,7 @@ def daily_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_
     expected = (mart.select("sales_date").join(customers_per_day, "sales_date", "left")
                 .select("sales_date", F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("total_customers")))
     in_range = with_scalars(mart, first_day)
-    return _label("daily_sales_summary", mart, [
+    return [
         ("total_revenue matches the order amounts up to the report date",
          C.check_total(orders, "total_amount", mart, "total_revenue", "R3.1")),
         ("each date appears once", C.check_unique_key(mart, ["sales_date"], "R3.2")),
@@ -135,10 +139,10 @@ def daily_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_
          C.check_domain(in_range, {"R3.6": F.col("sales_date").between(F.col("_first"), F.lit(as_of))})),
         ("total_customers matches the distinct customers of the day",
          C.check_recomputed(mart, expected, ["sales_date"], ["total_customers"], "R3.7")),
-    ])
+    ]
 
 
-def monthly_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def monthly_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
     dated = src["shop_orders"].where(F.col("order_date").isNotNull())
     previous = mart.select(F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 1),
                                          "yyyy-MM").alias("year_month"),
@@ -146,7 +150,7 @@ def monthly_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], a
     with_prev = mart.join(previous, "year_month", "left")
     growth = F.coalesce(F.when(F.col("_prev") != 0,
                                ratio((F.col("total_revenue") - F.col("_prev")) * 100, F.col("_prev"))), F.lit(0))
-    return _label("monthly_sales_summary", mart, [
+    return [
         ("monthly revenues add up to the dated order amounts",
          C.check_total(dated, "total_amount", mart, "total_revenue", "R4.1")),
         ("each year-month appears once", C.check_unique_key(mart, ["year_month"], "R4.2")),
@@ -158,14 +162,14 @@ def monthly_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], a
         ("no nulls in key metrics",
          _row("R4.6", F.col("total_orders").isNotNull() & F.col("total_revenue").isNotNull()
               & F.col("total_customers").isNotNull())),
-    ])
+    ]
 
 
-def financial_reconciliation_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def financial_reconciliation_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
     day = F.to_date("transaction_date")
     in_scope = src["payment_txns"].where((day > F.add_months(F.lit(as_of), -12)) & (day <= F.lit(as_of))
                                          & F.col("payment_gateway").isNotNull())
-    return _label("financial_reconciliation", mart, [
+    return [
         ("total_amount matches the transactions of the window",
          C.check_total(in_scope, "amount", mart, "total_amount", "R5.1")),
         ("net_amount = total_amount - total_refunds",
@@ -181,17 +185,17 @@ def financial_reconciliation_suite(mart: DataFrame, src: Mapping[str, DataFrame]
                   tolerance=0)),
         ("no duplicate date-gateway pairs",
          C.check_unique_key(mart, ["reconciliation_date", "payment_gateway"], "R5.6")),
-    ])
+    ]
 
 
-def inventory_status_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def inventory_status_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
     products = src["products"]
     stock, level = F.col("current_stock"), F.col("reorder_level")
     unknown = F.lit(None).cast("string")
     status = (F.when(stock.isNull(), unknown).when(stock <= 0, "Out of Stock").when(level.isNull(), unknown)
               .when(stock <= level, "Low Stock").when(stock < level * 3, "Adequate").otherwise("Overstock"))
     priced = mart.join(products.select("product_id", "unit_price"), "product_id", "left")
-    return _label("inventory_status", mart, [
+    return [
         ("movements balance recorded stock", C.check_ledger_balance(products, src["inventory_movements"], "R6.1")),
         ("stock status follows the thresholds", _formula("R6.2", "stock_status", status)),
         ("product ids exist in products", C.check_foreign_key(mart, "product_id", products, "product_id", "R6.3")),
@@ -200,17 +204,17 @@ def inventory_status_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of:
          _formula("R6.5", "needs_reorder", stock <= level)),
         ("total_value = current_stock * unit_price",
          C.check_formula(priced, "R6.6", "total_value", (stock * F.col("unit_price")).cast("decimal(15,2)"))),
-    ])
+    ]
 
 
-def customer_orders_fact_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def customer_orders_fact_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
     kept = (src["shop_orders"].where(F.col("order_status").isin("delivered", "shipped"))
             .join(src["customers"].select("customer_id"), "customer_id", "left_semi").select("order_id"))
     in_scope = src["order_items"].join(kept, "order_id", "left_semi").select(F.col("order_item_id").alias("fact_id"))
     parts_ok = ((F.col("order_year").eqNullSafe(F.year("order_date")))
                 & (F.col("order_month").eqNullSafe(F.month("order_date")))
                 & (F.col("order_quarter").eqNullSafe(F.quarter("order_date"))))
-    return _label("customer_orders_fact", mart, [
+    return [
         ("each in-scope order line gives exactly one fact row",
          C.check_one_to_one(in_scope, mart, "fact_id", "R7.1")),
         ("year, month and quarter come from order_date", _row("R7.2", parts_ok)),
@@ -222,13 +226,13 @@ def customer_orders_fact_suite(mart: DataFrame, src: Mapping[str, DataFrame], as
          C.check_foreign_key(mart, "product_id", src["products"], "product_id", "R7.5")),
         ("only delivered or shipped orders",
          _row("R7.6", F.col("order_status").isin("delivered", "shipped"))),
-    ])
+    ]
 
 
-def category_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+def category_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
     categorised = src["products"].where(F.col("category").isNotNull()).select("product_id")
     lines = src["order_items"].join(categorised, "product_id", "left_semi")
-    return _label("category_performance", mart, [
+    return [
         ("category revenues add up to the sales of categorised products",
          C.check_total(lines, "line_total", mart, "total_revenue", "R8.1")),
         ("market shares add up to 100", C.check_share_total(mart, "market_share_percent", "R8.2")),
@@ -240,7 +244,7 @@ def category_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as
         ("no nulls in key metrics",
          _row("R8.6", F.col("total_revenue").isNotNull() & F.col("total_products").isNotNull()
               & F.col("total_units_sold").isNotNull())),
-    ])
+    ]
 
 
 MartBuilder = Callable[[Mapping[str, DataFrame], dt.date], DataFrame]
@@ -267,7 +271,12 @@ MARTS: dict[str, tuple[MartBuilder, Callable]] = {
 
 
 def run_check_suite(name: str, mart: DataFrame, sources: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
-    return MARTS[name][1](mart, sources, as_of)
+    return _label(name, mart, MARTS[name][1](mart, sources, as_of))
+
+
+def checks_apart(name: str, mart: DataFrame, sources: Mapping[str, DataFrame], as_of: dt.date) -> list[DataFrame]:
+    """The suite's checks as one report each, to find those that can't run."""
+    return [_label(name, mart, [check]) for check in MARTS[name][1](mart, sources, as_of)]
 
 
 def all_check_suites(sources: Mapping[str, DataFrame], as_of: dt.date,
@@ -275,9 +284,9 @@ def all_check_suites(sources: Mapping[str, DataFrame], as_of: dt.date,
     """All eight suites (52 checks) over marts built from ``sources`` (or given)."""
     built = dict(marts or {})
     parts = []
-    for name, (build, suite) in MARTS.items():
+    for name, (build, _) in MARTS.items():
         mart = built.get(name)
         if mart is None:
             mart = build(sources, as_of)
-        parts.append(suite(mart, sources, as_of))
+        parts.append(run_check_suite(name, mart, sources, as_of))
     return reduce(DataFrame.unionByName, parts)
