@@ -7,10 +7,13 @@ import glob
 import os
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from verilake.operators.loads import as_loaded_orders, order_rollup
+from verilake.jobs.loads import load_order_history
+from verilake.operators.loads import ForeignKey, as_loaded_orders, map_groups, order_rollup, with_broken_keys
 from verilake.plans import etl
 from verilake.sources import files
 from verilake.sources.layers import LayeredTable
@@ -171,3 +174,41 @@ def test_failed_snapshot_still_audits_and_keeps_target(spark, scratch):
     assert outcome.status == "FAILED" and "restore failed" not in outcome.error
     assert multiset(spark.read.parquet(target)) == before
     assert {r.run_id: r.status for r in spark.read.parquet(audit).collect()} == {"r1": "SUCCESS", "r2": "FAILED"}
+
+
+def test_order_history_adds_only_new_and_ended_versions(spark, scratch):
+    history = LayeredTable(spark, f"{scratch}/history", ["order_id", "valid_from"])
+    day = [T0 + dt.timedelta(days=n) for n in range(3)]
+    loaded = as_loaded_orders(orders(spark, [order(1), order(1), order(2, amount="1.00")]), T0, 1)
+
+    def periods(rows):
+        return {(r.order_id, r.valid_from, r.valid_to, r.is_current, r.total_amount) for r in load_order_history(
+            orders(spark, rows), loaded, history).collect()}
+    ten, one, two = Decimal("10.00"), Decimal("1.00"), Decimal("2.00")
+    first = {(1, day[0], day[1], False, ten), (1, day[1], None, True, two), (2, day[0], None, True, ten)}
+    assert periods([order(1, updated=day[1], amount="2.00"), order(2)]) == first
+    assert periods([order(1, updated=day[1], amount="2.00"), order(2)]) == first and len(history.commits()) == 1
+    later = periods([order(1, updated=day[1], amount="2.00"), order(2), order(2, updated=day[2], amount="1.00"), order(3)])
+    assert later == first - {(2, day[0], None, True, ten)} | {(2, day[0], day[2], False, ten), (2, day[2], None, True, one),
+                                                              (3, day[0], None, True, ten)}
+
+
+def test_grouped_functions_see_whole_groups(spark):
+    rows = spark.createDataFrame([(n % 7 or None, "x", n) for n in range(1000)], "a long, b string, n long").repartition(9)
+
+    def summed(group):
+        return pa.table({"a": group["a"][:1], "rows": [len(group)], "total": [pc.sum(group["n"]).as_py()]})
+    found = map_groups(rows, ["a", "b"], summed, "a long, rows long, total long")
+    assert {tuple(row) for row in found.collect()} == {(a, len(range(a, 1000, 7)), sum(range(a, 1000, 7))) for a in range(1, 7)}
+
+
+def test_rows_that_depend_on_a_broken_row_are_broken(spark):
+    tables = {"parents": spark.createDataFrame([(1, None), (2, 1), (3, 9)], "id long, up long"),
+              "children": spark.createDataFrame([(1, 3, 1), (2, 2, 4), (3, 3, 7), (4, None, None)], "id long, parent long, other long"),
+              "grand": spark.createDataFrame([(1, 1), (2, 4)], "id long, child long")}
+    tables = {"roots": spark.createDataFrame([(1,)], "id long")} | tables
+    keys = [ForeignKey("parents", "up", "roots"), ForeignKey("children", "other", "roots"), ForeignKey("children", "parent", "parents"),
+            ForeignKey("grand", "child", "children")]
+    judged = with_broken_keys(tables, keys, lambda name, rows: rows)
+    assert {name: {row.id: row.broken_keys for row in df.collect() if row.broken_keys} for name, df in judged.items()} == {
+        "roots": {}, "parents": {3: ["up"]}, "children": {1: ["parent"], 2: ["other"], 3: ["parent", "other"]}, "grand": {1: ["child"]}}

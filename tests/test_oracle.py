@@ -56,6 +56,9 @@ CASES = {
     "order_payment_reconciliation": (checks.order_payment_reconciliation, checks.ORDER_PAYMENT_RECONCILIATION_SQL),
     "late_recorded_orders": (checks.late_recorded_orders, checks.LATE_RECORDED_ORDERS_SQL),
     "event_arrival_lag": (history.event_arrival_lag, history.EVENT_ARRIVAL_LAG_SQL),
+    "map_customer_orders": (loads.map_customer_orders, loads.MAP_CUSTOMER_ORDERS_SQL),
+    "order_history_load": (loads.order_history_load, loads.ORDER_HISTORY_LOAD_SQL),
+    "copy_shop_database": (loads.copy_shop_database, loads.COPY_SHOP_DATABASE_SQL),
     "quarantine_order_load": (loads.quarantine_order_load, loads.QUARANTINE_ORDER_LOAD_SQL),
     "expire_run_records": (history.expire_run_records, history.EXPIRE_RUN_RECORDS_SQL),
     "job_runs": (history.job_runs, history.JOB_RUNS_SQL),

@@ -70,4 +70,4 @@ def test_no_python_in_the_plan(spark, folder, job):
 
 def test_user_function_runs_as_arrow_batches(spark, folder):
     plan = plan_text(loads.map_order_batches(spark, folder))
-    assert "MapInPandas" in plan and "BatchEvalPython" not in plan
+    assert "MapInArrow" in plan and "BatchEvalPython" not in plan

@@ -86,6 +86,12 @@ def validate_loaded_orders(spark: SparkSession, folder: str) -> DataFrame:
     return S.run_scenarios(spark, t["test_scenarios"], t)
 
 
+def scenario_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored scenario's verdict over shop_orders and its warehouse copy, with the findings, assertions, profile and rows it rests on."""
+    t = load(spark, folder, SCENARIO_TABLES)
+    return S.scenario_reports(spark, t["test_scenarios"], t)
+
+
 def validation_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each scenario's own SQL, with the rows it returns counted as violations."""
     t = load(spark, folder, SCENARIO_TABLES)

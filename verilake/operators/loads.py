@@ -3,9 +3,14 @@ incremental merge and user functions applied batch by batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-
-import pandas as pd
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from decimal import Decimal
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,24 +153,83 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], tracking_column: str,
     return merge_latest(rows, rows.limit(0), keys, tracking_column, ties)
 
 
-def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str) -> DataFrame:
-    """Apply a row-local pandas function to every Arrow batch of every partition."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield fn(batch)
-    return df.mapInPandas(run, schema)
+def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: T.StructType | str) -> DataFrame:
+    """Apply a user's row-local function to every Arrow batch of every partition."""
+    return df.mapInArrow(lambda batches: map(fn, batches), schema)
+
+
+def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pa.Table], pa.Table], schema: T.StructType | str) -> DataFrame:
+    """Apply a user's function to all rows of each key together, however they are stored.
 
+    Rows with a null in their key belong to no group and are dropped. A group is held in one task's memory,
+    so select only the columns that the function needs.
+    """
+    keyed = df.where(reduce(Column.__and__, [F.col(key).isNotNull() for key in keys]))
+    return keyed.groupBy(*keys).applyInArrow(fn, schema)
 
-def order_net_and_payment_key(batch: pd.DataFrame) -> pd.DataFrame:
+
+def order_net_and_payment_key(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Row-local: net = total - discount (null if either is null); payment_key = the
     payment method trimmed, lower-cased, with inner spaces as underscores."""
-    total, discount = batch["total_amount"], batch["discount_amount"]
-    both = total.notna() & discount.notna()
-    net = pd.Series([t - d if ok else None for t, d, ok in zip(total, discount, both)],
-                    index=batch.index, dtype=object)
-    key = batch["payment_method"].map(
-        lambda v: v.strip().lower().replace(" ", "_") if isinstance(v, str) else None)
-    return pd.DataFrame({"order_id": batch["order_id"], "net_amount": net, "payment_key": key})
+    net = pc.subtract(batch["total_amount"], batch["discount_amount"])
+    key = pc.replace_substring(pc.utf8_lower(pc.utf8_trim_whitespace(batch["payment_method"])), " ", "_")
+    return pa.record_batch({"order_id": batch["order_id"], "net_amount": net.cast(pa.decimal128(13, 2)), "payment_key": key})
 
 
 ORDER_NET_SCHEMA = "order_id bigint, net_amount decimal(13,2), payment_key string"
+
+
+def order_sequence(orders: pa.Table) -> pa.Table:
+    """One customer's orders in the order of their dates, undated ones last: each one's number, the calendar days
+    since the one before (null for the first, or without both dates), and the amount spent so far."""
+    orders = orders.sort_by([("order_date", "ascending"), ("order_id", "ascending")])
+    day = pc.cast(pc.floor_temporal(orders["order_date"], unit="day"), pa.date32()).cast(pa.int32()).combine_chunks()
+    before = pa.concat_arrays([pa.nulls(1, pa.int32()), day[:-1]])
+    cents = pc.multiply(pc.fill_null(orders["total_amount"], Decimal("0.00")), pa.scalar(Decimal(100))).cast(pa.int64())
+    total = pc.multiply(pa.array(np.cumsum(cents.to_numpy())).cast(pa.decimal128(19, 0)), pa.scalar(Decimal("0.01")))
+    return pa.table({"customer_id": orders["customer_id"], "order_id": orders["order_id"],
+                     "order_number": pa.array(np.arange(1, len(orders) + 1, dtype=np.int32)),
+                     "days_since_previous": pc.subtract(day, before), "running_total": total.cast(pa.decimal128(22, 2))})
+
+
+ORDER_SEQUENCE_SCHEMA = ("customer_id bigint, order_id bigint, order_number int, days_since_previous int, "
+                         "running_total decimal(22,2)")
+
+
+def version_history(versions: DataFrame, keys: Sequence[str], tracking_column: str) -> DataFrame:
+    """Every version of each key with the time it was valid: from its own ``tracking_column`` to the next version's.
+
+    ``versions`` holds one row for each key and tracking value. The last version has no end and is current.
+    """
+    following = F.lead(tracking_column).over(Window.partitionBy(*keys).orderBy(tracking_column))
+    others = [column for column in versions.columns if column not in (*keys, tracking_column)]
+    return versions.select(*keys, F.col(tracking_column).alias("valid_from"), following.alias("valid_to"),
+                           following.isNull().alias("is_current"), *others)
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """``table.column`` names a row of ``parent`` by its first column."""
+    table: str
+    column: str
+    parent: str
+
+
+def with_broken_keys(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey],
+                     keep: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Each table with ``broken_keys``: its foreign key columns that point to no row without broken keys.
+
+    A row that depends on a broken one is thus broken too. Parents come before their children in ``tables``. Null keys
+    point to nothing and hold. ``keep`` stores a judged table under its name, as its children read it again.
+    """
+    judged: dict[str, DataFrame] = {}
+    for name, rows in tables.items():
+        broken = []
+        for key in (key for key in foreign_keys if key.table == name):
+            parent = judged[key.parent]
+            found = parent.where(F.size("broken_keys") == 0).select(F.col(parent.columns[0]).alias(key.column)).distinct()
+            rows = rows.join(found.withColumn(f"_has_{key.column}", F.lit(True)), key.column, "left")
+            broken.append((key.column, F.col(key.column).isNotNull() & F.col(f"_has_{key.column}").isNull()))
+        broken.sort(key=lambda flag: tables[name].columns.index(flag[0]))
+        judged[name] = keep(name, rows.select(*tables[name].columns, array_of_names(broken).alias("broken_keys")))
+    return judged

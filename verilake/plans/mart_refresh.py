@@ -15,18 +15,17 @@ row disappears.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import array_of_names
 from verilake.operators import marts as M
 from verilake.operators.loads import conform_to_schema, split_rejects
 from verilake.plans.suites import MARTS
 from verilake.sources.files import staged
-from verilake.sources.layers import LayeredTable, same_key
+from verilake.sources.layers import LayeredTable, changed_rows
 
 Tables = Mapping[str, DataFrame]
 
@@ -196,17 +195,6 @@ def create_marts(spark: SparkSession, sources: Tables, as_of: dt.date, root: str
         mart_table(spark, root, name).create(fitting(spark, build(sources, as_of), name))
 
 
-def changed_rows(rebuilt: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rebuilt rows that are new or differ, with ``change`` and ``changed_columns``. Null equals only null."""
-    known = stored.select(*[F.col(name).alias(f"_{name}") for name in stored.columns], F.lit(True).alias("_known"))
-    pairs = known.select(*[F.col(f"_{key}").alias(key) for key in keys], *[name for name in known.columns if name[1:] not in keys])
-    joined = rebuilt.join(pairs, same_key(rebuilt, pairs, keys), "left").drop(*[pairs[key] for key in keys])
-    added = F.col("_known").isNull()
-    differing = array_of_names([(name, ~added & ~F.col(name).eqNullSafe(F.col(f"_{name}"))) for name in rebuilt.columns if name not in keys])
-    return (joined.select(*rebuilt.columns, F.when(added, "added").otherwise("changed").alias("change"), differing.alias("changed_columns"))
-            .where((F.col("change") == "added") | (F.size("changed_columns") > 0)))
-
-
 def refresh_mart(spark: SparkSession, name: str, sources: Tables, new: Tables, as_of: dt.date, root: str) -> DataFrame:
     """Bring one stored mart up to date; return the rows added or changed as mart, row_key, change and changed_columns."""
     table, keys = mart_table(spark, root, name), MART_KEYS[name]

@@ -10,11 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verilake.functions.columns import percent
-from verilake.operators.validation import check_assertions, pair_facts
+from verilake.functions.columns import percent, with_scalars
+from verilake.operators.validation import check_assertions, compare_tables, execution_evidence, pair_facts, profile_table
 from verilake.plans.etl import LoadOutcome
 from verilake.plans.records import RunHistory
 from verilake.sources.files import staged
@@ -102,6 +102,11 @@ def assertion_verdicts(spark: SparkSession, scenarios: DataFrame, tables: Mappin
     return check_assertions(scenarios.select("scenario_id", *PAIR, "assertions"), facts, PAIR)
 
 
+def _skips(column: str) -> Column:
+    """Whether a scenario's text says that it is about an empty table."""
+    return F.coalesce(F.lower(F.col(column)).contains("empty"), F.lit(False))
+
+
 def run_scenarios(spark: SparkSession, scenarios: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One verdict per scenario.
 
@@ -121,8 +126,7 @@ def run_scenarios(spark: SparkSession, scenarios: DataFrame, tables: Mapping[str
     base = (scenarios.join(F.broadcast(facts), PAIR, "left")
             .join(F.broadcast(outcomes), "test_query", "left")
             .join(tally, "scenario_id", "left"))
-    skip_count = F.coalesce(F.lower(F.col("expected_output")).contains("empty"), F.lit(False))
-    skip_empty = F.coalesce(F.lower(F.col("scenario_name")).contains("empty"), F.lit(False))
+    skip_count, skip_empty = _skips("expected_output"), _skips("scenario_name")
     findings = (F.col("all_findings") - F.when(skip_count, F.col("count_findings")).otherwise(0)
                 - F.when(skip_empty, F.col("empty_findings")).otherwise(0))
     broken = F.col("target_rows").isNull() | F.col("query_error").isNotNull()
@@ -142,6 +146,38 @@ def run_scenarios(spark: SparkSession, scenarios: DataFrame, tables: Mapping[str
         .cast("bigint").alias("expected_count"))
 
 
+def scenario_reports(spark: SparkSession, scenarios: DataFrame, tables: Mapping[str, DataFrame],
+                     verdicts: DataFrame | None = None, sample_rows: int = 10) -> DataFrame:
+    """Each scenario's verdict with what it rests on, to be stored beside it.
+
+    Adds to ``run_scenarios``: ``found``, the findings it counts; ``assertions``, each with its verdict; ``profile``, the target's
+    columns with their nulls, distinct values and spread; and ``evidence``, both sides' row counts, checksums and first
+    rows. Scenarios whose tables are missing have none of these but their assertions. Findings, profiles and
+    evidence are computed once for each pair of tables.
+    """
+    verdicts = verdicts if verdicts is not None else run_scenarios(spark, scenarios, tables)
+    keys, parts = [F.col(name) for name in PAIR], []
+    for source, target in _pairs(scenarios):
+        if source not in tables or target not in tables:
+            continue
+        one, other = tables[source], tables[target]
+        rows = {"all_found": compare_tables(one, other), "profile": profile_table(other, approximate=True),
+                "evidence": execution_evidence({"source": (source, one), "target": (target, other)}, other.columns[0], sample_rows)}
+        facts = [df.agg(F.sort_array(F.collect_list(F.struct(*df.columns))).alias(name)) for name, df in rows.items()]
+        parts.append(reduce(with_scalars, facts).select(F.lit(source).alias(PAIR[0]), F.lit(target).alias(PAIR[1]), *rows))
+    judged = (assertion_verdicts(spark, scenarios, tables).groupBy("scenario_id")
+              .agg(F.sort_array(F.collect_list(F.struct("position", "assertion", "verdict"))).alias("assertions")))
+    named = scenarios.select("scenario_id", *keys, "scenario_name", "category", _skips("expected_output").alias("_no_count"),
+                             _skips("scenario_name").alias("_no_empty"))
+    report = verdicts.join(named, "scenario_id").join(judged, "scenario_id", "left")
+    if not parts:
+        return report.drop("_no_count", "_no_empty")
+    counted = F.filter("all_found", lambda found: ~((found["type"] == "COUNT_MISMATCH") & F.col("_no_count"))
+                       & ~((found["type"] == "EMPTY_RESULT") & F.col("_no_empty")))
+    return (report.join(F.broadcast(reduce(DataFrame.unionByName, parts)), PAIR, "left")
+            .withColumn("found", F.when(F.col("status") != "ERROR", counted)).drop("all_found", "_no_count", "_no_empty"))
+
+
 def validation_summary(results: DataFrame) -> DataFrame:
     """Per rule and overall: scenarios, passed, failed, errors and pass rate."""
     agg = results.rollup("rule_name").agg(

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from verilake.functions.columns import array_of_names
 from verilake.session import new_run_id
 from verilake.sources.files import in_stored_types, table_exists
 
@@ -32,6 +33,17 @@ def same_key(one: DataFrame, other: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(Column.__and__, [one[key].eqNullSafe(other[key]) for key in keys])
 
 
+def changed_rows(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that are new or differ, with ``change`` and ``changed_columns``. Null equals only null."""
+    known = stored.select(*[F.col(name).alias(f"_{name}") for name in stored.columns], F.lit(True).alias("_known"))
+    pairs = known.select(*[F.col(f"_{key}").alias(key) for key in keys], *[name for name in known.columns if name[1:] not in keys])
+    joined = rows.join(pairs, same_key(rows, pairs, keys), "left").drop(*[pairs[key] for key in keys])
+    added = F.col("_known").isNull()
+    differing = array_of_names([(name, ~added & ~F.col(name).eqNullSafe(F.col(f"_{name}"))) for name in rows.columns if name not in keys])
+    return (joined.select(*rows.columns, F.when(added, "added").otherwise("changed").alias("change"), differing.alias("changed_columns"))
+            .where((F.col("change") == "added") | (F.size("changed_columns") > 0)))
+
+
 class LayeredTable:
     """A table at ``path`` with at most one row for each value of ``keys``."""
 
