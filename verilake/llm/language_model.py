@@ -29,7 +29,7 @@ from verilake.llm.staging import broadcast_if_small, run_folder, written
 from verilake.llm.words import Text, mix, segment_sums, signed, slices, text_of
 
 ORDER = 4
-GROUP_BYTES = 16 << 20
+GROUP_BYTES = 8 << 20
 QUANTILE, MARGIN = 0.99, 1.25
 PRIOR_CHARACTERS = 100
 # How far a word must raise the log odds of toxic text, with so many documents of the usual mixture added to its own.
