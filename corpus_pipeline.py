@@ -24,8 +24,12 @@ def likely_text(spark: SparkSession, documents: DataFrame, folder: str) -> DataF
 
 
 def good_lines(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that fail the base rules or are mostly boilerplate."""
-    return keep_good(documents, train_field(documents, spark.read.parquet(f"{folder}/labels.parquet")))
+    """Drops documents that fail the base rules or are mostly boilerplate.
+
+    The labelling of lines is learnt from the folder's documents, as few bad ones are left by now.
+    """
+    labelled = spark.read.parquet(f"{folder}/documents.parquet")
+    return keep_good(documents, train_field(labelled, spark.read.parquet(f"{folder}/labels.parquet")))
 
 
 def single_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
@@ -34,8 +38,8 @@ def single_copies(spark: SparkSession, documents: DataFrame, folder: str) -> Dat
 
 
 def fresh_passages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Cuts passages of 400 bytes and more that occur more than once."""
-    return cut_repeated_bytes(documents)
+    """Cuts passages that an earlier document has too. 50 words take about 200 bytes or more, so longer passages are found whole."""
+    return cut_repeated_bytes(documents, window=200)
 
 
 def packed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

@@ -67,10 +67,13 @@ def window_hashes(text: Text, window: int) -> tuple[np.ndarray, np.ndarray, np.n
             text.bounds)
 
 
-def repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
-    """The texts, other columns as ``row``, and the ``spans`` of places where a repeated string of ``window`` bytes starts."""
+def repeated_bytes(documents: DataFrame, window: int = 400, keep_first: bool = False) -> DataFrame:
+    """The texts, other columns as ``row``, and the ``spans`` of places where a repeated string of ``window`` bytes starts.
+
+    With ``keep_first`` only strings that also start in a document with a smaller id count.
+    """
     return repeated_windows(documents, partial(find_spans, window=window), partial(window_hashes, window=window),
-                            later_only=False, job="suffix_dedup")
+                            later_only=keep_first, job="suffix_dedup")
 
 
 def removal_mask(text: Text, spans: pa.Array, window: int) -> np.ndarray:
@@ -108,10 +111,11 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
     return repeated_bytes(documents, window).select(F.col("row.doc_id").cast("long").alias("doc_id"), "text", "spans").mapInArrow(results, SCHEMA + ", kept binary")
 
 
-def cut_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
+def cut_repeated_bytes(documents: DataFrame, window: int = 400, keep_first: bool = True) -> DataFrame:
     """``documents`` with repeated strings taken out of ``text`` and n_chars, if there, set to its new length.
 
-    Works as ``remove_repeated_bytes``. A character that a cut splits goes whole. All other columns stay as they are.
+    Works as ``remove_repeated_bytes``, but the document with the least id keeps its copy unless ``keep_first`` is
+    off, so no passage leaves the corpus altogether. A null id counts as the greatest. A character that a cut splits goes whole. All other columns stay as they are.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -120,7 +124,7 @@ def cut_repeated_bytes(documents: DataFrame, window: int = 400) -> DataFrame:
             texts = [text.data[a:b][kept[a:b]].tobytes().decode(errors="ignore") for a, b in zip(text.bounds, text.bounds[1:])]
             yield pa.record_batch({"row": batch["row"], "text": pa.array(texts, pa.string())})
 
-    found = repeated_bytes(documents, window)
+    found = repeated_bytes(documents, window, keep_first)
     row = found.schema["row"].dataType.simpleString()
     shorter = found.mapInArrow(cut, f"row {row}, text string").select("row.*", "text")
     if "n_chars" in documents.columns:
