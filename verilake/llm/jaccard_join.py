@@ -3,7 +3,9 @@
 The Jaccard distance is a metric, so documents close to each other lie about as far from any
 third. Two sets that are similar enough must share one of their rarest n-grams, counted in a
 fixed number of buckets over the whole corpus. All sets that share such an n-gram form a
-region around one of them, the pivot; a set at the border of several regions is replicated to
+region around one of them, the pivot. Many of them share no more than a passage. So each set also has a
+few parity bits, and two sets differ in at least as many n-grams as their bits do: a set stays in a
+region only if another's bits are near enough. A set at the border of several regions is replicated to
 each that may hold a partner it meets nowhere else. A region too large for a task is split into
 blocks, which are replicated so that every two blocks meet.
 
@@ -30,6 +32,9 @@ from verilake.llm.words import RangeHashes, Text, hashes, lowered, mix, signed,
 BUCKET_BITS = 22
 BLOCK_SHINGLES = 2_000_000
 COMPONENT_PARTS = 64
+LEAST_BITS = 1024
+# Regions of more sets than this are not thinned out by parity bits.
+MOST_COMPARED = 8192
 _SALT = np.uint64(0xA24BAED4963EE407)
 
 
@@ -62,6 +67,91 @@ def _set_ids(found: np.ndarray, row: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return mix(total[ends] - total[ends - sizes], sizes.astype(np.uint64))
 
 
+def parity_bits(found: np.ndarray, row: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each row: whether an odd number of its n-grams fall on each of some bits, about as many bits as n-grams."""
+    widths = np.maximum(LEAST_BITS, 2 ** np.ceil(np.log2(np.maximum(sizes, 1))).astype(np.int64))
+    ends = np.cumsum(widths)
+    places, counts = np.unique((ends - widths)[row] + (found & (widths[row] - 1).astype(np.uint64)).astype(np.int64), return_counts=True)
+    odd = places[counts % 2 == 1]
+    out = np.zeros(int(widths.sum()) // 64, dtype=np.uint64)
+    np.bitwise_or.at(out, odd // 64, np.uint64(1) << (odd % 64).astype(np.uint64))
+    data = out.tobytes()
+    return [data[end - width:end] for end, width in zip(ends // 8, widths // 8)]
+
+
+class FoldedBits:
+    """Parity bits of sets of different sizes, ready to be compared: larger ones also folded to each smaller width."""
+
+    def __init__(self, bits: list[bytes]):
+        self._widths = np.array([len(part) for part in bits], dtype=np.int64) // 8
+        self._folded = {}
+        for width in np.unique(self._widths):
+            members = np.flatnonzero(self._widths >= width)
+            place = np.zeros(len(bits), dtype=np.int64)
+            place[members] = np.arange(len(members))
+            self._folded[width] = place, np.stack([
+                np.bitwise_xor.reduce(np.frombuffer(bits[i], dtype=np.uint64).reshape(-1, width), axis=0) for i in members])
+
+    def apart(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """In how many bits each pair of sets differs."""
+        shared, out = np.minimum(self._widths[one], self._widths[other]), np.zeros(len(one), dtype=np.int64)
+        for width in np.unique(shared):
+            pairs = np.flatnonzero(shared == width)
+            place, folded = self._folded[width]
+            out[pairs] = np.bitwise_count(folded[place[one[pairs]]] ^ folded[place[other[pairs]]]).sum(axis=1, dtype=np.int64)
+        return out
+
+
+def may_link(region: np.ndarray, sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
+    """Marks the sets that may link with another of their region. Sets come in the order of regions, then of sizes.
+
+    Similar sets differ in few n-grams for their sizes, and their bits in no more.
+    """
+    near, at, folded = np.zeros(len(region), dtype=bool), np.arange(len(region)), FoldedBits(bits)
+    for step in range(1, len(region)):
+        at = at[at + step < len(region)]
+        at = at[(region[at] == region[at + step]) & (100 * sizes[at] >= percent * sizes[at + step])]
+        if not len(at):
+            break
+        one = at[~(near[at] & near[at + step])]
+        one = one[(100 + percent) * folded.apart(one, one + step) <= (100 - percent) * (sizes[one] + sizes[one + step])]
+        near[one] = near[one + step] = True
+    return near
+
+
+def thinned(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The rows of whole regions, sorted by region and size, that may link with another."""
+    held, large = None, None
+
+    def kept(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        rows = rows.combine_chunks()
+        near = may_link(rows["pivot"].to_numpy(), rows["n_shingles"].to_numpy(), rows["bits"].to_pylist(), percent)
+        yield from rows.filter(pa.array(near)).drop_columns("bits").to_batches()
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        pivot = rows["pivot"].to_numpy()
+        last = int(np.searchsorted(pivot, pivot[-1]))
+        if large is not None:
+            more = int(np.searchsorted(pivot, large, side="right"))
+            yield from rows[:more].drop_columns("bits").to_batches()
+            rows, last = rows[more:], max(0, last - more)
+            if not len(rows):
+                held = None
+                continue
+            large = None
+        if last:
+            yield from kept(rows[:last])
+        held = rows[last:]
+        if len(held) > MOST_COMPARED:
+            yield from held.drop_columns("bits").to_batches()
+            held, large = None, pivot[-1]
+    if held is not None:
+        yield from kept(held)
+
+
 def _bucket_counts(texts: DataFrame, width: int) -> np.ndarray:
     """How many documents hold an n-gram of each hash bucket: 2^22 numbers, whatever the corpus.
 
@@ -157,22 +247,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
             keys = found[order][rare]
             counts = np.bincount(row[rare], minlength=len(ids))
             ends = np.append(0, np.cumsum(counts)).astype(np.int32)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "set_id": signed(ids),
-                                   "n_shingles": sizes, "rare": pa.ListArray.from_arrays(pa.array(ends), signed(keys))})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "set_id": signed(ids), "n_shingles": sizes,
+                                   "bits": parity_bits(found, row, sizes), "rare": pa.ListArray.from_arrays(pa.array(ends), signed(keys))})
 
     hashed = texts.withColumn("text_hash", F.xxhash64("text"))
     sets = written(hashed.mapInArrow(
-        measure, "doc_id long, text_hash long, set_id long, n_shingles long, rare array<long>"), f"{folder}/sets")
+        measure, "doc_id long, text_hash long, set_id long, n_shingles long, bits binary, rare array<long>"), f"{folder}/sets")
     pivot = F.min("set_id").over(Window.partitionBy("key"))
     regions = (sets.select("set_id", "n_shingles", F.explode("rare").alias("key")).withColumn("pivot", pivot)
                .withColumn("last", F.max("set_id").over(Window.partitionBy("key"))).where("pivot <> last")
                .select("pivot", "set_id", "n_shingles").distinct())
-    # Sets whose sizes differ too much can't link: in the order of sizes, one of the two neighbours must be near enough.
-    by_size = Window.partitionBy("pivot").orderBy("n_shingles", "set_id")
-    smaller, larger = F.lag("n_shingles").over(by_size), F.lead("n_shingles").over(by_size)
-    regions = (regions.withColumn("near", F.coalesce(100 * smaller >= percent * F.col("n_shingles"), F.lit(False))
-                                  | F.coalesce(100 * F.col("n_shingles") >= percent * larger, F.lit(False)))
-               .where("near").drop("near"))
+    bits = sets.select("set_id", "bits").groupBy("set_id").agg(F.first("bits").alias("bits"))
+    regions = (regions.join(bits, "set_id").select("pivot", "set_id", "n_shingles", "bits").repartition("pivot")
+               .sortWithinPartitions("pivot", "n_shingles", "set_id")
+               .mapInArrow(lambda batches: thinned(batches, percent), "pivot long, set_id long, n_shingles long"))
     regions = written(regions, f"{folder}/regions")
     # A set's home is the first of its regions. Sets with one home meet there, so another region that holds only
     # sets with one home is of no use.
@@ -202,7 +290,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75) ->
                                    "shingles": [data[a:b] for a, b in zip(ends, ends[1:])]})
 
     region = "struct<pivot: long, a: int, b: int>"
-    expanded = (hashed.select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash", "text").join(chosen, ["id", "text_hash"]).select("set_id", "regions", "text")
+    chosen = written(chosen, f"{folder}/chosen")
+    named_texts = hashed.select(F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash", "text")
+    # While they are few, only the chosen documents' texts are shuffled.
+    named_texts = named_texts.join(broadcast_if_small(chosen.select("id", "text_hash")), ["id", "text_hash"], "left_semi")
+    expanded = (named_texts.join(chosen, ["id", "text_hash"]).select("set_id", "regions", "text")
                 .mapInArrow(expand, f"set_id long, regions array<{region}>, shingles binary")
                 .select("set_id", "shingles", F.explode("regions").alias("region")).select("region.*", "set_id", "shingles"))
 
