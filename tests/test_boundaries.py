@@ -384,15 +384,18 @@ def test_exact_median_matches_brute_force(spark, seed):
     ints = rng.integers(-5, 5, n)
     rows = [(float(v), int(k)) for v, k in zip(values, ints)] + [(float("nan"), None), (None, None)]
     df = spark.createDataFrame(rows, "x double, k int").repartition(5)
-    got = {r.pos: r.median for r in V.exact_medians(df).collect()}
+    got = {r.pos: r.median for r in V.exact_medians(V.value_counts(df), [0, 1]).collect()}
     assert got[0] == pytest.approx(float(np.median(values)))
     assert got[1] == pytest.approx(float(np.median(ints)))
 
 
-def test_exact_median_widens_a_missed_bracket(spark):
-    df = spark.createDataFrame([(float(v),) for v in [5, 1, 9, 3, 7, 7]], "x double")
-    [row] = V.exact_medians(df, accuracy=10_000_000).collect()
-    assert row.median == 6.0
+@pytest.mark.parametrize("values, median", [
+    ([5, 1, 9, 3, 7, 7], 6.0), ([4], 4.0), ([2, 2, 2], 2.0), ([-1.7e308, 1.7e308, 0.5], 0.5),
+    ([float("-inf"), 1, 2, float("inf")], 1.5), ([1, float("inf"), float("inf")], float("inf")),
+    ([2.0 ** n for n in range(-40, 41)], 1.0)])
+def test_exact_median_of_few_or_spread_values(spark, values, median):
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    assert [row.median for row in V.exact_medians(V.value_counts(df), [0]).collect()] == [median]
 
 
 def test_values_too_wide_for_the_target_are_rejected_not_fatal(spark):

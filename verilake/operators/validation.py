@@ -15,12 +15,13 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from verilake.functions.columns import is_numeric, nan_as_null, null_or_nan, simple_type, with_scalars
 from verilake.functions.digest import checksum_agg
+from verilake.sources.files import staged
 
 FINDING_COLUMNS = ["type", "severity", "column_name", "expected", "actual", "affected_rows",
                    "percentage", "mean", "std"]
@@ -248,73 +249,68 @@ def long_cells(df: DataFrame) -> DataFrame:
     return df.select(cells.alias("c")).select("c.pos", "c.v").where(F.col("v").isNotNull())
 
 
-def distinct_counts(df: DataFrame, approximate: bool = False, relative_error: float = 0.01) -> DataFrame:
-    """(pos, distinct) per column: distinct non-null values.
+def approximate_distinct_counts(df: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """(pos, distinct) per column: about how many distinct non-null values it has.
 
-    Both modes work on the long (column, value) form grouped by column, so any number
-    of columns costs one shuffle instead of one Expand branch per column. Exact mode
-    de-duplicates (map-side first, so repeats never cross the network); approximate
-    mode keeps one HyperLogLog sketch per column (a compact binary buffer, merged
-    across partitions), sized so its standard error is ``relative_error``.
+    One HyperLogLog sketch per column (a compact binary buffer, merged across partitions), sized so
+    its standard error is ``relative_error``.
     """
-    if approximate:
-        lg_k = min(21, max(4, math.ceil(math.log2((1.04 / relative_error) ** 2))))
-        sketches = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(
-            nan_as_null(F.col(f"`{f.name}`"), f.dataType).cast("string"), lg_k)).alias(f"_d{i}")
-            for i, f in enumerate(df.schema.fields)])
-        return sketches.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("pos"), F.col(f"_d{i}").alias("distinct"))
-            for i in range(len(df.columns))])).alias("d")).select("d.*")
-    return long_cells(df).distinct().groupBy("pos").agg(F.count(F.lit(1)).alias("distinct"))
-
-
-def exact_medians(df: DataFrame, accuracy: int = 10_000, max_widenings: int = 4) -> DataFrame:
-    """(pos, median) for every numeric column: the exact median (midpoint of the two
-    middle values for an even count) of its non-null values, NaN excluded.
-
-    Selection, not a global sort: a quantile sketch (rank error n / accuracy) brackets
-    the middle ranks in a value window; values below the window are counted, and only
-    the distinct values inside it are ranked, with their counts, so ties on one value
-    cost one row. Per-task memory is bounded by the window, not by the column. The
-    bracket is checked with per-column counts and widened if it ever misses.
+    lg_k = min(21, max(4, math.ceil(math.log2((1.04 / relative_error) ** 2))))
+    sketches = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(
+        nan_as_null(F.col(f"`{f.name}`"), f.dataType).cast("string"), lg_k)).alias(f"_d{i}")
+        for i, f in enumerate(df.schema.fields)])
+    return sketches.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pos"), F.col(f"_d{i}").alias("distinct"))
+        for i in range(len(df.columns))])).alias("d")).select("d.*")
+
+
+def value_counts(df: DataFrame) -> DataFrame:
+    """(pos, v, k): each column's distinct non-null values as text, and how often each occurs; stored.
+
+    All columns share one shuffle. Repeats are folded before it, and a column's values are dealt over all tasks.
     """
-    numeric = [(i, f) for i, f in enumerate(df.schema.fields) if is_numeric(f.dataType)]
-    if not numeric:
-        return df.sparkSession.createDataFrame([], "pos int, median double")
-    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("pos"),
-                                         nan_as_null(F.col(f"`{f.name}`"), f.dataType).cast("double").alias("x"))
-                                for i, f in numeric]))
-    values = df.select(cells.alias("c")).select("c.pos", "c.x").where(F.col("x").isNotNull())
-    counts = values.groupBy("pos", "x").agg(F.count(F.lit(1)).alias("k"))
-    spread = 2.0 / accuracy
-    for _ in range(max_widenings + 1):
-        lo_p, hi_p = max(0.0, 0.5 - spread), min(1.0, 0.5 + spread)
-        bounds = values.groupBy("pos").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("x", [lo_p, hi_p], accuracy).alias("b"))
-        bounds = bounds.select("pos", "n", F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
-        if lo_p == 0.0:
-            bounds = bounds.withColumn("lo", F.lit(float("-inf")))
-        if hi_p == 1.0:
-            bounds = bounds.withColumn("hi", F.lit(float("inf")))
-        placed = counts.join(F.broadcast(bounds), "pos").groupBy("pos", "n", "lo", "hi").agg(
-            F.coalesce(F.sum(F.when(F.col("x") < F.col("lo"), F.col("k"))), F.lit(0)).alias("below"),
-            F.coalesce(F.sum(F.when(F.col("x").between(F.col("lo"), F.col("hi")), F.col("k"))), F.lit(0))
-            .alias("inside"))
-        first, second = F.floor((F.col("n") - 1) / 2), F.ceil((F.col("n") - 1) / 2)
-        placed = placed.withColumn("r1", first - F.col("below")).withColumn("r2", second - F.col("below"))
-        misses = placed.where((F.col("r1") < 0) | (F.col("r2") >= F.col("inside"))).count()
-        if misses == 0:
-            break
-        spread *= 8
-    window = (counts.join(F.broadcast(placed.select("pos", "lo", "hi", "r1", "r2")), "pos")
-              .where(F.col("x").between(F.col("lo"), F.col("hi"))))
-    ranked = window.withColumn(
-        "end", F.sum("k").over(Window.partitionBy("pos").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)))
-    ranked = ranked.withColumn("start", F.col("end") - F.col("k"))
-    hit1 = F.when((F.col("r1") >= F.col("start")) & (F.col("r1") < F.col("end")), F.col("x"))
-    hit2 = F.when((F.col("r2") >= F.col("start")) & (F.col("r2") < F.col("end")), F.col("x"))
-    return ranked.groupBy("pos").agg(((F.max(hit1) + F.max(hit2)) / 2).alias("median"))
+    return staged(long_cells(df).groupBy("pos", "v").agg(F.count(F.lit(1)).alias("k")), "value_counts")
+
+
+# Parts that a median's window is cut into in each round.
+MEDIAN_BINS = 256
+
+
+def exact_medians(counts: DataFrame, columns: Sequence[int]) -> DataFrame:
+    """(pos, median) of the numeric ``columns`` from their value counts: the exact median (midpoint of the two
+    middle values for an even count).
+
+    Selection by repeated histograms, without a sort: the window of values that holds a middle rank is cut into
+    equal parts, the part with that rank becomes the next window, and the search ends when a window
+    holds one value. A round reads the stored counts and returns at most ``MEDIAN_BINS`` + 2 rows for each search to the
+    driver, whatever the table's size.
+    """
+    spark, infinity = counts.sparkSession, float("inf")
+    values = counts.where(F.col("pos").isin(list(columns))).select("pos", F.col("v").cast("double").alias("x"), "k")
+    finite = F.when(F.abs("x") < infinity, F.col("x"))
+    totals = values.groupBy("pos").agg(F.sum("k").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).collect()
+    # Each search: its column, the rank it wants within its window, and the window's bounds.
+    searches = {(row.pos, side): (rank, row.low, row.high) for row in totals for side, rank in enumerate(((row.n - 1) // 2, row.n // 2))}
+    while any(low < high for _, low, high in searches.values()):
+        windows = spark.createDataFrame([(pos, side, low, high) for (pos, side), (_, low, high) in searches.items() if low < high],
+                                        "pos int, side int, low double, high double")
+        found, ranks = {}, {search: rank for search, (rank, _, _) in searches.items()}
+        inside = values.join(F.broadcast(windows), "pos").where("x between low and high")
+        bounds = inside.groupBy("pos", "side").agg(F.min(finite).alias("first"), F.max(finite).alias("last"))
+        # Halves keep the width of the widest window finite.
+        share = F.try_divide(F.col("x") / 2 - F.col("first") / 2, F.col("last") / 2 - F.col("first") / 2)
+        part = (F.when(F.col("x") == -infinity, -1).when(F.col("x") == infinity, MEDIAN_BINS)
+                .otherwise(F.least(F.lit(MEDIAN_BINS - 1), F.floor(F.coalesce(share, F.lit(0.0)) * MEDIAN_BINS).cast("int"))))
+        parts = (inside.join(F.broadcast(bounds), ["pos", "side"]).groupBy("pos", "side", part.alias("part"))
+                 .agg(F.sum("k").alias("n"), F.min("x").alias("low"), F.max("x").alias("high")).orderBy("part").collect())
+        for row in parts:
+            search = row.pos, row.side
+            if search not in found and ranks[search] < row.n:
+                found[search] = ranks[search], row.low, row.high
+            ranks[search] -= row.n
+        searches |= found
+    return spark.createDataFrame([(pos, (searches[pos, 0][1] + searches[pos, 1][1]) / 2) for pos, side in searches if side == 0],
+                                 "pos int, median double")
 
 
 def profile_table(df: DataFrame, approximate: bool = False, relative_error: float = 0.01) -> DataFrame:
@@ -351,11 +347,15 @@ def profile_table(df: DataFrame, approximate: bool = False, relative_error: floa
         stat("min", i, f).alias("min"), stat("max", i, f).alias("max"), stat("mean", i, f).alias("mean"),
         stat("med", i, f).alias("median"), stat("std", i, f).alias("std")) for i, f in enumerate(fields)]))
     rows = agg.select("_rows", per_column.alias("c")).select("_rows", "c.*")
-    rows = (rows.join(F.broadcast(distinct_counts(df, approximate, relative_error)), "pos", "left")
+    if approximate:
+        distinct = approximate_distinct_counts(df, relative_error)
+    else:
+        counts = value_counts(df)
+        distinct = counts.groupBy("pos").agg(F.count(F.lit(1)).alias("distinct"))
+        medians = exact_medians(counts, [i for i, f in enumerate(fields) if is_numeric(f.dataType)])
+        rows = rows.drop("median").join(F.broadcast(medians), "pos", "left")
+    rows = (rows.join(F.broadcast(distinct), "pos", "left")
             .withColumn("distinct_count", F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint")))
-    if not approximate:
-        rows = (rows.drop("median").join(F.broadcast(exact_medians(df)), "pos", "left")
-                .withColumn("median", F.col("median").cast("double")))
     columns = rows.where(F.col("_rows") > 0).orderBy("pos").select(
         "column_name", "data_type", F.col("_rows").cast("bigint").alias("row_count"),
         F.lit(len(fields)).cast("int").alias("column_count"),
