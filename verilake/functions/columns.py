@@ -51,11 +51,6 @@ def micros_between(start: Column, end: Column) -> Column:
     return (seconds * F.lit(1_000_000)).cast("long")
 
 
-def money(col: Column, precision: int = 38) -> Column:
-    """Cast to a two-place decimal of the given precision."""
-    return col.cast(T.DecimalType(precision, 2))
-
-
 def ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """numerator / denominator rounded half-up; null when the denominator is 0 or null.
 
@@ -79,12 +74,6 @@ def array_of_names(flags: list[tuple[str, Column]]) -> Column:
                     lambda x: x.isNotNull())
 
 
-def with_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast the named columns, keeping column order."""
-    return df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c)
-                       for c in df.columns])
-
-
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a DataFrame that holds exactly one row (a global aggregate) for broadcasting."""
     return F.broadcast(df)

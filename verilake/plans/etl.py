@@ -134,7 +134,7 @@ def run_rule(spark: SparkSession, rule: BusinessRule, tables: Mapping[str, DataF
         tables[name].createOrReplaceTempView(name)
     result = spark.sql(rule.transformation_sql)
     schema = spark.createDataFrame([], rule.target_schema).schema
-    conformed = conform_to_schema(result, schema, reason="rejected_columns")
+    conformed = files.staged(conform_to_schema(result, schema, reason="rejected_columns"), rule.rule_id)
     accepted, rejected = split_rejects(conformed, "rejected_columns")
     files.append_table(accepted, target_path)
     rejected.write.mode("append").parquet(rejects_path)
