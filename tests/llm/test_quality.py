@@ -126,3 +126,16 @@ def test_search_matches_brute_force_with_ties(spark):
                  enumerate([j for j in np.lexsort((np.arange(760), -scores)) if j != i][:20], 1)]
     assert sorted(map(tuple, exact_top_k(frame).collect())) == want
     assert exact_top_k(frame.limit(0)).count() == 0
+
+
+def test_search_ranks_scores_of_any_size(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, (rng.normal(size=5) * 10.0 ** rng.choice([0, 4, 7, 9, 30])).tolist()) for i in range(600)] + [(600, [3e38] * 5)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    codes = np.array([[int(np.floor(x * 64)) for x in np.array(v, dtype=np.float32).astype(float)] for _, v in rows], dtype=object)
+    most, want = (1 << 63) - 1, []
+    for i in range(0, 601, 20):
+        scores = [max(-most, min(most, int(score))) for score in codes @ codes[i]]
+        best = sorted((j for j in range(601) if j != i), key=lambda j: (-scores[j], j))[:20]
+        want += [(i, rank, j, scores[j]) for rank, j in enumerate(best, 1)]
+    assert sorted(map(tuple, exact_top_k(frame).collect())) == want

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 BLOCK_ROWS = 256
 GROUP_VECTORS, GROUP_QUERIES = 8192, 4096
-_PLACE_BITS = 20
+_MOST = (1 << 63) - 1
 
 
 def scaled(vectors: DataFrame, scale: int = 64, others: Sequence[str] = ()) -> DataFrame:
@@ -33,8 +33,8 @@ def scaled(vectors: DataFrame, scale: int = 64, others: Sequence[str] = ()) -> D
             ends = np.append(0, np.cumsum(np.isfinite(values)))
             bounds = np.append(0, np.cumsum(sizes))
             whole = (ends[bounds[1:]] - ends[bounds[:-1]] == sizes) & (sizes > 0)
-            with np.errstate(invalid="ignore"):
-                coded = np.floor(values * scale).astype(np.float64)
+            with np.errstate(invalid="ignore", over="ignore"):
+                coded = np.nan_to_num(np.floor(values * scale))
             yield pa.record_batch({name: batch[name].filter(pa.array(whole)) for name in ("vec_id", *others)}
                                   | {"code": [coded[a:b].tobytes() for a, b, w in zip(bounds, bounds[1:], whole) if w]})
 
@@ -52,39 +52,58 @@ def matrix(codes: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """All inner products of rows of whole numbers; one beyond 64 bits becomes the nearest number within them."""
+    with np.errstate(over="ignore"):
+        reach = np.linalg.norm(queries, axis=1).max(initial=0) * np.linalg.norm(vectors, axis=1).max(initial=0)
+    if reach < 1 << 52:
+        return (queries @ vectors.T).astype(np.int64)
+    if reach < 1 << 62 and max(np.abs(queries).max(), np.abs(vectors).max()) < 1 << 62:
+        return queries.astype(np.int64) @ vectors.astype(np.int64).T
+    whole = [np.array([int(x) for x in part.ravel()], dtype=object).reshape(part.shape) for part in (queries, vectors)]
+    return np.clip(whole[0] @ whole[1].T, -_MOST, _MOST).astype(np.int64)
+
+
+def block_bounds(queries: np.ndarray, vectors: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each query and block a number that no score in the block exceeds, rounding included."""
+    greatest, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
+    with np.errstate(over="ignore", invalid="ignore"):
+        bounds = np.maximum(queries, 0) @ greatest.T + np.minimum(queries, 0) @ least.T
+        slack = np.abs(queries) @ np.maximum(np.abs(greatest), np.abs(least)).T * (queries.shape[1] * 2.0 ** -51)
+        return np.nan_to_num(bounds + slack, nan=np.inf, posinf=np.inf)
+
+
 def search_blocks(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query number, vector number and score of each query's ``k`` best; ``own`` is the query's own vector, or -1.
 
-    Scores and places share one integer, so equal scores fall to the vector that comes first.
+    Equal scores fall to the vector that comes first.
     """
-    n = len(vectors)
-    starts = np.arange(0, n, BLOCK_ROWS)
-    greatest, least = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
-    bounds = np.maximum(queries, 0) @ greatest.T + np.minimum(queries, 0) @ least.T
-    if max(np.abs(bounds).max(), np.abs(np.maximum(queries, 0) @ least.T + np.minimum(queries, 0) @ greatest.T).max()) >= 1 << 42:
-        raise ValueError("scores of 2^42 and more are not supported")
+    starts = np.arange(0, len(vectors), BLOCK_ROWS)
+    bounds = block_bounds(queries, vectors, starts)
     order = np.argsort(-bounds, axis=1, kind="stable")
-    none = np.iinfo(np.int64).min
-    best = np.full((len(queries), k), none)
+    none = -_MOST - 1
+    best, places = np.full((len(queries), k), none), np.full((len(queries), k), len(vectors))
     for turn in range(len(starts)):
-        block = order[:, turn]
-        worst = best[:, -1]
-        active = np.flatnonzero((worst == none) | (bounds[np.arange(len(queries)), block] >= (worst >> _PLACE_BITS)))
+        block, worst = order[:, turn], best[:, -1]
+        active = np.flatnonzero((worst == none) | (bounds[np.arange(len(queries)), block] >= worst))
         if not len(active):
             break
         active = active[np.argsort(block[active], kind="stable")]
         for part in np.split(active, np.flatnonzero(np.diff(block[active])) + 1):
             at = starts[block[part[0]]]
-            found = vectors[at:at + BLOCK_ROWS]
-            places = np.arange(at, at + len(found))
-            coded = ((queries[part] @ found.T).astype(np.int64) << _PLACE_BITS) + ((1 << _PLACE_BITS) - 1 - places)
-            coded[own[part][:, None] == places] = none
-            both = np.concatenate([best[part], coded], axis=1)
-            both.partition(both.shape[1] - k, axis=1)
-            best[part] = -np.sort(-both[:, -k:], axis=1)
+            scores = inner_products(queries[part], vectors[at:at + BLOCK_ROWS])
+            least = worst[part]
+            if scores.shape[1] > k:
+                least = np.maximum(least, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
+            row, column = np.nonzero((scores >= least[:, None]) & (own[part][:, None] != np.arange(at, at + scores.shape[1])))
+            rows = np.append(np.repeat(np.arange(len(part)), k), row)
+            values, found = np.append(best[part], scores[row, column]), np.append(places[part], at + column)
+            # ~x falls as x rises, for the least number too.
+            ranked = np.lexsort((found, ~values, rows))
+            first = ranked[np.searchsorted(rows[ranked], np.arange(len(part)))[:, None] + np.arange(k)]
+            best[part], places[part] = values[first], found[first]
     row, column = np.nonzero(best != none)
-    coded = best[row, column]
-    return row, (1 << _PLACE_BITS) - 1 - (coded & ((1 << _PLACE_BITS) - 1)), coded >> _PLACE_BITS
+    return row, places[row, column], best[row, column]
 
 
 def exact_top_k(vectors: DataFrame, every: int = 20, k: int = 20, scale: int = 64) -> DataFrame:
@@ -94,7 +113,7 @@ def exact_top_k(vectors: DataFrame, every: int = 20, k: int = 20, scale: int = 6
     ``vectors`` needs vec_id and embedding; other columns are ignored. Rows with a null id, a null
     or empty vector, or a null or non-finite component take no part. A vector never finds rows with
     its own id; a repeated id asks once, and is found as often as it occurs. Shorter vectors count
-    as ending in zeros.
+    as ending in zeros. Scores beyond 64 bits count as the nearest number within them.
     """
     coded = scaled(vectors, scale)
     total = vectors.count()
