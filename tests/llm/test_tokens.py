@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from verilake.llm.bpe import encode_and_decode
 from verilake.llm.packing import best_fit_packing
-from verilake.llm.pieces import PATTERN, read_ranks, vocabulary_path
+from verilake.llm.pieces import PATTERN, read_added_tokens, read_ranks, vocabulary_path
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -28,10 +29,25 @@ def test_ids_and_texts_match_the_library(documents, nothing, texts):
     assert encode_and_decode(nothing, vocabulary_path(RANKS)).count() == 0
 
 
-def test_sequences_hold_every_token_once(documents, nothing, texts):
+def test_long_words_are_encoded_whole(spark):
+    rng = random.Random(2)
+    encoding = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=read_ranks(vocabulary_path(RANKS)), special_tokens={})
+    texts = ["".join(rng.choice(letters) for _ in range(size))
+             for letters, size in (("abcdefghijklmnopqrstuvwxyz", 100_000), ("abcXYZéß", 30_000), ("ACGT", 500), ("-", 5_000))]
+    want = {i: hashlib.sha256(np.array(encoding.encode_ordinary(text), dtype="<u4").tobytes()).hexdigest() for i, text in enumerate(texts)}
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.ids_sha256 for r in encode_and_decode(frame, vocabulary_path(RANKS)).collect()} == want
+
+
+def test_sequences_hold_every_token_once(spark, documents, nothing, texts):
     tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    rows = best_fit_packing(documents, vocabulary_path(RANKS), capacity=256).collect()
+    # Made-up texts that spell out the vocabulary's special token, also across the border of two rows.
+    special = [(901, "one <|endoftext|> two"), (902, "<|endoftext|><|endoftext|>"), (903, "some <|endof"), (904, "text|>"),
+               (905, "it's  <|endoftext|>'s  end"), (906, "<|endoftext|"), (907, "<|endoftext|>")]
+    texts = texts + special
+    documents = documents.select("doc_id", "text").union(spark.createDataFrame(special, "doc_id long, text string").coalesce(1))
+    added = read_added_tokens(vocabulary_path("byte_bpe_50k.json"))
+    rows = best_fit_packing(documents, vocabulary_path(RANKS), capacity=256, added=added).collect()
     want = []
     for i, text in texts:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [0]

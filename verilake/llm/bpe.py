@@ -8,9 +8,11 @@ the vocabulary and puts their bytes together by an ordered aggregation.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterable, Iterator
 
+import ahocorasick
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -113,8 +115,34 @@ class Codec:
         self._single = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self._whole = {token: np.uint32(rank).tobytes() for token, rank in ranks.items()}
 
+    @functools.cached_property
+    def _tokens(self) -> ahocorasick.Automaton:
+        """Finds every token of two bytes or more in a text, with its length."""
+        found = ahocorasick.Automaton()
+        for token in self._whole:
+            if len(token) > 1:
+                found.add_word(token.decode("latin-1"), len(token))
+        found.make_automaton()
+        return found
+
+    def _apart(self, piece: bytes) -> list[bytes]:
+        """The piece cut at every place that lies within no token: nothing merges across it."""
+        covered = np.zeros(len(piece) + 1, dtype=np.int64)
+        for last, size in self._tokens.iter(piece.decode("latin-1")):
+            covered[last - size + 2] += 1
+            covered[last + 1] -= 1
+        cuts = [0, *(np.flatnonzero(np.cumsum(covered)[1:len(piece)] == 0) + 1).tolist(), len(piece)]
+        return [piece[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def encode(self, pieces: list[bytes]) -> list[bytes]:
-        """Each piece's ids as little-endian 32-bit integers; a piece that is a token needs no merging."""
+        """Each piece's ids as little-endian 32-bit integers."""
+        parts = [self._apart(piece) if len(piece) > _LONG_PIECE else [piece] for piece in pieces]
+        distinct = list(dict.fromkeys(part for own in parts for part in own))
+        ids = dict(zip(distinct, self._merge(distinct)))
+        return [b"".join(ids[part] for part in own) for own in parts]
+
+    def _merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of pieces that are merged whole; one that is a token itself needs no merging."""
         done = [self._whole.get(piece) for piece in pieces]
         todo = [i for i, ids in enumerate(done) if ids is None]
         for sql, part in ((ENCODE_SQL, [i for i in todo if len(pieces[i]) <= _LONG_PIECE]),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verilake.llm.pieces import PATTERN, PieceEncoder, read_ranks
+from verilake.llm.pieces import PATTERN, PieceEncoder, encode_with_added, read_ranks
 from verilake.llm.staging import run_folder, written
 from verilake.llm.words import slices, text_of, within
 
@@ -80,18 +80,22 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def token_pieces(documents: DataFrame, ranks_path: str, capacity: int, end_id: int = 0) -> DataFrame:
+def token_pieces(documents: DataFrame, ranks_path: str, capacity: int, end_id: int = 0,
+                 added: Mapping[str, int] | None = None) -> DataFrame:
     """The documents' ids, ended by ``end_id``, as pieces of at most ``capacity``: doc_id, piece, start, length, ids_crc32.
 
     Only longer documents are cut. All their pieces are full but the first, which takes what is over.
+    Where a text spells out one of the ``added`` tokens, it gets that token's id.
     """
+    tokens = {token.encode(): number for token, number in (added or {}).items()}
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=read_ranks(ranks_path), special_tokens={})
         encoder = PieceEncoder(lambda pieces: [np.array(encoding.encode_ordinary(piece.decode()), dtype="<u4").tobytes()
                                                for piece in pieces])
         end = np.uint32(end_id).tobytes()
         for batch in slices(batches):
-            ids, rows = encoder.ids(text_of(batch["text"]))
+            ids, rows = encode_with_added(encoder, text_of(batch["text"]), tokens)
             sizes = np.diff(rows) + 1
             counts = -(-sizes // capacity)
             doc, piece = np.repeat(np.arange(len(sizes)), counts), within(counts)
@@ -108,7 +112,7 @@ def token_pieces(documents: DataFrame, ranks_path: str, capacity: int, end_id: i
 
 
 def best_fit_packing(documents: DataFrame, ranks_path: str, capacity: int = 2048, end_id: int = 0,
-                     group_pieces: int = GROUP_PIECES) -> DataFrame:
+                     group_pieces: int = GROUP_PIECES, added: Mapping[str, int] | None = None) -> DataFrame:
     """All documents packed into as few sequences of at most ``capacity`` tokens as the method finds.
 
     One row per piece of a document: where it begins among the document's ids (``start``), its
@@ -117,10 +121,11 @@ def best_fit_packing(documents: DataFrame, ranks_path: str, capacity: int = 2048
     Spark deals the pieces evenly into groups of about ``group_pieces``, each packed by one task;
     a group wastes at most part of its last few sequences. ``documents`` needs doc_id and text;
     other columns are ignored. A null or empty text is a document of the end id alone. Repeated
-    rows are packed as often as they occur, and a null doc_id stays null.
+    rows are packed as often as they occur, and a null doc_id stays null. ``added`` holds tokens outside
+    the ranks, such as a vocabulary's special ones, which texts may spell out.
     """
     spark = documents.sparkSession
-    pieces = written(token_pieces(documents, ranks_path, capacity, end_id), run_folder(spark, "packing"))
+    pieces = written(token_pieces(documents, ranks_path, capacity, end_id, added), run_folder(spark, "packing"))
     groups = -(-pieces.count() // group_pieces)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

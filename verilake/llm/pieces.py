@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -89,6 +91,12 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def read_added_tokens(path: str) -> dict[str, int]:
+    """The tokens that a tokenizer's JSON file adds to its vocabulary, with their ids."""
+    with open(path, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, or in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -123,3 +131,30 @@ class PieceEncoder:
         ends = np.cumsum(counts)
         take = np.arange(ends[-1]) + np.repeat(at[which] - (ends - counts), counts)
         return flat[take], np.append(0, ends)[rows]
+
+
+def encode_with_added(encoder: PieceEncoder, text: Text, added: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """As ``encoder.ids``, but the ``added`` tokens get their own ids wherever a row spells them out.
+
+    The text between them is split as if it stood alone.
+    """
+    whole, found, at = text.data[:text.bounds[-1]].tobytes(), [], 0
+    pattern = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or rb"(?!)")
+    while match := pattern.search(whole, at):
+        row_end = text.bounds[np.searchsorted(text.bounds, match.start(), side="right")]
+        inside = match.end() <= row_end
+        at = match.end() if inside else match.start() + 1
+        if inside:
+            found.append((match.start(), match.end(), added[match[0]]))
+    if not found:
+        return encoder.ids(text)
+    starts, ends, numbers = np.array(found).T
+    # Rows are cut around the tokens. A token's first id is replaced, and its others go.
+    bounds = np.unique(np.concatenate([text.bounds, starts, ends]))
+    ids, parts = encoder.ids(Text(text.data, bounds))
+    first, after = parts[np.searchsorted(bounds, starts)], parts[np.searchsorted(bounds, ends)]
+    ids[first] = numbers
+    kept = np.ones(len(ids), dtype=bool)
+    for a, b in zip(first, after):
+        kept[a + 1:b] = False
+    return ids[kept], np.append(0, np.cumsum(kept))[parts[np.searchsorted(bounds, text.bounds)]]

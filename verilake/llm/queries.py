@@ -17,12 +17,12 @@ from verilake.llm.license_scan import scan_licenses
 from verilake.llm.line_dedup import drop_common_lines
 from verilake.llm.line_quality import line_quality, train_field
 from verilake.llm.packing import best_fit_packing
-from verilake.llm.pieces import vocabulary_path
+from verilake.llm.pieces import read_added_tokens, vocabulary_path
 from verilake.llm.substring_dedup import remove_repeated_words
 from verilake.llm.suffix_dedup import remove_repeated_bytes
 from verilake.llm.topk_search import exact_top_k
 
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS, TOKENIZER = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,7 +73,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    return best_fit_packing(_table(spark, folder, "documents"), vocabulary_path(RANKS), capacity=2048)
+    return best_fit_packing(_table(spark, folder, "documents"), vocabulary_path(RANKS), capacity=2048,
+                            added=read_added_tokens(vocabulary_path(TOKENIZER)))
 
 
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
