@@ -12,8 +12,8 @@ from verilake.llm.jaccard_join import one_of_each_group
 from verilake.llm.language_model import keep_likely
 from verilake.llm.line_quality import keep_good, train_field
 from verilake.llm.packing import best_fit_packing
-from verilake.llm.pieces import vocabulary_path
-from verilake.llm.queries import RANKS
+from verilake.llm.pieces import read_added_tokens, vocabulary_path
+from verilake.llm.queries import RANKS, TOKENIZER
 from verilake.llm.staging import run_folder, written
 from verilake.llm.suffix_dedup import cut_repeated_bytes
 
@@ -44,7 +44,7 @@ def fresh_passages(spark: SparkSession, documents: DataFrame, folder: str) -> Da
 
 def packed(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Packs the documents' tokens into sequences of 2048."""
-    return best_fit_packing(documents, vocabulary_path(RANKS))
+    return best_fit_packing(documents, vocabulary_path(RANKS), added=read_added_tokens(vocabulary_path(TOKENIZER)))
 
 
 STAGES = [
