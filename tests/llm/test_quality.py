@@ -113,6 +113,22 @@ def test_pages_give_their_article_alone(spark):
     assert extract_text(pages.limit(0), train_extractor(pages.limit(0))).count() == 0
 
 
+def test_pages_without_telling_names_give_their_article(spark, data_root):
+    # Made-up pages: wrappers and headers with misleading names, menus and adverts without any name.
+    text = ("<p>The council met on Monday to discuss the new bridge, which is to open in May. Costs have risen, members said.</p>"
+            "<p>Work began two years ago. It was to end last autumn, but floods came first.</p>")
+    menu = "<div class=x1><ul><li><a href=/a>Home</a></li><li><a href=/b>News</a></li><li><a href=/c>Sport</a></li></ul></div>"
+    advert = "<div class=x2>Buy cheap shoes today</div>"
+    pages = [f"<div class='has-sidebar'><article><h1>Bridge to open</h1>{text}</article></div>",
+             f"<nav><a href=/>Home</a></nav><article><header class='entry-header'><h1>Bridge to open</h1></header>{text}</article>",
+             f"{menu}{advert}<article><h1>Bridge to open</h1>{text}</article>",
+             f"{menu}{advert}<div class=x3><h1>Bridge to open</h1>{text}</div><div class=x4>All about us</div>"]
+    want = "\n\n".join(["Bridge to open", *text.removeprefix("<p>").removesuffix("</p>").split("</p><p>")])
+    frame = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    for sample in (frame, spark.read.parquet(f"{data_root}/sf0.01/pages.parquet")):
+        assert {r.text for r in extract_text(frame, train_extractor(sample)).collect()} == {want}
+
+
 def test_search_matches_brute_force_with_ties(spark):
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=6).round(1).tolist()) for i in range(700)] + [(i, [0.5] * 6) for i in range(700, 760)]

@@ -1,16 +1,18 @@
 """Main text of web pages, by boosted trees over the elements of the page.
 
-Each element gets features of its own and of all it holds: how dense text and links are, its
-tag and the words in its class and id, its depth and its place among its siblings. The trees
-tell how likely it is part of the main text. Decoding then decides from the root down, so that
-nothing inside a dropped element is kept, whichever choice for the whole page is likeliest.
+Each element gets features of its own and of all it holds: how dense text and links are, what its
+tag and the words in its class and id speak for, its depth and its place among its siblings. The
+trees tell how likely it belongs to the main text if the element around it does. Decoding goes
+from the root down, so nothing inside a dropped element is kept.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,22 @@ SIDE_WORDS = frozenset("ad ads advert adverts advertisement advertising banner b
                        "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 MAIN_TAGS = frozenset("article main".split())
 MAIN_WORDS = frozenset("article body content entry main post story text".split())
+# How many elements each listed word counts for before any page is seen.
+PRIOR = 4
+# From these log-odds on, an element's words tell which part it is.
+TELLING = 2.0
+
+# Common layouts for the trees to learn from besides the sample. {menu} is a list of links, {line} a few words, {text} paragraphs.
+LAYOUTS = (
+    "<header class=top><p>{line}</p></header><nav><ul>{menu}</ul></nav><div class='wrapper has-sidebar'><article class=post>"
+    "<header class=entry-header><h1>{line}</h1></header><div>{text}</div><div class=share>{line}</div></article><aside><p>{line}</p>"
+    "<ul>{menu}</ul></aside></div><section id=comments><p>{line}</p><p>{line}</p></section><footer><p>{line}</p></footer>",
+    "<div class=menu><ul>{menu}</ul></div><div class=promo>{line}</div><main><h1>{line}</h1>{text}<h2>{line}</h2>{text}<ul><li>{line}</li>"
+    "<li>{line}</li></ul><form><p>{line}</p></form></main><div class=ad>{line}</div><div class=footer>{line}</div>",
+    "<div id=page><div class=navbar>{menu}</div><div class=row><article><h1>{line}</h1><p>{line}</p><section><h2>{line}</h2>{text}</section>"
+    "<section>{text}<blockquote>{line}</blockquote></section><div class=related><ul>{menu}</ul></div></article><div class=sidebar>{line}"
+    "<ul>{menu}</ul></div></div><div class=cookie>{line}</div></div>",
+)
 
 
 class Page:
@@ -101,15 +119,15 @@ class Page:
         self.links.append(0)
         self._open.append(len(self.tags) - 1)
 
-    def features(self) -> np.ndarray:
-        """One row for each element."""
+    def features(self, words: Mapping[str, float]) -> np.ndarray:
+        """One row for each element; ``words`` tells what tags and attribute words speak for."""
         n = len(self.tags)
         size, stops, links, blocks = np.zeros(n), np.zeros(n), np.array(self.links, dtype=float), np.zeros(n)
         for owner, text in zip(self.owners, self.blocks):
             size[owner] += len(text)
             stops[owner] += text.count(".") + text.count(",")
             blocks[owner] += 1
-        parts, depth, inside, order, siblings, aside = np.ones(n), *np.zeros((5, n))
+        parts, depth, order, siblings = np.ones(n), *np.zeros((3, n))
         for i in range(n - 1, 0, -1):
             for values in (size, stops, links, blocks, parts):
                 values[self.parents[i]] += values[i]
@@ -118,64 +136,101 @@ class Page:
         for i in range(1, n):
             parent = self.parents[i]
             depth[i] = depth[parent] + 1
-            inside[i] = inside[parent] or self._main(i)
-            aside[i] = aside[parent] or self.side(i, bool(inside[i]))
             order[i] = seen[parent] / siblings[parent]
             seen[parent] += 1
-        own = np.array([(self._main(i), tag in PARAGRAPHS, tag in ("ul", "ol", "li"), tag == "div")
-                        for i, tag in enumerate(self.tags)], dtype=float)
-        around = siblings[np.maximum(self.parents, 0)]
-        return np.column_stack([aside, own, inside, depth, order, around, np.log1p(size), size / parts, links / np.maximum(size, 1),
-                                stops / np.maximum(size, 1), blocks / parts, size / max(size[0], 1)])
-
-    def side(self, i: int, inside: bool = False) -> bool:
-        """Whether an element's tag or attributes name a part around the main text."""
-        return (self.tags[i] in SIDE_TAGS or self.tags[i] == "header" and not inside
-                or bool(self.names[i] & SIDE_WORDS) and self.tags[i] not in MAIN_TAGS)
-
-    def _main(self, i: int) -> bool:
-        return self.tags[i] in MAIN_TAGS or bool(self.names[i] & MAIN_WORDS) and not self.names[i] & SIDE_WORDS
+        named = np.array([words.get(f"<{tag}>", 0.0) + (sum(words.get(name, 0.0) for name in names) if names else 0.0)
+                          for tag, names in zip(self.tags, self.names)])
+        kind = np.array([(tag in PARAGRAPHS, tag in ("ul", "ol", "li"), tag[0] == "h" and tag[1:].isdigit()) for tag in self.tags], dtype=float)
+        around = np.maximum(self.parents, 0)
+        linked = links / np.maximum(size, 1)
+        return np.column_stack([named, named[around], kind, depth, order, siblings[around], np.log1p(size), size / parts, linked, linked[around],
+                                stops / np.maximum(size, 1), blocks / parts, size / max(size[0], 1), size / np.maximum(size[around], 1)])
+
+    def words(self, i: int) -> Iterable[str]:
+        """An element's tag, in brackets, and the words of its attributes."""
+        return (f"<{self.tags[i]}>", *self.names[i])
 
     def marked(self) -> np.ndarray:
-        """What the page's own marks say: 0 for elements in or under a side part, or outside the page's article, if it has one."""
+        """What the page's own marks say: 0 for elements in or under a side part, or outside the page's article, if it has one.
+
+        An element that holds the article is no side part, whatever its name.
+        """
         n = len(self.tags)
         clean, inside, holds = np.ones(n, dtype=bool), np.zeros(n, dtype=bool), np.zeros(n, dtype=bool)
-        for i in range(1, n):
-            inside[i] = inside[self.parents[i]] or self.tags[i] in MAIN_TAGS
-            clean[i] = clean[self.parents[i]] and not self.side(i, bool(inside[i]))
         for i in range(n - 1, 0, -1):
             holds[i] |= self.tags[i] in MAIN_TAGS
             holds[self.parents[i]] |= holds[i]
+        for i in range(1, n):
+            inside[i] = inside[self.parents[i]] or self.tags[i] in MAIN_TAGS
+            clean[i] = clean[self.parents[i]] and (holds[i] or not self._side(i, bool(inside[i])))
         return clean & (inside | holds | (not holds[0]))
 
+    def _side(self, i: int, inside: bool) -> bool:
+        """Whether an element's tag or attributes name a part around the main text; an article's own header is none."""
+        names = self.names[i] - {"header"} if inside else self.names[i]
+        return self.tags[i] in SIDE_TAGS or self.tags[i] == "header" and not inside or bool(names & SIDE_WORDS)
+
     def main_text(self, log_odds: np.ndarray) -> str:
-        """The blocks of the likeliest choice in which every kept element's ancestors are kept."""
-        n = len(self.tags)
-        keep, drop = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
-        with_parts, without = keep.copy(), drop.copy()
-        for i in range(n - 1, 0, -1):
-            with_parts[self.parents[i]] += max(with_parts[i], without[i])
-            without[self.parents[i]] += without[i]
-        kept = np.ones(n, dtype=bool)
-        for i in range(1, n):
-            kept[i] = kept[self.parents[i]] and with_parts[i] >= without[i]
+        """The blocks of the elements that are likelier kept than not, as are all elements around them."""
+        kept = np.ones(len(self.tags), dtype=bool)
+        for i in range(1, len(kept)):
+            kept[i] = kept[self.parents[i]] and log_odds[i] >= 0
         return "\n\n".join(text for owner, text in zip(self.owners, self.blocks) if kept[owner])
 
 
-def train_extractor(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Boosted:
-    """Trees fitted to the elements of up to ``sample`` pages, those whose address has the least hash.
+class Extractor(NamedTuple):
+    """What tags and attribute words speak for (log-odds); trees for elements whose words tell something, and for all others."""
+
+    words: dict[str, float]
+    named: Boosted
+    unnamed: Boosted
+
+    def log_odds(self, rows: np.ndarray) -> np.ndarray:
+        telling, odds = np.abs(rows[:, 0]) >= TELLING, np.zeros(len(rows))
+        odds[telling], odds[~telling] = self.named.log_odds(rows[telling]), self.unnamed.log_odds(rows[~telling])
+        return odds
+
+
+def lessons() -> list[Page]:
+    """The layouts, filled with filler text of several lengths."""
+    pages = []
+    for size in (1, 4, 12, 40):
+        line = "Some words in a row, " * (1 + size // 6)
+        text = "".join(f"<p>{'This is a sentence. ' * (size + k)}</p>" for k in range(1 + size // 8))
+        menu = "<li><a href=/>Some page</a></li>" * size
+        pages += [Page(layout.format(line=line, text=text, menu=menu)) for layout in LAYOUTS]
+    return pages
 
-    The elements' labels come from the pages' own marks: tags and attribute words that name menus,
-    adverts, comments and other parts around an article. An element without text counts little.
+
+def train_extractor(pages: DataFrame, sample: int = SAMPLE_PAGES) -> Extractor:
+    """Trees fitted to the elements of common layouts and of up to ``sample`` pages, those whose address has the least hash.
+
+    Labels come from the pages' own marks: tags and attribute words that name menus, adverts,
+    comments and other parts around an article. A second set of trees sees the pages without these
+    marks and learns to tell their parts by text, links and place.
     """
     rows = (pages.where("html is not null").select("html").orderBy(F.xxhash64("html")).limit(sample)).toArrow()
     found = [Page(source) for source in rows["html"].to_pylist()]
-    if not found:
-        found = [Page("<article><p>Text.</p></article><nav>Menu</nav>")]
-    return fit(np.concatenate([page.features() for page in found]), np.concatenate([page.marked() for page in found]).astype(float))
-
-
-def extract_text(pages: DataFrame, model: Boosted) -> DataFrame:
+    # Where nothing is marked as a side part, nothing can be learnt about telling parts apart.
+    found = [page for page in found if not page.marked().all()]
+    found += lessons() * max(1, len(found) // 20)
+    kept, dropped = Counter(dict.fromkeys(MAIN_WORDS, PRIOR)), Counter(dict.fromkeys(SIDE_WORDS, PRIOR))
+    labels, open_parts = [], []
+    for page in found:
+        label = page.marked()
+        # Only elements whose surroundings are kept come up for a decision.
+        part = np.flatnonzero(label[np.maximum(page.parents, 0)])[1:]
+        for i in part:
+            (kept if label[i] else dropped).update(page.words(i))
+        labels.append(label[part].astype(float))
+        open_parts.append(part)
+    words = {word: float(np.log((kept[word] + 1) / (dropped[word] + 1))) for word in kept | dropped}
+    every = np.concatenate(labels)
+    trees = (fit(np.concatenate([page.features(known)[part] for page, part in zip(found, open_parts)]), every) for known in (words, {}))
+    return Extractor(words, *trees)
+
+
+def extract_text(pages: DataFrame, model: Extractor) -> DataFrame:
     """Per page: page_id, url, the main ``text`` and its length in code points.
 
     Character references are decoded, white space in a block becomes one space, and blocks are joined
@@ -186,7 +241,7 @@ def extract_text(pages: DataFrame, model: Boosted) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             found = [Page(source or "") for source in batch["html"].to_pylist()]
-            features = [page.features() for page in found]
+            features = [page.features(model.words) for page in found]
             odds = np.split(model.log_odds(np.concatenate(features)), np.cumsum([len(part) for part in features])[:-1])
             texts = [page.main_text(part) for page, part in zip(found, odds)]
             yield pa.record_batch({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
