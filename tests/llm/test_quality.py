@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from verilake.llm.html_text import extract_text, train_extractor
 from verilake.llm.language_model import classify_quality, gram_counts, keep_likely, kneser_ney
-from verilake.llm.license_scan import NOTICES, scan_licenses
+from verilake.llm.license_scan import NOTICES, read_notices, scan_licenses
 from verilake.llm.line_quality import keep_good, line_quality, train_field
 from verilake.llm.topk_search import exact_top_k
 
@@ -102,6 +102,19 @@ def test_close_and_changed_notices_are_all_found(spark):
     assert [r.license for r in got if r.doc_id == 2] == ["BSD"]
 
 
+def test_whole_licences_and_headers_are_told_apart(spark, tmp_path):
+    known = [(name, text.replace("{", "").replace("}", "")) for name, text in read_notices()]
+    rows = [(i, f"Copyright someone. {text} Some code follows here.") for i, (_, text) in enumerate(known)]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.first_word, r.coverage) for r in got) == [(i, name, 2, 1.0) for i, (name, _) in enumerate(known)]
+    # A made-up licence, read from a file of the user's own.
+    own = tmp_path / "own.json"
+    own.write_text('{"House-1": ["You may read this text at home on {Sundays} only."]}')
+    texts = spark.createDataFrame([(1, "You may read this text at home on Sundays only."), (2, "You may read this text at home on Mondays only.")],
+                                  "doc_id long, text string")
+    assert [(r.doc_id, r.license) for r in scan_licenses(texts, read_notices(own)).collect()] == [(1, "House-1")]
+
+
 def test_pages_give_their_article_alone(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies.</div>"
             "<article><h1>Caf&eacute; &amp; bar</h1><p>One\n  line,<br>two <b>lines</b>.<p>Next one.</article>"

@@ -3,14 +3,19 @@
 A text is aligned with a template at the words that occur once in both. The longest sequence of
 such anchors that keeps its order splits text and template into gaps, which are aligned in turn.
 The share of the template's words that found a partner is the notice's coverage.
+
+Templates are one-line notices (``NOTICES``) and the licences and file headers in licenses.json.
+More can be read from a file of the same form.
 """
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from math import ceil
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,7 @@ from verilake.llm.words import Text, hashes, lowered, slices, text_of, words_of
 
 SCHEMA = "doc_id long, license string, first_word long, n_words long, coverage double"
 LEAST_COVERAGE = 0.75
+LICENSES = Path(__file__).with_name("licenses.json")
 
 # Public licence notices, by the identifier in common use.
 NOTICES = {
@@ -40,6 +46,12 @@ _EDGE = np.zeros(256, dtype=bool)
 _EDGE[list(b".,;:!?\"'()[]<>*#")] = True
 
 
+def read_notices(path: str | Path = LICENSES) -> list[tuple[str, str]]:
+    """(licence, text) pairs of a JSON file that lists each licence's texts. Words in braces have to be found, as they tell licences apart."""
+    with open(path, encoding="utf-8") as file:
+        return [(name, text) for name, texts in json.load(file).items() for text in texts]
+
+
 def patience(text: list, template: list) -> list[tuple[int, int]]:
     """Pairs of equal words (place in the text, place in the template), both rising."""
     pairs, todo = [], [(0, len(text), 0, len(template))]
@@ -95,16 +107,18 @@ def _whole_versions() -> dict[int, int]:
 
 
 class Template:
-    """A notice's words; those of four letters or more, which tell where to align; and the names and
-    versions, which tell licences apart: words after the first with a capital or digit in front."""
+    """A notice's words; those of four letters or more, which tell where to align; and those which tell licences
+    apart: the words in braces or, where there are none, names and versions (a capital or digit in front, not the first word)."""
 
     def __init__(self, name: str, notice: str):
+        marked = {at for at, word in enumerate(notice.split()) if word.startswith("{")}
+        notice = notice.replace("{", "").replace("}", "")
         text = text_of(pa.array([notice]))
         self.name = name
         self.versions = _whole_versions()
         self.words = [self.versions.get(word, word) for word in plain_words(text)[0].tolist()]
         plain = [word.strip(".,;:\"()") for word in notice.split()]
-        self.telling = {at for at, word in enumerate(plain) if at and (word[:1].isupper() or word[:1].isdigit()) and word.lower() not in _COMMON}
+        self.telling = marked or {at for at, word in enumerate(plain) if at and (word[:1].isupper() or word[:1].isdigit()) and word.lower() not in _COMMON}
         long = [word for word, plain in zip(self.words, notice.split()) if len(plain.strip(".,;:\"()")) >= 4]
         self.signal = np.array(sorted(set(long)), dtype=np.uint64)
 
@@ -136,16 +150,18 @@ class Template:
                 yield row, first, last, len(pairs)
 
 
-def scan_licenses(documents: DataFrame, notices: dict[str, str] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
+def scan_licenses(documents: DataFrame, notices: Iterable[tuple[str, str]] | None = None,
+                  least: float = LEAST_COVERAGE) -> DataFrame:
     """One row for each licence notice found: doc_id, license, its first word's place, its length in words, its coverage.
 
     A notice counts if at least ``least`` of its template's words are found in order, among them the
     licence's name and version; case and punctuation don't matter. Whole texts are read, and a text can hold several notices. Where notices
     of several licences cover the same words, the one with the most matched words is given.
+    ``notices`` are (licence, text) pairs; by default, all that this module knows.
     ``documents`` needs doc_id and text; other columns are ignored. Null and empty texts give no rows,
     repeated rows repeat theirs, and a null doc_id stays null.
     """
-    templates = [Template(name, notice) for name, notice in notices.items()]
+    templates = [Template(name, notice) for name, notice in notices or [*NOTICES.items(), *read_notices()]]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
