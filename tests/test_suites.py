@@ -59,6 +59,38 @@ def test_category_suite_finds_shares_that_do_not_add_up(spark, sources):
     assert not found["R8.2"][1] and found["R8.1"][1]
 
 
+# Defects planted in every row of a mart, as SQL by column. With all rows repeated, each check of the suite has to fail.
+DEFECTS = {
+    "product_performance": {"total_revenue": "total_revenue + 1000", "total_units_sold": "0", "revenue_rank": "revenue_rank * 2",
+                            "product_id": "-1", "performance_score": "101", "stock_turnover_rate": "-1"},
+    "monthly_sales_summary": {"total_revenue": "total_revenue + 1", "growth_rate": "growth_rate + 7", "top_product_id": "-1",
+                              "total_orders": "0", "total_customers": "CAST(NULL AS BIGINT)"},
+    "financial_reconciliation": {"total_amount": "-1", "gateway_success_rate": "gateway_success_rate + 1",
+                                 "transaction_fees": "transaction_fees + 1"},
+    "inventory_status": {"stock_status": "'None'", "product_id": "-1", "current_stock": "-5", "needs_reorder": "false",
+                         "total_value": "total_value + 1"},
+    "customer_orders_fact": {"order_year": "order_year + 1", "net_amount": "net_amount + 1", "customer_id": "-1", "product_id": "-1",
+                             "order_status": "'cancelled'"},
+}
+
+
+@pytest.mark.parametrize("name", DEFECTS)
+def test_every_check_of_a_suite_finds_its_defect(sources, name):
+    mart = suites.MARTS[name][0](sources, marts.AS_OF)
+    # The tables hold stock that no movement explains and lines of unknown products, so two checks fail on sound marts too.
+    assert {check for check, (_, passed) in suite(name, mart, sources).items() if not passed} <= {"R6.1", "R7.5"}
+    broken = mart.withColumns({column: F.expr(defect) for column, defect in DEFECTS[name].items()})
+    found = suite(name, broken.unionByName(broken), sources)
+    assert [check for check, (_, passed) in found.items() if passed] == []
+
+
+def test_date_bounds_of_suites_reach_the_scan(spark, sources, capsys):
+    for name, column in (("daily_sales_summary", "order_date"), ("financial_reconciliation", "transaction_date")):
+        mart = suites.MARTS[name][0](sources, marts.AS_OF)
+        suites.run_check_suite(name, mart, sources, marts.AS_OF).explain(mode="formatted")
+        assert f"LessThan({column}," in capsys.readouterr().out
+
+
 def test_every_suite_reports_its_checks(spark, sources):
     report = suites.all_check_suites(sources, marts.AS_OF)
     counts = {r.suite: r.n for r in report.groupBy("suite").agg(F.count(F.lit(1)).alias("n")).collect()}

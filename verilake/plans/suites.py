@@ -69,6 +69,11 @@ def _label(suite: str, mart: DataFrame, described: Checks) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _until(column: str, last_day: Column) -> Column:
+    """Times up to the end of a day, as a bound on the raw timestamp that reaches the scan."""
+    return F.col(column) < F.date_add(last_day, 1).cast("timestamp_ntz")
+
+
 def _active_customers(customers: DataFrame) -> DataFrame:
     return customers.where((F.col("status") == "active") & (F.col("is_deleted") == F.lit(False)))
 
@@ -116,8 +121,7 @@ def product_performance_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_
 
 
 def daily_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
-    orders = src["shop_orders"].where(F.col("order_date").isNotNull()
-                                      & (F.to_date("order_date") <= F.lit(as_of)))
+    orders = src["shop_orders"].where(_until("order_date", F.lit(as_of)))
     first_day = orders.agg(F.min(F.to_date("order_date")).alias("_first"))
     customers_per_day = (orders.groupBy(F.to_date("order_date").alias("sales_date"))
                          .agg(F.count_distinct("customer_id").alias("total_customers")))
@@ -166,9 +170,8 @@ def monthly_sales_summary_suite(mart: DataFrame, src: Mapping[str, DataFrame], a
 
 
 def financial_reconciliation_suite(mart: DataFrame, src: Mapping[str, DataFrame], as_of: dt.date) -> Checks:
-    day = F.to_date("transaction_date")
-    in_scope = src["payment_txns"].where((day > F.add_months(F.lit(as_of), -12)) & (day <= F.lit(as_of))
-                                         & F.col("payment_gateway").isNotNull())
+    in_scope = src["payment_txns"].where(~_until("transaction_date", F.add_months(F.lit(as_of), -12))
+                                         & _until("transaction_date", F.lit(as_of)) & F.col("payment_gateway").isNotNull())
     return [
         ("total_amount matches the transactions of the window",
          C.check_total(in_scope, "amount", mart, "total_amount", "R5.1")),
