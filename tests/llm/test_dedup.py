@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
 from verilake.llm.jaccard_join import near_duplicates, one_of_each_group, parity_bits, thinned
+from verilake.llm.repeats import window_rows
 from verilake.llm.substring_dedup import remove_repeated_words
-from verilake.llm.suffix_dedup import cut_repeated_bytes, remove_repeated_bytes
+from verilake.llm.suffix_dedup import cut_repeated_bytes, remove_repeated_bytes, window_hashes
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LAST = 1 << 63
@@ -71,6 +74,17 @@ def test_the_first_document_keeps_its_passage(documents, nothing, texts):
     assert cut_repeated_bytes(nothing).count() == 0
 
 
+def test_comparing_every_window_of_a_batch_takes_little_memory():
+    texts = ["".join(map(chr, row)) for row in np.random.default_rng(3).integers(97, 123, (1000, 4000))]
+    batch = pa.record_batch({"doc_id": np.arange(1000), "tag": np.arange(1000, dtype=np.int32), "text": texts,
+                             "spans": [[{"place": 0, "size": 3801}]] * 1000})
+    tracemalloc.start()
+    rows = sum(part.num_rows for part in window_rows([batch], partial(window_hashes, window=200), later_only=True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == 3801 * 1000 and peak < 150_000_000
+
+
 def test_near_duplicates_link_as_brute_force_does(documents, nothing, texts):
     sets = []
     for _, text in texts:
