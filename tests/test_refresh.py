@@ -8,8 +8,10 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from verilake.operators import marts as M
 from verilake.plans import mart_refresh
 from verilake.plans.suites import MARTS
+from verilake.session import work_root
 from verilake.sources import files
 from verilake.sources.layers import LayeredTable
 from verilake.sources.tables import read_table
@@ -74,3 +76,18 @@ def test_refreshed_marts_equal_rebuilt_ones(spark, data_root, scratch):
             for key, row in now.items() if old.get(key) != row}, name
     nothing = {name: df.limit(0) for name, df in sources.items()}
     assert mart_refresh.refresh_marts(spark, sources, nothing, AS_OF, scratch).count() == 0
+
+
+def test_a_mart_is_written_once_and_only_if_it_fits(spark, scratch):
+    table = mart_refresh.mart_table(spark, scratch, "category_performance")
+    mart = spark.createDataFrame([("Books", 3)], "category string, total_products int")
+    for name, kind in (part.split(" ") for part in M.TARGET_SCHEMAS["category_performance"].split(", ")[2:]):
+        mart = mart.withColumn(name, F.lit("7").cast("string" if kind == "string" else "decimal(38,2)"))
+    copies = f"{work_root(spark).removeprefix('file:')}/verilake/staged/category_performance/*"
+    before = glob.glob(copies)
+    table.create(mart_refresh.fitting(spark, mart, "category_performance"))
+    assert table.read().first().revenue_rank == 7 and glob.glob(copies) == before
+    wrong = mart.withColumn("market_share_percent", F.lit("1000.00").cast("decimal(38,2)"))
+    with pytest.raises(Exception, match="market_share_percent can't hold 1000.00"):
+        table.create(mart_refresh.fitting(spark, wrong, "category_performance"))
+    assert len(table.commits()) == 1 and table.read().count() == 1

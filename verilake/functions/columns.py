@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,11 +69,12 @@ def percent(part: Column, whole: Column, scale: int = 2) -> Column:
 
 
 def array_of_names(flags: list[tuple[str, Column]]) -> Column:
-    """An array of the names whose flag is true, in the order given."""
+    """An array of the names whose flag is true, in the order given. Rows without a true flag, mostly nearly all, build no array."""
+    none = F.array().cast("array<string>")
     if not flags:
-        return F.array().cast("array<string>")
-    return F.filter(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags]),
-                    lambda x: x.isNotNull())
+        return none
+    names = F.filter(F.array(*[F.when(flag, F.lit(name)) for name, flag in flags]), lambda x: x.isNotNull())
+    return F.when(reduce(Column.__or__, [flag for _, flag in flags]), names).otherwise(none)
 
 
 def one_row(df: DataFrame) -> DataFrame:

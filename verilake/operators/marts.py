@@ -165,10 +165,10 @@ def product_figures(products: DataFrame, items: DataFrame, orders: DataFrame) ->
         F.max("order_date").alias("last_sale_date"),
     )
     month_revenue = (lines.where(F.col("order_date").isNotNull())
-                     .groupBy("product_id", F.date_format("order_date", "yyyy-MM").alias("month"))
+                     .groupBy("product_id", F.trunc("order_date", "month").alias("month"))
                      .agg(F.coalesce(F.sum("line_total"), _zero()).alias("revenue")))
     best_month = month_revenue.groupBy("product_id").agg(
-        F.min_by("month", F.struct((-F.col("revenue")).alias("r"), F.col("month").alias("m")))
+        F.date_format(F.min_by("month", F.struct((-F.col("revenue")).alias("r"), F.col("month").alias("m"))), "yyyy-MM")
         .alias("best_selling_month"))
     active = products.where(F.col("is_active") == F.lit(True)).select(
         "product_id", "product_name", "category", "brand", F.col("stock_quantity").alias("current_stock"), "is_active")

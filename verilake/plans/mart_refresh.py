@@ -22,9 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verilake.operators import marts as M
-from verilake.operators.loads import conform_to_schema, split_rejects
 from verilake.plans.suites import MARTS
-from verilake.sources.files import staged
+from verilake.sources.files import in_stored_types, staged
 from verilake.sources.layers import LayeredTable, changed_rows
 
 Tables = Mapping[str, DataFrame]
@@ -175,13 +174,8 @@ REBUILD: dict[str, Callable[[Tables, Tables, DataFrame, dt.date], DataFrame]] =
 
 
 def fitting(spark: SparkSession, mart: DataFrame, name: str) -> DataFrame:
-    """The rows in the mart's declared types, stored; fails if a value doesn't fit."""
-    schema = spark.createDataFrame([], M.TARGET_SCHEMAS[name]).schema
-    accepted, rejected = split_rejects(staged(conform_to_schema(mart, schema), name), "rejected_columns")
-    misfits = rejected.count()
-    if misfits:
-        raise ValueError(f"{misfits} rows of {name} don't fit its columns")
-    return accepted
+    """The rows in the mart's declared types. A value that doesn't fit fails the job that writes them."""
+    return in_stored_types(mart, spark.createDataFrame([], M.TARGET_SCHEMAS[name]).schema)
 
 
 def mart_table(spark: SparkSession, root: str, name: str) -> LayeredTable:
