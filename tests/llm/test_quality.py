@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+from verilake.llm import language_model
 from verilake.llm.html_text import extract_text, train_extractor
-from verilake.llm.language_model import classify_quality, gram_counts, keep_likely, kneser_ney
+from verilake.llm.language_model import classify_quality, gram_counts, keep_likely, kneser_ney, score_common, table_of, wanted_keys
 from verilake.llm.license_scan import NOTICES, read_notices, scan_licenses
 from verilake.llm.line_quality import keep_good, line_quality, train_field
 from verilake.llm.topk_search import exact_top_k
+from verilake.llm.words import text_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LABELS = "doc_id long, quality int, toxic int"
@@ -69,6 +74,35 @@ def test_perplexity_uses_every_ngram_of_the_model(spark):
     assert math.isclose(got, want, rel_tol=1e-6)
 
 
+def test_rare_ngrams_have_the_chances_of_the_whole_model(spark, documents, monkeypatch):
+    labels = spark.createDataFrame([(i * 3 + 1, 1, 0) for i in range(0, 45, 2)], LABELS)
+    verdicts = []
+    for most in (0, 300, 1 << 19):
+        monkeypatch.setattr(language_model, "COMMON_GRAMS", most)
+        rows = classify_quality(documents, labels).collect()
+        verdicts.append(sorted((str(r.doc_id), r.kept, round(r.perplexity or 0, 6), round(r.limit, 6)) for r in rows))
+    assert verdicts[0] == verdicts[1] == verdicts[2] and len({perplexity for _, _, perplexity, _ in verdicts[0]}) > 20
+
+
+def test_only_runs_with_rare_ngrams_leave_their_place():
+    # Made-up rows; the common n-grams are those of the first one.
+    rows = ["the end is near", "the end, is near", "", "abc", "the énd is near", "nothing of it"]
+    text = text_of(pa.array(rows))
+    known = wanted_keys(text_of(pa.array(rows[:1])))
+    sizes, logs, runs = score_common(text, table_of(known, np.full(len(known), 0.5), np.ones(len(known))))
+    assert sizes.tolist() == [len(row) for row in rows]
+    assert runs.to_pylist() == [[], ["end, is"], [], [], ["he énd "], ["nothing of it"]]
+    assert np.allclose(logs / math.log(0.5), [12, 9, 0, 0, 8, 0])
+
+
+def test_texts_are_not_shuffled_for_their_verdicts(spark):
+    documents, plan = spark.createDataFrame([(1, "some words", "en")], "doc_id long, text string, lang string"), io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        classify_quality(documents, spark.createDataFrame([(1, 1, 0)], LABELS)).explain(mode="formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
+
+
 def test_texts_without_labels_or_words_are_kept(spark, documents, nothing, texts):
     assert keep_likely(documents, spark.createDataFrame([], LABELS)).count() == len(texts)
     labels = spark.createDataFrame([(1, 1, 0), (4, 1, None), (7, 1, 1), (None, 1, 0)], LABELS)

@@ -1,9 +1,10 @@
 """Quality classifier: the perplexity of texts under an n-gram model of trusted text.
 
 The model is an interpolated, modified Kneser-Ney model of characters. Its counts cover every
-trusted text and are made and joined by Spark, dealt by n-gram. Documents are scored in groups of
-a few megabytes: a group's distinct n-grams are joined with the whole model, and what is found goes
-to the task that scores the group. So no task or driver holds the model, and no n-gram is left out.
+trusted text and are made and joined by Spark, dealt by n-gram. The most frequent n-grams, a bounded
+number, are scored where a text lies. Only the runs of text with others are dealt to groups: a group's
+distinct n-grams are joined with the whole model, and what is found goes to the task that scores the
+group. So no task or driver holds the model, no n-gram is left out, and most text stays in place.
 A document is rejected if its perplexity lies beyond what trusted documents of its language show.
 
 A few insults in normal prose don't move the perplexity. So words and word pairs are also counted in
@@ -18,18 +19,21 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from verilake.llm.license_scan import plain_words
 from verilake.llm.pieces import code_points
 from verilake.llm.staging import broadcast_if_small, run_folder, written
-from verilake.llm.words import Text, mix, segment_sums, signed, slices, text_of
+from verilake.llm.words import Text, covered, gathered, mix, segment_sums, signed, slices, text_of
 
 ORDER = 4
 GROUP_BYTES = 8 << 20
+# How many of the longest n-grams every task gets, at 16 bytes each.
+COMMON_GRAMS = 1 << 19
 QUANTILE, MARGIN = 0.99, 1.25
 PRIOR_CHARACTERS = 100
 # How far a word must raise the log odds of toxic text, with so many documents of the usual mixture added to its own.
@@ -146,17 +150,29 @@ def _keys(code: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return key
 
 
-def keyed(model: DataFrame) -> DataFrame:
-    """(key, chance, weight) for the n-grams of a model."""
+def keyed(model: DataFrame, order: int = ORDER) -> DataFrame:
+    """(key, chance, weight, n) for the n-grams of a model; only the longest have an ``n``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             code, bounds = _characters(text_of(batch["gram"]))
             sizes, keys = np.diff(bounds), np.zeros(batch.num_rows, dtype=np.uint64)
             for size in np.unique(sizes):
                 keys[sizes == size] = _keys(code, bounds[1:][sizes == size] - 1, int(size))
-            yield pa.record_batch({"key": signed(keys), "chance": batch["chance"], "weight": batch["weight"]})
+            yield pa.record_batch({"key": signed(keys), "chance": batch["chance"], "weight": batch["weight"], "n": batch["n"]})
 
-    return model.where("gram <> ''").select("gram", "chance", "weight").mapInArrow(run, "key long, chance double, weight double")
+    longest = F.when(F.length("gram") == order, F.col("n")).alias("n")
+    return (model.where("gram <> ''").select("gram", "chance", "weight", longest)
+            .mapInArrow(run, "key long, chance double, weight double, n long"))
+
+
+def common_grams(model: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and chances of a keyed model's longest n-grams; of more than ``most``, about as many of the most frequent ones."""
+    longest = model.where("n is not null")
+    total = longest.count()
+    if total > most:
+        longest = longest.where(F.col("n") > longest.agg(F.percentile_approx("n", 1 - most / total, 10_000)).first()[0])
+    found = longest.select("key", "chance").toArrow()
+    return found["key"].to_numpy().view(np.uint64), found["chance"].to_numpy()
 
 
 def _one_of_each(keys: np.ndarray) -> np.ndarray:
@@ -180,8 +196,8 @@ def wanted_keys(text: Text, order: int = ORDER) -> np.ndarray:
                                      for back in (0, 1) if size + back <= order]))
 
 
-def perplexities(text: Text, table: Table, order: int = ORDER) -> np.ndarray:
-    """Each row's perplexity a character, over all its characters but the first few; NaN for rows shorter than that."""
+def log_chances(text: Text, table: Table, order: int = ORDER) -> np.ndarray:
+    """The sum of the log chances of each row's characters, all but the first few."""
     code, bounds = _characters(text)
     todo = np.flatnonzero(_position(bounds) >= order - 1)
     chance = np.ones(len(code))
@@ -192,10 +208,34 @@ def perplexities(text: Text, table: Table, order: int = ORDER) -> np.ndarray:
         # What the longer forms don't show is left to the shorter one, as far as the context allows.
         todo = todo[~known]
         chance[todo] *= table.weights[table.find(_keys(code, todo - 1, size - 1))] if size > 1 else _UNSEEN
-    total = np.append(0, np.cumsum(np.log(np.maximum(chance, 1e-30))))
-    sizes = np.diff(bounds) - order + 1
-    with np.errstate(invalid="ignore", divide="ignore"):
-        return np.where(sizes > 0, np.exp(-(total[bounds[1:]] - total[bounds[:-1]]) / sizes), np.nan)
+    return _row_sums(np.log(np.maximum(chance, 1e-30)), bounds)
+
+
+def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    total = np.append(0, np.cumsum(values))
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def score_common(text: Text, common: Table, order: int = ORDER) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """Each row's number of characters, the log chances that ``common`` n-grams give, and the runs of text left to the whole model.
+
+    A run begins with the context of its first character. Runs that would overlap are one, so they never exceed the text.
+    """
+    code, first = code_points(text)
+    bounds = np.searchsorted(first, text.bounds)
+    places = np.flatnonzero(_position(bounds) >= order - 1)
+    own = common.chances[common.find(_keys(code, places, order))]
+    others = places[own == 0]
+    fresh = np.diff(others, prepend=-order) >= order
+    starts, ends = others[fresh], others[np.append(fresh, True)[1:]] + 1
+    logs = np.zeros(len(code))
+    logs[places[own > 0]] = np.log(own[own > 0])
+    logs[covered(starts, ends, len(code))] = 0
+    edges = np.append(first, text.bounds[-1])
+    begin, end = edges[starts - order + 1], edges[ends]
+    offsets = np.append(0, np.cumsum(end - begin)).astype(np.int32)
+    runs = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(gathered(text.data, begin, end)))
+    return np.diff(bounds), _row_sums(logs, bounds), pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, bounds), pa.int32()), runs)
 
 
 def trusted(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -257,32 +297,52 @@ def toxic_phrases(documents: DataFrame, good: DataFrame, labels: DataFrame) -> n
     return keys[counts + prior * n_bad > needed * (table.chances[table.find(keys)] + prior * n_good)]
 
 
-def _scored(documents: DataFrame, model: DataFrame, name: str, phrases: Broadcast[np.ndarray]) -> DataFrame:
-    """``documents`` with two more columns: the perplexity of ``text`` under a keyed model, and whether it holds any of ``phrases``."""
-    group = _free_name("group", documents)
+def _scored(documents: DataFrame, model: DataFrame, common: Broadcast[tuple[np.ndarray, np.ndarray]], name: str,
+            phrases: Broadcast[np.ndarray], with_text: bool = True) -> DataFrame:
+    """``documents`` with three more columns: the number of characters of ``text`` (``{name}_size``), its perplexity a character
+    under a keyed model, null for texts of fewer than ORDER, and whether it holds any of ``phrases`` (``{name}_toxic``).
+
+    ``common`` has the keys and chances of the model's most frequent n-grams. Unless ``with_text``, the column ``text`` is left out.
+    """
+    group, rest = _free_name("group", documents), f"{name}_rest"
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     dealt = documents.withColumn(group, F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // GROUP_BYTES + 1)))
+    kept = [field for field in documents.schema if with_text or field.name != "text"]
+    results = [*kept, StructField(f"{name}_size", LongType()), StructField(name, DoubleType()), StructField(f"{name}_toxic", BooleanType())]
+
+    def begin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, chances = common.value
+        table, members = table_of(keys, chances, np.ones(len(keys))), _members(phrases.value)
+        for batch in slices(batches):
+            text = text_of(batch["text"])
+            sizes, logs, runs = score_common(text, table)
+            words, bounds = _phrases(text) if len(phrases.value) else (np.zeros(0, dtype=np.uint64), np.zeros(len(text.bounds), dtype=np.int64))
+            toxic = segment_sums(members.chances[members.find(words)] > 0, bounds) > 0
+            yield pa.record_batch({field.name: batch[field.name] for field in kept}
+                                  | {f"{name}_size": sizes, name: logs, f"{name}_toxic": toxic, group: batch[group], rest: runs})
+
+    def runs_of(rows: pa.Table) -> Iterator[Text]:
+        for batch in slices(pa.table({"text": pc.list_flatten(rows[rest])}).combine_chunks().to_batches()):
+            yield text_of(batch["text"])
 
     def ask(rows: pa.Table) -> pa.Table:
-        parts = [wanted_keys(text_of(batch["text"])) for batch in slices(rows.to_batches())]
-        keys = np.unique(np.concatenate(parts))
+        keys = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *map(wanted_keys, runs_of(rows))]))
         return pa.table({"asking": pa.repeat(rows[group][0], len(keys)), "key": signed(keys)})
 
     def score(found: pa.Table, rows: pa.Table) -> pa.Table:
         columns = [found[column].to_numpy() if found.num_rows else np.zeros(0) for column in ("key", "chance", "weight")]
         table = table_of(columns[0].astype(np.int64).view(np.uint64), *columns[1:])
-        members, values, toxic = _members(phrases.value), [], []
-        for batch in slices(rows.to_batches()):
-            text = text_of(batch["text"])
-            values.append(perplexities(text, table))
-            keys, bounds = _phrases(text) if len(phrases.value) else (np.zeros(0, dtype=np.uint64), np.zeros(len(text.bounds), dtype=np.int64))
-            toxic.append(segment_sums(members.chances[members.find(keys)] > 0, bounds) > 0)
-        return (rows.drop_columns([group]).append_column(name, pa.array(np.concatenate(values), from_pandas=True))
-                .append_column(f"{name}_toxic", pa.array(np.concatenate(toxic))))
+        logs = np.concatenate([np.zeros(0), *(log_chances(text, table) for text in runs_of(rows))])
+        total = rows[name].to_numpy() + _row_sums(logs, np.append(0, np.cumsum(pc.list_value_length(rows[rest]).to_numpy())))
+        scored = rows[f"{name}_size"].to_numpy() - ORDER + 1
+        values = np.where(scored > 0, np.exp(-total / np.maximum(scored, 1)), np.nan)
+        return (rows.set_column(rows.column_names.index(name), name, pa.array(values, from_pandas=True))
+                .select([field.name for field in results]))
 
-    asked = dealt.groupBy(group).applyInArrow(ask, "asking long, key long")
-    return (asked.join(model, "key").groupBy("asking").cogroup(dealt.groupBy(group))
-            .applyInArrow(score, StructType([*documents.schema, StructField(name, DoubleType()), StructField(f"{name}_toxic", BooleanType())])))
+    begun = dealt.mapInArrow(begin, StructType([*results, dealt.schema[group], StructField(rest, ArrayType(StringType()))]))
+    asked = begun.groupBy(group).applyInArrow(ask, "asking long, key long")
+    return (asked.join(model.select("key", "chance", "weight"), "key").groupBy("asking").cogroup(begun.groupBy(group))
+            .applyInArrow(score, StructType(results)))
 
 
 def _by_language(known: DataFrame, value: Column, folder: str) -> tuple[DataFrame, float | None]:
@@ -305,9 +365,9 @@ def _steadied(perplexity: str, typical: str, size: Column) -> Column:
 
 
 def with_limits(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN,
-                perplexity: str = "perplexity", limit: str = "limit") -> DataFrame:
+                perplexity: str = "perplexity", limit: str = "limit", with_text: bool = True) -> DataFrame:
     """``documents`` with three more columns: each text's perplexity, whether its words are toxic (``{perplexity}_toxic``),
-    and the limit of its language.
+    and the limit of its language. Unless ``with_text``, the column ``text`` is left out.
 
     Short texts' perplexities are drawn towards the median of trusted documents in their language.
     The limit is the ``quantile`` of the trusted documents' perplexities in the language, times
@@ -317,13 +377,16 @@ def with_limits(documents: DataFrame, labels: DataFrame, quantile: float = QUANT
     folder, typical = run_folder(spark, "perplexity"), f"{limit}_typical"
     good = trusted(documents, labels)
     model = written(keyed(kneser_ney(gram_counts(good.select("text")))), f"{folder}/model")
+    common = spark.sparkContext.broadcast(common_grams(model, COMMON_GRAMS))
     none, phrases = (spark.sparkContext.broadcast(keys) for keys in (np.zeros(0, dtype=np.uint64), toxic_phrases(documents, good, labels)))
-    known = written(_scored(good, model, "perplexity", none).select("lang", F.length("text").alias("size"), "perplexity"), f"{folder}/trusted")
+    known = written(_scored(good, model, common, "perplexity", none, with_text=False).select("lang", "perplexity_size", "perplexity"), f"{folder}/trusted")
     medians = _by_language(known, F.percentile_approx("perplexity", 0.5, 10_000), f"{folder}/medians")
-    known = _with_language_value(known, medians, "typical").withColumn("perplexity", _steadied("perplexity", "typical", F.col("size")))
+    known = _with_language_value(known, medians, "typical").withColumn("perplexity", _steadied("perplexity", "typical", F.col("perplexity_size")))
     limits = _by_language(known, F.percentile_approx("perplexity", quantile, 10_000) * margin, f"{folder}/limits")
-    scored = _with_language_value(_scored(documents.withColumn("text", F.col("text").cast("string")), model, perplexity, phrases), medians, typical)
-    return _with_language_value(scored.withColumn(perplexity, _steadied(perplexity, typical, F.length("text"))).drop(typical), limits, limit)
+    scored = _scored(documents.withColumn("text", F.col("text").cast("string")), model, common, perplexity, phrases, with_text)
+    steadied = (_with_language_value(scored, medians, typical)
+                .withColumn(perplexity, _steadied(perplexity, typical, F.col(f"{perplexity}_size"))).drop(typical, f"{perplexity}_size"))
+    return _with_language_value(steadied, limits, limit)
 
 
 def classify_quality(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, margin: float = MARGIN) -> DataFrame:
@@ -335,7 +398,7 @@ def classify_quality(documents: DataFrame, labels: DataFrame, quantile: float =
     without trusted text everything is kept. Repeated rows give repeated results; a null doc_id stays null.
     """
     narrow = documents.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text")
-    return (with_limits(narrow, labels, quantile, margin).drop("text")
+    return (with_limits(narrow, labels, quantile, margin, with_text=False)
             .withColumn("kept", _likely("perplexity", "limit")).drop("perplexity_toxic"))
 
 
