@@ -6,6 +6,7 @@ import contextlib
 import io
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from verilake.llm import language_model
 from verilake.llm.html_text import extract_text, train_extractor
-from verilake.llm.language_model import classify_quality, gram_counts, keep_likely, kneser_ney, score_common, table_of, wanted_keys
+from verilake.llm.language_model import classify_quality, common_scores, gram_counts, gram_rows, keep_likely, kneser_ney, score_common, table_of, wanted_keys
 from verilake.llm.license_scan import NOTICES, read_notices, scan_licenses
-from verilake.llm.line_quality import keep_good, line_quality, train_field
+from verilake.llm.line_quality import keep_good, line_features, line_quality, measure, train_field
 from verilake.llm.topk_search import exact_top_k
 from verilake.llm.words import text_of
 
@@ -44,6 +45,17 @@ def test_base_measures_match_brute_force(spark, documents, nothing, texts):
     assert line_quality(nothing, field).count() == 0
 
 
+def test_line_features_of_many_texts_take_little_memory():
+    texts = ["".join(map(chr, row)) for row in np.random.default_rng(6).choice([10, 32, 97, 98, 99, 100], (800, 6000), p=[0.01, 0.19, 0.2, 0.2, 0.2, 0.2])]
+    whole = measure(text_of(pa.array(texts)))
+    tracemalloc.start()
+    features, lines = line_features([pa.record_batch({"text": texts})])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.array_equal(features, whole.features) and np.array_equal(lines, whole.lines)
+    assert peak < 100_000_000
+
+
 def test_classifiers_hold_on_labels_they_did_not_see(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
@@ -95,6 +107,17 @@ def test_only_runs_with_rare_ngrams_leave_their_place():
     assert np.allclose(logs / math.log(0.5), [12, 9, 0, 0, 8, 0])
 
 
+def test_counting_and_scoring_a_batch_take_little_memory():
+    batch = pa.record_batch({"text": ["".join(map(chr, row)) for row in np.random.default_rng(5).integers(97, 105, (1000, 6000))]})
+    table = table_of(np.arange(1, 9, dtype=np.uint64), np.full(8, 0.5), np.ones(8))
+    for run in (gram_rows, lambda batches: (part for part, _ in common_scores(batches, table, table))):
+        tracemalloc.start()
+        rows = sum(part.num_rows for part in run([batch]))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows >= 1000 and peak < 80_000_000
+
+
 def test_texts_are_not_shuffled_for_their_verdicts(spark):
     documents, plan = spark.createDataFrame([(1, "some words", "en")], "doc_id long, text string, lang string"), io.StringIO()
     with contextlib.redirect_stdout(plan):

@@ -14,7 +14,7 @@ toxic and in trusted documents, and a document with one that clearly speaks for
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, Stri
 from verilake.llm.license_scan import plain_words
 from verilake.llm.pieces import code_points
 from verilake.llm.staging import broadcast_if_small, run_folder, written
-from verilake.llm.words import Text, covered, gathered, mix, segment_sums, signed, slices, text_of
+from verilake.llm.words import SHORT_SLICE_BYTES, Text, covered, gathered, mix, segment_sums, signed, slices, text_of
 
 ORDER = 4
 GROUP_BYTES = 8 << 20
@@ -77,20 +77,22 @@ def table_of(keys: np.ndarray, chances: np.ndarray, weights: np.ndarray) -> Tabl
                  np.append(np.nan_to_num(weights[order], nan=1), 1), first, bits)
 
 
+def gram_rows(batches: Iterable[pa.RecordBatch], order: int = ORDER) -> Iterator[pa.RecordBatch]:
+    """(gram, n) for the runs of ``order`` characters of each slice of text."""
+    for batch in slices(batches, limit=SHORT_SLICE_BYTES):
+        code, bounds = _characters(text_of(batch["text"]))
+        ends = np.flatnonzero(_position(bounds) >= order - 1)
+        key = code[ends].astype(np.uint64)
+        for k in range(1, order):
+            key = mix(key, code[ends - k].astype(np.uint64))
+        _, first, counts = np.unique(key, return_index=True, return_counts=True)
+        grams = np.ascontiguousarray(code[ends[first][:, None] + np.arange(1 - order, 1)].astype(np.uint32))
+        yield pa.record_batch({"gram": [gram.tobytes().decode("utf-32-le") for gram in grams], "n": counts})
+
+
 def gram_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     """(gram, n) for every run of ``order`` characters of the texts; runs don't cross rows."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            code, bounds = _characters(text_of(batch["text"]))
-            ends = np.flatnonzero(_position(bounds) >= order - 1)
-            key = code[ends].astype(np.uint64)
-            for k in range(1, order):
-                key = mix(key, code[ends - k].astype(np.uint64))
-            _, first, counts = np.unique(key, return_index=True, return_counts=True)
-            grams = np.ascontiguousarray(code[ends[first][:, None] + np.arange(1 - order, 1)].astype(np.uint32))
-            yield pa.record_batch({"gram": [gram.tobytes().decode("utf-32-le") for gram in grams], "n": counts})
-
-    return texts.mapInArrow(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(partial(gram_rows, order=order), "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _characters(text: Text) -> tuple[np.ndarray, np.ndarray]:
@@ -238,6 +240,18 @@ def score_common(text: Text, common: Table, order: int = ORDER) -> tuple[np.ndar
     return np.diff(bounds), _row_sums(logs, bounds), pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, bounds), pa.int32()), runs)
 
 
+def common_scores(batches: Iterable[pa.RecordBatch], table: Table, members: Table | None) -> Iterator[tuple[pa.RecordBatch, dict[str, np.ndarray | pa.Array]]]:
+    """Each slice of the batches with what ``score_common`` finds in its texts (size, logs, runs), and whether they hold any of ``members``."""
+    for batch in slices(batches, limit=SHORT_SLICE_BYTES):
+        text = text_of(batch["text"])
+        sizes, logs, runs = score_common(text, table)
+        toxic = np.zeros(batch.num_rows, dtype=bool)
+        if members:
+            words, bounds = _phrases(text)
+            toxic = segment_sums(members.chances[members.find(words)] > 0, bounds) > 0
+        yield batch, {"size": sizes, "logs": logs, "runs": runs, "toxic": toxic}
+
+
 def trusted(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that some label calls good and none calls bad or toxic."""
     good = (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
@@ -259,7 +273,7 @@ def _document_counts(documents: DataFrame, only: np.ndarray | None = None) -> Da
     table = None if only is None else _members(only)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SHORT_SLICE_BYTES):
             keys, rows = _phrases(text_of(batch["text"]))
             row = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
             if table:
@@ -312,17 +326,14 @@ def _scored(documents: DataFrame, model: DataFrame, common: Broadcast[tuple[np.n
 
     def begin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, chances = common.value
-        table, members = table_of(keys, chances, np.ones(len(keys))), _members(phrases.value)
-        for batch in slices(batches):
-            text = text_of(batch["text"])
-            sizes, logs, runs = score_common(text, table)
-            words, bounds = _phrases(text) if len(phrases.value) else (np.zeros(0, dtype=np.uint64), np.zeros(len(text.bounds), dtype=np.int64))
-            toxic = segment_sums(members.chances[members.find(words)] > 0, bounds) > 0
+        table, members = table_of(keys, chances, np.ones(len(keys))), _members(phrases.value) if len(phrases.value) else None
+        for batch, found in common_scores(batches, table, members):
             yield pa.record_batch({field.name: batch[field.name] for field in kept}
-                                  | {f"{name}_size": sizes, name: logs, f"{name}_toxic": toxic, group: batch[group], rest: runs})
+                                  | {f"{name}_size": found["size"], name: found["logs"], f"{name}_toxic": found["toxic"],
+                                     group: batch[group], rest: found["runs"]})
 
     def runs_of(rows: pa.Table) -> Iterator[Text]:
-        for batch in slices(pa.table({"text": pc.list_flatten(rows[rest])}).combine_chunks().to_batches()):
+        for batch in slices(pa.table({"text": pc.list_flatten(rows[rest])}).combine_chunks().to_batches(), limit=SHORT_SLICE_BYTES):
             yield text_of(batch["text"])
 
     def ask(rows: pa.Table) -> pa.Table:

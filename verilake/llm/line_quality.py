@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verilake.llm.words import RangeHashes, Text, covered, hashes, mix, segment_sums, slices, text_of, words_of
+from verilake.llm.words import SHORT_SLICE_BYTES, RangeHashes, Text, covered, hashes, mix, segment_sums, slices, text_of, words_of
 
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, kept boolean, content_share double")
@@ -182,6 +182,16 @@ def fit_field(features: np.ndarray, labels: np.ndarray, bounds: np.ndarray, roun
     return ChainField(weights, steps)
 
 
+def line_features(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The features of all texts' lines, and each text's first line (then the end)."""
+    features, counts = [], []
+    for batch in slices(batches, limit=SHORT_SLICE_BYTES):
+        found = measure(text_of(batch["text"]))
+        features.append(found.features)
+        counts.append(np.diff(found.lines))
+    return np.concatenate(features), np.append(0, np.cumsum(np.concatenate(counts)))
+
+
 def train_field(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ChainField:
     """A field fitted to the lines of up to ``sample`` labelled documents of each quality.
 
@@ -192,14 +202,13 @@ def train_field(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DO
     pick = lambda quality: known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     rows = (documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .join(F.broadcast(pick(0).union(pick(1))), "doc_id").select("quality", "text").toArrow())
-    text = text_of(rows["text"].combine_chunks()) if rows.num_rows else None
     quality = rows["quality"].to_numpy() if rows.num_rows else np.zeros(0)
     if len(set(quality.tolist())) < 2:
         weights = np.zeros((11, 2))
         weights[0, 1] = 1
         return ChainField(weights, np.zeros((2, 2)))
-    found = measure(text)
-    field = fit_field(found.features, np.repeat(quality.astype(np.int64), np.diff(found.lines)), found.lines)
+    features, lines = line_features(rows.to_batches())
+    field = fit_field(features, np.repeat(quality.astype(np.int64), np.diff(lines)), lines)
     field.weights[0] += (-LEAN, LEAN)
     return field
 
@@ -219,7 +228,7 @@ def line_quality(documents: DataFrame, field: ChainField, least_share: float = C
     empty text has no words and fails. Repeated rows give repeated results; a null doc_id stays null.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SHORT_SLICE_BYTES):
             found = measure(text_of(batch["text"]))
             failed, share = found.base_failed(), content_shares(field, found)
             yield pa.record_batch({
@@ -233,7 +242,7 @@ def line_quality(documents: DataFrame, field: ChainField, least_share: float = C
 def keep_good(documents: DataFrame, field: ChainField, least_share: float = CONTENT_SHARE) -> DataFrame:
     """The rows of ``documents`` that ``line_quality`` keeps, all columns unchanged."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SHORT_SLICE_BYTES):
             found = measure(text_of(batch["text"]))
             yield batch.filter(pa.array(~found.base_failed() & (content_shares(field, found) >= least_share)))
 

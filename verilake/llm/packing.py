@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from verilake.llm.pieces import PATTERN, PieceEncoder, encode_with_added, read_ranks
 from verilake.llm.staging import run_folder, written
-from verilake.llm.words import slices, text_of, within
+from verilake.llm.words import SHORT_SLICE_BYTES, slices, text_of, within
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SCHEMA = PIECE_SCHEMA + ", sequence_id long, offset long"
@@ -94,7 +94,7 @@ def token_pieces(documents: DataFrame, ranks_path: str, capacity: int, end_id: i
         encoder = PieceEncoder(lambda pieces: [np.array(encoding.encode_ordinary(piece.decode()), dtype="<u4").tobytes()
                                                for piece in pieces])
         end = np.uint32(end_id).tobytes()
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SHORT_SLICE_BYTES):
             ids, rows = encode_with_added(encoder, text_of(batch["text"]), tokens)
             sizes = np.diff(rows) + 1
             counts = -(-sizes // capacity)
